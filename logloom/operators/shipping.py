@@ -1,0 +1,79 @@
+"""How long records take to be shipped."""
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from logloom.functions.walltime import micros_between
+from logloom.operators.records import distinct_records
+
+MAX_DELAY = dt.timedelta(minutes=10)
+
+# A bin spans about a second, so it has at most about a million distinct delays.
+_BIN_BITS = 20
+
+
+def is_late(max_delay: dt.timedelta = MAX_DELAY) -> Column:
+    """Whether a record was shipped more than ``max_delay`` after it happened."""
+    return F.col("shipped_at") > F.col("ts") + F.lit(max_delay)
+
+
+def shipping_delay_percentiles(
+    records: DataFrame, percents: Sequence[int] = (50, 95, 99), max_delay: dt.timedelta = MAX_DELAY
+) -> DataFrame:
+    """Exact nearest-rank percentiles of each host's delays in microseconds.
+
+    Rows are (host_id, n, p50_us, p95_us, p99_us, max_us, n_late, n_early); resent records count
+    once. A coarse histogram tells in which bin each percentile lies, and only those bins are
+    sorted, never all the delays of a host.
+    """
+    delay = F.col("delay")
+    delays = (
+        distinct_records(
+            records,
+            "host_id",
+            micros_between(F.col("ts"), F.col("shipped_at")).alias("delay"),
+        )
+        .groupBy("host_id", F.shiftright(delay, _BIN_BITS).alias("bin"), delay)
+        .count()
+    )
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    def holds(percent: int, size: str, up_to: str) -> Column:
+        """Whether the percentile is among the ``size`` delays that end at rank ``up_to``."""
+        target = percent * F.col("n")
+        return (100 * (F.col(up_to) - F.col(size)) < target) & (target <= 100 * F.col(up_to))
+
+    host = Window.partitionBy("host_id")
+    bins = (
+        delays.groupBy("host_id", "bin")
+        .agg(
+            F.sum("count").alias("size"),
+            F.max(delay).alias("max_us"),
+            count_where(delay > max_delay // dt.timedelta(microseconds=1)).alias("n_late"),
+            count_where(delay < 0).alias("n_early"),
+        )
+        .withColumns(
+            {
+                "bin_end": F.sum("size").over(host.orderBy("bin")),
+                "n": F.sum("size").over(host),
+                "max_us": F.max("max_us").over(host),
+                "n_late": F.sum("n_late").over(host),
+                "n_early": F.sum("n_early").over(host),
+            }
+        )
+        .where(F.array_contains(F.array(*(holds(p, "size", "bin_end") for p in percents)), True))
+    )
+    inside_bin = F.sum("count").over(Window.partitionBy("host_id", "bin").orderBy(delay))
+    ranked = delays.join(bins, ["host_id", "bin"]).withColumn(
+        "rank", F.col("bin_end") - F.col("size") + inside_bin
+    )
+    return ranked.groupBy("host_id").agg(
+        F.max("n").alias("n"),
+        *(F.max(F.when(holds(p, "count", "rank"), delay)).alias(f"p{p}_us") for p in percents),
+        *(F.max(name).alias(name) for name in ("max_us", "n_late", "n_early")),
+    )
