@@ -11,7 +11,6 @@ from logloom.functions.tokens import whitespace_tokens
 from logloom.operators.records import distinct_records
 from logloom.settings import ERROR, LEVELS, WARN
 
-SKETCH_SCHEMA = "log_date DATE, level STRING, sketch BINARY"
 SAMPLE_WEIGHTS = {ERROR: 1, WARN: 4}
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB.
@@ -67,7 +66,8 @@ def frequent_tokens(
         )
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
-    merged = sketches.agg(top.alias("top"), F.sum("total").alias("total"))
+    # Combining no sketches is an error. With a grouping key, empty input makes no group instead.
+    merged = sketches.groupBy(F.lit("all")).agg(top.alias("top"), F.sum("total").alias("total"))
     estimates = merged.select(F.inline("top").alias("token", "n_estimate"), "total")
     return estimates.where(F.col("n_estimate") >= (min_share - max_error) * F.col("total"))
 

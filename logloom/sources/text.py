@@ -14,8 +14,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_daily_logs(spark: SparkSession, path: str) -> DataFrame:
     """Rows (log_date, line) of daily text logs. A filter on log_date skips the other folders."""
-    days = spark.read.schema("value STRING, log_date DATE").text(path)
-    return days.select("log_date", F.col("value").alias("line"))
+    days = spark.read.text(path)
+    day = F.col("log_date") if "log_date" in days.columns else F.lit(None)
+    return days.select(day.cast("date").alias("log_date"), F.col("value").alias("line"))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -89,16 +89,24 @@ def duckdb_rows(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def duckdb_tuples(data_dir: str, sql: str) -> list[tuple]:
+    """``duckdb_rows`` as sorted tuples."""
+    return _table_tuples(duckdb_rows(data_dir, sql))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Compare names, types and rows in any order, allowing for floating-point error."""
     assert actual.schema.names == expected.schema.names, (actual.schema, expected.schema)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    left, right = (_sorted(zip(*table.to_pydict().values())) for table in (actual, expected))
-    for ours, theirs in zip(left, right):
+    for ours, theirs in zip(_table_tuples(actual), _table_tuples(expected)):
         assert ours == theirs or all(map(_close, ours, theirs)), (ours, theirs)
 
 
+def _table_tuples(table: pa.Table) -> list[tuple]:
+    return _sorted(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
