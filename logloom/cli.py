@@ -1,0 +1,201 @@
+"""The command line. It exits with status 1 at the first step that fails."""
+
+import argparse
+import datetime as dt
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from typing import Any, TypeVar
+
+from pyspark.sql import SparkSession
+
+from logloom.jobs import intake, reports, saved_reports
+from logloom.plans.catalog import QUERIES
+from logloom.session import build_session
+from logloom.settings import INTERVAL_S, ReportSettings
+from logloom.sources.saved_counts import NARROW_DIGITS
+from logloom.sources.synthetic import DEFAULT_ROWS, LoadProfile, generate_logs
+from logloom.storage.text import write_daily_logs
+from logloom.streaming.ingest import LiveIngest
+from logloom.streaming.monitors import LiveErrorAlerts, LiveEscalations, LiveMinuteCounts
+from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
+from logloom.streaming.silences import LiveHostSilences
+
+_log = logging.getLogger(__name__)
+
+Handler = Callable[[SparkSession, argparse.Namespace], None]
+AddCommand = Callable[..., argparse.ArgumentParser]
+Settings = TypeVar("Settings")
+
+LIVE_JOBS = {
+    "intervals": LiveIntervalReport,
+    "totals": LiveLevelTotals,
+    "error-board": LiveErrorBoard,
+    "ingest": LiveIngest,
+    "minutes": LiveMinuteCounts,
+    "alerts": LiveErrorAlerts,
+    "silences": LiveHostSilences,
+    "escalations": LiveEscalations,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    try:
+        args.handler(build_session(), args)
+    except ValueError as error:
+        _log.error("%s: %s", args.command, error)
+        return 1
+    except Exception:
+        _log.exception("%s failed", args.command)
+        return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="logloom", description="Log analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(name: str, purpose: str, handler: Handler, *paths: str, **fixed: Any):
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        for path in paths:
+            command.add_argument(path)
+        command.set_defaults(handler=handler, **fixed)
+        return command
+
+    for add_commands in (_add_reports, _add_saved_reports, _add_sources, _add_live, _add_query):
+        add_commands(add)
+    return parser
+
+
+def _add_reports(add: AddCommand) -> None:
+    pair, single = (_run_pair, "logs", "counts", "report"), (_run_single, "logs", "output")
+    full = add("reports", "write all six outputs", _run_all, "logs", *reports.ReportPaths._fields)
+    counts = add("intervals", "count levels per interval", *pair, job=reports.run_interval_report)
+    errors = add("errors", "rank intervals by errors", *pair, job=reports.run_error_ranking)
+    totals = add("totals", "total each level", *single, job=reports.run_level_totals)
+    tokens = add("tokens", "measure the longest last tokens", *single, job=reports.run_longest_tokens)
+    marks = add("matches", "measure the longest matches", *single, job=reports.run_longest_matches)
+    marks.add_argument("--pattern", help="a Java regular expression")
+    for command in (full, counts, totals, tokens, marks):
+        command.add_argument("--levels", type=_words, help="the words to count, between commas")
+    for command in (full, errors):
+        command.add_argument("--error-level", help="the word to rank intervals by")
+    for command in (full, counts, errors):
+        command.add_argument("--interval", type=int, help="width in seconds")
+        command.add_argument("--strict", action="store_true", help="fail on hits without a clock")
+        command.add_argument("--set-aside", help="a folder for lines with a hit but no clock")
+
+
+def _add_saved_reports(add: AddCommand) -> None:
+    jobs = {
+        "intervals": saved_reports.run_saved_interval_report,
+        "errors": saved_reports.run_saved_error_ranking,
+    }
+    for name, job in jobs.items():
+        purpose = f"make the report of '{name}' from saved counts"
+        command = add(f"saved-{name}", purpose, _run_saved, "counts", "output", "set_aside", job=job)
+        command.add_argument("--interval", type=int, default=INTERVAL_S, help="width in seconds")
+        command.add_argument(
+            "--count-digits", type=int, default=NARROW_DIGITS, help="more digits are malformed"
+        )
+
+
+def _add_sources(add: AddCommand) -> None:
+    load = add("import", "turn text logs into a log_lines table", _run_import, "logs", "table")
+    load.add_argument("--host-pattern", help="a regular expression whose group is the host id")
+
+    generate = add("generate", "write made-up daily logs for load tests", _run_generate, "output")
+    size = generate.add_mutually_exclusive_group()
+    size.add_argument("--rows", type=int, default=DEFAULT_ROWS)
+    size.add_argument("--minutes", type=float, help="as many rows as cover this time")
+    generate.add_argument("--start", type=dt.datetime.fromisoformat)
+    for option in ("--period-ms", "--seed", "--min-length", "--length-span"):
+        generate.add_argument(option, type=int)
+    generate.add_argument("--frequency", type=float, help="share of messages with a marker")
+    generate.add_argument("--pattern", help="the marker, such as ([a-c][0-9]|x[A-Z]){2,5}")
+    generate.add_argument("--level-ranges", type=_ranges, help="such as ERROR=0:0.1,WARN=0.1:0.3")
+
+
+def _add_live(add: AddCommand) -> None:
+    live = add("live", "run a streaming job over arriving files", _run_live)
+    live.add_argument("job", choices=LIVE_JOBS)
+    live.add_argument("inbox")
+    live.add_argument("folder", help="where checkpoints and results are kept")
+    live.add_argument("--hosts", help="the log_hosts table, which 'minutes' needs")
+    live.add_argument("--files-per-batch", type=int)
+    mode = live.add_mutually_exclusive_group()
+    mode.add_argument("--every", type=float, help="keep running, with batches this many seconds apart")
+    mode.add_argument("--finish", action="store_true", help="end the stream and close all windows")
+
+
+def _add_query(add: AddCommand) -> None:
+    query = add("query", "run a named query over a folder of tables", _run_query)
+    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a new Parquet folder; otherwise the first rows are shown")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items())
+
+
+def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
+    outputs = reports.ReportPaths(*(getattr(args, name) for name in reports.ReportPaths._fields))
+    reports.run_all_reports(spark, args.logs, outputs, _given(ReportSettings, args), args.set_aside)
+
+
+def _run_pair(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = _given(ReportSettings, args)
+    args.job(spark, args.logs, args.counts, args.report, settings, args.set_aside)
+
+
+def _run_single(spark: SparkSession, args: argparse.Namespace) -> None:
+    args.job(spark, args.logs, args.output, _given(ReportSettings, args))
+
+
+def _run_saved(spark: SparkSession, args: argparse.Namespace) -> None:
+    args.job(spark, args.counts, args.output, args.set_aside, args.interval, args.count_digits)
+
+
+def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
+    intake.import_text_logs(spark, args.logs, args.table, args.host_pattern)
+
+
+def _run_generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    profile = _given(LoadProfile, args)
+    rows = args.rows if args.minutes is None else profile.rows_in(dt.timedelta(minutes=args.minutes))
+    write_daily_logs(generate_logs(spark, rows, profile), args.output, presorted=True)
+
+
+def _run_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    if (args.job == "minutes") != bool(args.hosts):
+        raise ValueError("--hosts goes with the job 'minutes', and only with it")
+    options = {"hosts": spark.read.parquet(args.hosts)} if args.hosts else {}
+    job = LIVE_JOBS[args.job](spark, args.inbox, args.folder, args.files_per_batch, **options)
+    if args.finish:
+        job.finish()
+    else:
+        job.run(dt.timedelta(seconds=args.every) if args.every else None)
+
+
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=80)
+
+
+def _given(settings_type: type[Settings], args: argparse.Namespace) -> Settings:
+    """Settings with the options that were given, and their own defaults for the rest."""
+    options = {field.name: getattr(args, field.name, None) for field in fields(settings_type)}
+    return settings_type(**{name: value for name, value in options.items() if value is not None})
+
+
+def _words(text: str) -> tuple[str, ...]:
+    return tuple(text.split(","))
+
+
+def _ranges(text: str) -> dict[str, tuple[float, float]]:
+    items = (item.replace("=", ":").split(":") for item in _words(text))
+    return {level: (float(low), float(high)) for level, low, high in items}

@@ -16,4 +16,5 @@ def draw_fraction(*keys: Column) -> Column:
 
 def draw_index(size: int | Column, *keys: Column) -> Column:
     """An integer from 0 to ``size`` - 1, uniform over different keys."""
-    return F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int")
+    # Known not to be null, it draws no filter to one side of a join that would stop plan sharing.
+    return F.coalesce(F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int"), F.lit(0))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logloom.functions.tokens import single_spaced
+
 WILDCARD = "<*>"
 
 _EXCEPTION_LINE = r"\A(?:Caused by: )?([A-Za-z0-9_.$]+(?:Exception|Error))(?::|\z)"
@@ -38,8 +40,7 @@ def exception_class(line: Column) -> Column:
 def message_template(message: Column) -> Column:
     """The first line of a message, single-spaced, with ``<*>`` for each token that has a digit."""
     first_line = F.substring_index(F.substring_index(message, "\n", 1), "\r", 1)
-    masked = F.regexp_replace(first_line, _TOKEN_WITH_DIGIT, WILDCARD)
-    return F.array_join(F.array_remove(F.split(masked, " "), ""), " ")
+    return single_spaced(F.regexp_replace(first_line, _TOKEN_WITH_DIGIT, WILDCARD))
 
 
 def has_template(message: Column) -> Column:

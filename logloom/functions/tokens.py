@@ -25,6 +25,11 @@ def has_other_whitespace(text: Column) -> Column:
     return text.rlike(_OTHER_WHITESPACE)
 
 
+def single_spaced(text: Column) -> Column:
+    """The non-empty space-separated tokens of ``text``, joined by one space each."""
+    return F.trim(F.regexp_replace(text, "  +", " "))
+
+
 def has_token(text: Column, word: str) -> Column:
     """Whether a space-separated token of ``text`` is exactly ``word``."""
     return F.concat(F.lit(" "), text, F.lit(" ")).contains(f" {word} ")

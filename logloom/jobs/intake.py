@@ -1,18 +1,29 @@
-"""Jobs that prepare raw lines for use: parse them, check their times, or merge them."""
+"""Jobs that prepare raw lines for use: import them, parse them, check their times, or merge them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.clock import file_date
 from logloom.functions.layout import FIELDS
 from logloom.operators.audits import invalid_time_lines, time_validity_by_file
-from logloom.operators.file_order import merge_in_time_order
+from logloom.operators.file_order import locate_lines, merge_in_time_order
+from logloom.operators.ordering import SortedRows
 from logloom.operators.parsing import parse_lines
 from logloom.sources.tables import LINE_KEY
+from logloom.sources.text import read_lines
+from logloom.storage.paths import check_apart
 from logloom.storage.tables import store_table
 from logloom.storage.text import write_lines
 
 
+def import_text_logs(
+    spark: SparkSession, logs: str, table: str, host_pattern: str | None = None
+) -> DataFrame:
+    """Replace ``table`` with the lines of text files, in the form of the table log_lines."""
+    check_apart(spark, [logs], [table])
+    return store_table(locate_lines(read_lines(spark, logs), host_pattern), table)
+
+
 def parse_to_table(lines: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the fields of every line, split by log_date.
 
@@ -34,6 +45,6 @@ def validate_times(lines: DataFrame, quarantine: str) -> DataFrame:
 
 def merge_to_text(lines: DataFrame, path: str) -> DataFrame:
     """Write all dated lines as text files whose names follow time, and return them numbered."""
-    merged = merge_in_time_order(lines)
-    write_lines(merged, path)
-    return merged
+    merged = SortedRows(merge_in_time_order(lines))
+    write_lines(merged.rows(), path)
+    return merged.with_position()

@@ -7,6 +7,7 @@ same form: every line is led by its run id and a tab only if the input's lines a
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators.history import label_saved_counts, malformed_lines, rank_saved_counts
+from logloom.operators.ordering import SortedRows
 from logloom.settings import INTERVAL_S, check_interval
 from logloom.sources.saved_counts import NARROW_DIGITS, read_run_archive
 from logloom.storage.paths import check_apart
@@ -39,9 +40,11 @@ def run_saved_error_ranking(
 ) -> DataFrame:
     """Write and return each run's error ranking. Malformed lines go to ``set_aside``."""
     saved = _screened(spark, counts, output, set_aside, interval, count_digits)
-    ranking = rank_saved_counts(saved, interval, count_digits)
-    write_run_archive(ranking.orderBy("run_id", "position"), output, "report_line")
-    return ranking
+    ranking = SortedRows(rank_saved_counts(saved, interval, count_digits))
+    write_run_archive(ranking.rows(), output, "report_line")
+    return ranking.with_position("run_id").select(
+        "run_id", "position", "n", "bucket", "interval_start", "level", "report_line"
+    )
 
 
 def _screened(

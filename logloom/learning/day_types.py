@@ -5,15 +5,16 @@ an even cut by the share of INFO, on which every pass can only improve, so the r
 and never worse than that simple rule. Each pass is one aggregation that returns at most k rows.
 """
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.ordering import with_position
+from logloom.operators.ordering import SortedRows
 from logloom.operators.records import distinct_records, has_level
 from logloom.settings import LEVELS
-from logloom.storage.workspace import materialize
+from logloom.storage.workspace import checkpoint
 
 SHARES = tuple(f"{level.lower()}_share" for level in LEVELS)
 
@@ -46,18 +47,20 @@ def cluster_host_days(
     is empty while another holds different mixes.
     """
     mixes = host_day_mixes(records, min_records)
-    points = materialize(with_position(mixes.orderBy("info_share", "host_id", "log_date")))
-    cluster = _even_cut(points.count(), k)
-    centres, _ = _means(points, cluster, k, regret=F.lit(0.0))
+    ordered = SortedRows(mixes.orderBy("info_share", "host_id", "log_date"))
+    points = checkpoint(ordered.with_position())
+    clustered = points.withColumn("cluster", _even_cut(points.count(), k))
+    centres, _ = _means(clustered, k, F.col("cluster"), regret=F.lit(0.0))
+    least, own = F.array_min("distances"), F.get("distances", "cluster")
+    nearest = (F.array_position("distances", least) - 1).cast("int")
     while True:
         seeds = _refilled(points, centres)
-        distances = _distances(seeds)
-        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-        distance = F.get(distances, cluster)
-        improved, regret = _means(points, nearest, k, regret=distance - F.array_min(distances))
+        measured = clustered.withColumn("distances", _distances(seeds))
+        improved, regret = _means(measured, k, nearest, regret=own - least)
         if seeds == centres and regret <= tolerance:
-            return points.select(*mixes.columns, cluster.alias("cluster"), distance.alias("distance"))
-        cluster, centres = nearest, improved
+            return measured.select(*mixes.columns, "cluster", own.alias("distance"))
+        clustered = points.withColumn("distances", _distances(seeds)).withColumn("cluster", nearest)
+        centres = improved
 
 
 def _even_cut(n_points: int, k: int) -> Column:
@@ -68,17 +71,15 @@ def _even_cut(n_points: int, k: int) -> Column:
 
 
 def _distances(centres: Centres) -> Column:
-    def distance(centre: Column) -> Column:
-        gaps = [F.col(share) - centre[axis] for axis, share in enumerate(SHARES)]
-        return F.sqrt(sum(gap * gap for gap in gaps))
+    """A row's distance to each centre. The centres are data, so all passes share compiled code."""
+    squares = " + ".join(f"pow({share} - centre[{axis}], 2)" for axis, share in enumerate(SHARES))
+    table = f"from_json('{json.dumps(centres)}', 'array<array<double>>')"
+    return F.expr(f"transform({table}, centre -> sqrt({squares}))")
 
-    return F.transform(F.lit(centres), distance)
 
-
-def _means(points: DataFrame, cluster: Column, k: int, regret: Column) -> tuple[Centres, float]:
+def _means(points: DataFrame, k: int, cluster: Column, regret: Column) -> tuple[Centres, float]:
     """The mean of each cluster, and the greatest ``regret`` of any point."""
-    assigned = points.select(*SHARES, cluster.alias("cluster"), regret.alias("regret"))
-    rows = assigned.groupBy("cluster").agg(F.array(*map(F.avg, SHARES)), F.max("regret")).collect()
+    rows = points.groupBy(cluster).agg(F.array(*map(F.avg, SHARES)), F.max(regret)).collect()
     means = {number: mean for number, mean, _ in rows}
     worst = max((regret for _, _, regret in rows), default=0.0)
     return [means.get(number, _EMPTY) for number in range(k)], worst

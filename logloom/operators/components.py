@@ -1,6 +1,6 @@
 """Connected components of a graph that is given as a table of edges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.storage.workspace import materialize
@@ -30,6 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.select("node", "component")
 
 
+def node_rank(node: str, draw: int = 0) -> Column:
+    """A node's random rank. A star around its lowest-ranked node folds up in the first pass."""
+    return F.xxhash64(node, F.lit(draw))
+
+
 def _without_repeats(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
@@ -37,7 +42,7 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, draw: int) -> DataFrame:
     """For each node, the lowest-ranked among itself and its neighbours, as ``component``."""
-    rank_a, rank_b = (F.xxhash64(end, F.lit(draw)) for end in ("a", "b"))
+    rank_a, rank_b = node_rank("a", draw), node_rank("b", draw)
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("offer"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.patterns import WILDCARD
 from logloom.functions.tokens import space_tokens
-from logloom.operators.components import connected_components
+from logloom.operators.components import connected_components, node_rank
 from logloom.operators.messages import templated_records
 from logloom.storage.workspace import materialize
 
@@ -64,7 +64,8 @@ def _links(templates: DataFrame, min_tokens: int) -> DataFrame:
     template = F.col("template")
     long_enough = templates.where(F.size(space_tokens(template)) >= min_tokens)
     contexts = with_token_contexts(long_enough, template).select("context", F.col("node").alias("a"))
-    hubs = contexts.groupBy("context").agg(F.min("a").alias("b"), F.count("*").alias("size"))
+    hub = F.min_by("a", node_rank("a"))
+    hubs = contexts.groupBy("context").agg(hub.alias("b"), F.count("*").alias("size"))
     return contexts.join(materialize(hubs.where("size > 1")), "context").select("a", "b")
 
 

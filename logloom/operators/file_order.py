@@ -10,20 +10,45 @@ from logloom.functions.clock import file_date, line_timestamp
 from logloom.functions.layout import is_header
 from logloom.functions.patterns import exception_class
 from logloom.functions.tokens import has_token
+from logloom.functions.walltime import as_wall_time
 from logloom.operators.ordering import (
     BLOCK_BYTES,
     max_so_far,
     sort_for_files,
+    sum_so_far,
     with_offset_blocks,
-    with_position,
     with_running,
 )
 from logloom.settings import ERROR
 from logloom.sources.tables import LINE_KEY
 
 
+def locate_lines(text: DataFrame, host_pattern: str | None = None) -> DataFrame:
+    """Rows of log_lines from the rows of ``read_lines``, which know the file that they came from.
+
+    file_id is a hash of the path, shipped_at is when the file last changed, in UTC, and offsets
+    count one byte for each line end. host_id is the number that the group of ``host_pattern`` finds
+    in the path, or else a hash of the file's folder. The blocks here are Spark's own file splits.
+    """
+    path = F.col("_metadata.file_path")
+    named_host = [F.regexp_extract(path, host_pattern, 1).try_cast("bigint")] if host_pattern else []
+    splits = text.select(
+        F.xxhash64(path).alias("file_id"),
+        F.coalesce(*named_host, F.xxhash64(F.regexp_extract(path, ".*/", 0))).alias("host_id"),
+        "_metadata.file_name",
+        "line",
+        as_wall_time(F.col("_metadata.file_modification_time")).alias("shipped_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("scan_no"),
+    )
+    size = F.octet_length("line") + 1
+    placed = with_running(splits, ["file_id"], ["scan_no"], end=sum_so_far(size))
+    offset = (F.col("end") - size).alias("byte_offset")
+    return placed.select("file_id", offset, "host_id", "file_name", "line", "shipped_at")
+
+
 def merge_in_time_order(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The lines of all dated files as one sorted log: (position, ts, file_id, byte_offset, line).
+    """The lines of all dated files as one sorted log: (ts, file_id, byte_offset, line).
 
     A line without a real time takes that of the nearest timed line before it in its file, or else
     midnight, so a stack trace stays behind the line that it belongs to.
@@ -34,28 +59,37 @@ def merge_in_time_order(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> Dat
     reading = F.when(F.col("ts").isNotNull(), F.struct("byte_offset", "ts"))
     ts = F.coalesce(F.col("latest.ts"), F.col("day").cast("timestamp_ntz"))
     filled = _with_latest(timed, reading, block_bytes).select(ts.alias("ts"), *LINE_KEY, "line")
-    return with_position(sort_for_files(filled, "ts", *LINE_KEY))
+    return sort_for_files(filled, "ts", *LINE_KEY)
 
 
 def assemble_events(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Join each header with the lines that continue it, such as its stack trace.
 
     Rows are (file_id, byte_offset, has_header, n_lines, text). Lines before a file's first header
-    form an event without one. Text is first joined inside each block, where the lines already are,
-    so even a runaway event reaches the task that completes it as one piece per block.
+    form an event without one. Most events are a single line and pass straight through. The text of
+    the others is first joined inside each block, so even a runaway event reaches the task that
+    completes it as one piece per block.
     """
-    marked = lines.select(*LINE_KEY, "line", is_header(F.col("line")).alias("is_header"))
-    placed = _with_header_offset(marked.distinct(), block_bytes)
-    pieces = placed.withColumns({"n_lines": F.lit(1), "text": F.col("line")})
-    for keys in (["file_id", "block", "header_offset"], ["file_id", "header_offset"]):
-        in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "text")))
-        pieces = pieces.groupBy(*keys).agg(
-            F.min("byte_offset").alias("byte_offset"),
-            F.sum("n_lines").alias("n_lines"),
-            F.array_join(in_order["text"], "\n").alias("text"),
-        )
+    distinct = lines.select(*LINE_KEY, F.col("line").alias("text")).distinct()
+    block = Window.partitionBy("file_id", "block").orderBy("byte_offset")
+    is_alone = F.col("is_header") & F.lead("is_header", default=False).over(block)
+    placed = _with_header_offset(
+        distinct.withColumn("is_header", is_header(F.col("text"))), block_bytes
+    ).withColumns({"is_alone": is_alone, "n_lines": F.lit(1)})
+    pieces = _join_texts(placed.where("NOT is_alone"), "file_id", "block", "header_offset")
+    events = _join_texts(pieces, "file_id", "header_offset")
     has_header = F.col("header_offset").isNotNull().alias("has_header")
-    return pieces.select(*LINE_KEY, has_header, "n_lines", "text")
+    columns = [*LINE_KEY, has_header, "n_lines", "text"]
+    return events.select(*columns).union(placed.where("is_alone").select(*columns))
+
+
+def _join_texts(pieces: DataFrame, *keys: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "text")))
+    return pieces.groupBy(*keys).agg(
+        F.min("byte_offset").alias("byte_offset"),
+        F.sum("n_lines").alias("n_lines"),
+        F.array_join(in_order["text"], "\n").alias("text"),
+    )
 
 
 def exception_root_causes(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

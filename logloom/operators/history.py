@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.clock import bucket_label
-from logloom.operators.ordering import sort_spreading_ties, with_position
+from logloom.operators.ordering import sort_spreading_ties
 from logloom.operators.reports import bucket_counts, interval_key, interval_line, ranking_line
 from logloom.settings import ERROR, INTERVAL_S, LEVELS
 from logloom.sources.saved_counts import NARROW_DIGITS, with_count_fields
@@ -29,16 +29,13 @@ def label_saved_counts(
 def rank_saved_counts(
     saved: DataFrame, interval: int = INTERVAL_S, count_digits: int = NARROW_DIGITS
 ) -> DataFrame:
-    """Each run's well-formed lines ranked by count, then bucket and level. Nothing is summed.
+    """Each well-formed line as a line of the error ranking, sorted by run and falling count.
 
-    Rows are (run_id, position, n, bucket, interval_start, level, report_line).
+    Rows are (run_id, bucket, interval_start, level, n, report_line). Nothing is summed.
     """
     counts = _labelled(saved, interval, count_digits)
     ordered = sort_spreading_ties(counts, "run_id", F.desc("n"), "bucket", "level")
-    ranked = with_position(ordered, within=["run_id"]).withColumn("report_line", ranking_line())
-    return ranked.select(
-        "run_id", "position", "n", "bucket", "interval_start", "level", "report_line"
-    )
+    return ordered.withColumn("report_line", ranking_line())
 
 
 def malformed_lines(saved: DataFrame, count_digits: int = NARROW_DIGITS) -> DataFrame:

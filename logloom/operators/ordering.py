@@ -27,7 +27,7 @@ _MAX_SORTED_PARTITIONS = 100_000
 def with_offset_blocks(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut every file into blocks by byte_offset. No block has more lines than it has bytes."""
     offset = F.col("byte_offset")
-    return lines.withColumn("block", offset - F.pmod(offset, F.lit(block_bytes)))
+    return lines.withColumn("block", F.zeroifnull(offset - F.pmod(offset, F.lit(block_bytes))))
 
 
 def with_sampled_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,17 +44,17 @@ def with_sampled_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     text, count = sample.agg(F.to_json(points, exact_times), F.size(points)).first()
     cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), exact_times)
-    return rows.withColumn("block", _count_up_to(cuts, count, place))
+    return rows.withColumn("block", F.zeroifnull(_count_up_to(cuts, count, place)))
 
 
 def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, found by binary search."""
-    steps = F.lit([1 << bit for bit in range(size.bit_length(), -1, -1)])
+    steps = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
 
     def search(target: Column) -> Column:
         def advance(found: Column, step: Column) -> Column:
             ahead = found + step
-            return F.when(F.get(ascending, ahead - 1) <= target, ahead).otherwise(found)
+            return F.when(F.try_element_at(ascending, ahead) <= target, ahead).otherwise(found)
 
         return F.aggregate(steps, F.lit(0), advance)
 
@@ -78,10 +78,14 @@ class Running:
         return ordered.rowsBetween(Window.unboundedPreceding, last_row)
 
 
+def sum_so_far(value: Column) -> Running:
+    """The sum of a non-null ``value`` up to and including this row."""
+    return Running(value, F.sum, lambda inside, carried: inside + F.zeroifnull(carried))
+
+
 def count_so_far(condition: Column) -> Running:
     """How many rows up to and including this one meet ``condition``."""
-    ones = F.when(condition, 1).otherwise(0)
-    return Running(ones, F.sum, lambda inside, carried: inside + F.coalesce(carried, F.lit(0)))
+    return sum_so_far(F.when(condition, 1).otherwise(0))
 
 
 def max_so_far(value: Column) -> Running:
@@ -97,8 +101,11 @@ def min_from_here(value: Column) -> Running:
 def with_running(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
-    """Add running aggregates over each key's whole sequence. The keys must not be null."""
+    """Add running aggregates over each key's whole sequence. Rows with a null key are dropped."""
     block_keys = [*keys, "block"]
+    # The join would add this filter to one side only, and the sides could not share their input.
+    for key in keys:
+        blocks = blocks.where(F.col(key).isNotNull())
     totals = blocks.groupBy(*block_keys).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
@@ -132,25 +139,31 @@ def sort_for_files(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(_MAX_SORTED_PARTITIONS, *order).sortWithinPartitions(*order)
 
 
-def with_position(ordered: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Number sorted rows from 1 in the column ``position``, anew for each value of ``within``.
-
-    ``within`` must lead the sort order. The sorted partitions are checkpointed and number their
-    own rows, and only their row counts meet in one task. Without ``within`` the result keeps the
-    partitions and the order of ``ordered``.
-    """
-    parts = checkpoint(
-        ordered.withColumns({"part": F.spark_partition_id(), "slot": F.monotonically_increasing_id()})
-    ).withColumn("stretch", F.struct(*within, "part"))
-    sizes = parts.groupBy(*within, "part").agg(
-        F.count("*").alias("size"), F.max("slot").alias("last_slot")
-    )
-    last_position = F.sum("size").over(Window.partitionBy(*within).orderBy("part"))
-    shifts = sizes.select(
-        F.struct(*within, "part").alias("stretch"),
-        (last_position - F.col("last_slot")).alias("shift"),
-    )
-    if not within:
-        shifts = F.broadcast(shifts)  # One row per partition.
-    numbered = parts.join(shifts, "stretch", "left")
-    return numbered.select((F.col("slot") + F.col("shift")).alias("position"), *ordered.columns)
+class SortedRows:
+    """The result of a sort, checkpointed so that it can be both written and numbered in order."""
+
+    def __init__(self, ordered: DataFrame) -> None:
+        self._columns = ordered.columns
+        places = {"part": F.spark_partition_id(), "slot": F.monotonically_increasing_id()}
+        self._parts = checkpoint(ordered.withColumns(places))
+
+    def rows(self) -> DataFrame:
+        """The rows in their sorted partitions."""
+        return self._parts.select(*self._columns)
+
+    def with_position(self, *within: str) -> DataFrame:
+        """The rows led by a ``position`` from 1, which starts anew for each value of ``within``.
+
+        ``within`` must lead the sort order. Each partition numbers its own rows, and only the
+        partitions' row counts meet in one task.
+        """
+        stretch = F.struct(*within, "part").alias("stretch")
+        sizes = self._parts.groupBy(*within, "part").agg(
+            F.count("*").alias("size"), F.max("slot").alias("last_slot")
+        )
+        last_position = F.sum("size").over(Window.partitionBy(*within).orderBy("part"))
+        shifts = sizes.select(stretch, (last_position - F.col("last_slot")).alias("shift"))
+        if not within:
+            shifts = F.broadcast(shifts)  # One row per partition.
+        position = (F.col("slot") + F.col("shift")).alias("position")
+        return self._parts.select("*", stretch).join(shifts, "stretch").select(position, *self._columns)

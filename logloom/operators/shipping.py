@@ -36,7 +36,7 @@ def shipping_delay_percentiles(
             "host_id",
             micros_between(F.col("ts"), F.col("shipped_at")).alias("delay"),
         )
-        .groupBy("host_id", F.shiftright(delay, _BIN_BITS).alias("bin"), delay)
+        .groupBy("host_id", F.zeroifnull(F.shiftright(delay, _BIN_BITS)).alias("bin"), delay)
         .count()
     )
 

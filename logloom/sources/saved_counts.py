@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.sources.text import read_lines
 
-_COUNT_LINE = r"\A([0-9]{1,9}) ([^ ,]+),(-?[0-9]{1,%d}) *\z"
+_COUNT_LINE = r"\A[0-9]{1,9} [^ ,]+,-?[0-9]{1,%d} *\z"
 _RUN_PREFIX = r"\A(-?[0-9]{1,19})\t"
 
 # Counts kept from 32-bit tools have at most ten digits, so more digits mean a damaged line.
@@ -22,11 +22,16 @@ def with_count_fields(saved: DataFrame, count_digits: int = NARROW_DIGITS) -> Da
     """Add bucket, level and n, parsed from ``line``. All three are null for a malformed line."""
     line, layout = F.col("line"), _COUNT_LINE % count_digits
 
-    def group(number: int) -> Column:
-        return F.when(line.rlike(layout), F.regexp_extract(line, layout, number))
+    def field(text: Column) -> Column:
+        return F.when(line.rlike(layout), text)
 
+    key, count = F.substring_index(line, ",", 1), F.substring_index(line, ",", -1)
     return saved.withColumns(
-        {"bucket": group(1).cast("bigint"), "level": group(2), "n": group(3).cast("bigint")}
+        {
+            "bucket": field(F.substring_index(key, " ", 1)).cast("bigint"),
+            "level": field(F.substring_index(key, " ", -1)),
+            "n": field(F.rtrim(count)).cast("bigint"),
+        }
     )
 
 

@@ -8,7 +8,7 @@ import datetime as dt
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import permutations
+from itertools import chain, permutations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,15 @@ from logloom.functions.walltime import wall_time
 from logloom.settings import INFO, MARKER_PATTERN
 
 # The standard load profile: the range of a uniform draw that gives each level, the random seed,
-# the share of messages with a marker, and the shortest nominal message length.
+# the share of messages with a marker, the shortest nominal message length and the size of a run.
 LEVEL_RANGES = {"ERROR": (0.0, 0.01), "WARN": (0.01, 0.2), "DEBUG": (0.2, 0.3), "INFO": (0.3, 1.0)}
 SEED = 192837465
 FREQUENCY = 0.07
 SHORTEST_LENGTH = 10
+DEFAULT_ROWS = 10_000
 
 _ROWS_PER_TASK = 2_000_000
-_PRINTABLE = range(33, 127)
+_PRINTABLE = [chr(code) for code in range(33, 127)]
 _CHARACTER_CLASS = r"\[(?:\w(?:-\w)?)+\]|\w"
 _SEQUENCE = rf"(?:{_CHARACTER_CLASS})+"
 _REPEATED_CHOICE = re.compile(rf"\(({_SEQUENCE}(?:\|{_SEQUENCE})*)\)\{{(\d+),(\d+)\}}")
@@ -108,14 +109,16 @@ def generate_logs(
                 "marker": F.when(has_marker, _marker(profile.pattern)).otherwise(""),
             }
         )
+        .withColumn("noise", _noise(F.col("half")))
     )
+    halves = F.left("noise", "half"), F.right("noise", "half")
     return drawn.select(
         "id",
         "ts",
         F.col("ts").cast("date").alias("log_date"),
         F.lit(profile.thread).alias("thread"),
         _level(profile).alias("level"),
-        F.concat(_noise("left"), "marker", _noise("right")).alias("message"),
+        F.concat(halves[0], "marker", halves[1]).alias("message"),
         F.length("marker").alias("injected_len"),
     )
 
@@ -130,11 +133,13 @@ def _level(profile: LoadProfile) -> Column:
     return F.coalesce(*hits, F.lit(INFO))
 
 
-def _noise(side: str) -> Column:
-    def character(place: Column) -> Column:
-        return F.char(_PRINTABLE.start + _index(len(_PRINTABLE), side, place))
-
-    return F.array_join(F.transform(F.sequence(F.lit(1), "half"), character), "")
+def _noise(n_pairs: Column) -> Column:
+    """Printable characters, drawn two at a time by hashing consecutive numbers."""
+    pairs = [first + second for first, second in product(_PRINTABLE, repeat=2)]
+    table = F.split(F.lit(" ".join(pairs)), " ")
+    first = F.shiftright("key", 1)
+    numbers = F.sequence(first, first + n_pairs - 1)
+    return F.array_join(F.transform(numbers, lambda n: table[draw_index(len(pairs), n)]), "")
 
 
 def _marker(pattern: str) -> Column:
@@ -160,7 +165,10 @@ def _marker_shape(pattern: str) -> tuple[list[list[str]], int, int]:
 
     def alphabet(character_class: str) -> str:
         spans = re.findall(r"(\w)(?:-(\w))?", character_class)
-        return "".join(chr(c) for low, high in spans for c in range(ord(low), ord(high or low) + 1))
+        codes = [range(ord(low), ord(high or low) + 1) for low, high in spans]
+        if not all(codes):
+            raise ValueError(f"a range runs backwards in {character_class}")
+        return "".join(map(chr, chain(*codes)))
 
     choices = [re.findall(_CHARACTER_CLASS, choice) for choice in shape[1].split("|")]
     return [list(map(alphabet, choice)) for choice in choices], int(shape[2]), int(shape[3])

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row (line) for each line of a file, folder or glob on any Hadoop file system.
 
-    Lines end at LF, CR or CRLF. Compressed files are recognised by their extension.
+    Lines end at LF, CR or CRLF. Subfolders are read too, and compressed files are recognised by
+    their extension. Names that start with a dot or an underscore are passed over.
     """
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line"))
 
 
 def read_daily_logs(spark: SparkSession, path: str) -> DataFrame:

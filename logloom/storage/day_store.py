@@ -60,7 +60,8 @@ class DayStore:
         kept = {day: names for day, names in writes.items() if day not in expired}
         loose = {day: names for day, names in kept.items() if day not in compact}
         if loose:
-            name, days = self._write(self._read(loose).distinct())
+            # Rebalancing gives a small day one file, and splits a big one into files of even size.
+            name, days = self._write(self._read(loose).distinct().hint("rebalance", "log_day"))
             kept |= {day: [name] for day in days}
         if loose or expired:
             self._commit(kept, kept)
@@ -94,9 +95,9 @@ class DayStore:
         return reader.parquet(*self._folders(writes)).drop("write")
 
     def _write(self, lines: DataFrame) -> tuple[str, list[str]]:
-        """Write to a new folder. Rebalancing splits big days and gives small ones one file."""
+        """Write to a new folder, and return its name and the days in it."""
         folder = FreshFolder(self._spark, self._path, "write=")
-        lines.hint("rebalance", "log_day").write.partitionBy("log_day").parquet(str(folder))
+        lines.write.partitionBy("log_day").parquet(str(folder))
         self._own_writes[folder.name] = folder
         days = [name for name in folder.names() if name.startswith(_DAY_PREFIX)]
         return folder.name, [name.removeprefix(_DAY_PREFIX) for name in days]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 def store_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as read back.
 
-    ``split_by`` gives each value of a column its own folder. Rows are rebalanced first, so a value
-    with many rows is shared among tasks and one with few gets a single file.
+    ``split_by`` gives each value of a column its own folder. Nothing is shuffled for that: every
+    task writes the rows that it has, so a value with very many rows is no burden.
     """
-    writer = rows.hint("rebalance", split_by).write.partitionBy(split_by) if split_by else rows.write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

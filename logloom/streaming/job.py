@@ -3,8 +3,7 @@
 import datetime as dt
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from logloom.functions.walltime import duration_text
+from logloom.session import settings_applied
 from logloom.sources.tables import SCHEMAS
 from logloom.storage.paths import check_apart
 
@@ -24,6 +24,10 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store for each partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -58,7 +62,7 @@ class LiveJob(ABC):
         """Start the job's queries: to run ``every`` so often, or else until the inbox is done."""
         trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
         # A query copies the session's settings when it starts.
-        with _settings_applied(self.spark, self.session_settings):
+        with settings_applied(self.spark, self.session_settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
                 for name, writer in self._writers().items()
@@ -90,21 +94,6 @@ class LiveJob(ABC):
         return self.spark.readStream.options(recursiveFileLookup=True, **limit)
 
 
-@contextmanager
-def _settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:
     operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
     if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):

@@ -1,8 +1,10 @@
 """Building small input tables, and comparing results with DuckDB's."""
 
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -76,6 +78,13 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return _sorted(map(tuple, rows.collect()))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def text_of(folder: Path | str) -> str:
     """The part files of a text output, joined in name order."""
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
