@@ -58,3 +58,13 @@ def last_token_length(text: Column) -> Column:
 def ascii_words(text: Column) -> Column:
     """The maximal runs of ASCII letters, in their original case."""
     return F.regexp_extract_all(text, F.lit(ASCII_WORD), 0)
+
+
+def joined_in_order(piece: str, order: str, separator: str) -> Column:
+    """An aggregate that joins the pieces of one text, such as its tokens by their place."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, piece)))[piece], separator)
+
+
+def xor_all(hashes: Column) -> Column:
+    """The XOR of an array of token hashes, from which any one can be taken out again."""
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda left, right: left.bitwiseXOR(right))

@@ -15,8 +15,9 @@ from logloom.storage.workspace import materialize
 _LEADING_WORD = r"\A *(\p{L}+)(?: |\z)"
 # The service's mix over the whole day counts as this many lines at each time of day.
 _ALL_DAY_WEIGHT = 50
-# Shares vary a little from day to day however much is logged. No interval is therefore judged as
-# if it had more lines than this, or at great volume every tiny shift would be flagged.
+# A departure that a kind shows in this share of its service's intervals is normal for it.
+_ORDINARY_SHARE = 0.1
+# No interval weighs more than this many lines, or at great volume any tiny shift would be flagged.
 _MOST_EVIDENCE = 1000
 # A kind with this share of a service's lines is also missed when it is absent. At most 50 have it.
 _COMMON_SHARE = 0.02
@@ -39,8 +40,7 @@ def message_kind_counts(lines: DataFrame, hosts: DataFrame, interval: int) -> Da
     )
     per_host = kinds.distinct().groupBy("host_id", "interval_start", "kind")
     timed = per_host.agg(F.count("interval_start").alias("n")).where("n > 0")
-    per_service = with_inventory(timed, hosts, "service").groupBy(*_INTERVAL, "kind")
-    return per_service.agg(F.sum("n").alias("n"))
+    return _summed(with_inventory(timed, hosts, "service"), *_INTERVAL, "kind")
 
 
 def flag_unusual_intervals(
@@ -49,18 +49,19 @@ def flag_unusual_intervals(
     """Score every interval in which a service logged against the same time on its other days.
 
     Rows are (service, interval_start, n_lines, score, is_unusual, kind, n_observed, n_expected),
-    naming the kind of message that is most out of line, whether too frequent or too rare. By the
-    Chernoff bound, a kind reaches a score of s by chance at most once in e^s intervals.
+    naming the kind of message that is most out of line, whether too frequent or too rare. For a
+    steady kind the score is a Chernoff bound: chance reaches s at most once in e^s intervals. For
+    a kind that comes in lumps, it is reduced by how far that kind ordinarily strays.
+
+    Windows here run over counts, and hold at most one row for each interval of the calendar.
     """
     counts = materialize(message_kind_counts(lines, hosts, interval))
-    cells = _with_expectation(counts)
-    n, total, share = F.col("n"), F.col("n_lines"), F.col("share")
-    evidence = 1 / (1 / total + 1 / F.col("known") + 1 / _MOST_EVIDENCE)
+    cells = _with_score(_with_expectation(counts))
     finding = F.struct(
-        (evidence * _divergence(n / total, share)).alias("score"),
+        "score",
         "kind",
-        n.alias("n_observed"),
-        (total * share).alias("n_expected"),
+        F.col("n").alias("n_observed"),
+        (F.col("n_lines") * F.col("share")).alias("n_expected"),
     )
     worst = cells.groupBy(*_INTERVAL, "n_lines").agg(F.max(finding).alias("worst"))
     return worst.select(
@@ -75,50 +76,61 @@ def flag_unusual_intervals(
 
 
 def _with_expectation(counts: DataFrame) -> DataFrame:
-    """Add the interval's ``n_lines``, the kind's expected ``share``, and on how many lines that rests.
+    """Add each interval's totals, and the ``share`` and ``median_share`` that a kind usually has.
 
-    An interval is left out of its own baseline, so an incident cannot pass itself off as normal.
-    Every window holds at most one row for each interval of the calendar.
+    An interval is left out of its own ``share``, so an incident cannot pass itself off as normal.
     """
-    n = F.col("n")
-    time_of_day = F.col("interval_start") - F.col("interval_start").cast("date").cast("timestamp_ntz")
+    n, start = F.col("n"), F.col("interval_start")
+    time_of_day = start - start.cast("date").cast("timestamp_ntz")
 
     def elsewhere(*keys: Column | str) -> Column:
         return F.sum(n).over(Window.partitionBy("service", *keys)) - n
 
-    totals = (
-        counts.groupBy(*_INTERVAL)
-        .agg(F.sum(n).alias("n"))
-        .select(
-            *_INTERVAL,
-            n.alias("n_lines"),
-            elsewhere().alias("all_day"),
-            elsewhere(time_of_day).alias("same_time"),
-        )
+    totals = _summed(counts, *_INTERVAL).select(
+        *_INTERVAL,
+        n.alias("n_lines"),
+        F.count("*").over(Window.partitionBy("service")).alias("n_intervals"),
+        elsewhere().alias("all_day"),
+        elsewhere(time_of_day).alias("same_time"),
     )
-    service_lines = counts.groupBy("service").agg(F.sum(n).alias("service_lines"))
     common = (
-        counts.groupBy("service", "kind")
-        .agg(F.sum(n).alias("n"))
-        .join(service_lines, "service")
-        .where(n >= _COMMON_SHARE * F.col("service_lines"))
+        _summed(counts, "service", "kind")
+        .join(_summed(counts, "service").withColumnRenamed("n", "total"), "service")
+        .where(n >= _COMMON_SHARE * F.col("total"))
     )
-    absent = totals.join(common, "service").select(*_INTERVAL, "kind", F.lit(0).alias("n"))
-    cells = (
-        counts.unionByName(absent)
-        .groupBy(*_INTERVAL, "kind")
-        .agg(F.sum(n).alias("n"))
-        .withColumns({"kind_all_day": elsewhere("kind"), "kind_then": elsewhere("kind", time_of_day)})
-        .join(totals, _INTERVAL)
-    )
-    all_day_share = (F.col("kind_all_day") + 1) / (F.col("all_day") + 2)
+    zeros = totals.join(common, "service").select(*_INTERVAL, "kind", F.lit(0).alias("n"))
+    cells = _summed(counts.unionByName(zeros), *_INTERVAL, "kind").join(totals, _INTERVAL)
+
+    all_day_share = (elsewhere("kind") + 1) / (F.col("all_day") + 2)
     weight = F.least(F.col("all_day") + 2, F.lit(_ALL_DAY_WEIGHT))
-    share = (F.col("kind_then") + weight * all_day_share) / (F.col("same_time") + weight)
-    return cells.withColumns({"share": share, "known": F.col("all_day") + 2})
+    share = (elsewhere("kind", time_of_day) + weight * all_day_share) / (F.col("same_time") + weight)
+    same_time = Window.partitionBy("service", "kind", time_of_day)
+    median_share = F.median(n / F.col("n_lines")).over(same_time)
+    return cells.withColumns({"share": share, "median_share": median_share})
+
+
+def _with_score(cells: DataFrame) -> DataFrame:
+    """Add ``score``: how far a share is from normal, times how many lines that can rest on."""
+    n_lines, share, departure = F.col("n_lines"), F.col("share"), F.col("departure")
+    observed = F.col("n") / n_lines
+    # One day's flood raises the mean. It must not make the kind look too rare on all other days.
+    nearest_normal = F.least(share, F.greatest(observed, "median_share"))
+    kind = Window.partitionBy("service", "kind")
+    ranked = cells.withColumn("departure", _divergence(observed, nearest_normal)).withColumn(
+        "rank", F.row_number().over(kind.orderBy(departure.desc(), "interval_start"))
+    )
+    is_ordinary = F.col("rank") > 1 + _ORDINARY_SHARE * F.col("n_intervals")
+    ordinary_departure = F.zeroifnull(F.max(F.when(is_ordinary, departure)).over(kind))
+    sampling_noise = 1 / n_lines + 1 / (F.col("all_day") + 1) + 1 / _MOST_EVIDENCE
+    return ranked.withColumn("score", departure / F.greatest(sampling_noise, ordinary_departure))
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def _divergence(observed: Column, expected: Column) -> Column:
-    """The Kullback-Leibler divergence between two shares, of which ``expected`` is never 0 or 1."""
+    """The Kullback-Leibler divergence of one share from another."""
 
     def term(seen: Column, usual: Column) -> Column:
         return F.when(seen > 0, seen * F.log(seen / usual)).otherwise(0.0)

@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.patterns import WILDCARD
-from logloom.functions.tokens import space_tokens
+from logloom.functions.tokens import joined_in_order, single_spaced, space_tokens, xor_all
 from logloom.operators.families import with_token_contexts
 from logloom.operators.parsing import parse_lines
 from logloom.sources.tables import LINE_KEY
 from logloom.storage.workspace import materialize
 
-# A message's fingerprint has one hashed byte per place. Longer messages wrap around.
-_FINGERPRINT_WORDS = 4
+# A message's fingerprint has one hashed byte for each place. Longer messages wrap around.
+_WORDS = 4
 _BYTES_PER_WORD = 8
-_LANES = _FINGERPRINT_WORDS * _BYTES_PER_WORD
+_FINGERPRINT_BYTES = _WORDS * _BYTES_PER_WORD
 
 
 def learn_message_templates(
@@ -40,82 +40,84 @@ def learn_message_templates(
     """
     if min_agreement <= 0.5:
         raise ValueError(f"min_agreement must be more than a half, got {min_agreement}")
-    spaced = F.array_join(F.array_remove(space_tokens(F.col("message")), ""), " ")
-    parsed = parse_lines(lines).select(*LINE_KEY, spaced.alias("message"))
-    occurrences = materialize(parsed.distinct()).where(F.col("message") != "")
-    messages = materialize(occurrences.groupBy("message").agg(F.count("*").alias("n_lines")))
+    message = F.col("message")
+    parsed = parse_lines(lines).select(*LINE_KEY, single_spaced(message).alias("message"))
+    occurrences = materialize(parsed.distinct()).where(message != "")
+    messages = materialize(occurrences.groupBy(message).agg(F.count("*").alias("n_lines")))
     clustered = materialize(_with_cluster(messages))
     drafts = materialize(_draft_templates(clustered, min_lines, min_agreement))
-    assigned = clustered.join(materialize(_merge_variants(drafts, min_variants)), "cluster")
+    known = clustered.join(materialize(_merge_variants(drafts, min_variants)), "cluster")
+    return _split_messages(occurrences.join(known, "message", "left"))
 
-    tokens = space_tokens(F.col("message"))
+
+def _split_messages(lines: DataFrame) -> DataFrame:
+    """Whatever differs from the cluster's template is a variable: all, if there is none."""
+
+    def mark(token: Column, constant: Column) -> Column:
+        return F.when(token == constant, token).otherwise(WILDCARD)
+
+    tokens, marked = space_tokens(F.col("message")), F.col("marked")
     constants = F.coalesce(space_tokens(F.col("template")), F.array())
-    marked = F.zip_with(tokens, constants, lambda own, kept: F.when(own == kept, own).otherwise(WILDCARD))
-    template = F.array_join("marked", " ")
-    return (
-        occurrences.join(assigned, "message", "left")
-        .withColumn("marked", marked)
-        .select(
-            *LINE_KEY,
-            F.xxhash64(template).alias("template_id"),
-            template.alias("template"),
-            F.filter(tokens, lambda _, place: F.col("marked")[place] == WILDCARD).alias("variables"),
-        )
+    template = F.array_join(marked, " ")
+    return lines.withColumn("marked", F.zip_with(tokens, constants, mark)).select(
+        *LINE_KEY,
+        F.xxhash64(template).alias("template_id"),
+        template.alias("template"),
+        F.filter(tokens, lambda _, place: marked[place] == WILDCARD).alias("variables"),
     )
 
 
-def _slots(messages: DataFrame) -> DataFrame:
-    """One row per token, adding the message's ``length``, ``place``, ``token`` and ``slot``."""
-    tokens = messages.withColumn("tokens", space_tokens(F.col("message"))).select(
-        *messages.columns,
-        F.size("tokens").alias("length"),
-        F.posexplode_outer("tokens").alias("place", "token"),
-    )
-    return tokens.withColumn("slot", F.xxhash64("length", "place", "token"))
+def _slots(messages: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per token: ``columns``, the message's length, and its place, token and slot."""
+    split = messages.withColumn("tokens", space_tokens(F.col("message")))
+    sized = split.select(*columns, "tokens", F.size("tokens").alias("length"))
+    tokens = sized.select("*", F.posexplode_outer("tokens").alias("place", "token"))
+    return tokens.drop("tokens").withColumn("slot", F.xxhash64("length", "place", "token"))
 
 
 def _fingerprint_word(word: int) -> Column:
-    def lane(token: Column, place: Column) -> Column:
-        byte = F.lit([255 << 8 * index for index in range(7)] + [-1 << 56])[place % _BYTES_PER_WORD]
-        in_word = F.floor(place % _LANES / _BYTES_PER_WORD) == word
-        return F.when(in_word, F.xxhash64(place, token).bitwiseAND(byte)).otherwise(0)
+    def byte(token: Column, place: Column) -> Column:
+        in_word = F.floor(place % _FINGERPRINT_BYTES / _BYTES_PER_WORD) == word
+        hashed = F.xxhash64(place, token).bitwiseAND(255)
+        shifted = F.call_function("shiftleft", hashed, place % _BYTES_PER_WORD * 8)
+        return F.when(in_word, shifted).otherwise(0)
 
-    zero = F.lit(0).cast("bigint")
-    folded = F.aggregate(F.transform("tokens", lane), zero, lambda a, b: a.bitwiseXOR(b))
-    return F.when(F.size("tokens") > word * _BYTES_PER_WORD, folded).otherwise(zero)
+    reaches_word = F.size("tokens") > word * _BYTES_PER_WORD
+    return F.when(reaches_word, xor_all(F.transform("tokens", byte))).otherwise(0)
 
 
-def _slot_ranks(messages: DataFrame) -> DataFrame:
-    """Rows (slot, gain, size) for the slots that different messages share.
+def _slot_gains(messages: DataFrame) -> DataFrame:
+    """Rows (slot, gain) for the slots that different messages share.
 
-    gain is the number of tokens beside the slot's own that one template for all its messages would
-    save. They agree at a place if AND and OR of their fingerprints are equal in that place's byte.
+    The gain is the number of other tokens that one template for all the slot's messages would
+    save, plus a little for their number, so that a large group outranks a few messages that have
+    a value in common by chance. Messages agree at a place if AND and OR of their fingerprints are
+    equal in that place's byte.
     """
-    words = {f"word_{word}": _fingerprint_word(word) for word in range(_FINGERPRINT_WORDS)}
-    printed = messages.withColumn("tokens", space_tokens(F.col("message"))).withColumns(words)
-    differing = [F.bit_and(name).bitwiseXOR(F.bit_or(name)) for name in words]
+    words = [_fingerprint_word(word).alias(f"word_{word}") for word in range(_WORDS)]
+    differing = [F.bit_and(f"word_{n}").bitwiseXOR(F.bit_or(f"word_{n}")) for n in range(_WORDS)]
     n_varying = sum(
         (F.shiftrightunsigned(bits, 8 * index).bitwiseAND(255) != 0).cast("int")
         for bits in differing
         for index in range(_BYTES_PER_WORD)
     )
-    n_constant = F.least(F.max("length"), F.lit(_LANES)) - n_varying
+    n_constant = F.least(F.max("length"), F.lit(_FINGERPRINT_BYTES)) - n_varying
     size = F.count("*")
-    slots = _slots(printed.drop("tokens")).groupBy("slot")
-    return slots.agg(((n_constant - 1) * (size - 1)).alias("gain"), size.alias("size")).where("size > 1")
+    gain = F.greatest(n_constant - 1, F.lit(0)) * (size - 1) + F.log2(size)
+    return _slots(messages, *words).groupBy("slot").agg(gain.alias("gain")).where("gain > 0")
 
 
 def _with_cluster(messages: DataFrame) -> DataFrame:
     """Add each message's best slot as its ``cluster``: its first, if it shares none."""
-    is_first = F.col("place") == 0
+    message_id = F.unhex(F.md5("message")).alias("message_id")
     # The text travels with the first token only.
-    slots = _slots(messages.withColumn("message_id", F.unhex(F.md5("message")))).select(
-        "message_id", "n_lines", "slot", "place", F.when(is_first, F.col("message")).alias("message")
+    slots = _slots(messages, message_id, "n_lines", "message").withColumn(
+        "message", F.when(F.col("place") == 0, F.col("message"))
     )
-    ranked = slots.join(materialize(_slot_ranks(messages)), "slot", "left")
-    best = F.max_by("slot", F.struct("gain", "size", -F.col("place")))
+    best = F.max_by("slot", F.struct("gain", -F.col("place")))
     return (
-        ranked.groupBy("message_id", "n_lines")
+        slots.join(materialize(_slot_gains(messages)), "slot", "left")
+        .groupBy("message_id", "n_lines")
         .agg(F.max("message").alias("message"), best.alias("cluster"))
         .drop("message_id")
     )
@@ -123,27 +125,30 @@ def _with_cluster(messages: DataFrame) -> DataFrame:
 
 def _draft_templates(clustered: DataFrame, min_lines: int, min_agreement: float) -> DataFrame:
     """Rows (cluster, template) for the clusters that have a constant token."""
-    counts = _slots(clustered).groupBy("cluster", "place", "token").agg(
-        F.count("*").alias("n_messages"), F.sum("n_lines").alias("n_lines")
+    counts = (
+        _slots(clustered, "cluster", "n_lines")
+        .groupBy("cluster", "place", "token")
+        .agg(F.count("*").alias("n_messages"), F.sum("n_lines").alias("n_lines"))
     )
     top = F.max(F.struct("n_messages", "n_lines", "token"))
-    is_constant = (top["n_messages"] >= min_agreement * F.sum("n_messages")) & (
-        top["n_lines"] >= min_lines
-    )
-    places = counts.groupBy("cluster", "place").agg(
-        F.when(is_constant, top["token"]).otherwise(WILDCARD).alias("token")
+    is_shared = top["n_messages"] >= min_agreement * F.sum("n_messages")
+    token = F.when(is_shared & (top["n_lines"] >= min_lines), top["token"]).otherwise(WILDCARD)
+    return (
+        counts.groupBy("cluster", "place")
+        .agg(token.alias("token"))
+        .groupBy("cluster")
+        .agg(joined_in_order("token", "place", " ").alias("template"))
+        .where(_n_constants() > 0)
     )
-    return _joined(places)
 
 
 def _merge_variants(drafts: DataFrame, min_variants: int) -> DataFrame:
     """Make a token variable where sibling templates have many others, or a variable, in its place.
 
-    A template loses one token at most, and never its last.
+    A template loses one constant at most, and never its last.
     """
-    token = F.col("token")
-    n_constants = F.size(F.array_remove(space_tokens(F.col("template")), WILDCARD))
-    tokens = with_token_contexts(drafts.withColumn("n_constants", n_constants), F.col("template"))
+    token, template = F.col("token"), F.col("template")
+    tokens = with_token_contexts(drafts.withColumn("n_constants", _n_constants()), template)
     variants = tokens.groupBy("context").agg(
         F.count_distinct(token).alias("n_variants"), F.bool_or(token == WILDCARD).alias("is_open")
     )
@@ -155,7 +160,7 @@ def _merge_variants(drafts: DataFrame, min_variants: int) -> DataFrame:
         .agg(F.max(F.struct("n_variants", "place"))["place"].alias("freed"))
     )
     merged = F.transform(
-        space_tokens(F.col("template")),
+        space_tokens(template),
         lambda kept, place: F.when(place == F.col("freed"), WILDCARD).otherwise(kept),
     )
     return drafts.join(freed, "cluster", "left").select(
@@ -163,10 +168,5 @@ def _merge_variants(drafts: DataFrame, min_variants: int) -> DataFrame:
     )
 
 
-def _joined(places: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))
-    templates = places.groupBy("cluster").agg(
-        F.array_join(in_order["token"], " ").alias("template"),
-        F.bool_or(F.col("token") != WILDCARD).alias("has_constant"),
-    )
-    return templates.where("has_constant").drop("has_constant")
+def _n_constants() -> Column:
+    return F.size(F.array_remove(space_tokens(F.col("template")), WILDCARD))

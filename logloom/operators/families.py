@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.patterns import WILDCARD
-from logloom.functions.tokens import space_tokens
+from logloom.functions.tokens import joined_in_order, space_tokens, xor_all
 from logloom.operators.components import connected_components, node_rank
 from logloom.operators.messages import templated_records
 from logloom.storage.workspace import materialize
@@ -43,8 +43,7 @@ def with_token_contexts(rows: DataFrame, text: Column) -> DataFrame:
         return F.xxhash64(F.lit(seed), place, token)
 
     def whole(seed: int) -> Column:
-        hashes = F.transform("tokens", lambda token, place: hashed(seed, place, token))
-        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda left, right: left.bitwiseXOR(right))
+        return xor_all(F.transform("tokens", lambda token, place: hashed(seed, place, token)))
 
     def without_token(seed: int) -> Column:
         place = F.col("place")
@@ -79,9 +78,8 @@ def _describe(members: DataFrame) -> DataFrame:
         F.min(F.when(place == 0, template)).alias("family"),
         F.count("*").alias("family_size"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))
     return places.groupBy("component").agg(
         F.min("family").alias("family"),
         F.max("family_size").alias("family_size"),
-        F.array_join(in_order["token"], " ").alias("common_form"),
+        joined_in_order("token", "place", " ").alias("common_form"),
     )

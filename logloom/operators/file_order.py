@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logloom.functions.clock import file_date, line_timestamp
 from logloom.functions.layout import is_header
 from logloom.functions.patterns import exception_class
-from logloom.functions.tokens import has_token
+from logloom.functions.tokens import has_token, joined_in_order
 from logloom.functions.walltime import as_wall_time
 from logloom.operators.ordering import (
     BLOCK_BYTES,
@@ -84,11 +84,10 @@ def assemble_events(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
 
 def _join_texts(pieces: DataFrame, *keys: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "text")))
     return pieces.groupBy(*keys).agg(
         F.min("byte_offset").alias("byte_offset"),
         F.sum("n_lines").alias("n_lines"),
-        F.array_join(in_order["text"], "\n").alias("text"),
+        joined_in_order("text", "byte_offset", "\n").alias("text"),
     )
 
 
