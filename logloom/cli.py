@@ -16,8 +16,9 @@ from logloom.settings import INTERVAL_S, ReportSettings
 from logloom.sources.saved_counts import NARROW_DIGITS
 from logloom.sources.synthetic import DEFAULT_ROWS, LoadProfile, generate_logs
 from logloom.storage.text import write_daily_logs
+from logloom.streaming.escalations import LiveEscalations
 from logloom.streaming.ingest import LiveIngest
-from logloom.streaming.monitors import LiveErrorAlerts, LiveEscalations, LiveMinuteCounts
+from logloom.streaming.monitors import LiveErrorAlerts, LiveMinuteCounts
 from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
 from logloom.streaming.silences import LiveHostSilences
 

@@ -115,13 +115,15 @@ def task_durations(records: DataFrame) -> DataFrame:
         ts,
     )
     steps = with_group_totals(
-        steps, ["host_id", "task"], ["record_id"], started_at=(F.min, F.when(is_start, ts))
+        steps,
+        ["host_id", "task"],
+        ["record_id"],
+        n_starts=(F.sum, is_start.cast("int")),
+        started_at=(F.min, F.when(is_start, ts)),
     )
     valid_finish = ~is_start & (started_at.isNull() | (ts >= started_at))
-    tasks = steps.groupBy("host_id", "task").agg(
-        F.count_if(is_start).alias("n_starts"),
-        F.min(started_at).alias("started_at"),
-        F.min(F.when(valid_finish, ts)).alias("finished_at"),
+    tasks = steps.groupBy("host_id", "task", "n_starts", started_at).agg(
+        F.min(F.when(valid_finish, ts)).alias("finished_at")
     )
     status = F.when(started_at.isNull(), "no_start").when(finished_at.isNull(), "open")
     return tasks.withColumns(

@@ -11,6 +11,16 @@ from logloom.session import shuffle_partitions
 Total = tuple[Callable[[Column], Column], Column]
 
 
+def with_keys_present(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows with a null key, before they are joined to a summary of themselves.
+
+    The join would add this filter to one side only, and the sides could not share their input.
+    """
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    return rows
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **totals: Total
 ) -> DataFrame:
@@ -21,7 +31,7 @@ def with_group_totals(
     row per salt ever meets the others of its group.
     """
     salt = draw_index(shuffle_partitions(rows.sparkSession), *map(F.col, spread_by))
-    salted = rows.withColumn("salt", salt)
+    salted = with_keys_present(rows, keys).withColumn("salt", salt)
     partial = salted.groupBy(*keys, "salt").agg(
         *(aggregate(value).alias(name) for name, (aggregate, value) in totals.items())
     )

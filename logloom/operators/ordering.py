@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from logloom.functions.draws import draw_fraction
+from logloom.operators.groups import with_keys_present
 from logloom.session import shuffle_partitions
 from logloom.storage.workspace import checkpoint
 
@@ -103,9 +104,7 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates over each key's whole sequence. Rows with a null key are dropped."""
     block_keys = [*keys, "block"]
-    # The join would add this filter to one side only, and the sides could not share their input.
-    for key in keys:
-        blocks = blocks.where(F.col(key).isNotNull())
+    blocks = with_keys_present(blocks, keys)
     totals = blocks.groupBy(*block_keys).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.sources.tables import read_table
 from logloom.storage.workspace import scratch_folder, work_folder
+from logloom.streaming.escalations import LiveEscalations
 from logloom.streaming.ingest import LiveIngest
 from logloom.streaming.job import LiveJob
-from logloom.streaming.monitors import LiveErrorAlerts, LiveEscalations, LiveMinuteCounts
+from logloom.streaming.monitors import LiveErrorAlerts, LiveMinuteCounts
 from logloom.streaming.replay import replay
 from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
 from logloom.streaming.silences import LiveHostSilences

@@ -86,3 +86,39 @@ class SnapshotTable:
         self._written.append(folder)
         if len(self._written) > _KEPT_VERSIONS:
             self._written.pop(0).remove()
+
+
+class BatchTable:
+    """A table to which each batch of a stream adds a folder, ``batch=<id>``.
+
+    A batch that is run again after a stop replaces its folder, so its rows are there once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = f"{schema}, batch BIGINT"
+        self._notes = CommitNotes(spark, path)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch, and then make them visible."""
+        rows.write.mode("overwrite").parquet(f"{self._path}/batch={batch_id}")
+        self._notes.add({"batch": batch_id})
+
+    def last_batch(self) -> int:
+        """The id of the last batch that was written whole; -1 before the first."""
+        return self._notes.latest().get("batch", -1)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none for -1."""
+        return self._read(f"{self._path}/batch={batch_id}", batch_id)
+
+    def read_through(self, batch_id: int) -> DataFrame:
+        """The rows of all batches up to and including one, with their ``batch``."""
+        return self._read(self._path, batch_id)
+
+    def _read(self, folder: str, last: int) -> DataFrame:
+        if last < 0:
+            return empty_table(self._spark, self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(folder).where(F.col("batch") <= last)

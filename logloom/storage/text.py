@@ -37,12 +37,15 @@ def write_daily_logs(
     scattered over many files.
     """
     lines = records.select(
-        F.col("ts").cast("date").alias("log_date"), "ts", render_line(with_logger).alias("line")
+        F.col("ts").cast("date").alias("log_date"),
+        "ts",
+        F.xxhash64("*").alias("tie"),
+        render_line(with_logger).alias("line"),
     )
     order = lines.sortWithinPartitions if presorted else lines.orderBy
     (
-        order("log_date", "ts")
-        .drop("ts")
+        order("log_date", "ts", "tie")
+        .drop("ts", "tie")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("log_date")

@@ -1,4 +1,4 @@
-"""The base of live jobs that work in event time, over arriving Parquet files of log_records.
+"""The bases of live jobs that work in event time, over arriving Parquet files of log_records.
 
 Files are expected in order of shipped_at. A record is late, and left out, if it was shipped more
 than ``max_delay`` after it happened. That rule looks at the record alone, so results do not depend
@@ -23,23 +23,34 @@ _END_OF_TIME_S = 300_000_000_000
 
 
 @dataclass(kw_only=True)
-class EventTimeJob(LiveJob):
-    """A live job whose results are final once shipping has moved ``max_delay`` past them.
-
-    ``disorder`` is how far files may arrive out of shipping order without losing records.
-    """
+class RecordJob(LiveJob):
+    """A live job over on-time records, which may come up to ``disorder`` out of shipping order."""
 
     max_delay: dt.timedelta = MAX_DELAY
     disorder: dt.timedelta = dt.timedelta(seconds=1)
 
+    @property
+    def patience(self) -> dt.timedelta:
+        """How long before the latest shipping time a record that is yet to come can lie."""
+        return self.max_delay + self.disorder
+
+    def _on_time_records(self) -> DataFrame:
+        return self._arriving_rows("log_records").where(~is_late(self.max_delay))
+
+
+class WindowedJob(RecordJob):
+    """A live job that appends each window of event time once the watermark has passed it."""
+
     session_settings = {**STATE_ON_DISK, "spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
-    def start(self, every: dt.timedelta | None = None) -> list[StreamingQuery]:
+    def start(
+        self, every: dt.timedelta | None = None, more_follows: bool = False
+    ) -> list[StreamingQuery]:
         """Start as any live job, but once the end is declared take all that waits in one batch."""
         self._end_marks().make_folder()
         if self._end_marks().names():
             self.files_per_batch = None
-        return super().start(every)
+        return super().start(every, more_follows)
 
     def finish(self) -> None:
         """Declare the end of the stream, which closes and writes all windows that are still open."""
@@ -47,7 +58,7 @@ class EventTimeJob(LiveJob):
             (self._end_marks() / "end").write_text(f"{_END_OF_TIME_S}\n")
         self.run()
 
-    def _on_time(self, wanted: Column, *columns: Column | str) -> DataFrame:
+    def _events(self, wanted: Column, *columns: Column | str) -> DataFrame:
         """The distinct ``wanted`` records that are on time: record_id, event_time and ``columns``.
 
         A watermark on event time alone would let one host whose clock runs ahead close windows for
@@ -61,10 +72,10 @@ class EventTimeJob(LiveJob):
 
         def watermarked(rows: DataFrame) -> DataFrame:
             marked = rows.unionByName(ends, allowMissingColumns=True)
-            return marked.withWatermark("event_time", duration_text(self.max_delay + self.disorder))
+            return marked.withWatermark("event_time", duration_text(self.patience))
 
-        records = self._arriving_rows("log_records")
-        events = records.where(wanted & ~is_late(self.max_delay)).select(
+        records = self._on_time_records()
+        events = records.where(wanted).select(
             "record_id", as_instant(F.col("ts")).alias("event_time"), *columns
         )
         shipping = records.select(as_instant(F.col("shipped_at")).alias("event_time"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -17,6 +18,9 @@ from logloom.sources.tables import SCHEMAS
 from logloom.storage.paths import check_apart
 
 _log = logging.getLogger(__name__)
+_starting = threading.Lock()
+
+_CLOSING_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 # For state that grows with the rate of input, which must not live on the executors' heaps.
 STATE_ON_DISK = {
@@ -26,8 +30,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the store would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store for each partition of a join instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -58,22 +60,30 @@ class LiveJob(ABC):
     def _writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries, by the name of their checkpoint."""
 
-    def start(self, every: dt.timedelta | None = None) -> list[StreamingQuery]:
-        """Start the job's queries: to run ``every`` so often, or else until the inbox is done."""
+    def start(
+        self, every: dt.timedelta | None = None, more_follows: bool = False
+    ) -> list[StreamingQuery]:
+        """Start the job's queries: to run ``every`` so often, or else until the inbox is done.
+
+        ``more_follows`` spares the extra batch that only closes windows, and leaves that to a run
+        which is about to follow.
+        """
         trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
+        writers = self._writers()
+        settings = {**self.session_settings, _CLOSING_BATCHES: str(not more_follows).lower()}
         # A query copies the session's settings when it starts.
-        with settings_applied(self.spark, self.session_settings):
+        with _starting, settings_applied(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
-                for name, writer in self._writers().items()
+                for name, writer in writers.items()
             ]
 
-    def run(self, every: dt.timedelta | None = None) -> None:
+    def run(self, every: dt.timedelta | None = None, more_follows: bool = False) -> None:
         """``start`` and wait. If one of the queries fails, stop the others and raise."""
-        queries = self.start(every)
+        running = queries = self.start(every, more_follows)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                pass
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()

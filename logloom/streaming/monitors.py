@@ -1,4 +1,4 @@
-"""Live counts, alerts and matches. Each row is written once, and resent records count once."""
+"""Live counts and alerts by event time. Each row is written once, and resent records count once."""
 
 import datetime as dt
 from dataclasses import dataclass
@@ -7,18 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logloom.functions.draws import draw_index
 from logloom.functions.walltime import MINUTE, as_instant, as_wall_time, duration_text
 from logloom.operators.inventory import with_inventory
-from logloom.operators.records import THREAD_KEY, has_level
+from logloom.operators.records import has_level
 from logloom.operators.shipping import is_late
 from logloom.settings import ERROR, LEVELS, WARN
 from logloom.sources.tables import SCHEMAS
-from logloom.streaming.event_time import EventTimeJob
+from logloom.streaming.event_time import WindowedJob
 
 
 @dataclass(kw_only=True)
-class LiveMinuteCounts(EventTimeJob):
+class LiveMinuteCounts(WindowedJob):
     """Records per minute, service and level. Late records go to a table of their own."""
 
     hosts: DataFrame
@@ -33,7 +32,7 @@ class LiveMinuteCounts(EventTimeJob):
         return self._stored("late", SCHEMAS["log_records"])
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        counted = self._on_time(F.col("level").isin(*LEVELS), "host_id", "level")
+        counted = self._events(F.col("level").isin(*LEVELS), "host_id", "level")
         minutes = (
             with_inventory(counted, self.hosts, "service")
             .groupBy(F.window("event_time", duration_text(MINUTE)), "service", "level")
@@ -52,7 +51,7 @@ class LiveMinuteCounts(EventTimeJob):
 
 
 @dataclass(kw_only=True)
-class LiveErrorAlerts(EventTimeJob):
+class LiveErrorAlerts(WindowedJob):
     """An alert for each sliding window in which a host logs at least ``min_errors`` errors."""
 
     min_errors: int = 10
@@ -67,7 +66,7 @@ class LiveErrorAlerts(EventTimeJob):
     def _writers(self) -> dict[str, DataStreamWriter]:
         window = F.window("event_time", duration_text(self.width), duration_text(self.step))
         alerts = (
-            self._on_time(F.lit(True), "host_id", has_level(ERROR).alias("is_error"))
+            self._events(F.lit(True), "host_id", has_level(ERROR).alias("is_error"))
             .groupBy("host_id", window)
             .agg(F.count_if("is_error").alias("n_errors"), F.count("*").alias("n"))
             .where(F.col("n_errors") >= self.min_errors)
@@ -76,55 +75,5 @@ class LiveErrorAlerts(EventTimeJob):
         return {"alerts": self._appending(alerts, "alerts")}
 
 
-@dataclass(kw_only=True)
-class LiveEscalations(EventTimeJob):
-    """Each warning paired with each error that its thread logs at most ``within`` later.
-
-    A stream join compares all rows that share a key. So the key holds a slot of time as well as
-    the thread, and a salt that spreads one busy thread's warnings over ``salts`` tasks.
-    """
-
-    within: dt.timedelta = MINUTE
-    salts: int = 4
-
-    def read(self) -> DataFrame:
-        """The pairs so far: (warning_id, error_id, host_id, thread, lead_us)."""
-        schema = "warning_id BIGINT, error_id BIGINT, host_id BIGINT, thread STRING, lead_us BIGINT"
-        return self._stored("pairs", schema)
-
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        within_us = self.within // dt.timedelta(microseconds=1)
-        micros = F.unix_micros("event_time")
-        slot = micros - F.pmod(micros, F.lit(within_us))
-
-        def side(level: str) -> DataFrame:
-            return self._on_time(has_level(level) & F.col("thread").isNotNull(), *THREAD_KEY)
-
-        warnings = side(WARN).withColumns(
-            {"slot": slot, "salt": draw_index(self.salts, F.col("record_id"))}
-        )
-        errors = (
-            side(ERROR)
-            .withColumn("slot", F.explode(F.array(slot - within_us, slot)))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
-        )
-        follows = F.expr(
-            "error.event_time BETWEEN warning.event_time "
-            f"AND warning.event_time + INTERVAL {duration_text(self.within)}"
-        )
-        same_key = [
-            F.col(f"warning.{key}") == F.col(f"error.{key}") for key in (*THREAD_KEY, "slot", "salt")
-        ]
-        matched = warnings.alias("warning").join(errors.alias("error"), [*same_key, follows])
-        pairs = matched.select(
-            F.col("warning.record_id").alias("warning_id"),
-            F.col("error.record_id").alias("error_id"),
-            "warning.host_id",
-            "warning.thread",
-            (F.unix_micros("error.event_time") - F.unix_micros("warning.event_time")).alias("lead_us"),
-        )
-        return {"pairs": self._appending(pairs, "pairs")}
-
-
 def _window_start() -> Column:
     return as_wall_time(F.col("window.start"))

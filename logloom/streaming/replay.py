@@ -4,14 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.walltime import epoch_minute
-from logloom.session import settings_applied
 from logloom.storage.paths import Location
 from logloom.storage.workspace import scratch_folder
 from logloom.streaming.job import LiveJob
 
-# The next delivery follows at once, so no extra batch is spent on closing windows in between.
-_MORE_TO_COME = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def replay(rows: DataFrame, job: LiveJob, deliveries: int = 3, as_text: bool = False) -> DataFrame:
     """Deliver ``rows`` to the job's inbox in order of shipped_at, and return its final result.
@@ -41,7 +37,6 @@ def replay(rows: DataFrame, job: LiveJob, deliveries: int = 3, as_text: bool = F
             if files.exists():
                 files.move_to(inbox / f"delivery-{part}")
             if part < deliveries - 1:
-                with settings_applied(spark, _MORE_TO_COME):
-                    job.run()
+                job.run(more_follows=True)
     job.finish()
     return job.read()

@@ -9,18 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from logloom.functions.walltime import floor_time
 from logloom.operators.records import with_stretch_no
-from logloom.operators.shipping import MAX_DELAY, is_late
-from logloom.storage.snapshots import CommitNotes, empty_table
-from logloom.streaming.job import LiveJob
+from logloom.storage.snapshots import BatchTable
+from logloom.streaming.event_time import RecordJob
 
 _SCHEMA = (
     "host_id BIGINT, start TIMESTAMP_NTZ, end TIMESTAMP_NTZ, shipped_at TIMESTAMP_NTZ, "
-    "next_start TIMESTAMP_NTZ, then_silent BOOLEAN, settled BOOLEAN, batch BIGINT"
+    "next_start TIMESTAMP_NTZ, then_silent BOOLEAN, settled BOOLEAN"
 )
 
 
 @dataclass(kw_only=True)
-class LiveHostSilences(LiveJob):
+class LiveHostSilences(RecordJob):
     """Pauses of more than ``gap`` in each host's on-time records, over arriving log_records files.
 
     The stored table holds each host's stretches of activity and whether a silence follows them.
@@ -29,23 +28,21 @@ class LiveHostSilences(LiveJob):
     """
 
     gap: dt.timedelta = dt.timedelta(minutes=30)
-    max_delay: dt.timedelta = MAX_DELAY
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._table = BatchTable(self.spark, f"{self.folder}/stretches", _SCHEMA)
 
     def read(self) -> DataFrame:
         """Rows (host_id, silent_from, silent_until); the end is null while the host is away."""
-        last = self._notes().latest().get("batch")
-        if last is None:
-            stretches = empty_table(self.spark, _SCHEMA)
-        else:
-            batch = F.col("batch")
-            stretches = self._stored().where((batch == last) | (F.col("settled") & (batch < last)))
+        last = self._table.last_batch()
+        stretches = self._table.read_through(last).where(F.col("settled") | (F.col("batch") == last))
         return stretches.where("then_silent").select(
             "host_id", F.col("end").alias("silent_from"), F.col("next_start").alias("silent_until")
         )
 
     def _writers(self) -> dict[str, DataStreamWriter]:
-        signs = self._arriving_rows("log_records").where(~is_late(self.max_delay))
-        writer = signs.select("host_id", "ts", "shipped_at").writeStream
+        writer = self._on_time_records().select("host_id", "ts", "shipped_at").writeStream
         return {"stretches": writer.foreachBatch(self._merge)}
 
     def _merge(self, signs: DataFrame, batch_id: int) -> None:
@@ -55,12 +52,9 @@ class LiveHostSilences(LiveJob):
             F.max("ts").alias("end"),
             F.max("shipped_at").alias("shipped_at"),
         )
-        if batch_id > 0:
-            unsettled = self._stored(f"batch={batch_id - 1}").where("NOT settled")
-            spans = spans.unionByName(unsettled, allowMissingColumns=True)
-        stretches = self._stretches(spans)
-        stretches.write.mode("overwrite").parquet(f"{self.folder}/stretches/batch={batch_id}")
-        self._notes().add({"batch": batch_id})
+        unsettled = self._table.read_batch(batch_id - 1).where("NOT settled")
+        stretches = self._stretches(spans.unionByName(unsettled, allowMissingColumns=True))
+        self._table.write(stretches, batch_id)
 
     def _stretches(self, spans: DataFrame) -> DataFrame:
         joined = (
@@ -75,17 +69,9 @@ class LiveHostSilences(LiveJob):
         )
         host, next_start = Window.partitionBy("host_id"), F.col("next_start")
         now = spans.agg(F.max("end")).scalar()
-        earliest_to_come = F.max("shipped_at").over(host) - F.lit(self.max_delay)
-        return joined.withColumn("next_start", F.lead("start").over(host.orderBy("start"))).withColumns(
-            {
-                "then_silent": F.col("end") + F.lit(self.gap) < now,
-                "settled": next_start.isNotNull() & (next_start < earliest_to_come),
-            }
+        earliest_to_come = F.max("shipped_at").over(host) - F.lit(self.patience)
+        return (
+            joined.withColumn("next_start", F.lead("start").over(host.orderBy("start")))
+            .withColumn("then_silent", F.col("end") + F.lit(self.gap) < now)
+            .withColumn("settled", next_start.isNotNull() & (next_start < earliest_to_come))
         )
-
-    def _stored(self, subfolder: str = "") -> DataFrame:
-        root = f"{self.folder}/stretches"
-        return self.spark.read.schema(_SCHEMA).option("basePath", root).parquet(f"{root}/{subfolder}")
-
-    def _notes(self) -> CommitNotes:
-        return CommitNotes(self.spark, self.folder)

@@ -1,4 +1,6 @@
-"""Every named query that has SQL gives that SQL's rows."""
+"""Every named query gives the rows that its SQL states, and copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,25 +10,37 @@ from tests.support import assert_same_rows, duckdb_rows
 STATED = [name for name in QUERIES if stated_sql(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_awkward_tables(spark, awkward_dir, name):
-    expected = duckdb_rows(awkward_dir, stated_sql(name))
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir).toArrow(), expected)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Futures for the selected cases. Running several at once also shares one session among them."""
+
+    def run(name: str, folder: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_fleet_logs(spark, fleet_dir, name):
-    expected = duckdb_rows(fleet_dir, stated_sql(name))
-    assert_same_rows(QUERIES[name](spark, fleet_dir).toArrow(), expected)
+@pytest.mark.parametrize("tables", ["awkward_dir", "fleet_dir"])
+def test_query_matches_its_sql(results, request, name, tables):
+    expected = duckdb_rows(request.getfixturevalue(tables), stated_sql(name))
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_findings(spark, empty_dir, name):
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_empty_tables_give_no_findings(results, name, tables):
     fixed_rows = {"dense_level_timeline": 28_800, "level_hit_audit": 4}
-    assert QUERIES[name](spark, empty_dir).toArrow().num_rows == fixed_rows.get(name, 0)
+    assert results[name, tables].result().num_rows == fixed_rows.get(name, 0)
 
 
 def test_every_query_describes_itself():

@@ -11,8 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logloom.cli import main
+from logloom.streaming.escalations import LiveEscalations
 from logloom.streaming.ingest import LiveIngest
-from logloom.streaming.monitors import LiveErrorAlerts, LiveEscalations, LiveMinuteCounts
+from logloom.streaming.monitors import LiveErrorAlerts, LiveMinuteCounts
 from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
 from logloom.streaming.silences import LiveHostSilences
 from tests.support import arrow_table, at, file_rows, frame, record, tuples
