@@ -43,14 +43,19 @@ LIVE_JOBS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    borrowed = SparkSession.getActiveSession()
+    spark = borrowed or build_session()
     try:
-        args.handler(build_session(), args)
+        args.handler(spark, args)
     except ValueError as error:
         _log.error("%s: %s", args.command, error)
         return 1
     except Exception:
         _log.exception("%s failed", args.command)
         return 1
+    finally:
+        if not borrowed:
+            spark.stop()
     return 0
 
 
@@ -76,8 +81,8 @@ def _add_reports(add: AddCommand) -> None:
     counts = add("intervals", "count levels per interval", *pair, job=reports.run_interval_report)
     errors = add("errors", "rank intervals by errors", *pair, job=reports.run_error_ranking)
     totals = add("totals", "total each level", *single, job=reports.run_level_totals)
-    tokens = add("tokens", "measure the longest last tokens", *single, job=reports.run_longest_tokens)
-    marks = add("matches", "measure the longest matches", *single, job=reports.run_longest_matches)
+    tokens = add("tokens", "longest last token per level", *single, job=reports.run_longest_tokens)
+    marks = add("matches", "longest match per level", *single, job=reports.run_longest_matches)
     marks.add_argument("--pattern", help="a Java regular expression")
     for command in (full, counts, totals, tokens, marks):
         command.add_argument("--levels", type=_words, help="the words to count, between commas")
@@ -96,7 +101,8 @@ def _add_saved_reports(add: AddCommand) -> None:
     }
     for name, job in jobs.items():
         purpose = f"make the report of '{name}' from saved counts"
-        command = add(f"saved-{name}", purpose, _run_saved, "counts", "output", "set_aside", job=job)
+        paths = "counts", "output", "set_aside"
+        command = add(f"saved-{name}", purpose, _run_saved, *paths, job=job)
         command.add_argument("--interval", type=int, default=INTERVAL_S, help="width in seconds")
         command.add_argument(
             "--count-digits", type=int, default=NARROW_DIGITS, help="more digits are malformed"
@@ -127,7 +133,7 @@ def _add_live(add: AddCommand) -> None:
     live.add_argument("--hosts", help="the log_hosts table, which 'minutes' needs")
     live.add_argument("--files-per-batch", type=int)
     mode = live.add_mutually_exclusive_group()
-    mode.add_argument("--every", type=float, help="keep running, with batches this many seconds apart")
+    mode.add_argument("--every", type=float, help="keep running; seconds between batches")
     mode.add_argument("--finish", action="store_true", help="end the stream and close all windows")
 
 
@@ -164,7 +170,9 @@ def _run_import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_generate(spark: SparkSession, args: argparse.Namespace) -> None:
     profile = _given(LoadProfile, args)
-    rows = args.rows if args.minutes is None else profile.rows_in(dt.timedelta(minutes=args.minutes))
+    rows = args.rows
+    if args.minutes is not None:
+        rows = profile.rows_in(dt.timedelta(minutes=args.minutes))
     write_daily_logs(generate_logs(spark, rows, profile), args.output, presorted=True)
 
 

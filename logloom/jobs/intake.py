@@ -1,4 +1,4 @@
-"""Jobs that prepare raw lines for use: import them, parse them, check their times, or merge them."""
+"""Jobs that prepare raw lines for use: import, parse, check and merge them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -103,7 +103,8 @@ def _with_expectation(counts: DataFrame) -> DataFrame:
 
     all_day_share = (elsewhere("kind") + 1) / (F.col("all_day") + 2)
     weight = F.least(F.col("all_day") + 2, F.lit(_ALL_DAY_WEIGHT))
-    share = (elsewhere("kind", time_of_day) + weight * all_day_share) / (F.col("same_time") + weight)
+    smoothed = elsewhere("kind", time_of_day) + weight * all_day_share
+    share = smoothed / (F.col("same_time") + weight)
     same_time = Window.partitionBy("service", "kind", time_of_day)
     median_share = F.median(n / F.col("n_lines")).over(same_time)
     return cells.withColumns({"share": share, "median_share": median_share})

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.walltime import HOUR, floor_time, wall_time
@@ -91,11 +91,9 @@ def _daily_curves(counts: DataFrame, n_days: int) -> DataFrame:
     series, level = Window.partitionBy(*_SERIES), Window.partitionBy("level")
     own, pooled = F.col("own"), F.col("pooled")
     fleet_shape = F.sum(own).over(Window.partitionBy("level", "hour")) / F.sum(own).over(level)
+    weekend_share = F.zeroifnull(F.sum("on_weekends").over(level)) / F.sum(own).over(level)
     shaped = hours.withColumns(
-        {
-            "weekend_share": F.zeroifnull(F.sum("on_weekends").over(level)) / F.sum(own).over(level),
-            "pooled": fleet_shape * F.sum(own).over(series),
-        }
+        {"weekend_share": weekend_share, "pooled": fleet_shape * F.sum(own).over(series)}
     )
     explained = F.try_divide(F.sum("noise").over(series), F.sum((own - pooled) ** 2).over(series))
     pull = F.least(F.abs(explained), F.lit(1.0))

@@ -24,7 +24,8 @@ def host_minutes(records: DataFrame, outages: DataFrame) -> DataFrame:
     Features look at this minute and earlier ones only. Closed tickets are sorted in among the
     minutes and their latest end is carried forward, so a long ticket is never expanded.
     """
-    logged = distinct_records(records, "host_id", epoch_minute(F.col("ts")).alias("minute"), "level")
+    minute = epoch_minute(F.col("ts")).alias("minute")
+    logged = distinct_records(records, "host_id", minute, "level")
     tickets = outages.where(F.col("ended_at") > F.col("started_at")).select(
         "host_id", epoch_minute(F.col("started_at")).alias("minute"), "ended_at"
     )

@@ -73,7 +73,9 @@ class SeverityModel:
         best = F.greatest(
             *(F.struct(p.alias("p"), F.lit(level).alias("level")) for level, p in chances.items())
         )
-        return rows.select(*kept, best["level"].alias("predicted_level"), best["p"].alias("confidence"))
+        return rows.select(
+            *kept, best["level"].alias("predicted_level"), best["p"].alias("confidence")
+        )
 
 
 def predict_missing_levels(records: DataFrame, cutoff: dt.date) -> DataFrame:

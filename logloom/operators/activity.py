@@ -13,7 +13,7 @@ from logloom.operators.records import (
     TIME_ORDER,
     distinct_records,
     has_level,
-    with_stretch_no,
+    join_spans,
 )
 from logloom.settings import ERROR
 
@@ -41,18 +41,15 @@ def thread_sessions(records: DataFrame, gap: dt.timedelta = SESSION_GAP) -> Data
             F.max_by("level", F.struct(*TIME_ORDER)).alias("last_level"),
         )
     )
-    return (
-        with_stretch_no(slots, THREAD_KEY, gap)
-        .groupBy(*THREAD_KEY, "stretch_no")
-        .agg(
-            F.min("start").alias("session_start"),
-            F.max("end").alias("session_end"),
-            F.sum("n").alias("n"),
-            F.sum("n_errors").alias("n_errors"),
-            F.max_by("last_level", "end").alias("last_level"),
-        )
-        .drop("stretch_no")
+    sessions = join_spans(
+        slots,
+        THREAD_KEY,
+        gap,
+        n=F.sum("n"),
+        n_errors=F.sum("n_errors"),
+        last_level=F.max_by("last_level", "end"),
     )
+    return sessions.withColumnsRenamed({"start": "session_start", "end": "session_end"})
 
 
 def collapse_repeated_messages(records: DataFrame) -> DataFrame:

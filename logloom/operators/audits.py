@@ -12,7 +12,7 @@ from logloom.functions.tokens import (
     space_tokens,
     whitespace_tokens,
 )
-from logloom.operators.ordering import BLOCK_BYTES, with_offset_blocks
+from logloom.operators.ordering import BLOCK_BYTES, max_before, with_offset_blocks, with_running
 from logloom.operators.parsing import parse_lines
 from logloom.settings import LEVELS
 from logloom.sources.tables import LINE_KEY
@@ -92,10 +92,7 @@ def file_delivery_audit(
     Rows are (file_id, n_lines, n_resent, received_bytes, n_gaps, listed_bytes, status), where
     status is ``unlisted``, ``size_unknown``, ``excess``, ``incomplete`` or ``complete``.
     """
-    listed = listings.groupBy("file_id").agg(
-        F.max_by("size_bytes", "listed_at").alias("listed_bytes"),
-        F.max("listed_at").alias("listed_at"),
-    )
+    listed = _latest_listings(listings)
     received, expected = F.col("received_bytes"), F.col("listed_bytes")
     status = (
         F.when(F.col("listed_at").isNull(), "unlisted")
@@ -109,6 +106,32 @@ def file_delivery_audit(
     return files.select("file_id", *measures, "listed_bytes", status.alias("status"))
 
 
+def missing_byte_ranges(
+    lines: DataFrame, listings: DataFrame, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The stretches of each file that never arrived: (file_id, first_byte, n_bytes).
+
+    These are what a shipper must be asked to send again. A lost end, or a file that is lost
+    altogether, shows where the latest listing gives a size.
+    """
+    offset = F.col("byte_offset")
+    spans = lines.select(*LINE_KEY, (offset + F.octet_length("line") + 1).alias("end"))
+    ends = _latest_listings(listings).dropna().select("file_id", "listed_bytes", "listed_bytes")
+    blocks = with_offset_blocks(spans.union(ends).distinct(), block_bytes)
+    placed = with_running(blocks, ["file_id"], ["byte_offset"], reached=max_before(F.col("end")))
+    first_byte = F.zeroifnull("reached")
+    return placed.where(offset > first_byte).select(
+        "file_id", first_byte.alias("first_byte"), (offset - first_byte).alias("n_bytes")
+    )
+
+
+def _latest_listings(listings: DataFrame) -> DataFrame:
+    return listings.groupBy("file_id").agg(
+        F.max_by("size_bytes", "listed_at").alias("listed_bytes"),
+        F.max("listed_at").alias("listed_at"),
+    )
+
+
 def _received(lines: DataFrame, block_bytes: int) -> DataFrame:
     """Join lines into blocks and blocks into files, counting the gaps met on the way."""
     size = F.max(F.octet_length("line")).cast("bigint") + 1

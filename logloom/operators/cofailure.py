@@ -81,10 +81,8 @@ def _sharing_pairs(minutes: DataFrame, min_shared: int) -> DataFrame:
     candidates = _overlapping_runs(offered)
 
     def lookups(holder: str, partner: str) -> Column:
-        return F.transform(
-            f"{holder}.held",
-            lambda minute: F.struct(F.col(f"{partner}.id").alias("host_id"), minute.alias("minute")),
-        )
+        host_id = F.col(f"{partner}.id").alias("host_id")
+        return F.transform(f"{holder}.held", lambda held: F.struct(host_id, held.alias("minute")))
 
     looked_up = candidates.select(
         F.col("a.id").alias("host_a"),
@@ -144,5 +142,5 @@ def _overlapping_runs(offered: DataFrame) -> DataFrame:
         .where("old.run_start < new.run_start OR old.host_id < new.host_id")
     )
     length = F.least("old.run_end", "new.run_end") - F.col("minute") + 1
-    hosts = F.least("old.host", "new.host").alias("a"), F.greatest("old.host", "new.host").alias("b")
-    return meetings.groupBy(*hosts).agg(F.sum(length).alias("n_offered"))
+    a, b = F.least("old.host", "new.host"), F.greatest("old.host", "new.host")
+    return meetings.groupBy(a.alias("a"), b.alias("b")).agg(F.sum(length).alias("n_offered"))

@@ -62,7 +62,7 @@ def _links(templates: DataFrame, min_tokens: int) -> DataFrame:
     """Edges (a, b) from all templates that share a context to one of them, not among all pairs."""
     template = F.col("template")
     long_enough = templates.where(F.size(space_tokens(template)) >= min_tokens)
-    contexts = with_token_contexts(long_enough, template).select("context", F.col("node").alias("a"))
+    contexts = with_token_contexts(long_enough, template).withColumnRenamed("node", "a")
     hub = F.min_by("a", node_rank("a"))
     hubs = contexts.groupBy("context").agg(hub.alias("b"), F.count("*").alias("size"))
     return contexts.join(materialize(hubs.where("size > 1")), "context").select("a", "b")

@@ -31,10 +31,12 @@ def locate_lines(text: DataFrame, host_pattern: str | None = None) -> DataFrame:
     in the path, or else a hash of the file's folder. The blocks here are Spark's own file splits.
     """
     path = F.col("_metadata.file_path")
-    named_host = [F.regexp_extract(path, host_pattern, 1).try_cast("bigint")] if host_pattern else []
+    host_id = F.xxhash64(F.regexp_extract(path, ".*/", 0))
+    if host_pattern:
+        host_id = F.coalesce(F.regexp_extract(path, host_pattern, 1).try_cast("bigint"), host_id)
     splits = text.select(
         F.xxhash64(path).alias("file_id"),
-        F.coalesce(*named_host, F.xxhash64(F.regexp_extract(path, ".*/", 0))).alias("host_id"),
+        host_id.alias("host_id"),
         "_metadata.file_name",
         "line",
         as_wall_time(F.col("_metadata.file_modification_time")).alias("shipped_at"),

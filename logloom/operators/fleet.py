@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logloom.functions.tokens import last_token_length
 from logloom.operators.hits import distinct_hits, level_hits
 from logloom.operators.inventory import with_inventory
+from logloom.operators.percentiles import holds_percentile
 from logloom.settings import LEVEL_MIX_PCT, LEVELS
 
 SUMMED_OVER = "(all)"
@@ -31,7 +32,9 @@ def fleet_level_summary(
     summary = (
         with_inventory(per_host, hosts, "service", "site")
         .groupingSets(groupings, "service", "site", "level")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_hosts"), F.max("max_len").alias("max_len"))
+        .agg(
+            F.sum("n").alias("n"), F.count("*").alias("n_hosts"), F.max("max_len").alias("max_len")
+        )
     )
     by_service, by_site = F.col("service").isNotNull(), F.col("site").isNotNull()
     scope = (
@@ -93,9 +96,8 @@ def last_token_quantiles(
     cumulative = histogram.withColumns(
         {"up_to": F.sum("count").over(group.orderBy("token_len")), "n": F.sum("count").over(group)}
     )
-    up_to, target = F.col("up_to"), F.col("pct") * F.col("n")
     return (
         cumulative.withColumn("pct", F.explode(F.lit(list(percents))))
-        .where((100 * (up_to - F.col("count")) < target) & (target <= 100 * up_to))
+        .where(holds_percentile(F.col("pct"), F.col("count"), F.col("up_to"), F.col("n")))
         .select("service", "level", "pct", "n", "token_len")
     )

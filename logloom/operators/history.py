@@ -22,7 +22,8 @@ def label_saved_counts(
 
     Rows are (run_id, bucket, interval_start, level, n, report_line). Nothing is summed.
     """
-    ordered = sort_spreading_ties(_labelled(saved, interval, count_digits), "run_id", interval_key())
+    counts = _labelled(saved, interval, count_digits)
+    ordered = sort_spreading_ties(counts, "run_id", interval_key())
     return ordered.withColumn("report_line", interval_line())
 
 

@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.patterns import has_template, message_template
 from logloom.functions.walltime import (
+    MINUTE,
     epoch_minute,
     floor_time,
     micros_between,
@@ -19,11 +21,13 @@ from logloom.operators.ordering import (
     with_running,
     with_sampled_blocks,
 )
-from logloom.operators.records import distinct_records, has_level, with_stretch_no
+from logloom.operators.records import distinct_records, has_level, join_spans
 from logloom.settings import ERROR, INTERVAL_S, WARN, check_interval
 
 WARNING_LOOKBACK = dt.timedelta(minutes=10)
 
+_WARNINGS_FIRST = ("ts", "is_error", "record_id")
+
 
 def error_bursts(records: DataFrame, interval: int = INTERVAL_S) -> DataFrame:
     """Each host's runs of adjacent intervals that all hold an error.
@@ -38,17 +42,9 @@ def error_bursts(records: DataFrame, interval: int = INTERVAL_S) -> DataFrame:
         .agg(F.count("*").alias("n"))
         .withColumn("end", F.col("start") + F.lit(width))
     )
-    return (
-        with_stretch_no(intervals, ["host_id"], gap=dt.timedelta(0))
-        .groupBy("host_id", "stretch_no")
-        .agg(
-            F.min("start").alias("burst_start"),
-            F.max("end").alias("burst_end"),
-            F.sum("n").alias("n_errors"),
-            F.max("n").alias("peak"),
-        )
-        .drop("stretch_no")
-    )
+    no_gap = dt.timedelta(0)
+    bursts = join_spans(intervals, ["host_id"], no_gap, n_errors=F.sum("n"), peak=F.max("n"))
+    return bursts.withColumnsRenamed({"start": "burst_start", "end": "burst_end"})
 
 
 def error_spikes(
@@ -62,13 +58,15 @@ def error_spikes(
     counts = _errors(records).groupBy("host_id", epoch_minute(F.col("ts")).alias("minute")).count()
     n = F.col("count").cast("decimal(15,0)")
     recent = Window.partitionBy("host_id").orderBy("minute").rangeBetween(-baseline_minutes, -1)
-    sums = counts.withColumns({"total": F.sum(n).over(recent), "squares": F.sum(n * n).over(recent)})
+    sums = counts.withColumns(
+        {"total": F.sum(n).over(recent), "squares": F.sum(n * n).over(recent)}
+    )
     total, squares = F.zeroifnull("total"), F.zeroifnull("squares")
     # The distance from the mean, times the number of minutes, and the variance, times its square.
     excess = baseline_minutes * n - total
     spread = baseline_minutes * squares - total * total
-    spikes = sums.where((n >= min_errors) & (excess > 0) & (excess * excess > deviations**2 * spread))
-    return spikes.select(
+    is_spike = (excess > 0) & (excess * excess > deviations**2 * spread)
+    return sums.where(is_spike & (n >= min_errors)).select(
         "host_id",
         minute_start(F.col("minute")).alias("minute_start"),
         F.col("count").alias("n"),
@@ -93,10 +91,9 @@ def last_warning_before_error(
         "record_id",
         F.when(~is_error, F.col("message")).alias("message"),
     )
-    order = ["ts", "is_error", "record_id"]
-    blocks = with_sampled_blocks(events, ["host_id"], order).distinct()
-    own = F.when(~F.col("is_error"), F.struct(ts, "record_id", "message"))
-    errors = with_running(blocks, ["host_id"], order, latest=max_so_far(own)).where("is_error")
+    blocks = with_sampled_blocks(events, ["host_id"], _WARNINGS_FIRST).distinct()
+    latest = max_so_far(F.when(~F.col("is_error"), F.struct(ts, "record_id", "message")))
+    errors = with_running(blocks, ["host_id"], _WARNINGS_FIRST, latest=latest).where("is_error")
     warning = F.when(F.col("latest.ts") >= ts - F.lit(lookback), F.col("latest"))
     return errors.select(
         "record_id",
@@ -108,6 +105,74 @@ def last_warning_before_error(
     )
 
 
+def warning_precursors(records: DataFrame, within: dt.timedelta = MINUTE) -> DataFrame:
+    """How often a host logs an error at most ``within`` after each kind of warning.
+
+    Rows are (template, n, n_followed, followed_share, mean_lead_s). Templates with a high share
+    are the warnings that are worth an alert.
+    """
+    is_error, ts, message = F.col("is_error"), F.col("ts"), F.col("message")
+    events = records.where(has_level(ERROR) | (has_level(WARN) & has_template(message))).select(
+        "host_id",
+        ts,
+        has_level(ERROR).alias("is_error"),
+        "record_id",
+        F.when(has_level(WARN), message_template(message)).alias("template"),
+    )
+    blocks = with_sampled_blocks(events, ["host_id"], _WARNINGS_FIRST).distinct()
+    next_error = min_from_here(F.when(is_error, ts))
+    warnings = with_running(blocks, ["host_id"], _WARNINGS_FIRST, next_error=next_error)
+    followed_at = F.when(F.col("next_error") <= ts + F.lit(within), F.col("next_error"))
+    return (
+        warnings.where(~is_error)
+        .groupBy("template")
+        .agg(
+            F.count("*").alias("n"),
+            F.count(followed_at).alias("n_followed"),
+            (F.count(followed_at) / F.count("*")).alias("followed_share"),
+            (F.avg(micros_between(ts, followed_at)) / 1e6).alias("mean_lead_s"),
+        )
+    )
+
+
+def unticketed_error_storms(
+    records: DataFrame,
+    outages: DataFrame,
+    min_errors: int = 10,
+    max_pause: dt.timedelta = 2 * MINUTE,
+) -> DataFrame:
+    """Storms of errors that share no minute with any outage ticket of their host.
+
+    Rows are (host_id, first_error_ts, last_error_ts, n_errors). A storm has at least
+    ``min_errors``, with no pause between them that is longer than ``max_pause``.
+    """
+    slots = (
+        _errors(records)
+        .groupBy("host_id", floor_time(F.col("ts"), max_pause).alias("slot"))
+        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.count("*").alias("n"))
+    )
+    storms = join_spans(slots, ["host_id"], max_pause, n_errors=F.sum("n")).where(
+        F.col("n_errors") >= min_errors
+    )
+    tickets = (
+        outages.where(_ticket_end() > F.col("started_at"))
+        .groupBy("host_id", epoch_minute(F.col("started_at")).alias("minute"))
+        .agg(F.max(_ticket_end()).alias("ticket_end"))
+    )
+    # Among the tickets opened by a storm's last minute, only the one that ends last matters.
+    both = storms.withColumn("minute", epoch_minute(F.col("end"))).unionByName(
+        tickets, allowMissingColumns=True
+    )
+    covered_until = F.max("ticket_end").over(Window.partitionBy("host_id").orderBy("minute"))
+    has_ticket = covered_until > minute_start(epoch_minute(F.col("start")))
+    return (
+        both.withColumn("has_ticket", has_ticket)
+        .where("n_errors IS NOT NULL AND has_ticket IS NOT TRUE")
+        .select("host_id", "start", "end", "n_errors")
+        .withColumnsRenamed({"start": "first_error_ts", "end": "last_error_ts"})
+    )
+
+
 def outage_impact(records: DataFrame, outages: DataFrame) -> DataFrame:
     """What each outage's host logged from its start until, but not at, its end, if it has one.
 
@@ -115,8 +180,7 @@ def outage_impact(records: DataFrame, outages: DataFrame) -> DataFrame:
     are sorted in among the records, and a count is the difference of the running counts at both
     bounds. Long and overlapping outages therefore cost no more than short ones.
     """
-    never = wall_time(dt.datetime.max) + F.lit(dt.timedelta(days=1))
-    end = F.greatest("started_at", F.coalesce("ended_at", never))
+    end = F.greatest("started_at", _ticket_end())
     bounds = outages.select(
         "host_id", "outage_id", F.posexplode(F.array("started_at", end)).alias("bound", "ts")
     )
@@ -146,5 +210,10 @@ def outage_impact(records: DataFrame, outages: DataFrame) -> DataFrame:
     )
 
 
+def _ticket_end() -> Column:
+    """ended_at, or for an open ticket a time after every record."""
+    return F.coalesce("ended_at", wall_time(dt.datetime.max) + F.lit(MINUTE))
+
+
 def _errors(records: DataFrame) -> DataFrame:
     return distinct_records(records.where(F.col("level") == ERROR), "host_id", "ts")

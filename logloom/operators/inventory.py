@@ -1,7 +1,6 @@
 """Looking hosts up in the inventory."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 UNKNOWN = "(unknown)"
 
@@ -10,7 +9,7 @@ def with_inventory(rows: DataFrame, hosts: DataFrame, *columns: str) -> DataFram
     """Add inventory columns by host_id, as ``(unknown)`` where null or the host is not listed.
 
     There is no broadcast hint: Spark broadcasts the inventory if its files are below the session's
-    threshold and shuffles otherwise. Callers aggregate by host first, so either way is cheap.
+    threshold and shuffles otherwise. Batch callers aggregate by host first, so either is cheap.
     """
     joined = rows.join(hosts.select("host_id", *columns), "host_id", "left")
     return joined.fillna(UNKNOWN, list(columns))

@@ -10,6 +10,7 @@ from logloom.functions.walltime import wall_time
 from logloom.operators.inventory import with_inventory
 from logloom.operators.records import TIME_ORDER, distinct_records, has_level
 from logloom.settings import DEBUG, ERROR
+from logloom.storage.workspace import materialize
 
 
 def templated_records(records: DataFrame, *columns: Column | str) -> DataFrame:
@@ -52,6 +53,31 @@ def new_templates_by_service(
     )
 
 
+def template_share_changes(
+    records: DataFrame, released_at: dt.datetime, min_z: float = 4.0, min_factor: float = 1.25
+) -> DataFrame:
+    """Templates whose share of all records rose or fell at a release.
+
+    Rows are (template, n_before, n_after, share_before, share_after, z). A change must be unlikely
+    by chance and also reach ``min_factor``, since at great volume every change is unlikely.
+    """
+    is_after, n_before, n_after = map(F.col, ("is_after", "n_before", "n_after"))
+    counts = materialize(
+        templated_records(records, (F.col("ts") >= wall_time(released_at)).alias("is_after"))
+        .groupBy("template")
+        .agg(F.count_if(~is_after).alias("n_before"), F.count_if(is_after).alias("n_after"))
+    )
+    totals = counts.agg(F.sum(n_before), F.sum(n_after)).first()
+    all_before, all_after = (F.lit(total or None).cast("double") for total in totals)
+    before, after = n_before / all_before, n_after / all_after
+    pooled = (n_before + n_after) / (all_before + all_after)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / all_before + 1 / all_after))
+    z = F.try_divide(after - before, standard_error)
+    is_large = F.greatest(before, after) >= min_factor * F.least(before, after)
+    changed = counts.where((F.abs(z) > min_z) & is_large)
+    return changed.withColumns({"share_before": before, "share_after": after, "z": z})
+
+
 def logger_tree_rollup(records: DataFrame) -> DataFrame:
     """Totals for every logger and every package above it.
 

@@ -71,12 +71,21 @@ class Running:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     from_end: bool = False
+    with_own_row: bool = True
 
-    def frame(self, keys: Sequence[str], order: Sequence[str], last_row: int) -> WindowSpec:
-        """The rows from where the aggregate starts up to ``last_row``, relative to each row."""
+    def inside_block(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate over the rows of a row's own block."""
+        frame = self._frame([*keys, "block"], order, self.with_own_row)
+        return self.aggregate(self.value).over(frame)
+
+    def from_other_blocks(self, block_total: Column, keys: Sequence[str]) -> Column:
+        """The aggregate over the totals of the blocks on the way to a block."""
+        return self.aggregate(block_total).over(self._frame(keys, ["block"], with_own_row=False))
+
+    def _frame(self, keys: Sequence[str], order: Sequence[str], with_own_row: bool) -> WindowSpec:
         direction = F.desc if self.from_end else F.asc
         ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return ordered.rowsBetween(Window.unboundedPreceding, last_row)
+        return ordered.rowsBetween(Window.unboundedPreceding, 0 if with_own_row else -1)
 
 
 def sum_so_far(value: Column) -> Running:
@@ -94,6 +103,11 @@ def max_so_far(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def max_before(value: Column) -> Running:
+    """The greatest non-null ``value`` in the rows before this one."""
+    return Running(value, F.max, F.greatest, with_own_row=False)
+
+
 def min_from_here(value: Column) -> Running:
     """The least non-null ``value`` in this row and those after it."""
     return Running(value, F.min, F.least, from_end=True)
@@ -110,10 +124,8 @@ def with_running(
     )
     carried, whole = [], {}
     for name, running in columns.items():
-        other_blocks = running.aggregate(F.col(name)).over(running.frame(keys, ["block"], -1))
-        this_block = running.aggregate(running.value).over(running.frame(block_keys, order, 0))
-        carried.append(other_blocks.alias(name))
-        whole[name] = running.combine(this_block, F.col("carried")[name])
+        carried.append(running.from_other_blocks(F.col(name), keys).alias(name))
+        whole[name] = running.combine(running.inside_block(keys, order), F.col("carried")[name])
     carries = (
         totals.select(*block_keys, *carried)
         .dropna(how="all", subset=list(columns))
@@ -164,5 +176,5 @@ class SortedRows:
         shifts = sizes.select(stretch, (last_position - F.col("last_slot")).alias("shift"))
         if not within:
             shifts = F.broadcast(shifts)  # One row per partition.
-        position = (F.col("slot") + F.col("shift")).alias("position")
-        return self._parts.select("*", stretch).join(shifts, "stretch").select(position, *self._columns)
+        shifted = self._parts.select("*", stretch).join(shifts, "stretch")
+        return shifted.select((F.col("slot") + F.col("shift")).alias("position"), *self._columns)

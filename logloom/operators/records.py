@@ -23,13 +23,21 @@ def has_level(level: str) -> Column:
     return F.col("level").eqNullSafe(level)
 
 
-def with_stretch_no(spans: DataFrame, keys: Sequence[str], gap: dt.timedelta) -> DataFrame:
-    """Give spans (start, end) that lie at most ``gap`` apart the same number, ``stretch_no``.
+def join_spans(
+    spans: DataFrame, keys: Sequence[str], gap: dt.timedelta, **totals: Column
+) -> DataFrame:
+    """Merge spans (start, end) that lie at most ``gap`` apart: (keys, start, end, totals).
 
     Each key goes to one task. Callers therefore first reduce rows to one span per slot of time,
     so that a key's size depends on the calendar and not on how much was logged.
     """
     order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("opens", F.col("start") > reached + F.lit(gap))
-    return marked.withColumn("stretch_no", F.count_if("opens").over(order)).drop("opens")
+    columns = {"start": F.min("start"), "end": F.max("end"), **totals}
+    return (
+        spans.withColumn("opens", F.col("start") > reached + F.lit(gap))
+        .withColumn("stretch_no", F.count_if("opens").over(order))
+        .groupBy(*keys, "stretch_no")
+        .agg(*(total.alias(name) for name, total in columns.items()))
+        .drop("stretch_no")
+    )

@@ -31,7 +31,7 @@ def daily_message_sketches(records: DataFrame) -> DataFrame:
 
 
 def distinct_message_estimates(sketches: DataFrame) -> DataFrame:
-    """Distinct messages by day and trailing week: (log_date, level, distinct_day, distinct_week)."""
+    """Distinct messages by day and last 7 days: (log_date, level, distinct_day, distinct_week)."""
     age = F.col("age")
     spread = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
     weeks = spread.groupBy(F.date_add("log_date", age).alias("log_date"), "level").agg(

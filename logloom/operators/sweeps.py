@@ -30,7 +30,7 @@ def screen_pattern_settings(settings: DataFrame) -> DataFrame:
 
 def rejected_settings(screened: DataFrame) -> DataFrame:
     """The screened settings that cannot be used: (setting_id, setting_name, reason)."""
-    return screened.where(F.col("reason").isNotNull()).select("setting_id", "setting_name", "reason")
+    return screened.where("reason IS NOT NULL").select("setting_id", "setting_name", "reason")
 
 
 def interval_counts_by_settings(lines: DataFrame, settings: DataFrame) -> DataFrame:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.jobs import intake
-from logloom.operators import audits, drilldown, file_order, fleet, history, sketches, sweeps, timelines
+from logloom.operators import (
+    audits,
+    drilldown,
+    file_order,
+    fleet,
+    history,
+    sketches,
+    sweeps,
+    timelines,
+)
 from logloom.sources.tables import read_table
 from logloom.storage.tables import store_table
 from logloom.storage.workspace import work_folder
@@ -107,6 +116,12 @@ def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.file_delivery_audit(_lines(spark, data_dir), listings)
 
 
+def missing_byte_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches of each file that must be sent again."""
+    listings = read_table(spark, data_dir, "log_files")
+    return audits.missing_byte_ranges(_lines(spark, data_dir), listings)
+
+
 def error_context_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each error line with the three lines before and after it."""
     return file_order.error_context_lines(_lines(spark, data_dir))

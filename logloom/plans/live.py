@@ -12,6 +12,8 @@ from logloom.streaming.replay import replay
 from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
 from logloom.streaming.silences import LiveHostSilences
 
+_ROWS_PER_PARTITION = 20_000_000
+
 
 def stream_level_counts_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the interval report current as text logs arrive."""
@@ -62,6 +64,9 @@ def _replayed(
     as_text: bool = False,
     **options: DataFrame,
 ) -> DataFrame:
+    rows = read_table(spark, data_dir, table)
+    # Streaming state is not resized by adaptive execution, so it is sized to the table here.
+    partitions = max(spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_PARTITION)
     with scratch_folder(spark, "inbox") as inbox:
-        job = job_type(spark, inbox, work_folder(spark, "live"), **options)
-        return replay(read_table(spark, data_dir, table), job, as_text=as_text)
+        job = job_type(spark, inbox, work_folder(spark, "live"), partitions=partitions, **options)
+        return replay(rows, job, as_text=as_text)

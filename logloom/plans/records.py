@@ -9,9 +9,9 @@ from logloom.operators import (
     cofailure,
     families,
     incidents,
+    latency,
     messages,
     parsing,
-    shipping,
     sketches,
 )
 from logloom.sources.tables import read_table
@@ -37,6 +37,11 @@ def new_templates_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.new_templates_by_service(_records(spark, data_dir), hosts, RELEASED_AT)
 
 
+def template_share_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the templates that became clearly more or less common at the release."""
+    return messages.template_share_changes(_records(spark, data_dir), RELEASED_AT)
+
+
 def template_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge templates that differ only in variable words into families."""
     return families.template_families(_records(spark, data_dir))
@@ -77,6 +82,17 @@ def last_warning_before_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.last_warning_before_error(_records(spark, data_dir))
 
 
+def warning_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each kind of warning is followed by an error within a minute."""
+    return incidents.warning_precursors(_records(spark, data_dir))
+
+
+def unticketed_error_storms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find storms of errors for which nobody opened an outage ticket."""
+    outages = read_table(spark, data_dir, "outages")
+    return incidents.unticketed_error_storms(_records(spark, data_dir), outages)
+
+
 def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each host logged during each of its outages."""
     outages = read_table(spark, data_dir, "outages")
@@ -95,7 +111,12 @@ def host_failure_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how late each host's records arrive."""
-    return shipping.shipping_delay_percentiles(_records(spark, data_dir))
+    return latency.shipping_delay_percentiles(_records(spark, data_dir))
+
+
+def logged_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the milliseconds that messages tell of into exact daily percentiles per template."""
+    return latency.logged_duration_percentiles(_records(spark, data_dir))
 
 
 def approx_distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:

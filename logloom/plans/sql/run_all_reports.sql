@@ -11,7 +11,8 @@ hits AS (
 ),
 counts AS (
     SELECT bucket, level, count(*) AS n,
-        concat_ws(':', bucket * 3 // 3600, bucket * 3 // 60 % 60, bucket * 3 % 60) || '  ' || level AS key
+        concat_ws(':', bucket * 3 // 3600, bucket * 3 // 60 % 60, bucket * 3 % 60)
+            || '  ' || level AS key
     FROM hits
     GROUP BY bucket, level
 ),

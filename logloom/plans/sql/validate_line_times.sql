@@ -1,7 +1,8 @@
 -- Each file's lines by the state of their clock.
 WITH checked AS (
     SELECT file_id,
-        regexp_matches(line, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}( |$)') AS is_valid,
+        regexp_matches(line, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}( |$)')
+            AS is_valid,
         regexp_matches(line, '^[0-9]{2}[^ ][0-9]{2}[^ ][0-9]{2}') AS has_clock,
         list_has_any(string_split(line, ' '), ['ERROR', 'WARN', 'INFO', 'DEBUG']) AS has_hit
     FROM log_lines

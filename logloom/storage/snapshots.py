@@ -46,12 +46,14 @@ class CommitNotes:
 
     def _count(self) -> int:
         """Notes are numbered without gaps, so a few probes spare listing a live job's many."""
+
+        def is_free(number: int) -> bool:
+            return not self._note(number).exists()
+
         bound = 1
-        while self._note(bound - 1).exists():
+        while not is_free(bound - 1):
             bound *= 2
-        return bisect_left(
-            range(bound - 1), True, lo=bound // 2, key=lambda number: not self._note(number).exists()
-        )
+        return bisect_left(range(bound - 1), True, lo=bound // 2, key=is_free)
 
 
 class SnapshotTable:

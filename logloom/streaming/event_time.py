@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logloom.functions.walltime import as_instant, duration_text
-from logloom.operators.shipping import MAX_DELAY, is_late
+from logloom.operators.latency import MAX_DELAY, is_late
 from logloom.storage.paths import Location
 from logloom.storage.snapshots import empty_table
 from logloom.streaming.job import STATE_ON_DISK, LiveJob
@@ -53,7 +53,7 @@ class WindowedJob(RecordJob):
         return super().start(every, more_follows)
 
     def finish(self) -> None:
-        """Declare the end of the stream, which closes and writes all windows that are still open."""
+        """Declare the end of the stream, which closes and writes all open windows."""
         if not self._end_marks().names():
             (self._end_marks() / "end").write_text(f"{_END_OF_TIME_S}\n")
         self.run()
@@ -87,8 +87,11 @@ class WindowedJob(RecordJob):
             .dropDuplicates(["record_id", "event_time"])
         )
 
-    def _appending(self, rows: DataFrame, table: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
+    def _appending(self, **tables: DataFrame) -> dict[str, DataStreamWriter]:
+        return {
+            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+            for name, rows in tables.items()
+        }
 
     def _stored(self, table: str, schema: str) -> DataFrame:
         path = Location(self.spark, f"{self.folder}/{table}")

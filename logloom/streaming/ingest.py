@@ -38,7 +38,7 @@ class LiveIngest(LiveJob):
         return self._stored([f"status={_ACCEPTED}"]).select(*_RECORD)
 
     def quarantine(self) -> DataFrame:
-        """The lines that could not become records: (file_id, byte_offset, host_id, reason, line)."""
+        """The lines that are not records: (file_id, byte_offset, host_id, reason, line)."""
         stored = self._stored([f"status={_QUARANTINED}"])
         return stored.select(*LINE_KEY, "host_id", "reason", "line")
 
@@ -73,7 +73,7 @@ class LiveIngest(LiveJob):
         if sum(files_per_day.values()) <= _MAX_BROADCAST_FILES:
             extents = F.broadcast(extents.drop("file_name"))
         stored = self._stored(_day_folders(list(files_per_day))).where(F.col("batch") < batch_id)
-        covered = F.expr("old.file_id = new.file_id AND old.byte_offset BETWEEN new.low AND new.high")
+        covered = F.expr("old.file_id = new.file_id AND byte_offset BETWEEN low AND high")
         return stored.alias("old").join(extents.alias("new"), covered, "semi").select(*LINE_KEY)
 
     def _stored(self, folders: list[str]) -> DataFrame:

@@ -39,13 +39,15 @@ class LiveJob(ABC):
 
     Files must appear in ``inbox`` whole, for instance by being moved there. A job that is made
     again with the same folder resumes where the last one stopped, and neither loses nor repeats
-    anything. ``files_per_batch`` limits how much of a backlog one batch takes.
+    anything. ``files_per_batch`` limits how much of a backlog one batch takes. ``partitions`` takes
+    the place of the session's shuffle width, and is fixed for good by the job's first run.
     """
 
     spark: SparkSession
     inbox: str
     folder: str
     files_per_batch: int | None = None
+    partitions: int | None = None
 
     session_settings: ClassVar[Mapping[str, str]] = {}
 
@@ -71,6 +73,8 @@ class LiveJob(ABC):
         trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
         writers = self._writers()
         settings = {**self.session_settings, _CLOSING_BATCHES: str(not more_follows).lower()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings when it starts.
         with _starting, settings_applied(self.spark, settings):
             return [

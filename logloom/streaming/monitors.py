@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from logloom.functions.walltime import MINUTE, as_instant, as_wall_time, duration_text
 from logloom.operators.inventory import with_inventory
+from logloom.operators.latency import is_late
 from logloom.operators.records import has_level
-from logloom.operators.shipping import is_late
-from logloom.settings import ERROR, LEVELS, WARN
+from logloom.settings import ERROR, LEVELS
 from logloom.sources.tables import SCHEMAS
 from logloom.streaming.event_time import WindowedJob
 
@@ -47,7 +47,7 @@ class LiveMinuteCounts(WindowedJob):
             .dropDuplicates(["record_id", "shipped"])
             .drop("shipped")
         )
-        return {"minutes": self._appending(minutes, "minutes"), "late": self._appending(late, "late")}
+        return self._appending(minutes=minutes, late=late)
 
 
 @dataclass(kw_only=True)
@@ -72,7 +72,7 @@ class LiveErrorAlerts(WindowedJob):
             .where(F.col("n_errors") >= self.min_errors)
             .select("host_id", _window_start().alias("window_start"), "n_errors", "n")
         )
-        return {"alerts": self._appending(alerts, "alerts")}
+        return self._appending(alerts=alerts)
 
 
 def _window_start() -> Column:

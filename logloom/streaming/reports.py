@@ -27,8 +27,6 @@ class _LiveReport(LiveJob):
     settings: ReportSettings = DEFAULT_SETTINGS
 
     _schema: ClassVar[str]
-    # Tasks count before the shuffle, so this much is enough for any amount of input.
-    session_settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __post_init__(self) -> None:
         super().__post_init__()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logloom.functions.walltime import floor_time
-from logloom.operators.records import with_stretch_no
+from logloom.operators.records import join_spans
 from logloom.storage.snapshots import BatchTable
 from logloom.streaming.event_time import RecordJob
 
@@ -36,7 +36,8 @@ class LiveHostSilences(RecordJob):
     def read(self) -> DataFrame:
         """Rows (host_id, silent_from, silent_until); the end is null while the host is away."""
         last = self._table.last_batch()
-        stretches = self._table.read_through(last).where(F.col("settled") | (F.col("batch") == last))
+        is_current = F.col("settled") | (F.col("batch") == last)
+        stretches = self._table.read_through(last).where(is_current)
         return stretches.where("then_silent").select(
             "host_id", F.col("end").alias("silent_from"), F.col("next_start").alias("silent_until")
         )
@@ -57,16 +58,7 @@ class LiveHostSilences(RecordJob):
         self._table.write(stretches, batch_id)
 
     def _stretches(self, spans: DataFrame) -> DataFrame:
-        joined = (
-            with_stretch_no(spans, ["host_id"], self.gap)
-            .groupBy("host_id", "stretch_no")
-            .agg(
-                F.min("start").alias("start"),
-                F.max("end").alias("end"),
-                F.max("shipped_at").alias("shipped_at"),
-            )
-            .drop("stretch_no")
-        )
+        joined = join_spans(spans, ["host_id"], self.gap, shipped_at=F.max("shipped_at"))
         host, next_start = Window.partitionBy("host_id"), F.col("next_start")
         now = spans.agg(F.max("end")).scalar()
         earliest_to_come = F.max("shipped_at").over(host) - F.lit(self.patience)

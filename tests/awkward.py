@@ -20,7 +20,7 @@ BAD_CLOCKS = [
 MESSAGES = [
     *("", " ", "ok", "trailing   ", "a😀", "😀😀😀😀😀😀", "x" * 5000, "é" * 40, "a,b\"c", "- - x"),
     *("saw ERROR and ERROR", "ERROR ERROR ERROR", "ERROR: [ERROR] error", "a\tWARN\tb", "null"),
-    *("a\fDEBUG b", "a\vERROR\vb", "a INFO", "ends ", "in\u0085side", "[x] INFO - y"),
+    *("a\fDEBUG b", "a\vERROR\vb", "a\u00a0INFO", "ends\u2028", "in\u0085side", "[x] INFO - y"),
     *("ae1" * 4, "ae1" * 5, "xA5f" + "Z9w" * 21, "bf2" * 6 + " tail", "ae1" * 5 + "#" + "ae1" * 5),
     *("Timeout2Replica timeout", "request FAILED status", "leases shard", "K lease shard"),
     *("moved a from b", "moved a from c", "moved d from c", "kept d from c", "10.0.0.1", "<*> a b"),
@@ -28,7 +28,7 @@ MESSAGES = [
 LOOSE_LINES = [
     *("", " ", "ERROR", "\tWARN", "\tat a.B.c(B.java:1)", "Caused by ERROR upstream", "Error"),
     *("a.BException", "a.CError: why", "Caused by: d.E$FException: ERROR", "a.BException x"),
-    *("Caused by: a.CError", "a.BException ", "09:05:03.000\t[t]\tWARN\t-\tx"),
+    *("Caused by: a.CError", "a.BException\u2028", "09:05:03.000\t[t]\tWARN\t-\tx"),
 ]
 FILE_NAMES = [
     *("a.2025-03-04.log", "a.2025-03-09.log", "a b.2025-03-11.log", "a.2025-03-05.log"),
@@ -36,15 +36,18 @@ FILE_NAMES = [
     *("a.2025-3-7.log", "a.2025-03-05.log.tmp", "2025-03-05.log", "a.2025-03-05.log\n", ""),
 ]
 LOGGERS = [
-    *(None, "", "ROOT", ".", ".a", "a.", "a..b", "a.b", "a.b.C", "a. b", "x" * 40, "p.q." + "N" * 40),
+    *(None, "", "ROOT", ".", ".a", "a.", "a..b", "a.b", "a.b.C", "a. b"),
+    *("x" * 40, "p.q." + "N" * 40),
     *("alpha.beta.gamma.delta.epsilon.Names", "alpha.beta.gamma.delta.epsilon.Namess"),
     *("😀😀😀..coordination.replication.snapshots.Supervisor", "abcdefghij." * 5),
 ]
+RECORD_LEVELS = [*LEVELS, *LEVELS, None, "", "ERROR ", "WARNING"]
 RECORD_MESSAGES = [
     *MESSAGES,
     *(None, "\nsecond", "  \rx", "one 1\r\ntwo", "a\rb", "ends\r", "ends\n", "v２ ok", "a\t1 b"),
     *("task 1 started", "task 1 finished", "task 01 finished", "task 2 started", "task 2 finished"),
     *("task 3 started\n", "Task 4 started", "task 5 started "),
+    *("took 7 ms", "took 2000000 ms", "took 0 ms\nmore", "5 ms of 9 ms", "x5 ms", "5 msec"),
 ]
 HOSTS = [-1, 1, 2, 3, 4, 5, 2**62]
 # The first is in the hour that New York skips, the second just before the models' cutoff.
@@ -135,13 +138,15 @@ def _moment(rng: random.Random) -> dt.datetime:
 def _records(rng: random.Random) -> list[tuple]:
     rows = []
     for record_id in rng.sample(range(-100, 5000), 1500):
-        plain = rng.random() < 0.4
+        # Many records are alike, so that runs form. A release changes their wording.
+        plain, ts = rng.random() < 0.4, _moment(rng)
+        wording = "again" if ts.day < 10 else "once more"
         rows.append(
             record(
                 record_id,
-                _moment(rng),
-                level="ERROR" if plain else rng.choice([*LEVELS, *LEVELS, None, "", "ERROR ", "WARNING"]),
-                message="again" if plain else rng.choice(RECORD_MESSAGES),
+                ts,
+                level="ERROR" if plain else rng.choice(RECORD_LEVELS),
+                message=wording if plain else rng.choice(RECORD_MESSAGES),
                 host_id=rng.choice([*HOSTS, 1, 1, 1, 1, rng.randint(10, 40)]),
                 thread=rng.choice(["main", "main", "main", "Main", "", None]),
                 logger=None if plain else rng.choice(LOGGERS),
@@ -154,7 +159,8 @@ def _records(rng: random.Random) -> list[tuple]:
 def _saved_counts(rng: random.Random) -> list[tuple]:
     buckets = ["0", "007", "10901", "12000", "28799", "999999999", "1234567890", "", "-1"]
     levels = [*LEVELS, "ERROR", "error", "é", "😀", "￮", "A\tB", "A B"]
-    counts = ["0", "-0", "1", "2", "2 ", "010", "2147483647", "-2147483648", "12345678901", "2 "]
+    counts = ["0", "-0", "1", "2", "2 ", "2\u2028", "010"]
+    counts += ["2147483647", "-2147483648", "12345678901"]
     texts = [f"{rng.choice(buckets)} {rng.choice(levels)},{rng.choice(counts)}" for _ in range(400)]
     texts += ["", "bucket level,count", "5 ERROR\t3", " 5 ERROR,3", "7\t5 ERROR,3"]
     return [

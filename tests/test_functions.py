@@ -45,14 +45,19 @@ def test_clock_is_read_by_position(spark, ansi):
 
 
 def test_labels_are_unpadded_and_count_from_midnight(spark):
-    cases = {"09:05:03": "9:4:57", "00:00:06": "0:0:0", "23:59:59": "23:59:54", "99:99:99": "100:40:39"}
+    cases = {
+        "09:05:03": "9:4:57",
+        "00:00:06": "0:0:0",
+        "23:59:59": "23:59:54",
+        "99:99:99": "100:40:39",
+    }
     assert_gives(spark, lambda line: clock.bucket_label(clock.time_bucket(line, 7), 7), cases)
 
 
 def test_every_hour_of_the_day_is_a_valid_time(spark):
     cases = {f"{hour:02}:59:59.999": hour < 24 for hour in range(26)}
-    cases |= dict.fromkeys(["09:60:00.000", "09:05:03x000", "09:05:03.0000", "09:05:03.000\n"], False)
-    assert_gives(spark, clock.is_valid_time, cases)
+    invalid = ["09:60:00.000", "09:05:03x000", "09:05:03.0000", "09:05:03.000\n"]
+    assert_gives(spark, clock.is_valid_time, cases | dict.fromkeys(invalid, False))
 
 
 def test_file_dates_must_be_real(spark):
@@ -121,8 +126,9 @@ def test_one_pass_finds_the_hits_of_both_ways_of_splitting(spark, texts):
     for text in texts:
         own = [hit for hit in hits if hit.line == text]
         between_any = [token for token in re.split("[ \t\n\r\f]", text) if token in LEVELS]
+        between_spaces = [token for token in text.split(" ") if token in LEVELS]
         assert [hit.level for hit in own] == between_any
-        assert [hit.level for hit in own if hit.spaced] == [t for t in text.split(" ") if t in LEVELS]
+        assert [hit.level for hit in own if hit.spaced] == between_spaces
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

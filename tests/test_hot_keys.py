@@ -56,7 +56,9 @@ def test_running_aggregates_equal_plain_windows(skewed):
 
 
 def test_group_totals_equal_plain_windows(skewed):
-    ours = with_group_totals(skewed, ["key"], ["id"], n=(F.sum, F.lit(1)), top=(F.max, F.col("rare")))
+    ours = with_group_totals(
+        skewed, ["key"], ["id"], n=(F.sum, F.lit(1)), top=(F.max, F.col("rare"))
+    )
     key = Window.partitionBy("key")
     plain = skewed.select("id", F.count("*").over(key), F.max("rare").over(key))
     assert tuples(ours.select("id", "n", "top")) == tuples(plain)

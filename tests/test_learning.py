@@ -53,7 +53,8 @@ def test_level_model_tells_statements_with_one_first_word_apart(spark):
     rows = [record(n, at(), "INFO", f"request {n} served") for n in range(50)]
     rows += [record(n, at(), "ERROR", f"request {n} failed") for n in range(50, 60)]
     rows += [record(n, at(), "WARN", f"{n} retries left") for n in range(60, 70)]
-    rows += [record(100, at(), None, "request 999 failed"), record(101, at(), "x", "7 retries left")]
+    rows += [record(100, at(), None, "request 999 failed")]
+    rows += [record(101, at(), "x", "7 retries left")]
     predicted = severity.predict_missing_levels(frame(spark, "log_records", rows), CUTOFF)
     assert [row[:3] for row in tuples(predicted)] == [(100, None, "ERROR"), (101, None, "WARN")]
 
@@ -97,7 +98,8 @@ def test_clustering_with_few_distinct_mixes(spark, errors_per_host):
         for host, errors in enumerate(errors_per_host)
         for n in range(10)
     ]
-    assert_good_clustering(day_types.cluster_host_days(frame(spark, "log_records", rows)).toPandas())
+    days = day_types.cluster_host_days(frame(spark, "log_records", rows))
+    assert_good_clustering(days.toPandas())
 
 
 def test_forecast_holds_up_against_hourly_means(spark, data_dir):
@@ -130,8 +132,9 @@ def test_forecast_does_not_see_the_days_it_predicts(spark, fleet_dir):
     everything = read_table(spark, fleet_dir, "log_records")
     hosts = read_table(spark, fleet_dir, "log_hosts")
     earlier = everything.where(F.col("ts").cast("date") < F.lit(CUTOFF))
-    forecasts = (forecast.forecast_hourly_counts(rows, hosts, CUTOFF) for rows in (everything, earlier))
-    assert_same_rows(*(rows.drop("actual").toArrow() for rows in forecasts))
+    full = forecast.forecast_hourly_counts(everything, hosts, CUTOFF)
+    blind = forecast.forecast_hourly_counts(earlier, hosts, CUTOFF)
+    assert_same_rows(full.drop("actual").toArrow(), blind.drop("actual").toArrow())
 
 
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:

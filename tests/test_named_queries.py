@@ -12,12 +12,13 @@ STATED = [name for name in QUERIES if stated_sql(name)]
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """Futures for the selected cases. Running several at once also shares one session among them."""
+    """Futures for the selected cases. Several run at once, which also tests sharing a session."""
 
     def run(name: str, folder: str):
         return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {
         (case["name"], case["tables"]): pool.submit(

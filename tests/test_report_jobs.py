@@ -160,7 +160,9 @@ def test_reports_can_be_rebuilt_from_their_counts(spark, tmp_path, command, coun
 def test_archived_runs_are_reported_one_after_the_other(spark, tmp_path):
     (tmp_path / "counts").write_text("10\t1 ERROR,9\n2\t1 ERROR,9\n10\t2 ERROR,10\n2\tcut\n")
     assert main(["saved-errors", *(str(tmp_path / name) for name in ("counts", "out", "bad"))]) == 0
-    assert text_of(tmp_path / "out") == "2\t9,0:0:3  ERROR\n10\t10,0:0:6  ERROR\n10\t9,0:0:3  ERROR\n"
+    assert text_of(tmp_path / "out") == (
+        "2\t9,0:0:3  ERROR\n10\t10,0:0:6  ERROR\n10\t9,0:0:3  ERROR\n"
+    )
     assert text_of(tmp_path / "bad") == "2\tcut\n"
 
 

@@ -108,8 +108,9 @@ def test_daily_report_applies_each_load_once_and_corrects_earlier_days(spark, tm
     assert tuples(report.read()) == [(at().date(), "INFO", 1, 3, 1)]
 
     restarted = DailyReport(spark, str(tmp_path))
-    assert restarted.waiting_loads(lines) == ["2025-03-09", "manual"]
-    assert restarted.apply(lines, ["2025-03-05", "2025-03-09", "manual"]) == ["2025-03-09", "manual"]
+    waiting = restarted.waiting_loads(lines)
+    assert waiting == ["2025-03-09", "manual"]
+    assert restarted.apply(lines, ["2025-03-05", *waiting]) == waiting
     assert restarted.waiting_loads(lines) == []
     assert tuples(restarted.read()) == [(at().date(), "INFO", 3, 6, 3)]
 
@@ -158,7 +159,8 @@ def test_stopped_upkeep_loses_nothing_and_earlier_runs_files_are_only_listed(spa
 def test_a_search_reads_only_the_days_in_its_range(spark, tmp_path, days):
     store = DayStore(spark, str(tmp_path))
     store.append(frame(spark, "log_lines", days))
-    found = search.search_time_range(store, dt.datetime(2024, 12, 4), dt.datetime(2024, 12, 5), "st$")
+    start, end = dt.datetime(2024, 12, 4), dt.datetime(2024, 12, 5)
+    found = search.search_time_range(store, start, end, "st$")
     assert [row[:2] for row in tuples(found)] == [row[:2] for row in days[:2]]
     assert {Path(file).parent.name for file in found.inputFiles()} == {"log_day=2024-12-04"}
 

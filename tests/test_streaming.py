@@ -68,7 +68,7 @@ def test_interval_report_is_current_after_each_batch(site):
 
 
 def test_a_running_job_takes_new_files_and_leaves_the_session_as_it_was(spark, site):
-    job = site.job(LiveLevelTotals)
+    job = site.job(LiveLevelTotals, partitions=2)
     (query,) = job.start(every=dt.timedelta(milliseconds=100))
     try:
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -32,7 +32,8 @@ def assert_share(count: int, total: int, expected: float) -> None:
 
 
 def test_one_evenly_spaced_record_for_each_input_line(spark, fleet_dir, rows):
-    assert [row.id for row in rows] == list(range(read_table(spark, fleet_dir, "log_lines").count()))
+    size = read_table(spark, fleet_dir, "log_lines").count()
+    assert [row.id for row in rows] == list(range(size))
     for row in rows:
         assert row.ts == stored.LOAD_TEST_START + dt.timedelta(milliseconds=10 * row.id)
         assert row.log_date == row.ts.date()
