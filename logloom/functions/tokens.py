@@ -1,12 +1,15 @@
 """Splitting a line into tokens and measuring them."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_WORD = "[A-Za-z]+"
 
 # White space that separates tokens in the level totals only. Vertical tab is not among it.
-_OTHER_WHITESPACE = r"[\t\n\r\f]"
+_OTHER_WHITESPACE = "\t\n\r\f"
 
 
 def space_tokens(text: Column) -> Column:
@@ -17,12 +20,13 @@ def space_tokens(text: Column) -> Column:
 def whitespace_tokens(text: Column) -> Column:
     """The pieces of ``text`` between spaces, tabs, LF, CR and form feeds, empty ones included."""
     # Splitting at a character class would compile the expression anew for every row.
-    return space_tokens(F.regexp_replace(text, _OTHER_WHITESPACE, " "))
+    spaced = F.translate(text, _OTHER_WHITESPACE, " " * len(_OTHER_WHITESPACE))
+    return space_tokens(F.when(has_other_whitespace(text), spaced).otherwise(text))
 
 
 def has_other_whitespace(text: Column) -> Column:
     """Whether ``whitespace_tokens`` splits ``text`` differently from ``space_tokens``."""
-    return text.rlike(_OTHER_WHITESPACE)
+    return reduce(or_, map(text.contains, _OTHER_WHITESPACE))
 
 
 def single_spaced(text: Column) -> Column:

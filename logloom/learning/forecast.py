@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.walltime import HOUR, floor_time, wall_time
@@ -38,44 +38,54 @@ def forecast_hourly_counts(
     """Forecast the hours from ``cutoff`` on from the ``training_days`` before it.
 
     Rows are (service, level, hour_start, actual, forecast), for each series with a training record.
-    A forecast is the series' daily curve times a factor for weekdays or weekends. A short history
-    holds few weekends, so that factor may move a forecast by ``max_swing`` at most.
+    A forecast is the series' daily curve, whose steady part is scaled for weekdays or weekends.
+    A short history holds few weekends, so it is scaled by ``max_swing`` at most.
     """
     if training_days < 2:
         raise ValueError(f"training_days must be at least 2, got {training_days}")
     begin = dt.datetime.combine(cutoff, dt.time.min)
     days = [begin - dt.timedelta(days=back) for back in range(training_days, 0, -1)]
     end = begin + dt.timedelta(days=horizon_days)
-    ts, hour_start = F.col("ts"), F.col("hour_start")
+    ts = F.col("ts")
     relevant = records.where((ts >= wall_time(days[0])) & (ts < wall_time(end)))
     counts = materialize(hourly_counts(relevant, hosts))
 
-    curves = _daily_curves(counts.where(hour_start < wall_time(begin)), training_days)
-    ahead = F.col("day") * 24 + F.col("hour")
-    future = curves.withColumn("day", F.explode(F.lit(list(range(horizon_days))))).withColumn(
-        "hour_start", F.timestamp_add("HOUR", ahead, wall_time(begin))
+    hours_ahead = F.col("day") * 24 + F.col("hour")
+    future = (
+        _daily_curves(counts.where(F.col("hour_start") < wall_time(begin)), training_days)
+        .withColumn("day", F.explode(F.lit(list(range(horizon_days)))))
+        .withColumn("hour_start", F.timestamp_add("HOUR", hours_ahead, wall_time(begin)))
     )
-    weekend_days = sum(day.weekday() >= _SATURDAY for day in days) / training_days
-    factor = F.when(
-        F.weekday(hour_start) >= _SATURDAY, F.try_divide("weekend_share", F.lit(weekend_days))
-    ).otherwise(F.try_divide(1 - F.col("weekend_share"), F.lit(1 - weekend_days)))
-    swing = F.greatest(F.least(F.zeroifnull(factor - 1), F.lit(max_swing)), F.lit(-max_swing))
+    swing = F.greatest(F.least(_day_factor(days) - 1, F.lit(max_swing)), F.lit(-max_swing))
     return future.join(counts, [*_SERIES, "hour_start"], "left").select(
         *_SERIES,
         "hour_start",
         F.zeroifnull("n").alias("actual"),
-        (F.col("usual") * (1 + swing)).alias("forecast"),
+        (F.col("usual") + swing * F.col("steady")).alias("forecast"),
     )
 
 
+def _day_factor(days: list[dt.datetime]) -> Column:
+    """How much busier than average the kind of day of ``hour_start`` was during ``days``."""
+    of_days = F.lit(sum(day.weekday() >= _SATURDAY for day in days) / len(days))
+    of_records = F.col("weekend_share")
+    weekend, weekday = F.try_divide(of_records, of_days), F.try_divide(1 - of_records, 1 - of_days)
+    return F.coalesce(F.when(_on_weekend(), weekend).otherwise(weekday), F.lit(1.0))
+
+
+def _on_weekend() -> Column:
+    return F.weekday("hour_start") >= _SATURDAY
+
+
 def _daily_curves(counts: DataFrame, n_days: int) -> DataFrame:
     """Each series' ``usual`` count for all 24 hours, and its level's ``weekend_share``.
 
     A quiet series' own hourly means are mostly noise. They are drawn towards the curve of the
     whole fleet, by the part of their departure from it that noise explains (James-Stein).
+    ``steady`` is the usual count less its standard error, which leaves nothing of a one-off storm.
     """
     n, hour_start = F.col("n"), F.col("hour_start")
-    every_hour = counts.select(*_SERIES).distinct().withColumns({"n": F.lit(0)})
+    every_hour = counts.select(*_SERIES).distinct().withColumn("n", F.lit(0))
     every_hour = every_hour.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     mean = F.sum(n) / n_days
     hours = (
@@ -85,7 +95,7 @@ def _daily_curves(counts: DataFrame, n_days: int) -> DataFrame:
         .agg(
             mean.alias("own"),
             ((F.sum(F.pow(n, 2)) / n_days - mean * mean) / (n_days - 1)).alias("noise"),
-            (F.sum(F.when(F.weekday(hour_start) >= _SATURDAY, n)) / n_days).alias("on_weekends"),
+            (F.sum(F.when(_on_weekend(), n)) / n_days).alias("on_weekends"),
         )
     )
     series, level = Window.partitionBy(*_SERIES), Window.partitionBy("level")
@@ -97,6 +107,5 @@ def _daily_curves(counts: DataFrame, n_days: int) -> DataFrame:
     )
     explained = F.try_divide(F.sum("noise").over(series), F.sum((own - pooled) ** 2).over(series))
     pull = F.least(F.abs(explained), F.lit(1.0))
-    return shaped.select(
-        *_SERIES, "hour", "weekend_share", (pull * pooled + (1 - pull) * own).alias("usual")
-    )
+    steady = F.greatest(F.col("usual") - F.sqrt(F.abs("noise")), F.lit(0.0))
+    return shaped.withColumn("usual", pull * pooled + (1 - pull) * own).withColumn("steady", steady)

@@ -20,10 +20,8 @@ def level_hits(
     tokenize: Callable[[Column], Column] = space_tokens,
 ) -> DataFrame:
     """One row per hit: the columns of its line, its place ``token_no`` and its ``level``."""
-    if len(levels) == 1:
-        lines = lines.where(F.col("line").contains(levels[0]))
-    tokens = lines.select("*", F.posexplode(tokenize(F.col("line"))).alias("token_no", "level"))
-    return tokens.where(F.col("level").isin(*levels))
+    tokens = F.posexplode(tokenize(F.col("line"))).alias("token_no", "level")
+    return _worth_splitting(lines, levels).select("*", tokens).where(F.col("level").isin(*levels))
 
 
 def distinct_hits(
@@ -45,7 +43,8 @@ def hits_of_both_kinds(lines: DataFrame, levels: Sequence[str] = LEVELS) -> Data
     """
     token, mixed = F.col("token"), F.col("mixed")
     tokens = (
-        lines.withColumn("mixed", has_other_whitespace(F.col("line")))
+        _worth_splitting(lines, levels)
+        .withColumn("mixed", has_other_whitespace(F.col("line")))
         .withColumn("token", F.explode(space_tokens(F.col("line"))))
         .where(mixed | token.isin(*levels))
     )
@@ -56,3 +55,8 @@ def hits_of_both_kinds(lines: DataFrame, levels: Sequence[str] = LEVELS) -> Data
         .withColumn("spaced", F.col("level") == token)
         .drop("mixed", "token")
     )
+
+
+def _worth_splitting(lines: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Most lines lack any one level word, and a substring test is far cheaper than a split."""
+    return lines.where(F.col("line").contains(levels[0])) if len(levels) == 1 else lines

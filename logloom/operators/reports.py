@@ -73,8 +73,10 @@ def max_pattern_match_length(
 
     Levels without a match give no row.
     """
-    longest = F.max(longest_match_length(last_token(F.col("line")), pattern))
-    lengths = level_hits(lines, levels).groupBy("level").agg(longest.alias("max_len"))
+    token = last_token(F.col("line"))
+    hits = level_hits(lines.where(token.rlike(pattern)), levels)
+    longest = F.max(longest_match_length(token, pattern))
+    lengths = hits.groupBy("level").agg(longest.alias("max_len"))
     return lengths.where(F.col("max_len").isNotNull())
 
 

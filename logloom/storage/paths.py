@@ -44,6 +44,10 @@ class Location:
         path = os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.getPath()
         return f"{uri.getScheme()}://{uri.getAuthority() or ''}{path.rstrip('/')}/"
 
+    def holds(self, other: "Location") -> bool:
+        """Whether ``other`` is this path or lies in it."""
+        return other.canonical().startswith(self.canonical())
+
     def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._fs.mkdirs(self._path)

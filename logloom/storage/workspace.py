@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.storage.paths import FreshFolder
+from logloom.storage.paths import FreshFolder, Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,10 +48,11 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, keeping partitions and row order as they are."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    spark = rows.sparkSession
+    folder, current = shared_folder(spark), spark.sparkContext.getCheckpointDir()
+    # Spark itself reads the setting only when it starts.
+    if not (current and Location(spark, folder).holds(Location(spark, current))):
+        spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 
 

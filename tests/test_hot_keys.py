@@ -13,7 +13,17 @@ from logloom.operators.groups import with_group_totals
 from logloom.plans.catalog import QUERIES, stated_sql
 from logloom.session import settings_applied
 from logloom.sources.tables import read_table
-from tests.support import assert_same_rows, at, duckdb_rows, frame, record, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    duckdb_rows,
+    file_rows,
+    frame,
+    plan_of,
+    record,
+    tuples,
+    write_tables,
+)
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -99,6 +109,25 @@ def test_one_thread_with_long_runs_across_many_blocks(spark, tmp_path, name):
     assert_same_rows(QUERIES[name](spark, folder).toArrow(), duckdb_rows(folder, stated_sql(name)))
 
 
+@pytest.mark.parametrize("name", ["predict_missing_levels", "learn_message_templates"])
+def test_adaptive_execution_can_split_the_lookup_of_a_hot_message(spark, tmp_path, name):
+    messages = [f"text {n}" if n % 3 == 0 else "the same" for n in range(6000)]
+    tables = {
+        "log_records": [record(n, at(days=n % 10), "INFO", m) for n, m in enumerate(messages)],
+        "log_lines": file_rows(1, [f"12:00:00.000 [t] INFO  - {text}" for text in messages]),
+    }
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings_applied(spark, as_if_large | NO_COALESCING):
+        result = QUERIES[name](spark, write_tables(tmp_path, tables))
+        result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, leaf) for leaf in range(1001, 1100)]

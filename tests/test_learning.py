@@ -137,6 +137,18 @@ def test_forecast_does_not_see_the_days_it_predicts(spark, fleet_dir):
     assert_same_rows(full.drop("actual").toArrow(), blind.drop("actual").toArrow())
 
 
+def test_forecast_raises_steady_weekday_volume_but_not_a_one_off_storm(spark):
+    moments = [at(days=day) for day in range(-4, 7)]
+    moments += [moment for moment in moments if moment.weekday() < 5] + [at(minutes=180)] * 110
+    rows = [record(number, moment) for number, moment in enumerate(moments)]
+    result = forecast.forecast_hourly_counts(
+        frame(spark, "log_records", rows), frame(spark, "log_hosts", []), CUTOFF
+    )
+    by_hour = {row.hour_start: row.forecast for row in result.collect()}
+    assert by_hour[at(days=7)] == pytest.approx(2, abs=0.1)
+    assert by_hour[at(days=7, minutes=180)] == pytest.approx(110 / 11)
+
+
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     positives, negatives = labels.sum(), (~labels).sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / negatives

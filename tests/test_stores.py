@@ -17,7 +17,7 @@ from logloom.sources.text import read_daily_logs
 from logloom.storage.day_store import DayStore
 from logloom.storage.snapshots import CommitNotes, SnapshotTable
 from logloom.storage.text import write_daily_logs
-from logloom.storage.workspace import materialize, scratch_folder, shared_folder
+from logloom.storage.workspace import checkpoint, materialize, scratch_folder, shared_folder
 from tests.support import at, file_rows, frame, plan_of, record, text_of, tuples
 
 TODAY = dt.date(2025, 3, 15)
@@ -43,6 +43,14 @@ def test_working_files_go_to_the_configured_shared_folder(spark):
     assert not Path(folder).exists()
 
 
+def test_checkpoints_follow_a_shared_folder_that_is_named_later(spark, tmp_path):
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings_applied(spark, settings):
+        with settings_applied(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert checkpoint(spark.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
