@@ -12,7 +12,8 @@ from logloom.settings import LOGGER_WIDTH
 
 FIELDS = ("time", "thread", "level", "logger", "message")
 
-_LAYOUT = r"(?s)\A(\d\d:\d\d:\d\d\.\d{3}) \[(.*?)\] (\S+) +(?:([^\s-]\S*) )?- (.*)\z"
+# Time, thread, level and logger. The message is whatever follows.
+_LAYOUT = r"(?s)\A(\d\d:\d\d:\d\d\.\d{3}) \[(.*?)\] (\S+) +(?:([^\s-]\S*) )?- "
 _HEADER = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} \["
 _LEVEL_WIDTH = 5
 
@@ -28,7 +29,7 @@ def split_fields(line: Column) -> Column:
     The layout is matched once and its groups are separated by LF, which a line cannot hold. That
     is three times faster than extracting the groups one by one.
     """
-    return F.split(F.regexp_replace(line, _LAYOUT, "$1\n$2\n$3\n$4\n$5"), "\n", len(FIELDS))
+    return F.split(F.regexp_replace(line, _LAYOUT, "$1\n$2\n$3\n$4\n"), "\n", len(FIELDS))
 
 
 def render_line(with_logger: bool = False) -> Column:

@@ -13,15 +13,16 @@ _OTHER_WHITESPACE = "\t\n\r\f"
 
 
 def space_tokens(text: Column) -> Column:
-    """The pieces of ``text`` between spaces; adjacent spaces leave an empty piece."""
-    return F.split(text, " ")
+    """The pieces of ``text`` between spaces. Leading and inner empty pieces are kept."""
+    return F.split(F.rtrim(text), " ")
 
 
 def whitespace_tokens(text: Column) -> Column:
-    """The pieces of ``text`` between spaces, tabs, LF, CR and form feeds, empty ones included."""
+    """The non-empty pieces of ``text`` between spaces, tabs, LF, CR and form feeds."""
     # Splitting at a character class would compile the expression anew for every row.
     spaced = F.translate(text, _OTHER_WHITESPACE, " " * len(_OTHER_WHITESPACE))
-    return space_tokens(F.when(has_other_whitespace(text), spaced).otherwise(text))
+    pieces = space_tokens(F.when(has_other_whitespace(text), spaced).otherwise(text))
+    return F.array_remove(pieces, "")
 
 
 def has_other_whitespace(text: Column) -> Column:

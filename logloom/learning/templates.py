@@ -135,7 +135,8 @@ def _draft_templates(clustered: DataFrame, min_lines: int, min_agreement: float)
     token = F.when(is_shared & (top["n_lines"] >= min_lines), top["token"]).otherwise(WILDCARD)
     return (
         counts.groupBy("cluster", "place")
-        .agg(token.alias("token"))
+        .agg(token.alias("token"), F.sum("n_lines").alias("n_lines"))
+        .where(F.col("n_lines") >= min_lines)
         .groupBy("cluster")
         .agg(joined_in_order("token", "place", " ").alias("template"))
         .where(_n_constants() > 0)

@@ -58,7 +58,6 @@ def frequent_tokens(
     sketches = (
         lines.select(merge_group, "line")
         .select("merge_group", F.explode(whitespace_tokens(F.col("line"))).alias("token"))
-        .where(F.col("token") != "")
         .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"),

@@ -54,8 +54,9 @@ class WindowedJob(RecordJob):
 
     def finish(self) -> None:
         """Declare the end of the stream, which closes and writes all open windows."""
-        if not self._end_marks().names():
-            (self._end_marks() / "end").write_text(f"{_END_OF_TIME_S}\n")
+        # A restarted query needs new input to run a batch, so every attempt adds its own mark.
+        marks = self._end_marks()
+        (marks / f"end-{len(marks.names())}").write_text(f"{_END_OF_TIME_S}\n")
         self.run()
 
     def _events(self, wanted: Column, *columns: Column | str) -> DataFrame:

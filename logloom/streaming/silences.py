@@ -54,8 +54,15 @@ class LiveHostSilences(RecordJob):
             F.max("shipped_at").alias("shipped_at"),
         )
         unsettled = self._table.read_batch(batch_id - 1).where("NOT settled")
-        stretches = self._stretches(spans.unionByName(unsettled, allowMissingColumns=True))
-        self._table.write(stretches, batch_id)
+        both = spans.unionByName(unsettled, allowMissingColumns=True)
+        self._table.write(self._stretches(self._without_strays(both)), batch_id)
+
+    def _without_strays(self, spans: DataFrame) -> DataFrame:
+        """Drop new spans, such as old records sent again, that lie in a host's settled past."""
+        is_stored = F.col("batch").isNotNull()
+        shipped = F.max(F.when(is_stored, F.col("shipped_at"))).over(Window.partitionBy("host_id"))
+        is_stray = ~is_stored & (F.col("end") < shipped - F.lit(self.patience))
+        return spans.withColumn("is_stray", is_stray).where("is_stray IS NOT TRUE")
 
     def _stretches(self, spans: DataFrame) -> DataFrame:
         joined = join_spans(spans, ["host_id"], self.gap, shipped_at=F.max("shipped_at"))

@@ -4,7 +4,9 @@ Every run uses a new job object, so nothing but the job's folder carries over.
 """
 
 import datetime as dt
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -150,6 +152,16 @@ def test_finishing_takes_the_whole_backlog_despite_a_batch_limit(site):
     assert tuples(job.read()) == [(1, at(minutes=-1), 4, 4), (1, at(), 4, 4)]
 
 
+def test_finishing_again_closes_the_windows_that_a_stop_left_open(site):
+    site.deliver("log_records", [record(1, at(), "ERROR")])
+    stopped = site.job(LiveErrorAlerts, min_errors=1)
+    with mock.patch.object(stopped, "run", partial(stopped.run, more_follows=True)):
+        stopped.finish()
+    assert stopped.read().isEmpty()
+    site.job(LiveErrorAlerts, min_errors=1).finish()
+    assert stopped.read().count() == 5
+
+
 def test_an_error_may_arrive_before_its_warning(site):
     error = record(1, at(60), "ERROR", delay_s=540)
     site.deliver("log_records", [error, record(2, at(60.000001), "ERROR")])
@@ -171,4 +183,7 @@ def test_a_silence_is_stored_while_open_and_updated_on_return(site):
     site.forget_last_batch()
     closed = (1, at(), at(minutes=40))
     assert after(record(4, at(minutes=40), delay_s=600), record(5, at(minutes=70))) == [closed]
-    assert after(record(6, at(minutes=101), host_id=2)) == [closed, (1, at(minutes=70), None)]
+    reopened = [closed, (1, at(minutes=70), None)]
+    assert after(record(6, at(minutes=101), host_id=2)) == reopened
+    resent_much_later = record(1, at())
+    assert after(resent_much_later) == reopened
