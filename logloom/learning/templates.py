@@ -43,7 +43,8 @@ def learn_message_templates(
     message = F.col("message")
     parsed = parse_lines(lines).select(*LINE_KEY, single_spaced(message).alias("message"))
     occurrences = materialize(parsed.distinct()).where(message != "")
-    messages = materialize(occurrences.groupBy(message).agg(F.count("*").alias("n_lines")))
+    counts = occurrences.groupBy(message).agg(F.count("*").alias("n_lines"))
+    messages = materialize(counts.withColumn("message_id", F.monotonically_increasing_id()))
     clustered = materialize(_with_cluster(messages))
     drafts = materialize(_draft_templates(clustered, min_lines, min_agreement))
     known = clustered.join(materialize(_merge_variants(drafts, min_variants)), "cluster")
@@ -109,9 +110,8 @@ def _slot_gains(messages: DataFrame) -> DataFrame:
 
 def _with_cluster(messages: DataFrame) -> DataFrame:
     """Add each message's best slot as its ``cluster``: its first, if it shares none."""
-    message_id = F.unhex(F.md5("message")).alias("message_id")
     # The text travels with the first token only.
-    slots = _slots(messages, message_id, "n_lines", "message").withColumn(
+    slots = _slots(messages, "message_id", "n_lines", "message").withColumn(
         "message", F.when(F.col("place") == 0, F.col("message"))
     )
     best = F.max_by("slot", F.struct("gain", -F.col("place")))

@@ -70,12 +70,15 @@ def _links(templates: DataFrame, min_tokens: int) -> DataFrame:
 
 def _describe(members: DataFrame) -> DataFrame:
     """One row (component, family, family_size, common_form) per family."""
-    place, template = F.col("place"), F.col("template")
-    tokens = members.select("*", F.posexplode(space_tokens(template)).alias("place", "token"))
+    template = F.col("template")
+    # The text travels with the first token only.
+    tokens = members.select(
+        "*", F.posexplode(space_tokens(template)).alias("place", "token")
+    ).withColumn("template", F.when(F.col("place") == 0, template))
     shared = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
     places = tokens.groupBy("component", "place").agg(
         shared.alias("token"),
-        F.min(F.when(place == 0, template)).alias("family"),
+        F.min(template).alias("family"),
         F.count("*").alias("family_size"),
     )
     return places.groupBy("component").agg(
