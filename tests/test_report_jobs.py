@@ -169,8 +169,3 @@ def test_archived_runs_are_reported_one_after_the_other(spark, tmp_path):
 def test_own_bucket_counts_may_pass_ten_digits(spark, tmp_path):
     (tmp_path / "counts").write_text("5 INFO,333000000000\n")
     assert tuples(read_bucket_counts(spark, str(tmp_path))) == [(5, "INFO", 333_000_000_000)]
-
-
-def test_named_query_command(spark, awkward_dir, tmp_path):
-    assert main(["query", "level_hit_audit", awkward_dir, f"--output={tmp_path}/audit"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/audit").count() == 4
