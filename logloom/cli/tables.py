@@ -24,10 +24,10 @@ def import_(spark: SparkSession, **given: Any) -> None:
     intake.import_text_logs(spark, **given)
 
 
-@command(_LINES, "table")
-def parse(spark: SparkSession, lines: str, table: str) -> None:
+@command(_LINES, "table", option("--even-files", "shuffle to get few files", action="store_true"))
+def parse(spark: SparkSession, lines: str, table: str, even_files: bool = False) -> None:
     """Write the fields of all lines to a table that is split by day."""
-    intake.parse_to_table(_input(spark, lines, table), table)
+    intake.parse_to_table(_input(spark, lines, table), table, even_files)
 
 
 @command(_LINES, "quarantine", _OUTPUT)

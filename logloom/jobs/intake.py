@@ -24,10 +24,12 @@ def import_text_logs(
     return store_table(locate_lines(read_lines(spark, logs), host_pattern), table)
 
 
-def parse_to_table(lines: DataFrame, path: str) -> DataFrame:
+def parse_to_table(lines: DataFrame, path: str, even_files: bool = False) -> DataFrame:
     """Replace the table at ``path`` with the fields of every line, split by log_date.
 
-    A line that fits neither layout keeps its text in ``raw_line``, so nothing is lost.
+    A line that fits neither layout keeps its text in ``raw_line``, so nothing is lost. Nothing
+    is shuffled either: each task writes a file for each day that it meets. If the input mixes many
+    days, ``even_files`` spends a shuffle on getting few files of even size.
     """
     parsed = parse_lines(lines).select(
         *LINE_KEY,
@@ -35,6 +37,8 @@ def parse_to_table(lines: DataFrame, path: str) -> DataFrame:
         *FIELDS,
         F.when(F.col("time").isNull(), F.col("line")).alias("raw_line"),
     )
+    if even_files:
+        parsed = parsed.hint("rebalance", "log_date")
     return store_table(parsed, path, split_by="log_date")
 
 

@@ -13,6 +13,7 @@ from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLe
 from logloom.streaming.silences import LiveHostSilences
 
 _ROWS_PER_PARTITION = 20_000_000
+_HEAP_ROWS_PER_CORE = 200_000
 
 
 def stream_level_counts_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,15 @@ def _replayed(
     **options: DataFrame,
 ) -> DataFrame:
     rows = read_table(spark, data_dir, table)
-    # Streaming state is not resized by adaptive execution, so it is sized to the table here.
-    partitions = max(spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_PARTITION)
+    # Adaptive execution does not size streaming state, so it is sized to the table here.
+    size, cores = rows.count(), spark.sparkContext.defaultParallelism
     with scratch_folder(spark, "inbox") as inbox:
-        job = job_type(spark, inbox, work_folder(spark, "live"), partitions=partitions, **options)
+        job = job_type(
+            spark,
+            inbox,
+            work_folder(spark, "live"),
+            partitions=max(cores, size // _ROWS_PER_PARTITION),
+            state_on_disk=size > cores * _HEAP_ROWS_PER_CORE,
+            **options,
+        )
         return replay(rows, job, as_text=as_text)

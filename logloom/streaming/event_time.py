@@ -16,7 +16,7 @@ from logloom.functions.walltime import as_instant, duration_text
 from logloom.operators.latency import MAX_DELAY, is_late
 from logloom.storage.paths import Location
 from logloom.storage.snapshots import empty_table
-from logloom.streaming.job import STATE_ON_DISK, LiveJob
+from logloom.streaming.job import LiveJob
 
 # Later than any timestamp with a four-digit year, in seconds since 1970.
 _END_OF_TIME_S = 300_000_000_000
@@ -41,7 +41,7 @@ class RecordJob(LiveJob):
 class WindowedJob(RecordJob):
     """A live job that appends each window of event time once the watermark has passed it."""
 
-    session_settings = {**STATE_ON_DISK, "spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    session_settings = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
     def start(
         self, every: dt.timedelta | None = None, more_follows: bool = False

@@ -22,12 +22,10 @@ _starting = threading.Lock()
 
 _CLOSING_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
-# For state that grows with the rate of input, which must not live on the executors' heaps.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the store would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -39,8 +37,13 @@ class LiveJob(ABC):
 
     Files must appear in ``inbox`` whole, for instance by being moved there. A job that is made
     again with the same folder resumes where the last one stopped, and neither loses nor repeats
-    anything. ``files_per_batch`` limits how much of a backlog one batch takes. ``partitions`` takes
-    the place of the session's shuffle width, and is fixed for good by the job's first run.
+    anything.
+
+    Attributes:
+        files_per_batch: How much of a backlog one batch takes.
+        partitions: Takes the place of the session's shuffle width. The first run fixes it.
+        state_on_disk: Keep state in RocksDB. The heap is faster, but only for little state. The
+            first run fixes this too.
     """
 
     spark: SparkSession
@@ -48,6 +51,7 @@ class LiveJob(ABC):
     folder: str
     files_per_batch: int | None = None
     partitions: int | None = None
+    state_on_disk: bool = True
 
     session_settings: ClassVar[Mapping[str, str]] = {}
 
@@ -73,6 +77,8 @@ class LiveJob(ABC):
         trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
         writers = self._writers()
         settings = {**self.session_settings, _CLOSING_BATCHES: str(not more_follows).lower()}
+        if self.state_on_disk:
+            settings |= _STATE_ON_DISK
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings when it starts.

@@ -17,7 +17,7 @@ from logloom.operators.hits import distinct_hits
 from logloom.operators.reports import level_counts_by_interval, level_totals, rank_intervals
 from logloom.settings import DEFAULT_SETTINGS, ReportSettings
 from logloom.storage.snapshots import SnapshotTable
-from logloom.streaming.job import STATE_ON_DISK, LiveJob
+from logloom.streaming.job import LiveJob
 
 
 @dataclass(kw_only=True)
@@ -72,12 +72,11 @@ class LiveErrorBoard(_LiveReport):
     """The ``size`` intervals with the most errors, over arriving Parquet files of log_lines.
 
     Resent lines count once, however much later they come. For that the key of every error hit is
-    remembered on disk; other lines leave no state.
+    remembered; other lines leave no state.
     """
 
     size: int = 100
 
-    session_settings = STATE_ON_DISK
     _schema = "position INT, n BIGINT, bucket BIGINT, interval_start STRING"
 
     def _counts(self) -> DataFrame:

@@ -197,7 +197,9 @@ def test_daily_logs_replace_only_the_days_they_write(spark, tmp_path):
 
 
 def test_parsed_table_keeps_unfit_lines_and_is_replaced_by_a_rerun(spark, tmp_path, days):
-    intake.parse_to_table(frame(spark, "log_lines", days), str(tmp_path))
+    mixed = frame(spark, "log_lines", days).repartition(3)
+    intake.parse_to_table(mixed, str(tmp_path), even_files=True)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
     rows = file_rows(1, ["09:00:00.000 [t] INFO  - ok"]) + file_rows(2, ["\tat"], file_name="a.log")
     table = intake.parse_to_table(frame(spark, "log_lines", rows), str(tmp_path))
     assert tuples(table.select("log_date", "message", "raw_line")) == [
