@@ -1,13 +1,16 @@
 """Typical daily level mixes of hosts, found by k-means.
 
-MLlib's k-means cannot be given starting centres and may leave a cluster empty. Here the start is
-an even cut by the share of INFO, on which every pass can only improve, so the result is repeatable
-and never worse than that simple rule. Each pass is one aggregation that returns at most k rows.
+MLlib's k-means starts at random, so it can end in a poor optimum or with an empty cluster. Its
+result is therefore held against a simple rule, an even cut by the share of INFO, and the better of
+the two is settled by a few more passes. Each is one aggregation that returns at most k rows.
 """
 
 import json
 import math
+from typing import NamedTuple
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,14 @@ _EMPTY = [math.inf] * len(SHARES)
 Centres = list[list[float]]
 
 
+class _Fit(NamedTuple):
+    """The means of clusters, their sum of squared distances, and the greatest regret of a point."""
+
+    centres: Centres
+    cost: float
+    regret: float
+
+
 def host_day_mixes(records: DataFrame, min_records: int = 10) -> DataFrame:
     """host_id, log_date, n and the four ``SHARES`` of each day with enough distinct records."""
     usable = records.where(F.col("level").isin(*LEVELS))
@@ -43,24 +54,33 @@ def cluster_host_days(
 ) -> DataFrame:
     """``host_day_mixes`` with a ``cluster`` and the ``distance`` to that cluster's mean.
 
-    Passes go on until no row is nearer to another mean by more than ``tolerance``, and no cluster
-    is empty while another holds different mixes.
+    No row is nearer to another mean by more than ``tolerance``, and no cluster is empty while
+    another holds different mixes.
     """
     mixes = host_day_mixes(records, min_records)
     ordered = SortedRows(mixes.orderBy("info_share", "host_id", "log_date"))
     points = checkpoint(ordered.with_position())
-    clustered = points.withColumn("cluster", _even_cut(points.count(), k))
-    centres, _ = _means(clustered, k, F.col("cluster"), regret=F.lit(0.0))
-    least, own = F.array_min("distances"), F.get("distances", "cluster")
-    nearest = (F.array_position("distances", least) - 1).cast("int")
+    n_points = points.count()
+    starts = [_even_cut(n_points, k)]
+    if n_points > k:
+        vectors = points.select(array_to_vector(F.array(*SHARES)).alias("features"))
+        model = KMeans(k=k, seed=0, maxIter=100, tol=tolerance / 10).fit(vectors)
+        starts.append(_nearest([centre.tolist() for centre in model.clusterCenters()]))
+    fits = [(_fit(points, k, cluster), cluster) for cluster in starts]
+    best, cluster = min(fits, key=lambda pair: pair[0].cost)
+    return _settled(points, cluster, best.centres, tolerance).drop("position")
+
+
+def _settled(points: DataFrame, cluster: Column, centres: Centres, tolerance: float) -> DataFrame:
+    """Move points to their nearest mean until none would gain more than ``tolerance``."""
     while True:
         seeds = _refilled(points, centres)
-        measured = clustered.withColumn("distances", _distances(seeds))
-        improved, regret = _means(measured, k, nearest, regret=own - least)
-        if seeds == centres and regret <= tolerance:
-            return measured.select(*mixes.columns, "cluster", own.alias("distance"))
-        clustered = points.withColumn("distances", _distances(seeds)).withColumn("cluster", nearest)
-        centres = improved
+        distances = _distances(seeds)
+        own = F.get(distances, cluster)
+        moved = _fit(points, len(seeds), _nearest(seeds), regret=own - F.array_min(distances))
+        if seeds == centres and moved.regret <= tolerance:
+            return points.withColumns({"cluster": cluster, "distance": own})
+        cluster, centres = _nearest(seeds), moved.centres
 
 
 def _even_cut(n_points: int, k: int) -> Column:
@@ -77,12 +97,23 @@ def _distances(centres: Centres) -> Column:
     return F.expr(f"transform({table}, centre -> sqrt({squares}))")
 
 
-def _means(points: DataFrame, k: int, cluster: Column, regret: Column) -> tuple[Centres, float]:
-    """The mean of each cluster, and the greatest ``regret`` of any point."""
-    rows = points.groupBy(cluster).agg(F.array(*map(F.avg, SHARES)), F.max(regret)).collect()
-    means = {number: mean for number, mean, _ in rows}
-    worst = max((regret for _, _, regret in rows), default=0.0)
-    return [means.get(number, _EMPTY) for number in range(k)], worst
+def _nearest(centres: Centres) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _fit(points: DataFrame, k: int, cluster: Column, regret: Column | float = 0.0) -> _Fit:
+    clusters = points.groupBy(cluster.alias("number")).agg(
+        F.array(*map(F.avg, SHARES)).alias("mean"),
+        (F.count("*") * sum(map(F.var_pop, SHARES))).alias("cost"),
+        F.max(F.lit(regret)).alias("regret"),
+    )
+    rows = {row.number: row for row in clusters.collect()}
+    return _Fit(
+        centres=[rows[number].mean if number in rows else _EMPTY for number in range(k)],
+        cost=sum(row.cost for row in rows.values()),
+        regret=max((row.regret for row in rows.values()), default=0.0),
+    )
 
 
 def _refilled(points: DataFrame, centres: Centres) -> Centres:

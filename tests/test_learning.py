@@ -2,10 +2,12 @@
 
 import datetime as dt
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from logloom.learning import day_types, forecast, outages, severity
@@ -91,15 +93,23 @@ def test_host_days_are_clustered_to_a_local_optimum(spark, data_dir):
     assert_good_clustering(days.to_pandas())
 
 
-@pytest.mark.parametrize("errors_per_host", [[0] * 20 + [1, 5, 10], [0] * 6 + [3], [2]])
-def test_clustering_with_few_distinct_mixes(spark, errors_per_host):
+def clustered(spark, errors_per_host: list[int]) -> pd.DataFrame:
     rows = [
         record(host * 10 + n, at(), "ERROR" if n < errors else "INFO", host_id=host)
         for host, errors in enumerate(errors_per_host)
         for n in range(10)
     ]
-    days = day_types.cluster_host_days(frame(spark, "log_records", rows))
-    assert_good_clustering(days.toPandas())
+    return day_types.cluster_host_days(frame(spark, "log_records", rows)).toPandas()
+
+
+@pytest.mark.parametrize("errors_per_host", [[0] * 20 + [1, 5, 10], [0] * 6 + [3], [2]])
+def test_clustering_with_few_distinct_mixes(spark, errors_per_host):
+    assert_good_clustering(clustered(spark, errors_per_host))
+
+
+def test_clustering_recovers_when_kmeans_ends_with_empty_clusters(spark):
+    with mock.patch.object(KMeansModel, "clusterCenters", return_value=[np.zeros(4)]):
+        assert_good_clustering(clustered(spark, [0] * 20 + [1, 5, 10]))
 
 
 def test_forecast_holds_up_against_hourly_means(spark, data_dir):
