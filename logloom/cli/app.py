@@ -24,6 +24,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = vars(_parser().parse_args(argv))
     name = arguments.pop("command")
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("logloom").setLevel(logging.INFO)
     borrowed = SparkSession.getActiveSession()
     spark = borrowed or build_session()
     try:

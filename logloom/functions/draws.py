@@ -16,5 +16,6 @@ def draw_fraction(*keys: Column) -> Column:
 
 def draw_index(size: int | Column, *keys: Column) -> Column:
     """An integer from 0 to ``size`` - 1, uniform over different keys."""
-    # Known not to be null, it draws no filter to one side of a join that would stop plan sharing.
+    # Spark must know that this is never null. Otherwise a join on it gets a null check on one side,
+    # and two sides that come from the same rows can no longer share a shuffle.
     return F.coalesce(F.pmod(F.xxhash64(*keys), F.lit(size)).cast("int"), F.lit(0))

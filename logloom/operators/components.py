@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.storage.workspace import materialize
+from logloom.storage.workspace import materialize, scratch_folder
 
 # Stars fold up fastest while the ranks stay the same, and long chains when they are drawn anew.
 _PASSES_PER_DRAW = 3
@@ -17,17 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lowest-ranked neighbour, ranks being hashes. The graph shrinks geometrically, so the expected
     number of passes is logarithmic even for a chain. Every pass is written to the shared folder.
     """
-    merges = []
-    remaining = materialize(_without_repeats(edges))
-    while not remaining.isEmpty():
-        merges.append(materialize(_lowest_neighbours(remaining, len(merges) // _PASSES_PER_DRAW)))
-        contracted = _follow(_follow(remaining, "a", merges[-1]), "b", merges[-1])
-        remaining = materialize(_without_repeats(contracted))
-
-    components = merges.pop() if merges else remaining.toDF("node", "component")
-    for earlier in reversed(merges):
-        components = _follow(earlier, "component", components)
-    return components.select("node", "component")
+    with scratch_folder(edges.sparkSession, "passes") as scratch:
+        merges: list[DataFrame] = []
+        remaining = materialize(_without_repeats(edges), scratch)
+        while not remaining.isEmpty():
+            draw = len(merges) // _PASSES_PER_DRAW
+            merges.append(materialize(_lowest_neighbours(remaining, draw), scratch))
+            contracted = _follow(_follow(remaining, "a", merges[-1]), "b", merges[-1])
+            remaining = materialize(_without_repeats(contracted), scratch)
+
+        components = merges.pop() if merges else remaining.toDF("node", "component")
+        for earlier in reversed(merges):
+            components = _follow(earlier, "component", components)
+        return materialize(components.select("node", "component"))
 
 
 def node_rank(node: str, draw: int = 0) -> Column:

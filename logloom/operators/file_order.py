@@ -28,16 +28,19 @@ def locate_lines(text: DataFrame, host_pattern: str | None = None) -> DataFrame:
 
     file_id is a hash of the path, shipped_at is when the file last changed, in UTC, and offsets
     count one byte for each line end. host_id is the number that the group of ``host_pattern`` finds
-    in the path, or else a hash of the file's folder. The blocks here are Spark's own file splits.
+    in the path, or else a hash of the file's folder. A file in a ``log_date=<day>`` folder has that
+    day added to its file_name. The blocks here are Spark's own file splits.
     """
     path = F.col("_metadata.file_path")
     host_id = F.xxhash64(F.regexp_extract(path, ".*/", 0))
     if host_pattern:
         host_id = F.coalesce(F.regexp_extract(path, host_pattern, 1).try_cast("bigint"), host_id)
+    folder_day = F.nullif(F.regexp_extract(path, "/log_date=([0-9-]+)/", 1), F.lit(""))
+    file_name = F.concat_ws(".", "_metadata.file_name", F.concat(folder_day, F.lit(".log")))
     splits = text.select(
         F.xxhash64(path).alias("file_id"),
         host_id.alias("host_id"),
-        "_metadata.file_name",
+        file_name.alias("file_name"),
         "line",
         as_wall_time(F.col("_metadata.file_modification_time")).alias("shipped_at"),
         F.col("_metadata.file_block_start").alias("block"),

@@ -1,5 +1,7 @@
 """Analyses and audits of raw lines."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.jobs import intake
@@ -17,6 +19,8 @@ from logloom.sources.tables import read_table
 from logloom.storage.tables import store_table
 from logloom.storage.workspace import work_folder
 
+_log = logging.getLogger(__name__)
+
 
 def dated_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each level per 3-second interval of the real calendar."""
@@ -143,4 +147,5 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _record_rejected(screened: DataFrame) -> None:
     path = work_folder(screened.sparkSession, "rejected-settings")
-    store_table(sweeps.rejected_settings(screened), path)
+    for setting in store_table(sweeps.rejected_settings(screened), path).toLocalIterator():
+        _log.warning("setting %d (%s) is rejected: %s", *setting)

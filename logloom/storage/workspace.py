@@ -4,6 +4,7 @@ Intermediate results go there rather than to executor disks, so they outlive any
 """
 
 import atexit
+import logging
 import re
 import shutil
 import tempfile
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.storage.paths import FreshFolder, Location
 
+_log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,7 +36,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder, for output that a returned DataFrame goes on reading."""
-    return str(FreshFolder(spark, shared_folder(spark), f"{label}-"))
+    path = str(FreshFolder(spark, shared_folder(spark), f"{label}-"))
+    _log.info("writing %s to %s", label, path)
+    return path
 
 
 @contextmanager
@@ -56,14 +61,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, scratch: str | None = None) -> DataFrame:
     """Compute ``rows`` now and cut their lineage through a Parquet table.
 
     Unlike after ``checkpoint``, Spark knows the true size of the result. A join with it becomes a
     broadcast only if it is small, and otherwise a plain shuffle join, whose hot keys adaptive
     execution can split. It cannot do so while one side of a join is still an aggregation.
+
+    A table that is needed only for a while can be put in a ``scratch_folder``.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "table")
+    path = str(FreshFolder(spark, scratch or shared_folder(spark), "table-"))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

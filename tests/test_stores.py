@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logloom.jobs import intake, search
 from logloom.jobs.incremental import CumulativeCounts, DailyReport
+from logloom.operators.parsing import screen_lines
 from logloom.session import settings_applied
 from logloom.sources.tables import read_table
 from logloom.sources.text import read_daily_logs
@@ -51,6 +52,13 @@ def test_checkpoints_follow_a_shared_folder_that_is_named_later(spark, tmp_path)
     assert list(tmp_path.glob("*/rdd-*"))
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one():
+    context = mock.Mock(master="local[2]")
+    context.getCheckpointDir.side_effect = [None, "as set"]
+    assert shared_folder(SimpleNamespace(conf={}, sparkContext=context)) == "as set"
+    assert Path(context.setCheckpointDir.call_args.args[0].removeprefix("file://")).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -238,3 +246,10 @@ def test_imported_lines_get_their_offsets_even_when_a_file_is_split(spark, tmp_p
     assert tuples(table.drop("file_id", "shipped_at")) == [
         row[1:5] for row in file_rows(0, texts, host_id=42)
     ]
+
+
+def test_own_daily_logs_keep_their_dates_when_imported(spark, tmp_path):
+    records = frame(spark, "log_records", [record(1, at()), record(2, at(days=1))])
+    write_daily_logs(records, f"{tmp_path}/logs")
+    lines = intake.import_text_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/table")
+    assert tuples(screen_lines(lines).select("ts")) == [(at(),), (at(days=1),)]
