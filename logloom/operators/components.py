@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = materialize(_without_repeats(edges), scratch)
         while not remaining.isEmpty():
             draw = len(merges) // _PASSES_PER_DRAW
-            merges.append(materialize(_lowest_neighbours(remaining, draw), scratch))
+            choices = materialize(_lowest_neighbours(remaining, draw), scratch)
+            # Going on to the neighbour's own choice costs a join of nodes, and saves passes.
+            merges.append(materialize(_follow(choices, "component", choices), scratch))
             contracted = _follow(_follow(remaining, "a", merges[-1]), "b", merges[-1])
             remaining = materialize(_without_repeats(contracted), scratch)
 
