@@ -21,6 +21,8 @@ from logloom.operators.parsing import parse_lines
 from logloom.sources.tables import LINE_KEY
 from logloom.storage.workspace import materialize
 
+_COMMON_MESSAGES = 100
+
 # A message's fingerprint has one hashed byte for each place. Longer messages wrap around.
 _WORDS = 4
 _BYTES_PER_WORD = 8
@@ -48,7 +50,14 @@ def learn_message_templates(
     clustered = materialize(_with_cluster(messages))
     drafts = materialize(_draft_templates(clustered, min_lines, min_agreement))
     known = clustered.join(materialize(_merge_variants(drafts, min_variants)), "cluster")
-    return _split_messages(occurrences.join(known, "message", "left"))
+    return _split_messages(_with_templates(occurrences, known))
+
+
+def _with_templates(occurrences: DataFrame, known: DataFrame) -> DataFrame:
+    """A left join in which the lines of the commonest messages are not shuffled at all."""
+    common = F.broadcast(known.orderBy(F.desc("n_lines"), "message").limit(_COMMON_MESSAGES))
+    others = occurrences.join(common, "message", "anti").join(known, "message", "left")
+    return occurrences.join(common, "message").unionByName(others)
 
 
 def _split_messages(lines: DataFrame) -> DataFrame:

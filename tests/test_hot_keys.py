@@ -1,6 +1,7 @@
 """The building blocks that split hot keys: they must match plain windows, and really split."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -109,25 +110,34 @@ def test_one_thread_with_long_runs_across_many_blocks(spark, tmp_path, name):
     assert_same_rows(QUERIES[name](spark, folder).toArrow(), duckdb_rows(folder, stated_sql(name)))
 
 
-@pytest.mark.parametrize("name", ["predict_missing_levels", "learn_message_templates"])
-def test_adaptive_execution_can_split_the_lookup_of_a_hot_message(spark, tmp_path, name):
-    messages = [f"text {n}" if n % 3 == 0 else "the same" for n in range(6000)]
-    tables = {
-        "log_records": [record(n, at(days=n % 10), "INFO", m) for n, m in enumerate(messages)],
-        "log_lines": file_rows(1, [f"12:00:00.000 [t] INFO  - {text}" for text in messages]),
-    }
+MOSTLY_THE_SAME = [f"text {n}" if n % 3 == 0 else "the same" for n in range(6000)]
+
+
+def test_adaptive_execution_can_split_the_lookup_of_a_hot_message(spark, tmp_path):
+    rows = [record(n, at(days=n % 10), "INFO", text) for n, text in enumerate(MOSTLY_THE_SAME)]
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
+    folder = write_tables(tmp_path, {"log_records": rows})
     with settings_applied(spark, as_if_large | NO_COALESCING):
-        result = QUERIES[name](spark, write_tables(tmp_path, tables))
+        result = QUERIES["predict_missing_levels"](spark, folder)
         result.collect()
     assert "skew=true" in plan_of(result)
 
 
+def test_lines_of_a_hot_message_get_their_template_in_many_tasks(spark, tmp_path):
+    rows = file_rows(1, [f"12:00:00.000 [t] INFO  - {text}" for text in MOSTLY_THE_SAME])
+    folder = write_tables(tmp_path, {"log_lines": rows})
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} | NO_COALESCING):
+        result = QUERIES["learn_message_templates"](spark, folder)
+        tasks = result.select(F.spark_partition_id().alias("task"), "template").collect()
+    assert len(tasks) == len(rows)
+    assert max(Counter(row.task for row in tasks).values()) < len(rows) / 2
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, leaf) for leaf in range(1001, 1100)]
