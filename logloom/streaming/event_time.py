@@ -24,7 +24,10 @@ _END_OF_TIME_S = 300_000_000_000
 
 @dataclass(kw_only=True)
 class RecordJob(LiveJob):
-    """A live job over on-time records, which may come up to ``disorder`` out of shipping order."""
+    """A live job over on-time records.
+
+    They may come up to ``disorder`` out of shipping order. Beyond that they can be left out.
+    """
 
     max_delay: dt.timedelta = MAX_DELAY
     disorder: dt.timedelta = dt.timedelta(seconds=1)

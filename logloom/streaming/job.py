@@ -5,6 +5,7 @@ import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -44,6 +45,8 @@ class LiveJob(ABC):
         partitions: Takes the place of the session's shuffle width. The first run fixes it.
         state_on_disk: Keep state in RocksDB. The heap is faster, but only for little state. The
             first run fixes this too.
+        max_file_age: A file that was last changed this much before the newest is passed over. The
+            names of younger files are kept in memory. Spark's own week would lose late uploads.
     """
 
     spark: SparkSession
@@ -52,6 +55,7 @@ class LiveJob(ABC):
     files_per_batch: int | None = None
     partitions: int | None = None
     state_on_disk: bool = True
+    max_file_age: dt.timedelta = dt.timedelta(days=36_500)
 
     session_settings: ClassVar[Mapping[str, str]] = {}
 
@@ -82,11 +86,14 @@ class LiveJob(ABC):
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings when it starts.
-        with _starting, settings_applied(self.spark, settings):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
-                for name, writer in writers.items()
-            ]
+        with _starting, settings_applied(self.spark, settings), ExitStack() as on_failure:
+            queries = []
+            for name, writer in writers.items():
+                progress = f"{self.folder}/progress/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def run(self, every: dt.timedelta | None = None, more_follows: bool = False) -> None:
         """``start`` and wait. If one of the queries fails, stop the others and raise."""
@@ -111,7 +118,8 @@ class LiveJob(ABC):
 
     def _reader(self) -> DataStreamReader:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self.spark.readStream.options(recursiveFileLookup=True, **limit)
+        age = f"{self.max_file_age.total_seconds():.0f}s"
+        return self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=age, **limit)
 
 
 def _warn_of_dropped_rows(query: StreamingQuery) -> None:

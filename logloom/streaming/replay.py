@@ -18,6 +18,8 @@ def replay(rows: DataFrame, job: LiveJob, deliveries: int = 3, as_text: bool = F
     """
     if deliveries < 1:
         raise ValueError(f"deliveries must be at least 1, got {deliveries}")
+    if job.files_per_batch:
+        raise ValueError("the files of a delivery have no order, so files_per_batch must be unset")
     spark = job.spark
     minute = epoch_minute(F.col("shipped_at"))
     shares = [part / deliveries for part in range(deliveries)]

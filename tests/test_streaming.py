@@ -4,6 +4,8 @@ Every run uses a new job object, so nothing but the job's folder carries over.
 """
 
 import datetime as dt
+import os
+import time
 from functools import partial
 from pathlib import Path
 from unittest import mock
@@ -16,6 +18,7 @@ from logloom.cli import main
 from logloom.streaming.escalations import LiveEscalations
 from logloom.streaming.ingest import LiveIngest
 from logloom.streaming.monitors import LiveErrorAlerts, LiveMinuteCounts
+from logloom.streaming.replay import replay
 from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
 from logloom.streaming.silences import LiveHostSilences
 from tests.support import arrow_table, at, file_rows, frame, record, tuples
@@ -81,6 +84,22 @@ def test_a_running_job_takes_new_files_and_leaves_the_session_as_it_was(spark, s
     assert tuples(job.read()) == [("INFO", 1, 3), ("WARN", 1, None)]
 
 
+def test_a_file_that_was_written_months_ago_still_counts(site):
+    site.deliver_text("INFO new\n")
+    site.job(LiveLevelTotals).run()
+    site.deliver_text("INFO old\n")
+    months_ago = time.time() - dt.timedelta(days=110).total_seconds()
+    os.utime(site.inbox / "file-1", (months_ago, months_ago))
+    job = site.job(LiveLevelTotals)
+    job.run()
+    assert tuples(job.read()) == [("INFO", 2, 3)]
+
+
+def test_replay_refuses_a_batch_limit_that_would_break_shipping_order(spark, site):
+    with pytest.raises(ValueError, match="files_per_batch"):
+        replay(frame(spark, "log_records", []), site.job(LiveErrorAlerts, files_per_batch=1))
+
+
 def test_a_failing_batch_raises(spark, site):
     site.deliver_text("not a Parquet file")
     with pytest.raises(StreamingQueryException):
