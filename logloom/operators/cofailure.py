@@ -16,6 +16,8 @@ MIN_SHARED_MINUTES = 3
 MIN_OVERLAP = Fraction(1, 10)
 
 _HOSTS_PER_SALT = 256
+# Held-back minutes travel with every row of their host. Holding fewer only adds candidates.
+_MOST_HELD = 16
 
 
 def hosts_failing_together(records: DataFrame, min_shared: int = MIN_SHARED_MINUTES) -> DataFrame:
@@ -23,7 +25,7 @@ def hosts_failing_together(records: DataFrame, min_shared: int = MIN_SHARED_MINU
 
     Rows are (host_a, host_b, n_shared, n_a, n_b, overlap), overlap being the Jaccard index.
     """
-    pairs = _sharing_pairs(_error_minutes(records), min_shared)
+    pairs = _sharing_pairs(_error_minutes(records), min_shared, min_overlap=Fraction(0))
     return pairs.withColumn("overlap", F.col("n_shared") / _n_either())
 
 
@@ -45,9 +47,9 @@ def host_failure_groups(
     twins = with_group_totals(
         signed.where(F.col("n") >= min_shared), ["signature"], ["host_id"], b=(F.min, host_id)
     )
-    pairs = _sharing_pairs(minutes.join(twins.where("host_id = b"), "host_id", "semi"), min_shared)
-    close = F.col("n_shared") * min_overlap.denominator >= _n_either() * min_overlap.numerator
-    edges = pairs.where(close).select("host_a", "host_b").union(twins.select("host_id", "b"))
+    stand_ins = minutes.join(twins.where("host_id = b"), "host_id", "semi")
+    links = _sharing_pairs(stand_ins, min_shared, min_overlap)
+    edges = links.select("host_a", "host_b").union(twins.select("host_id", "b"))
 
     components = connected_components(edges.toDF("a", "b")).withColumnRenamed("node", "host_id")
     members = signed.join(components, "host_id", "left").select(
@@ -68,16 +70,16 @@ def _n_either() -> Column:
     return F.col("n_a") + F.col("n_b") - F.col("n_shared")
 
 
-def _sharing_pairs(minutes: DataFrame, min_shared: int) -> DataFrame:
+def _sharing_pairs(minutes: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
     """An exact overlap join that does not pair up the hosts of every minute.
 
-    Each host holds back its ``min_shared`` - 1 most crowded minutes. A qualifying pair must still
-    meet in a minute that neither holds back (prefix filtering), so a fleet-wide bad minute or two
-    make no candidates. Held-back minutes are then looked up for the candidates alone.
+    A host that needs t minutes in common with any partner holds back its t - 1 most crowded ones.
+    A qualifying pair must still meet in a minute that neither holds back (prefix filtering), so a
+    short fleet-wide fault makes no candidates. Held-back minutes are looked up for candidates only.
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, got {min_shared}")
-    offered = materialize(_offered_minutes(minutes, min_shared))
+    offered = materialize(_offered_minutes(minutes, min_shared, min_overlap))
     candidates = _overlapping_runs(offered)
 
     def lookups(holder: str, partner: str) -> Column:
@@ -97,10 +99,12 @@ def _sharing_pairs(minutes: DataFrame, min_shared: int) -> DataFrame:
         F.max("n_a").alias("n_a"),
         F.max("n_b").alias("n_b"),
     )
-    return pairs.where(F.col("n_shared") >= min_shared)
+    n_shared = F.col("n_shared")
+    is_close = n_shared * min_overlap.denominator >= _n_either() * min_overlap.numerator
+    return pairs.where((n_shared >= min_shared) & is_close)
 
 
-def _offered_minutes(minutes: DataFrame, min_shared: int) -> DataFrame:
+def _offered_minutes(minutes: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
     """The minutes that are not held back, each with its run of consecutive such minutes.
 
     These windows hold one host's minutes, of which a day has only 1,440.
@@ -113,7 +117,9 @@ def _offered_minutes(minutes: DataFrame, min_shared: int) -> DataFrame:
         F.count("*").over(host).alias("n"),
         F.sort_array(F.collect_list(F.when(F.col("is_held"), minute)).over(host)).alias("held"),
     )
-    is_held = F.row_number().over(host.orderBy(F.desc("crowd"), minute)) < min_shared
+    rank = F.row_number().over(host.orderBy(F.desc("crowd"), minute)).cast("bigint")
+    too_few = rank * min_overlap.denominator < F.count("*").over(host) * min_overlap.numerator
+    is_held = (rank < min_shared) | (too_few & (rank <= _MOST_HELD))
     return (
         with_group_totals(minutes, ["minute"], ["host_id"], crowd=(F.sum, F.lit(1)))
         .withColumn("is_held", is_held)

@@ -175,3 +175,12 @@ def test_a_fleet_wide_fault_is_not_expanded_into_pairs(spark):
     assert cofailure.hosts_failing_together(two_bad_minutes).isEmpty()
     groups = cofailure.host_failure_groups(errors_in(spark, dict.fromkeys(hosts, range(3))))
     assert tuples(groups.drop("host_id").distinct()) == [(0, len(hosts))]
+
+
+@pytest.mark.parametrize(("n_shared", "group_size"), [(5, 3), (4, 1)])
+def test_a_link_is_found_when_all_but_one_shared_minute_are_held_back(spark, n_shared, group_size):
+    """Host 1 has only the shared minutes. Five of them are exactly a tenth of another host's."""
+    shared = list(range(n_shared))
+    others = {host: shared + list(range(100 * host + n_shared, 100 * host + 50)) for host in (2, 3)}
+    groups = cofailure.host_failure_groups(errors_in(spark, {1: shared} | others))
+    assert tuples(groups.select("group_size")) == [(group_size,)] * 3
