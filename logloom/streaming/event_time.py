@@ -12,14 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logloom.functions.walltime import as_instant, duration_text
+from logloom.functions.walltime import as_instant, as_wall_time, duration_text
 from logloom.operators.latency import MAX_DELAY, is_late
 from logloom.storage.paths import Location
 from logloom.storage.snapshots import empty_table
 from logloom.streaming.job import LiveJob
 
-# Later than any timestamp with a four-digit year, in seconds since 1970.
-_END_OF_TIME_S = 300_000_000_000
+# A watermark starts in 1970 and drops what is older, such as records of a host whose clock was
+# never set. So event time runs 2,000 years ahead of wall time, as a query's progress also shows.
+_HEAD_START = dt.timedelta(days=730_485)
+# Later than the event time of any four-digit year, in seconds since 1970.
+_END_OF_TIME_S = 400_000_000_000
+
+
+def to_event_time(ts: Column) -> Column:
+    """A wall time as the zoned timestamp that watermarks and windows run on."""
+    return as_instant(ts + F.lit(_HEAD_START))
+
+
+def from_event_time(event_time: Column) -> Column:
+    """The inverse of ``to_event_time``."""
+    return as_wall_time(event_time) - F.lit(_HEAD_START)
 
 
 @dataclass(kw_only=True)
@@ -80,9 +93,9 @@ class WindowedJob(RecordJob):
 
         records = self._on_time_records()
         events = records.where(wanted).select(
-            "record_id", as_instant(F.col("ts")).alias("event_time"), *columns
+            "record_id", to_event_time(F.col("ts")).alias("event_time"), *columns
         )
-        shipping = records.select(as_instant(F.col("shipped_at")).alias("event_time"))
+        shipping = records.select(to_event_time(F.col("shipped_at")).alias("event_time"))
         shipping_clock = watermarked(shipping).where(event_time > end_of_time)
         return (
             watermarked(events)

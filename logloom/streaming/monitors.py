@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logloom.functions.walltime import MINUTE, as_instant, as_wall_time, duration_text
+from logloom.functions.walltime import MINUTE, duration_text
 from logloom.operators.inventory import with_inventory
 from logloom.operators.latency import is_late
 from logloom.operators.records import has_level
 from logloom.settings import ERROR, LEVELS
 from logloom.sources.tables import SCHEMAS
-from logloom.streaming.event_time import WindowedJob
+from logloom.streaming.event_time import WindowedJob, from_event_time, to_event_time
 
 
 @dataclass(kw_only=True)
@@ -42,7 +42,7 @@ class LiveMinuteCounts(WindowedJob):
         late = (
             self._arriving_rows("log_records")
             .where(is_late(self.max_delay))
-            .withColumn("shipped", as_instant(F.col("shipped_at")))
+            .withColumn("shipped", to_event_time(F.col("shipped_at")))
             .withWatermark("shipped", duration_text(self.disorder))
             .dropDuplicates(["record_id", "shipped"])
             .drop("shipped")
@@ -76,4 +76,4 @@ class LiveErrorAlerts(WindowedJob):
 
 
 def _window_start() -> Column:
-    return as_wall_time(F.col("window.start"))
+    return from_event_time(F.col("window.start"))

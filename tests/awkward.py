@@ -136,7 +136,8 @@ def _moment(rng: random.Random) -> dt.datetime:
 
 
 def _records(rng: random.Random) -> list[tuple]:
-    rows = []
+    unset_clock = dt.datetime(1969, 12, 31, 19)
+    rows = [record(-1000, unset_clock, "ERROR")]
     for record_id in rng.sample(range(-100, 5000), 1500):
         # Many records are alike, so that runs form. A release changes their wording.
         plain, ts = rng.random() < 0.4, _moment(rng)
