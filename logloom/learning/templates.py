@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from logloom.functions.patterns import WILDCARD
 from logloom.functions.tokens import joined_in_order, single_spaced, space_tokens, xor_all
 from logloom.operators.families import with_token_contexts
+from logloom.operators.groups import join_group_table
 from logloom.operators.parsing import parse_lines
 from logloom.sources.tables import LINE_KEY
 from logloom.storage.workspace import materialize
 
+# These bound the broadcast of common messages and their templates at 6.25 MiB of text.
 _COMMON_MESSAGES = 100
+_COMMON_BYTES = 1 << 16
 
 # A message's fingerprint has one hashed byte for each place. Longer messages wrap around.
 _WORDS = 4
@@ -49,13 +52,15 @@ def learn_message_templates(
     messages = materialize(counts.withColumn("message_id", F.monotonically_increasing_id()))
     clustered = materialize(_with_cluster(messages))
     drafts = materialize(_draft_templates(clustered, min_lines, min_agreement))
-    known = clustered.join(materialize(_merge_variants(drafts, min_variants)), "cluster")
+    templates = materialize(_merge_variants(drafts, min_variants))
+    known = join_group_table(clustered, templates, "cluster", "size", ["message"])
     return _split_messages(_with_templates(occurrences, known))
 
 
 def _with_templates(occurrences: DataFrame, known: DataFrame) -> DataFrame:
     """A left join in which the lines of the commonest messages are not shuffled at all."""
-    common = F.broadcast(known.orderBy(F.desc("n_lines"), "message").limit(_COMMON_MESSAGES))
+    short = known.where(F.octet_length(F.concat("message", "template")) <= _COMMON_BYTES)
+    common = F.broadcast(short.orderBy(F.desc("n_lines"), "message").limit(_COMMON_MESSAGES))
     others = occurrences.join(common, "message", "anti").join(known, "message", "left")
     return occurrences.join(common, "message").unionByName(others)
 
@@ -97,7 +102,7 @@ def _fingerprint_word(word: int) -> Column:
 
 
 def _slot_gains(messages: DataFrame) -> DataFrame:
-    """Rows (slot, gain) for the slots that different messages share.
+    """Rows (slot, gain, size) for the slots that different messages share.
 
     The gain is the number of other tokens that one template for all the slot's messages would
     save, plus a little for their number, so that a large group outranks a few messages that have
@@ -114,7 +119,8 @@ def _slot_gains(messages: DataFrame) -> DataFrame:
     n_constant = F.least(F.max("length"), F.lit(_FINGERPRINT_BYTES)) - n_varying
     size = F.count("*")
     gain = F.greatest(n_constant - 1, F.lit(0)) * (size - 1) + F.log2(size)
-    return _slots(messages, *words).groupBy("slot").agg(gain.alias("gain")).where("gain > 0")
+    slots = _slots(messages, *words).groupBy("slot").agg(gain.alias("gain"), size.alias("size"))
+    return slots.where("gain > 0")
 
 
 def _with_cluster(messages: DataFrame) -> DataFrame:
@@ -124,8 +130,9 @@ def _with_cluster(messages: DataFrame) -> DataFrame:
         "message", F.when(F.col("place") == 0, F.col("message"))
     )
     best = F.max_by("slot", F.struct("gain", -F.col("place")))
+    gains = materialize(_slot_gains(messages))
     return (
-        slots.join(materialize(_slot_gains(messages)), "slot", "left")
+        join_group_table(slots, gains, "slot", "size", ["message_id"], "left")
         .groupBy("message_id", "n_lines")
         .agg(F.max("message").alias("message"), best.alias("cluster"))
         .drop("message_id")
@@ -133,21 +140,22 @@ def _with_cluster(messages: DataFrame) -> DataFrame:
 
 
 def _draft_templates(clustered: DataFrame, min_lines: int, min_agreement: float) -> DataFrame:
-    """Rows (cluster, template) for the clusters that have a constant token."""
+    """Rows (cluster, template, size) for the clusters that have a constant token."""
     counts = (
         _slots(clustered, "cluster", "n_lines")
         .groupBy("cluster", "place", "token")
         .agg(F.count("*").alias("n_messages"), F.sum("n_lines").alias("n_lines"))
     )
     top = F.max(F.struct("n_messages", "n_lines", "token"))
-    is_shared = top["n_messages"] >= min_agreement * F.sum("n_messages")
+    size = F.sum("n_messages")
+    is_shared = top["n_messages"] >= min_agreement * size
     token = F.when(is_shared & (top["n_lines"] >= min_lines), top["token"]).otherwise(WILDCARD)
     return (
         counts.groupBy("cluster", "place")
-        .agg(token.alias("token"), F.sum("n_lines").alias("n_lines"))
+        .agg(token.alias("token"), F.sum("n_lines").alias("n_lines"), size.alias("size"))
         .where(F.col("n_lines") >= min_lines)
         .groupBy("cluster")
-        .agg(joined_in_order("token", "place", " ").alias("template"))
+        .agg(joined_in_order("token", "place", " ").alias("template"), F.max("size").alias("size"))
         .where(_n_constants() > 0)
     )
 
@@ -174,7 +182,7 @@ def _merge_variants(drafts: DataFrame, min_variants: int) -> DataFrame:
         lambda kept, place: F.when(place == F.col("freed"), WILDCARD).otherwise(kept),
     )
     return drafts.join(freed, "cluster", "left").select(
-        "cluster", F.array_join(merged, " ").alias("template")
+        "cluster", F.array_join(merged, " ").alias("template"), "size"
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logloom.functions.patterns import WILDCARD
 from logloom.functions.tokens import joined_in_order, space_tokens, xor_all
 from logloom.operators.components import connected_components, node_rank
+from logloom.operators.groups import join_group_table
 from logloom.operators.messages import templated_records
 from logloom.storage.workspace import materialize
 
@@ -23,7 +24,8 @@ def template_families(records: DataFrame, min_tokens: int = 3) -> DataFrame:
     templates = materialize(counts.withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(_links(templates, min_tokens))
     members = materialize(templates.join(components, "node"))
-    related = members.join(materialize(_describe(members)), "component")
+    families = materialize(_describe(members))
+    related = join_group_table(members, families, "component", "family_size", ["node"])
     template = F.col("template")
     alone = templates.join(members, "node", "anti").withColumns(
         {"family": template, "family_size": F.lit(1), "common_form": template}
@@ -65,7 +67,8 @@ def _links(templates: DataFrame, min_tokens: int) -> DataFrame:
     contexts = with_token_contexts(long_enough, template).withColumnRenamed("node", "a")
     hub = F.min_by("a", node_rank("a"))
     hubs = contexts.groupBy("context").agg(hub.alias("b"), F.count("*").alias("size"))
-    return contexts.join(materialize(hubs.where("size > 1")), "context").select("a", "b")
+    shared = materialize(hubs.where("size > 1"))
+    return join_group_table(contexts, shared, "context", "size", ["a"]).select("a", "b")
 
 
 def _describe(members: DataFrame) -> DataFrame:

@@ -38,3 +38,28 @@ def with_group_totals(
     group = Window.partitionBy(*keys)
     merged = {name: aggregate(F.col(name)).over(group) for name, (aggregate, _) in totals.items()}
     return salted.join(partial.withColumns(merged), [*keys, "salt"]).drop("salt")
+
+
+def join_group_table(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    size: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join to a stored ``table`` with one row per group, which gives its ``size``.
+
+    A group is hot if it exceeds one partition's share, so there are fewer hot groups than
+    partitions, and only their hashes are collected. Their rows are salted by the columns
+    ``spread_by``, and their row of the table is repeated for each salt. Other groups stay whole.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"how must be inner or left, got {how!r}")
+    width, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(key)
+    fair_share = table.agg(F.sum(size) / width).scalar()
+    hot = table.where(F.col(size) > fair_share).select(key_hash).collect()
+    salts = F.when(key_hash.isin([value for (value,) in hot]), width).otherwise(1)
+    salted = rows.withColumn("salt", draw_index(salts, *map(F.col, spread_by)))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
