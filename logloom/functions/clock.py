@@ -53,11 +53,14 @@ def file_date(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"\.([0-9]{4}-[0-9]{2}-[0-9]{2})\.log\z", 1).try_cast("date")
 
 
+def millis_of_day(line: Column) -> Column:
+    """Milliseconds since midnight by the real ``HH:mm:ss.SSS`` that starts the line; else null."""
+    return F.when(line.rlike("^" + VALID_TIME), _clock_seconds(line) * 1000 + _digits(line, 10, 3))
+
+
 def line_timestamp(day: Column, line: Column) -> Column:
     """``day`` plus the real ``HH:mm:ss.SSS`` that starts the line, as wall time; else null."""
-    millis = _clock_seconds(line) * 1000 + _digits(line, 10, 3)
-    moment = F.timestamp_add("MILLISECOND", millis, day.cast("timestamp_ntz"))
-    return F.when(line.rlike("^" + VALID_TIME), moment)
+    return F.timestamp_add("MILLISECOND", millis_of_day(line), day.cast("timestamp_ntz"))
 
 
 def interval_start_time(day: Column, line: Column, interval: int = INTERVAL_S) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.walltime import floor_time, micros_between
 from logloom.operators.groups import with_group_totals
-from logloom.operators.ordering import with_sampled_blocks
+from logloom.operators.ordering import sum_so_far, with_running, with_sampled_blocks
 from logloom.operators.records import (
     THREAD_KEY,
     TIME_ORDER,
@@ -16,6 +16,7 @@ from logloom.operators.records import (
     join_spans,
 )
 from logloom.settings import ERROR
+from logloom.storage.workspace import materialize
 
 SESSION_GAP = dt.timedelta(minutes=5)
 
@@ -126,3 +127,27 @@ def task_durations(records: DataFrame) -> DataFrame:
     return tasks.withColumns(
         {"duration_us": micros_between(started_at, finished_at), "status": status.otherwise("done")}
     )
+
+
+def task_concurrency(records: DataFrame) -> DataFrame:
+    """The most tasks that each host ran at once: (host_id, n_tasks, peak, peak_at).
+
+    Only tasks with a positive duration count, and one that ends as another starts does not overlap
+    it. peak_at is when the peak was first reached. Starts and ends are summed in time order, so
+    tasks are never paired.
+    """
+    tasks = task_durations(records).where(F.col("duration_us") > 0)
+    ends = F.explode(F.create_map(F.lit(1), "started_at", F.lit(-1), "finished_at"))
+    steps = materialize(tasks.select("host_id", "task", ends.alias("step", "ts")))
+    order, step, running = ["ts", "step", "task"], F.col("step"), F.col("running")
+    blocks = with_sampled_blocks(steps, ["host_id"], order)
+    return (
+        with_running(blocks, ["host_id"], order, running=sum_so_far(step))
+        .where(step > 0)
+        .groupBy("host_id")
+        .agg(
+            F.count("*").alias("n_tasks"),
+            F.max(running).alias("peak"),
+            F.min_by("ts", F.struct(-running, "ts")).alias("peak_at"),
+        )
+    )

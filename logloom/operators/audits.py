@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.clock import VALID_TIME, has_clock, is_valid_time
+from logloom.functions.clock import VALID_TIME, has_clock, is_valid_time, millis_of_day
 from logloom.functions.tokens import (
     first_token,
     has_other_whitespace,
@@ -59,6 +59,32 @@ def time_validity_by_file(lines: DataFrame, invalid: DataFrame) -> DataFrame:
     )
 
 
+def file_clock_audit(
+    lines: DataFrame, tolerance_ms: int = 1000, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """How each file's clock moves from one line with a real time to the next. Copies count once.
+
+    Rows are (file_id, n_timed, n_setbacks, max_setback_ms, max_pause_ms). Threads overtake each
+    other a little, so only a step back of more than ``tolerance_ms`` counts in n_setbacks. It means
+    that the clock was reset or the file ran past midnight, and that later lines may be misdated.
+    """
+    millis = F.col("millis")
+    timed = lines.select(*LINE_KEY, millis_of_day(F.col("line")).alias("millis"))
+    blocks = with_offset_blocks(timed.where(millis.isNotNull()).distinct(), block_bytes)
+    previous = max_before(F.struct("byte_offset", millis))
+    step = F.zeroifnull(millis - F.col("previous.millis"))
+    return (
+        with_running(blocks, ["file_id"], ["byte_offset"], previous=previous)
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("n_timed"),
+            F.count_if(step < -tolerance_ms).alias("n_setbacks"),
+            F.max(-step).alias("max_setback_ms"),
+            F.max(step).alias("max_pause_ms"),
+        )
+    )
+
+
 def level_hit_audit(lines: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
     """Four ways to count each level, from strictest to loosest, in one pass.
 

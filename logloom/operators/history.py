@@ -87,6 +87,38 @@ def compare_with_history(
     return now.unionByName(before).groupBy("bucket").agg(*measures("now"), *measures("saved"))
 
 
+def saved_counts_audit(saved: DataFrame) -> DataFrame:
+    """Check each run's files of ``kind`` ``all`` and ``error``, which must agree on its errors.
+
+    Rows are (run_id, n_lines, n_repeated, n_malformed, n_overflowed, errors_in_all,
+    errors_in_error, n_disagreeing). All after n_repeated count a file's equal lines once. Negative
+    counts have overflowed and stay out of the sums. n_disagreeing counts the buckets to which the
+    two files give different numbers of errors.
+    """
+    n, kind = F.col("n"), F.col("kind")
+
+    def errors_in(file: str) -> Column:
+        counted = (kind == file) & (F.col("level") == ERROR) & (n > 0)
+        return F.sum(F.when(counted, n).otherwise(0)).alias(f"errors_in_{file}")
+
+    copies = saved.where(kind.isin("all", "error")).groupBy("run_id", kind, "line").count()
+    buckets = (
+        with_count_fields(copies)
+        .groupBy("run_id", "bucket")
+        .agg(
+            F.sum("count").alias("n_lines"),
+            F.sum(F.col("count") - 1).alias("n_repeated"),
+            F.count_if(n.isNull()).alias("n_malformed"),
+            F.count_if(n < 0).alias("n_overflowed"),
+            errors_in("all"),
+            errors_in("error"),
+        )
+    )
+    sums = (F.sum(name).alias(name) for name in buckets.drop("run_id", "bucket").columns)
+    disagree = F.col("errors_in_all") != F.col("errors_in_error")
+    return buckets.groupBy("run_id").agg(*sums, F.count_if(disagree).alias("n_disagreeing"))
+
+
 def _labelled(saved: DataFrame, interval: int, count_digits: int) -> DataFrame:
     counts = with_count_fields(saved, count_digits).where(F.col("n").isNotNull())
     label = bucket_label(F.col("bucket"), interval).alias("interval_start")

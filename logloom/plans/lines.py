@@ -114,6 +114,16 @@ def validate_line_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.validate_times(_lines(spark, data_dir), work_folder(spark, "quarantine"))
 
 
+def file_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each file's clock steps back or pauses between lines."""
+    return audits.file_clock_audit(_lines(spark, data_dir))
+
+
+def saved_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that each earlier run's two count files are whole and agree on its errors."""
+    return history.saved_counts_audit(read_table(spark, data_dir, "saved_counts"))
+
+
 def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the listed files with the lines received."""
     listings = read_table(spark, data_dir, "log_files")

@@ -12,6 +12,7 @@ from logloom.operators import (
     latency,
     messages,
     parsing,
+    reliability,
     sketches,
 )
 from logloom.sources.tables import read_table
@@ -67,6 +68,11 @@ def task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.task_durations(_records(spark, data_dir))
 
 
+def task_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the most tasks that each host ran at once, and when."""
+    return activity.task_concurrency(_records(spark, data_dir))
+
+
 def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each host's consecutive 3-second error intervals into bursts."""
     return incidents.error_bursts(_records(spark, data_dir))
@@ -99,6 +105,24 @@ def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.outage_impact(_records(spark, data_dir), outages)
 
 
+def outage_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which kinds of message hosts log while they are down."""
+    outages = read_table(spark, data_dir, "outages")
+    return reliability.outage_templates(_records(spark, data_dir), outages)
+
+
+def service_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each service's downtime and time to repair, counting overlapping tickets once."""
+    hosts = read_table(spark, data_dir, "log_hosts")
+    return reliability.service_downtime(read_table(spark, data_dir, "outages"), hosts)
+
+
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag minutes in which a service spends its error budget at least six times too fast."""
+    hosts = read_table(spark, data_dir, "log_hosts")
+    return reliability.error_budget_burn(_records(spark, data_dir), hosts)
+
+
 def hosts_failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of hosts that share at least three minutes with errors."""
     return cofailure.hosts_failing_together(_records(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import audits, cofailure, file_order, ordering
 from logloom.operators.components import connected_components
-from logloom.operators.groups import with_group_totals
+from logloom.operators.groups import join_group_table, with_group_totals
 from logloom.plans.catalog import QUERIES, stated_sql
 from logloom.session import settings_applied
 from logloom.sources.tables import read_table
@@ -75,6 +75,17 @@ def test_group_totals_equal_plain_windows(skewed):
     assert tuples(ours.select("id", "n", "top")) == tuples(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_group_is_joined_in_many_tasks_without_adaptive_execution(spark, skewed, how):
+    table = skewed.where("key != 7").groupBy("key").count()
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings_applied(spark, fixed):
+        ours = join_group_table(skewed, table, "key", "count", ["id"], how)
+        tasks = Counter(task for (task,) in ours.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < 2500
+    assert tuples(ours) == tuples(skewed.join(table, "key", how))
+
+
 def test_equal_rows_are_spread_and_still_numbered_without_gaps(spark, skewed):
     with settings_applied(spark, NO_COALESCING):
         ordered = ordering.SortedRows(ordering.sort_spreading_ties(skewed, "key", "time"))
@@ -92,6 +103,7 @@ def test_file_operators_do_not_depend_on_the_block_size(spark, awkward_dir, bloc
         "assemble_multiline_events": file_order.assemble_events(lines, block_bytes),
         "exception_root_causes": file_order.exception_root_causes(lines, block_bytes),
         "error_context_lines": file_order.error_context_lines(lines, block_bytes=block_bytes),
+        "file_clock_audit": audits.file_clock_audit(lines, block_bytes=block_bytes),
         "file_delivery_audit": audits.file_delivery_audit(lines, listings, block_bytes),
     }
     for name, rows in results.items():
