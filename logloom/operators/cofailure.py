@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from logloom.functions.draws import draw_index
 from logloom.functions.walltime import epoch_minute
-from logloom.operators.components import connected_components
-from logloom.operators.groups import with_group_totals
+from logloom.operators.components import connected_components, node_rank
+from logloom.operators.groups import join_group_table, with_group_totals
 from logloom.settings import ERROR
 from logloom.storage.workspace import materialize
 
@@ -18,6 +18,8 @@ MIN_OVERLAP = Fraction(1, 10)
 _HOSTS_PER_SALT = 256
 # Held-back minutes travel with every row of their host. Holding fewer only adds candidates.
 _MOST_HELD = 16
+# Hubs are drawn at random, so one may be unlike its crowd. Fewer hubs, too, only add candidates.
+_HUBS_PER_CROWD = 3
 
 
 def hosts_failing_together(records: DataFrame, min_shared: int = MIN_SHARED_MINUTES) -> DataFrame:
@@ -25,7 +27,8 @@ def hosts_failing_together(records: DataFrame, min_shared: int = MIN_SHARED_MINU
 
     Rows are (host_a, host_b, n_shared, n_a, n_b, overlap), overlap being the Jaccard index.
     """
-    pairs = _sharing_pairs(_error_minutes(records), min_shared, min_overlap=Fraction(0))
+    offered = _offered_minutes(_error_minutes(records), min_shared, min_overlap=Fraction(0))
+    pairs = _sharing_pairs(materialize(offered)).where(F.col("n_shared") >= min_shared)
     return pairs.withColumn("overlap", F.col("n_shared") / _n_either())
 
 
@@ -36,7 +39,8 @@ def host_failure_groups(
 
     Hosts are linked if they reach both thresholds, and a group is all that chains of links
     connect, named after its least host. Hosts with the very same minutes, as a fleet-wide fault
-    leaves them, are recognised by a 128-bit hash and compared through one stand-in.
+    leaves them, are recognised by a 128-bit hash and compared through one stand-in. Hosts with
+    merely similar minutes are first linked through hubs, and then need not be paired either.
     """
     minutes = materialize(_error_minutes(records))
     hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "minute")) for seed in (1, 2)]
@@ -48,8 +52,7 @@ def host_failure_groups(
         signed.where(F.col("n") >= min_shared), ["signature"], ["host_id"], b=(F.min, host_id)
     )
     stand_ins = minutes.join(twins.where("host_id = b"), "host_id", "semi")
-    links = _sharing_pairs(stand_ins, min_shared, min_overlap)
-    edges = links.select("host_a", "host_b").union(twins.select("host_id", "b"))
+    edges = _spanning_links(stand_ins, min_shared, min_overlap).union(twins.select("host_id", "b"))
 
     components = connected_components(edges.toDF("a", "b")).withColumnRenamed("node", "host_id")
     members = signed.join(components, "host_id", "left").select(
@@ -70,16 +73,74 @@ def _n_either() -> Column:
     return F.col("n_a") + F.col("n_b") - F.col("n_shared")
 
 
-def _sharing_pairs(minutes: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
+def _spanning_links(minutes: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
+    """Edges (host_a, host_b) that connect the same hosts as all links would.
+
+    Hosts that are connected through hubs form a clan. Further links inside a clan change no group,
+    so the members of a minute's largest clan are paired only with the hosts outside it.
+    """
+    n_shared = F.col("n_shared")
+    is_close = n_shared * min_overlap.denominator >= _n_either() * min_overlap.numerator
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return pairs.where((n_shared >= min_shared) & is_close).select("host_a", "host_b")
+
+    offered = materialize(_offered_minutes(minutes, min_shared, min_overlap))
+    crowded = offered.where(F.col("crowd") > _HOSTS_PER_SALT)
+    if crowded.isEmpty():
+        return links(_sharing_pairs(offered))
+    hub_links = links(_hub_pairs(crowded, minutes))
+    clans = connected_components(hub_links.toDF("a", "b")).toDF("host_id", "clan")
+    return links(_sharing_pairs(_with_main_clan(offered, clans))).union(clans)
+
+
+def _hub_pairs(crowded: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Compare each host with a few hubs, drawn from the hosts whose most crowded minute is its own.
+
+    Rows are (host_a, host_b, n_a, n_b, n_shared), where host_b is the hub.
+    """
+    homes = crowded.groupBy(F.col("host_id").alias("host_a")).agg(
+        F.max_by("minute", F.struct("crowd", "minute")).alias("home"), F.max("host.n").alias("n_a")
+    )
+    as_hub = F.col("host_a").alias("host_b"), F.col("n_a").alias("n_b")
+    draws = {
+        f"hub_{draw}": (F.min, F.struct(node_rank("host_a", draw).alias("rank"), *as_hub))
+        for draw in range(_HUBS_PER_CROWD)
+    }
+    pairs = (
+        with_group_totals(homes, ["home"], ["host_a"], **draws)
+        .select("host_a", "n_a", F.inline(F.array(*draws)))
+        .select("host_a", "host_b", "n_a", "n_b")
+        .distinct()
+    )
+    return (
+        pairs.join(minutes.withColumnRenamed("host_id", "host_a"), "host_a")
+        .join(minutes.withColumnRenamed("host_id", "host_b"), ["host_b", "minute"], "semi")
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("n_shared"))
+    )
+
+
+def _with_main_clan(offered: DataFrame, clans: DataFrame) -> DataFrame:
+    """Set ``in_main_clan`` in the minutes that have a clan: whether the host is in the largest."""
+    members = materialize(offered.join(clans, "host_id", "left"))
+    sizes = members.where("clan IS NOT NULL").groupBy("minute", "crowd", "clan").count()
+    largest = sizes.groupBy("minute").agg(
+        F.max_by("clan", F.struct("count", "clan")).alias("main_clan"), F.max("crowd").alias("size")
+    )
+    marked = join_group_table(members, materialize(largest), "minute", "size", ["host_id"], "left")
+    main_clan = F.col("main_clan")
+    is_member = F.when(main_clan.isNotNull(), main_clan.eqNullSafe(F.col("clan")))
+    return materialize(marked.withColumn("in_main_clan", is_member).select(*offered.columns))
+
+
+def _sharing_pairs(offered: DataFrame) -> DataFrame:
     """An exact overlap join that does not pair up the hosts of every minute.
 
     A host that needs t minutes in common with any partner holds back its t - 1 most crowded ones.
     A qualifying pair must still meet in a minute that neither holds back (prefix filtering), so a
     short fleet-wide fault makes no candidates. Held-back minutes are looked up for candidates only.
     """
-    if min_shared < 1:
-        raise ValueError(f"min_shared must be at least 1, got {min_shared}")
-    offered = materialize(_offered_minutes(minutes, min_shared, min_overlap))
     candidates = _overlapping_runs(offered)
 
     def lookups(holder: str, partner: str) -> Column:
@@ -94,14 +155,11 @@ def _sharing_pairs(minutes: DataFrame, min_shared: int, min_overlap: Fraction) -
         (F.col("n_offered") + F.size(F.array_intersect("a.held", "b.held"))).alias("n_known"),
         F.inline_outer(F.concat(lookups("a", "b"), lookups("b", "a"))),
     ).join(offered.select("host_id", "minute", "crowd"), ["host_id", "minute"], "left")
-    pairs = looked_up.groupBy("host_a", "host_b").agg(
+    return looked_up.groupBy("host_a", "host_b").agg(
         (F.max("n_known") + F.count("crowd")).alias("n_shared"),
         F.max("n_a").alias("n_a"),
         F.max("n_b").alias("n_b"),
     )
-    n_shared = F.col("n_shared")
-    is_close = n_shared * min_overlap.denominator >= _n_either() * min_overlap.numerator
-    return pairs.where((n_shared >= min_shared) & is_close)
 
 
 def _offered_minutes(minutes: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
@@ -109,6 +167,8 @@ def _offered_minutes(minutes: DataFrame, min_shared: int, min_overlap: Fraction)
 
     These windows hold one host's minutes, of which a day has only 1,440.
     """
+    if min_shared < 1:
+        raise ValueError(f"min_shared must be at least 1, got {min_shared}")
     minute = F.col("minute")
     host = Window.partitionBy("host_id")
     run = Window.partitionBy("host_id", "run")
@@ -127,6 +187,7 @@ def _offered_minutes(minutes: DataFrame, min_shared: int, min_overlap: Fraction)
         .where("NOT is_held")
         .withColumn("run", minute - F.row_number().over(host.orderBy(minute)))
         .withColumns({"run_start": F.min(minute).over(run), "run_end": F.max(minute).over(run)})
+        .withColumn("in_main_clan", F.lit(None).cast("boolean"))
         .drop("is_held", "run")
     )
 
@@ -135,12 +196,15 @@ def _overlapping_runs(offered: DataFrame) -> DataFrame:
     """Pairs of hosts (a, b) with the number of minutes that both offer, ``n_offered``.
 
     Two runs overlap exactly if one starts inside the other, so they meet once, in that minute,
-    however long they last. A crowded minute is salted in proportion to its crowd.
+    however long they last. A crowded minute is salted in proportion to its crowd. A minute's main
+    clan has a second set of salts, which only the runs of other hosts visit.
     """
     salts = F.ceil(F.col("crowd") / _HOSTS_PER_SALT).cast("int")
-    running = offered.withColumn("salt", draw_index(salts, F.col("host_id")))
+    first_salt = F.when(F.col("in_main_clan"), salts).otherwise(0)
+    visited = F.when(~F.col("in_main_clan"), 2 * salts).otherwise(salts)
+    running = offered.withColumn("salt", first_salt + draw_index(salts, F.col("host_id")))
     starting = offered.where("minute = run_start").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        "salt", F.explode(F.sequence(F.lit(0), visited - 1))
     )
     meetings = (
         starting.alias("new")

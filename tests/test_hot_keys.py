@@ -189,6 +189,35 @@ def test_a_fleet_wide_fault_is_not_expanded_into_pairs(spark):
     assert tuples(groups.drop("host_id").distinct()) == [(0, len(hosts))]
 
 
+def test_hosts_with_similar_minutes_are_grouped_without_pairing_them(spark):
+    """No two hosts have the same minutes, and all 450 million pairs are links."""
+    hosts = range(30_000)
+    records = errors_in(spark, {host: [*range(5), 10 + host] for host in hosts})
+    groups = cofailure.host_failure_groups(records)
+    assert tuples(groups.drop("host_id").distinct()) == [(0, len(hosts))]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_groups_match_brute_force_when_two_crowds_share_minutes(spark, seed):
+    rng = random.Random(seed)
+    faults = [range(8), range(6, 14)]
+    minutes = {
+        host: {
+            *rng.sample(faults[host % 2], rng.choice([2, 3, 4, 8, 8])),
+            *rng.sample(range(20, 3000), rng.choice([0, 1, 2, 25, 60])),
+        }
+        for host in range(1200)
+    }
+    groups = {host: {host} for host in minutes}
+    for a, b in combinations(minutes, 2):
+        shared = len(minutes[a] & minutes[b])
+        if b not in groups[a] and shared >= 3 and 10 * shared >= len(minutes[a] | minutes[b]):
+            merged = groups[a] | groups[b]
+            groups |= dict.fromkeys(merged, merged)
+    expected = [(host, min(group), len(group)) for host, group in groups.items()]
+    assert tuples(cofailure.host_failure_groups(errors_in(spark, minutes))) == expected
+
+
 @pytest.mark.parametrize(("n_shared", "group_size"), [(5, 3), (4, 1)])
 def test_a_link_is_found_when_all_but_one_shared_minute_are_held_back(spark, n_shared, group_size):
     """Host 1 has only the shared minutes. Five of them are exactly a tenth of another host's."""
