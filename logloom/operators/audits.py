@@ -68,20 +68,29 @@ def file_clock_audit(
     other a little, so only a step back of more than ``tolerance_ms`` counts in n_setbacks. It means
     that the clock was reset or the file ran past midnight, and that later lines may be misdated.
     """
-    millis = F.col("millis")
-    timed = lines.select(*LINE_KEY, millis_of_day(F.col("line")).alias("millis"))
-    blocks = with_offset_blocks(timed.where(millis.isNotNull()).distinct(), block_bytes)
-    previous = max_before(F.struct("byte_offset", millis))
-    step = F.zeroifnull(millis - F.col("previous.millis"))
-    return (
-        with_running(blocks, ["file_id"], ["byte_offset"], previous=previous)
-        .groupBy("file_id")
-        .agg(
-            F.count("*").alias("n_timed"),
-            F.count_if(step < -tolerance_ms).alias("n_setbacks"),
-            F.max(-step).alias("max_setback_ms"),
-            F.max(step).alias("max_pause_ms"),
-        )
+    timed = lines.select(*LINE_KEY, millis_of_day(F.col("line")).alias("first_ms"))
+    no_steps = dict.fromkeys(("n_setbacks", "max_setback_ms", "max_pause_ms"), F.lit(0))
+    singles = (
+        timed.where(F.col("first_ms").isNotNull())
+        .distinct()
+        .withColumns({"last_ms": F.col("first_ms"), "n_timed": F.lit(1), **no_steps})
+    )
+    blocks = _join_steps(with_offset_blocks(singles, block_bytes), tolerance_ms, "file_id", "block")
+    return _join_steps(blocks, tolerance_ms, "file_id").drop("byte_offset", "first_ms", "last_ms")
+
+
+def _join_steps(stretches: DataFrame, tolerance_ms: int, *keys: str) -> DataFrame:
+    """Join lines into blocks or blocks into files, taking in the clock's steps between them."""
+    previous = F.lag("last_ms").over(Window.partitionBy(*keys).orderBy("byte_offset"))
+    marked, step = stretches.withColumn("step", F.col("first_ms") - previous), F.col("step")
+    return marked.groupBy(*keys).agg(
+        F.min("byte_offset").alias("byte_offset"),
+        F.min_by("first_ms", "byte_offset").alias("first_ms"),
+        F.max_by("last_ms", "byte_offset").alias("last_ms"),
+        F.sum("n_timed").alias("n_timed"),
+        (F.sum("n_setbacks") + F.count_if(step < -tolerance_ms)).alias("n_setbacks"),
+        F.max(F.greatest("max_setback_ms", -step)).alias("max_setback_ms"),
+        F.max(F.greatest("max_pause_ms", step)).alias("max_pause_ms"),
     )
 
 

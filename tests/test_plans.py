@@ -45,6 +45,11 @@ def test_level_filters_reach_the_scan(spark, fleet_dir, name):
     assert "message" not in plan
 
 
+@pytest.mark.parametrize("name", ["file_clock_audit", "saved_counts_audit"])
+def test_an_audit_reads_its_table_once(spark, fleet_dir, name):
+    assert nodes(plan_of(QUERIES[name](spark, fleet_dir))).count("Scan") == 1
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_python_rows_cross_joins_or_unchecked_broadcasts(spark, empty_dir, name):
     with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
