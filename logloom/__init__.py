@@ -1,6 +1,13 @@
 """Log analytics on Spark: reports, audits, search, live monitoring and learned models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from logloom.session import build_session
 from logloom.settings import ReportSettings
 
 __all__ = ["ReportSettings", "build_session"]
+
+# Code that runs in tasks travels with each job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
