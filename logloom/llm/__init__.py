@@ -1,8 +1 @@
 """Preparing text corpora for training: filters, deduplication, archives and tokens."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +27,7 @@ from logloom.llm.warc_records import page_record, parse_record
 from logloom.operators.groups import with_group_totals
 from logloom.session import shuffle_partitions
 from logloom.storage.paths import Location
+from logloom.storage.task_files import file_system
 from logloom.storage.workspace import materialize, scratch_folder
 
 _INDEX = pa.schema(
@@ -146,7 +146,7 @@ def _write_bundles(
     batches: Batches, bundles: str, date: str, frame_bytes: int, bundle_bytes: int
 ) -> Batches:
     """Write a task's pages to as many bundles as they need, and yield their index rows."""
-    files, path = _file_system(bundles)
+    files, path = file_system(bundles)
     pages = _rows(chunks(batches, "payload"))
     for first in pages:
         name, page_ids = f"{uuid.uuid4().hex}.warc.zst", []
@@ -167,7 +167,7 @@ def _write_bundles(
 
 def _read_bundle(bundles: str, name: str, places: Iterable[Place] | None = None) -> Batches:
     """One batch of parsed records for each frame, of the given places or else of all."""
-    files, path = _file_system(bundles)
+    files, path = file_system(bundles)
     with files.open_input_file(f"{path}/{name}") as stream:
         reader = BundleReader(stream)
         for _, in_frame in groupby(places or reader.places(), key=lambda place: place.frame):
@@ -181,9 +181,3 @@ def _rows(batches: Batches) -> Iterator[dict]:
 
 def _bundles_uri(spark: SparkSession, folder: str) -> str:
     return f"{Location(spark, folder).canonical()}bundles"
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    if uri.startswith("file://"):
-        return LocalFileSystem(), uri.removeprefix("file://")
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
