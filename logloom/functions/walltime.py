@@ -21,7 +21,7 @@ def wall_time(moment: dt.datetime) -> Column:
 
 
 def duration_text(span: dt.timedelta) -> str:
-    """``span`` in the form that windows and watermarks take."""
+    """``span`` in the form that windows and triggers take."""
     return f"{span // dt.timedelta(milliseconds=1)} milliseconds"
 
 
@@ -45,13 +45,8 @@ def minute_start(minute: Column) -> Column:
     return F.timestamp_add("MINUTE", minute, wall_time(_EPOCH))
 
 
-def as_instant(ts: Column) -> Column:
-    """The wall time read as UTC, for watermarks, which take zoned timestamps only."""
-    return F.timestamp_micros(micros_between(wall_time(_EPOCH), ts))
-
-
 def as_wall_time(instant: Column) -> Column:
-    """The inverse of ``as_instant``."""
+    """The wall time of an instant in UTC."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_time(_EPOCH))
 
 

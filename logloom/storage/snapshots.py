@@ -7,6 +7,7 @@ has one writer at a time and any number of readers.
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,31 +97,43 @@ class BatchTable:
     A batch that is run again after a stop replaces its folder, so its rows are there once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, split_by: str | None = None
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = f"{schema}, batch BIGINT"
+        self._split_by = split_by
         self._notes = CommitNotes(spark, path)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of a batch, and then make them visible."""
-        rows.write.mode("overwrite").parquet(f"{self._path}/batch={batch_id}")
-        self._notes.add({"batch": batch_id})
+    def write(self, rows: DataFrame, batch_id: int, **facts: Any) -> None:
+        """Store the rows of a batch, and then make them visible together with a few facts."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self._path}/batch={batch_id}", partitionBy=self._split_by)
+        self._notes.add({"batch": batch_id, "facts": facts})
 
     def last_batch(self) -> int:
         """The id of the last batch that was written whole; -1 before the first."""
         return self._notes.latest().get("batch", -1)
 
+    def facts(self) -> dict[str, Any]:
+        """The facts that were committed with the last batch."""
+        return self._notes.latest().get("facts", {})
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none for -1."""
-        return self._read(f"{self._path}/batch={batch_id}", batch_id)
+        return self.read_batches([batch_id])
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some batches. The folders of others are not even listed."""
+        return self._read([f"{self._path}/batch={number}" for number in batch_ids if number >= 0])
 
     def read_through(self, batch_id: int) -> DataFrame:
         """The rows of all batches up to and including one, with their ``batch``."""
-        return self._read(self._path, batch_id)
+        return self._read([self._path] if batch_id >= 0 else []).where(F.col("batch") <= batch_id)
 
-    def _read(self, folder: str, last: int) -> DataFrame:
-        if last < 0:
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(folder).where(F.col("batch") <= last)
+        return reader.parquet(*folders)

@@ -1,78 +1,100 @@
 """Matching warnings, as they arrive, with the errors that follow them."""
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from logloom.functions.draws import draw_index
 from logloom.functions.walltime import MINUTE, floor_time, micros_between
-from logloom.operators.records import THREAD_KEY
+from logloom.operators.groups import with_group_totals
+from logloom.operators.records import THREAD_KEY, has_level
+from logloom.session import shuffle_partitions
 from logloom.settings import ERROR, WARN
 from logloom.storage.snapshots import BatchTable
+from logloom.storage.workspace import materialize, scratch_folder
 from logloom.streaming.event_time import RecordJob
+from logloom.streaming.extents import sources
 
-_EVENT = ("record_id", *THREAD_KEY, "level", "ts", "shipped_at")
-_RECENT_SCHEMA = (
-    "record_id BIGINT, host_id BIGINT, thread STRING, level STRING, ts TIMESTAMP_NTZ, "
-    "shipped_at TIMESTAMP_NTZ, is_new BOOLEAN"
-)
 _PAIR_SCHEMA = "warning_id BIGINT, error_id BIGINT, host_id BIGINT, thread STRING, lead_us BIGINT"
+_SLOT = (*THREAD_KEY, "slot")
+_TILE = (*_SLOT, "warning_part", "error_part")
+_RECORDS_PER_PART = 500
 
 
 @dataclass(kw_only=True)
 class LiveEscalations(RecordJob):
     """Each warning paired, once, with each error that its thread logs at most ``within`` later.
 
-    Spark's join of two streams gives each key to one task, so a storm in one thread would stall
-    it. Here every batch is stored together with the earlier records that can still find a partner,
-    and these are paired by an ordinary join, in which adaptive execution splits a hot key.
+    A batch's new records are paired with each other and with those that the ledger has for the
+    minutes around them. So no pair is missed, in whatever order the files arrive.
     """
 
     within: dt.timedelta = MINUTE
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self._recent = BatchTable(self.spark, f"{self.folder}/recent", _RECENT_SCHEMA)
         self._pairs = BatchTable(self.spark, f"{self.folder}/pairs", _PAIR_SCHEMA)
 
     def read(self) -> DataFrame:
         """The pairs so far: (warning_id, error_id, host_id, thread, lead_us)."""
         return self._pairs.read_through(self._pairs.last_batch()).drop("batch")
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
+    def _take(self, records: DataFrame, batch_id: int) -> None:
         relevant = F.col("level").isin(WARN, ERROR) & F.col("thread").isNotNull()
-        events = self._on_time_records().where(relevant).select(*_EVENT)
-        return {"pairs": events.writeStream.foreachBatch(self._match)}
-
-    def _match(self, events: DataFrame, batch_id: int) -> None:
-        earlier = self._recent.read_batch(batch_id - 1)
-        earliest_to_come = earlier.agg(F.max("shipped_at") - F.lit(self.patience)).scalar()
-        waiting = earlier.where(F.col("ts") + F.lit(self.within) >= earliest_to_come)
-        # Anything older is a stray copy, or too far out of order to be told from one.
-        arrived = events.where(F.coalesce(F.col("ts") >= earliest_to_come, F.lit(True)))
-        both = arrived.unionByName(waiting, allowMissingColumns=True).groupBy(*_EVENT)
-        self._recent.write(both.agg((F.count("batch") == 0).alias("is_new")), batch_id)
-        self._pairs.write(self._new_pairs(self._recent.read_batch(batch_id)), batch_id)
-
-    def _new_pairs(self, recent: DataFrame) -> DataFrame:
-        """An error's warnings lie in its own slot of time or in the one before."""
-        slot, warned_at, failed_at = F.col("slot"), F.col("warning.ts"), F.col("error.ts")
-        slotted = recent.withColumn("slot", floor_time(F.col("ts"), self.within))
-        warnings = slotted.where(F.col("level") == WARN)
-        errors = slotted.where(F.col("level") == ERROR).withColumn(
-            "slot", F.explode(F.array(slot - F.lit(self.within), slot))
-        )
+        new = self._enter(records.where(relevant), batch_id)
+        minute, reach = F.col("minute"), math.ceil(self.within / MINUTE)
+        around = F.explode(F.sequence(minute - reach, minute + reach)).alias("minute")
+        minutes = self._extents.of(batch_id).select(around)
+        batch_ids = sources(self._extents.before(batch_id).join(minutes, "minute", "semi"))
+        earlier = self._used(batch_ids).join(minutes, "minute", "semi")
+        events = new.unionByName(earlier).withColumn("is_new", F.col("batch") == batch_id)
+        with scratch_folder(records.sparkSession, "slots") as scratch:
+            self._pairs.write(new_escalations(events, self.within, scratch), batch_id)
+
+
+def new_escalations(events: DataFrame, within: dt.timedelta, scratch: str) -> DataFrame:
+    """The pairs of distinct warnings and errors of which at least one ``is_new``.
+
+    An error's warnings lie in its own slot of time or in the one before. A storm of few bytes can
+    make billions of pairs, so each slot is cut into tiles by its counts, and the tiles are dealt
+    to a fixed number of tasks.
+    """
+    slot, warned_at, failed_at = F.col("slot"), F.col("warning.ts"), F.col("error.ts")
+    slots = F.when(has_level(ERROR), F.array(slot - F.lit(within), slot)).otherwise(F.array(slot))
+    slotted = (
+        events.select("record_id", *THREAD_KEY, "level", "ts", "is_new")
+        .withColumn("slot", floor_time(F.col("ts"), within))
+        .withColumn("slot", F.explode(slots))
+    )
+    sizes = {level: (F.sum, has_level(level).cast("int")) for level in (WARN, ERROR)}
+    counted = with_group_totals(slotted, _SLOT, ["record_id"], **sizes)
+    meeting = materialize(counted.where(F.least(WARN, ERROR) > 0), scratch)
+
+    def parts(level: str) -> Column:
+        return F.ceil(F.col(level) / _RECORDS_PER_PART).cast("int")
+
+    def side(level: str, own_part: str, other_level: str, other_part: str) -> DataFrame:
         return (
-            warnings.alias("warning")
-            .join(errors.alias("error"), [*THREAD_KEY, "slot"])
-            .where(failed_at.between(warned_at, warned_at + F.lit(self.within)))
-            .where("warning.is_new OR error.is_new")
-            .select(
-                F.col("warning.record_id").alias("warning_id"),
-                F.col("error.record_id").alias("error_id"),
-                *THREAD_KEY,
-                micros_between(warned_at, failed_at).alias("lead_us"),
-            )
+            meeting.where(has_level(level))
+            .withColumn(own_part, draw_index(parts(level), F.col("record_id")))
+            .withColumn(other_part, F.explode(F.sequence(F.lit(0), parts(other_level) - 1)))
+            .repartition(shuffle_partitions(events.sparkSession), *_TILE)
+        )
+
+    warnings = side(WARN, "warning_part", ERROR, "error_part").alias("warning")
+    errors = side(ERROR, "error_part", WARN, "warning_part").alias("error")
+    return (
+        warnings.hint("merge")
+        .join(errors, list(_TILE))
+        .where(failed_at.between(warned_at, warned_at + F.lit(within)))
+        .where("warning.is_new OR error.is_new")
+        .select(
+            F.col("warning.record_id").alias("warning_id"),
+            F.col("error.record_id").alias("error_id"),
+            *THREAD_KEY,
+            micros_between(warned_at, failed_at).alias("lead_us"),
         )
+    )

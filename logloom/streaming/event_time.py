@@ -1,120 +1,168 @@
 """The bases of live jobs that work in event time, over arriving Parquet files of log_records.
 
-Files are expected in order of shipped_at. A record is late, and left out, if it was shipped more
-than ``max_delay`` after it happened. That rule looks at the record alone, so results do not depend
-on how the stream is cut into batches.
+A record is *late* if it was shipped more than ``max_delay`` after it happened. That rule looks at
+the record alone, so it does not depend on how the stream is cut into batches. Files may overtake
+each other. Spark's watermarks would drop such records without a trace, so these jobs keep a ledger
+instead, in which every distinct record that concerns them is either used or set aside, once.
 """
 
 import datetime as dt
+import logging
+from abc import abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from logloom.functions.walltime import as_instant, as_wall_time, duration_text
+from logloom.functions.walltime import MINUTE, epoch_minute
 from logloom.operators.latency import MAX_DELAY, is_late
-from logloom.storage.paths import Location
-from logloom.storage.snapshots import empty_table
+from logloom.sources.tables import SCHEMAS
+from logloom.storage.snapshots import BatchTable
+from logloom.streaming.extents import BatchExtents, sources
 from logloom.streaming.job import LiveJob
 
-# A watermark starts in 1970 and drops what is older, such as records of a host whose clock was
-# never set. So event time runs 2,000 years ahead of wall time, as a query's progress also shows.
-_HEAD_START = dt.timedelta(days=730_485)
-# Later than the event time of any four-digit year, in seconds since 1970.
-_END_OF_TIME_S = 400_000_000_000
+_log = logging.getLogger(__name__)
 
+USED, LATE, OVERTAKEN = "used", "late", "overtaken"
 
-def to_event_time(ts: Column) -> Column:
-    """A wall time as the zoned timestamp that watermarks and windows run on."""
-    return as_instant(ts + F.lit(_HEAD_START))
-
-
-def from_event_time(event_time: Column) -> Column:
-    """The inverse of ``to_event_time``."""
-    return as_wall_time(event_time) - F.lit(_HEAD_START)
+# Minutes before and after those of all timestamps.
+_FIRST_MINUTE, _LAST_MINUTE = -(1 << 40), 1 << 40
 
 
 @dataclass(kw_only=True)
 class RecordJob(LiveJob):
-    """A live job over on-time records.
-
-    They may come up to ``disorder`` out of shipping order. Beyond that they can be left out.
-    """
+    """A live job over on-time records, with a ledger under ``<folder>/records``."""
 
     max_delay: dt.timedelta = MAX_DELAY
-    disorder: dt.timedelta = dt.timedelta(seconds=1)
 
-    @property
-    def patience(self) -> dt.timedelta:
-        """How long before the latest shipping time a record that is yet to come can lie."""
-        return self.max_delay + self.disorder
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        schema = f"{SCHEMAS['log_records']}, status STRING"
+        self._ledger = BatchTable(self.spark, f"{self.folder}/records", schema, split_by="status")
+        self._extents = BatchExtents(self.spark, f"{self.folder}/extents", "minute BIGINT")
+
+    def set_aside(self) -> DataFrame:
+        """The distinct records that were not used, with their ``reason``: late or overtaken."""
+        entries = self._ledger.read_through(self._ledger.last_batch()).drop("batch")
+        return entries.where(F.col("status") != USED).withColumnRenamed("status", "reason")
 
-    def _on_time_records(self) -> DataFrame:
-        return self._arriving_rows("log_records").where(~is_late(self.max_delay))
+    @abstractmethod
+    def _take(self, records: DataFrame, batch_id: int) -> None:
+        """Deal with a batch, which may be given again after a stop."""
+
+    def _writer(self) -> DataStreamWriter:
+        return self._arriving_rows("log_records").writeStream.foreachBatch(self._take)
+
+    def _enter(
+        self, records: DataFrame, batch_id: int, is_overtaken: Column | bool = False
+    ) -> DataFrame:
+        """Add the records that are new to the ledger, and return those to use, without their text.
+
+        Copies are looked for only in the batches that had ids of their range in their minute.
+        """
+        if self._ledger.last_batch() < batch_id:
+            dated = records.withColumn("minute", epoch_minute(F.col("ts")))
+            self._extents.add(dated, "record_id", batch_id)
+            known = self._ledger.read_batches(sources(self._extents.overlapped_by(batch_id)))
+            reason = F.when(is_late(self.max_delay), LATE).when(F.lit(is_overtaken), OVERTAKEN)
+            text = {name: F.when(reason.isNotNull(), F.col(name)) for name in ("logger", "message")}
+            entries = records.withColumns({**text, "status": F.coalesce(reason, F.lit(USED))})
+            new = entries.dropDuplicates(["record_id"]).join(known, "record_id", "anti")
+            self._ledger.write(new, batch_id)
+        return self._used([batch_id])
+
+    def _used(self, batch_ids: list[int]) -> DataFrame:
+        used = self._ledger.read_batches(batch_ids).where(F.col("status") == USED)
+        return used.withColumn("minute", epoch_minute(F.col("ts")))
 
 
+@dataclass(kw_only=True)
 class WindowedJob(RecordJob):
-    """A live job that appends each window of event time once the watermark has passed it."""
+    """A live job that counts by the minute, and writes each window once, when it has closed.
 
-    session_settings = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    A minute closes once both the records' times and their shipping times are ``max_delay`` plus
+    ``disorder`` past it, so one host's wrong clock closes nothing. A run that works off a backlog
+    closes minutes only at its end. An on-time record of a closed minute is set aside as overtaken.
+    """
 
-    def start(
-        self, every: dt.timedelta | None = None, more_follows: bool = False
-    ) -> list[StreamingQuery]:
-        """Start as any live job, but once the end is declared take all that waits in one batch."""
-        self._end_marks().make_folder()
-        if self._end_marks().names():
-            self.files_per_batch = None
-        return super().start(every, more_follows)
+    disorder: dt.timedelta = 2 * MINUTE
 
-    def finish(self) -> None:
-        """Declare the end of the stream, which closes and writes all open windows."""
-        # A restarted query needs new input to run a batch, so every attempt adds its own mark.
-        marks = self._end_marks()
-        (marks / f"end-{len(marks.names())}").write_text(f"{_END_OF_TIME_S}\n")
-        self.run()
+    _count_schema: ClassVar[str]
+    _window_schema: ClassVar[str]
 
-    def _events(self, wanted: Column, *columns: Column | str) -> DataFrame:
-        """The distinct ``wanted`` records that are on time: record_id, event_time and ``columns``.
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self._counts = BatchTable(self.spark, f"{self.folder}/open", self._count_schema)
+        self._windows = BatchTable(self.spark, f"{self.folder}/windows", self._window_schema)
+        self._in_backlog = False
 
-        A watermark on event time alone would let one host whose clock runs ahead close windows for
-        all. So a second branch, which yields no rows, carries a watermark on the shipping time,
-        and Spark goes by the earlier of the two. The end mark moves both past every window.
-        """
-        event_time = F.col("event_time")
-        end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME_S))
-        marks = self.spark.readStream.text(str(self._end_marks()))
-        ends = marks.select(F.timestamp_seconds(F.col("value").cast("bigint")).alias("event_time"))
-
-        def watermarked(rows: DataFrame) -> DataFrame:
-            marked = rows.unionByName(ends, allowMissingColumns=True)
-            return marked.withWatermark("event_time", duration_text(self.patience))
-
-        records = self._on_time_records()
-        events = records.where(wanted).select(
-            "record_id", to_event_time(F.col("ts")).alias("event_time"), *columns
-        )
-        shipping = records.select(to_event_time(F.col("shipped_at")).alias("event_time"))
-        shipping_clock = watermarked(shipping).where(event_time > end_of_time)
-        return (
-            watermarked(events)
-            .where(event_time < end_of_time)
-            .unionByName(shipping_clock, allowMissingColumns=True)
-            .dropDuplicates(["record_id", "event_time"])
-        )
-
-    def _appending(self, **tables: DataFrame) -> dict[str, DataStreamWriter]:
-        return {
-            name: rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-            for name, rows in tables.items()
-        }
-
-    def _stored(self, table: str, schema: str) -> DataFrame:
-        path = Location(self.spark, f"{self.folder}/{table}")
-        if not path.exists():
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(str(path))
-
-    def _end_marks(self) -> Location:
-        return Location(self.spark, f"{self.folder}/end_marks")
+    def read(self) -> DataFrame:
+        """The rows of the closed windows."""
+        return self._windows.read_through(self._windows.last_batch()).drop("batch")
+
+    def run(self, every: dt.timedelta | None = None) -> None:
+        """Run as any live job, and close the windows that are due."""
+        self._in_backlog = every is None
+        try:
+            super().run(every)
+        finally:
+            self._in_backlog = False
+        self._close(self._due_minute())
+
+    def finish(self) -> None:
+        """Take in what is waiting, and close all windows for good."""
+        self.run()
+        self._close(_LAST_MINUTE)
+
+    def _window_minutes(self) -> int:
+        return 1
+
+    @abstractmethod
+    def _concerning(self, records: DataFrame) -> DataFrame:
+        """The records that the job must account for."""
+
+    @abstractmethod
+    def _added(self, counts: DataFrame, records: DataFrame) -> DataFrame:
+        """Counts by ``minute``, with more records counted in."""
+
+    @abstractmethod
+    def _windows_starting(self, counts: DataFrame, first: int, last: int) -> DataFrame:
+        """The rows of the windows that start from the ``first`` to the ``last`` minute."""
+
+    def _take(self, records: DataFrame, batch_id: int) -> None:
+        if self._counts.last_batch() < batch_id:
+            first_open = self._first_open_minute()
+            is_overtaken = epoch_minute(F.col("ts")) < first_open
+            new = self._enter(self._concerning(records), batch_id, is_overtaken)
+            earlier = self._counts.read_batch(batch_id - 1).drop("batch")
+            needed = earlier.where(F.col("minute") > first_open - self._window_minutes())
+            self._counts.write(self._added(needed, new), batch_id, clocks=self._clocks(batch_id))
+        if not self._in_backlog:
+            self._close(self._due_minute())
+
+    def _clocks(self, batch_id: int) -> list[int]:
+        """The first minute that must stay open by the records' times, and by their shipping."""
+        status, patience = F.col("status"), F.lit(self.max_delay + self.disorder)
+        latest = (F.max(F.when(status == USED, F.col(name))) for name in ("ts", "shipped_at"))
+        minutes = (epoch_minute(time - patience) for time in latest)
+        entries = self._ledger.read_batch(batch_id)
+        overtaken, *now = entries.agg(F.count_if(status == OVERTAKEN), *minutes).first()
+        if overtaken:
+            _log.warning("%d records came after their minute had closed: set aside", overtaken)
+        before = self._counts.facts().get("clocks", [_FIRST_MINUTE] * 2)
+        return before if None in now else list(map(max, before, now))
+
+    def _due_minute(self) -> int:
+        return min(self._counts.facts().get("clocks", [_FIRST_MINUTE]))
+
+    def _first_open_minute(self) -> int:
+        return self._windows.facts().get("first_open", _FIRST_MINUTE)
+
+    def _close(self, first_open: int) -> None:
+        before, width = self._first_open_minute(), self._window_minutes()
+        if first_open > before:
+            counts = self._counts.read_batch(self._counts.last_batch())
+            closed = self._windows_starting(counts, before - width + 1, first_open - width)
+            self._windows.write(closed, self._windows.last_batch() + 1, first_open=first_open)

@@ -1,7 +1,5 @@
 """Continuous parsing of arriving lines into a table, exactly once."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,6 +9,7 @@ from logloom.operators.parsing import screen_lines
 from logloom.sources.tables import LINE_KEY
 from logloom.storage.paths import Location
 from logloom.storage.snapshots import empty_table
+from logloom.streaming.extents import BatchExtents
 from logloom.streaming.job import LiveJob
 
 _ACCEPTED, _QUARANTINED = "accepted", "quarantined"
@@ -21,7 +20,6 @@ _SCHEMA = (
     "status STRING, log_date DATE, batch BIGINT"
 )
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MAX_BROADCAST_FILES = 1_000_000
 
 
 class LiveIngest(LiveJob):
@@ -29,10 +27,16 @@ class LiveIngest(LiveJob):
 
     Both are split by day, under ``<folder>/lines/status=<accepted|quarantined>/log_date=<day>``.
     A line may be resent at any later time, so streaming state for it could never be dropped.
-    Instead a batch is compared with the keys stored for the days that it touches. Every batch has
-    its own folders, which it replaces if it is run again after a stop.
+    Instead a batch is compared with the earlier batches that covered the same stretch of one of
+    its files, which is usually none. Every batch has its own folders, which it replaces if it is
+    run again after a stop.
     """
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        file = "file_id BIGINT, log_date DATE"
+        self._extents = BatchExtents(self.spark, f"{self.folder}/extents", file)
+
     def read(self) -> DataFrame:
         """(file_id, byte_offset, host_id, log_date, ts, thread, level, logger, message)."""
         return self._stored([f"status={_ACCEPTED}"]).select(*_RECORD)
@@ -42,12 +46,14 @@ class LiveIngest(LiveJob):
         stored = self._stored([f"status={_QUARANTINED}"])
         return stored.select(*LINE_KEY, "host_id", "reason", "line")
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        return {"lines": self._arriving_rows("log_lines").writeStream.foreachBatch(self._store)}
+    def _writer(self) -> DataStreamWriter:
+        return self._arriving_rows("log_lines").writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("log_date", file_date(F.col("file_name")))
+        self._extents.add(dated, "byte_offset", batch_id)
         distinct = batch.drop("shipped_at").dropDuplicates(list(LINE_KEY))
-        new = distinct.join(self._known_keys(batch, batch_id), list(LINE_KEY), "anti")
+        new = distinct.join(self._known_keys(batch_id), list(LINE_KEY), "anti")
         is_bad = F.col("reason").isNotNull()
         rows = screen_lines(new).select(
             *_RECORD,
@@ -64,17 +70,15 @@ class LiveIngest(LiveJob):
             .parquet(f"{self.folder}/lines")
         )
 
-    def _known_keys(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The keys of earlier batches that lie in the stretches of files that this one covers."""
-        extents = batch.groupBy("file_id", "file_name").agg(
-            F.min("byte_offset").alias("low"), F.max("byte_offset").alias("high")
-        )
-        files_per_day = dict(extents.groupBy(file_date(F.col("file_name"))).count().collect())
-        if sum(files_per_day.values()) <= _MAX_BROADCAST_FILES:
-            extents = F.broadcast(extents.drop("file_name"))
-        stored = self._stored(_day_folders(list(files_per_day))).where(F.col("batch") < batch_id)
-        covered = F.expr("old.file_id = new.file_id AND byte_offset BETWEEN low AND high")
-        return stored.alias("old").join(extents.alias("new"), covered, "semi").select(*LINE_KEY)
+    def _known_keys(self, batch_id: int) -> DataFrame:
+        """The keys in those folders of earlier batches that can hold a line of this one."""
+        overlapped = self._extents.overlapped_by(batch_id).select("log_date", "source").distinct()
+        folders = [
+            f"status={status}/log_date={day or _NULL_PARTITION}/batch={source}"
+            for day, source in overlapped.collect()
+            for status in (_ACCEPTED, _QUARANTINED)
+        ]
+        return self._stored(folders).select(*LINE_KEY)
 
     def _stored(self, folders: list[str]) -> DataFrame:
         root = Location(self.spark, f"{self.folder}/lines")
@@ -82,8 +86,3 @@ class LiveIngest(LiveJob):
         if not present:
             return empty_table(self.spark, _SCHEMA)
         return self.spark.read.schema(_SCHEMA).option("basePath", str(root)).parquet(*present)
-
-
-def _day_folders(days: list[dt.date | None]) -> list[str]:
-    statuses = (_ACCEPTED, _QUARANTINED)
-    return [f"status={s}/log_date={day or _NULL_PARTITION}" for s in statuses for day in days]

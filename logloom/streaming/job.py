@@ -1,13 +1,9 @@
 """What all live jobs share: an inbox, a checkpoint, and ways to run."""
 
 import datetime as dt
-import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +14,8 @@ from logloom.session import settings_applied
 from logloom.sources.tables import SCHEMAS
 from logloom.storage.paths import check_apart
 
-_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
-_CLOSING_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,8 +50,6 @@ class LiveJob(ABC):
     state_on_disk: bool = True
     max_file_age: dt.timedelta = dt.timedelta(days=36_500)
 
-    session_settings: ClassVar[Mapping[str, str]] = {}
-
     def __post_init__(self) -> None:
         check_apart(self.spark, [self.inbox], [self.folder])
 
@@ -67,44 +58,27 @@ class LiveJob(ABC):
         """The stored result so far."""
 
     @abstractmethod
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        """The job's queries, by the name of their checkpoint."""
-
-    def start(
-        self, every: dt.timedelta | None = None, more_follows: bool = False
-    ) -> list[StreamingQuery]:
-        """Start the job's queries: to run ``every`` so often, or else until the inbox is done.
+    def _writer(self) -> DataStreamWriter:
+        """The job's query."""
 
-        ``more_follows`` spares the extra batch that only closes windows, and leaves that to a run
-        which is about to follow.
-        """
+    def start(self, every: dt.timedelta | None = None) -> StreamingQuery:
+        """Start the job's query: to run ``every`` so often, or else until the inbox is done."""
         trigger = {"processingTime": duration_text(every)} if every else {"availableNow": True}
-        writers = self._writers()
-        settings = {**self.session_settings, _CLOSING_BATCHES: str(not more_follows).lower()}
-        if self.state_on_disk:
-            settings |= _STATE_ON_DISK
+        writer = self._writer().trigger(**trigger)
+        settings = dict(_STATE_ON_DISK) if self.state_on_disk else {}
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # A query copies the session's settings when it starts.
-        with _starting, settings_applied(self.spark, settings), ExitStack() as on_failure:
-            queries = []
-            for name, writer in writers.items():
-                progress = f"{self.folder}/progress/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=progress))
-                on_failure.callback(queries[-1].stop)
-            on_failure.pop_all()
-        return queries
-
-    def run(self, every: dt.timedelta | None = None, more_follows: bool = False) -> None:
-        """``start`` and wait. If one of the queries fails, stop the others and raise."""
-        running = queries = self.start(every, more_follows)
+        with _starting, settings_applied(self.spark, settings):
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
+
+    def run(self, every: dt.timedelta | None = None) -> None:
+        """``start`` and wait. A failing batch raises."""
+        query = self.start(every)
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-                _warn_of_dropped_rows(query)
+            query.stop()
 
     def finish(self) -> None:
         """Take in what is waiting, knowing that nothing more will come."""
@@ -120,9 +94,3 @@ class LiveJob(ABC):
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         age = f"{self.max_file_age.total_seconds():.0f}s"
         return self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=age, **limit)
-
-
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        _log.warning("%d rows came behind the watermark, out of shipping order", dropped)

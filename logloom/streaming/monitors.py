@@ -1,79 +1,79 @@
 """Live counts and alerts by event time. Each row is written once, and resent records count once."""
 
-import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from logloom.functions.walltime import MINUTE, duration_text
+from logloom.functions.walltime import minute_start
 from logloom.operators.inventory import with_inventory
 from logloom.operators.latency import is_late
 from logloom.operators.records import has_level
 from logloom.settings import ERROR, LEVELS
-from logloom.sources.tables import SCHEMAS
-from logloom.streaming.event_time import WindowedJob, from_event_time, to_event_time
+from logloom.streaming.event_time import WindowedJob
 
 
 @dataclass(kw_only=True)
 class LiveMinuteCounts(WindowedJob):
-    """Records per minute, service and level. Late records go to a table of their own."""
+    """Records per minute, service and level: (minute_start, service, level, n)."""
 
     hosts: DataFrame
 
-    def read(self) -> DataFrame:
-        """The finished minutes: (minute_start, service, level, n)."""
-        schema = "minute_start TIMESTAMP_NTZ, service STRING, level STRING, n BIGINT"
-        return self._stored("minutes", schema)
-
-    def late_records(self) -> DataFrame:
-        """The distinct records that came too late to be counted."""
-        return self._stored("late", SCHEMAS["log_records"])
-
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        counted = self._events(F.col("level").isin(*LEVELS), "host_id", "level")
-        minutes = (
-            with_inventory(counted, self.hosts, "service")
-            .groupBy(F.window("event_time", duration_text(MINUTE)), "service", "level")
-            .agg(F.count("*").alias("n"))
-            .select(_window_start().alias("minute_start"), "service", "level", "n")
-        )
-        late = (
-            self._arriving_rows("log_records")
-            .where(is_late(self.max_delay))
-            .withColumn("shipped", to_event_time(F.col("shipped_at")))
-            .withWatermark("shipped", duration_text(self.disorder))
-            .dropDuplicates(["record_id", "shipped"])
-            .drop("shipped")
-        )
-        return self._appending(minutes=minutes, late=late)
+    _count_schema = "minute BIGINT, service STRING, level STRING, n BIGINT"
+    _window_schema = "minute_start TIMESTAMP_NTZ, service STRING, level STRING, n BIGINT"
+
+    def _concerning(self, records: DataFrame) -> DataFrame:
+        return records.where(F.col("level").isin(*LEVELS) | is_late(self.max_delay))
+
+    def _added(self, counts: DataFrame, records: DataFrame) -> DataFrame:
+        per_host = records.groupBy("minute", "host_id", "level").agg(F.count("*").alias("n"))
+        both = with_inventory(per_host, self.hosts, "service").drop("host_id").unionByName(counts)
+        return both.groupBy("minute", "service", "level").agg(F.sum("n").alias("n"))
+
+    def _windows_starting(self, counts: DataFrame, first: int, last: int) -> DataFrame:
+        start = minute_start(F.col("minute")).alias("minute_start")
+        closed = counts.where(F.col("minute").between(first, last))
+        return closed.select(start, "service", "level", "n")
 
 
 @dataclass(kw_only=True)
 class LiveErrorAlerts(WindowedJob):
-    """An alert for each sliding window in which a host logs at least ``min_errors`` errors."""
+    """An alert for each sliding window in which a host logs at least ``min_errors`` errors.
+
+    Rows are (host_id, window_start, n_errors, n).
+    """
 
     min_errors: int = 10
-    width: dt.timedelta = 5 * MINUTE
-    step: dt.timedelta = MINUTE
-
-    def read(self) -> DataFrame:
-        """The alerts of finished windows: (host_id, window_start, n_errors, n)."""
-        schema = "host_id BIGINT, window_start TIMESTAMP_NTZ, n_errors BIGINT, n BIGINT"
-        return self._stored("alerts", schema)
-
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        window = F.window("event_time", duration_text(self.width), duration_text(self.step))
-        alerts = (
-            self._events(F.lit(True), "host_id", has_level(ERROR).alias("is_error"))
-            .groupBy("host_id", window)
-            .agg(F.count_if("is_error").alias("n_errors"), F.count("*").alias("n"))
-            .where(F.col("n_errors") >= self.min_errors)
-            .select("host_id", _window_start().alias("window_start"), "n_errors", "n")
-        )
-        return self._appending(alerts=alerts)
-
-
-def _window_start() -> Column:
-    return from_event_time(F.col("window.start"))
+    width_minutes: int = 5
+    step_minutes: int = 1
+
+    _count_schema = "minute BIGINT, host_id BIGINT, n_errors BIGINT, n BIGINT"
+    _window_schema = "host_id BIGINT, window_start TIMESTAMP_NTZ, n_errors BIGINT, n BIGINT"
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.step_minutes <= self.width_minutes:
+            raise ValueError("step_minutes must be from 1 to width_minutes")
+        super().__post_init__()
+
+    def _window_minutes(self) -> int:
+        return self.width_minutes
+
+    def _concerning(self, records: DataFrame) -> DataFrame:
+        return records
+
+    def _added(self, counts: DataFrame, records: DataFrame) -> DataFrame:
+        singles = records.select("minute", "host_id", has_level(ERROR).cast("bigint"), F.lit(1))
+        return _summed(counts.union(singles))
+
+    def _windows_starting(self, counts: DataFrame, first: int, last: int) -> DataFrame:
+        minute = F.col("minute")
+        starts = F.explode(F.sequence(minute - (self.width_minutes - 1), minute))
+        is_wanted = minute.between(first, last) & (minute % self.step_minutes == 0)
+        windows = _summed(counts.withColumn("minute", starts).where(is_wanted))
+        alerts = windows.where(F.col("n_errors") >= self.min_errors)
+        return alerts.select("host_id", minute_start(minute).alias("window_start"), "n_errors", "n")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("n_errors", "n"))
+    return counts.groupBy("minute", "host_id").agg(*totals)

@@ -22,9 +22,10 @@ from logloom.streaming.job import LiveJob
 
 @dataclass(kw_only=True)
 class _LiveReport(LiveJob):
-    """Running counts that are published as a whole after every batch."""
+    """Running counts that are published as a whole after every batch. They fit on the heap."""
 
     settings: ReportSettings = DEFAULT_SETTINGS
+    state_on_disk: bool = False
 
     _schema: ClassVar[str]
 
@@ -43,9 +44,8 @@ class _LiveReport(LiveJob):
     def _publish(self, counts: DataFrame, batch_id: int) -> None:
         self._table.replace(counts, batch=batch_id)
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        writer = self._counts().writeStream.outputMode("complete")
-        return {"report": writer.foreachBatch(self._publish)}
+    def _writer(self) -> DataStreamWriter:
+        return self._counts().writeStream.outputMode("complete").foreachBatch(self._publish)
 
 
 class LiveIntervalReport(_LiveReport):
@@ -72,10 +72,11 @@ class LiveErrorBoard(_LiveReport):
     """The ``size`` intervals with the most errors, over arriving Parquet files of log_lines.
 
     Resent lines count once, however much later they come. For that the key of every error hit is
-    remembered; other lines leave no state.
+    remembered, on disk; other lines leave no state.
     """
 
     size: int = 100
+    state_on_disk: bool = True
 
     _schema = "position INT, n BIGINT, bucket BIGINT, interval_start STRING"
 

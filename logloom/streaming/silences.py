@@ -5,16 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from logloom.functions.walltime import floor_time
+from logloom.operators.latency import is_late
 from logloom.operators.records import join_spans
 from logloom.storage.snapshots import BatchTable
+from logloom.storage.workspace import materialize, scratch_folder
 from logloom.streaming.event_time import RecordJob
 
 _SCHEMA = (
     "host_id BIGINT, start TIMESTAMP_NTZ, end TIMESTAMP_NTZ, shipped_at TIMESTAMP_NTZ, "
-    "next_start TIMESTAMP_NTZ, then_silent BOOLEAN, settled BOOLEAN"
+    "edition BIGINT, next_start TIMESTAMP_NTZ, then_silent BOOLEAN, settled BOOLEAN"
 )
 
 
@@ -23,8 +24,10 @@ class LiveHostSilences(RecordJob):
     """Pauses of more than ``gap`` in each host's on-time records, over arriving log_records files.
 
     The stored table holds each host's stretches of activity and whether a silence follows them.
-    A batch is merged into the stretches that on-time records can still change, about one per host.
-    Once shipping has moved past a stretch it is settled, and never read or written again.
+    A batch is merged into the stretches that are not settled yet, about one per host. A stretch is
+    settled once shipping has moved well past it. Should a record from a host's settled past still
+    come, all that host's stretches are written anew as a later edition. So the result is the same
+    in whatever order the files arrive.
     """
 
     gap: dt.timedelta = dt.timedelta(minutes=30)
@@ -35,42 +38,51 @@ class LiveHostSilences(RecordJob):
 
     def read(self) -> DataFrame:
         """Rows (host_id, silent_from, silent_until); the end is null while the host is away."""
-        last = self._table.last_batch()
-        is_current = F.col("settled") | (F.col("batch") == last)
-        stretches = self._table.read_through(last).where(is_current)
-        return stretches.where("then_silent").select(
+        silences = self._current(self._table.last_batch()).where("then_silent")
+        return silences.select(
             "host_id", F.col("end").alias("silent_from"), F.col("next_start").alias("silent_until")
         )
 
-    def _writers(self) -> dict[str, DataStreamWriter]:
-        writer = self._on_time_records().select("host_id", "ts", "shipped_at").writeStream
-        return {"stretches": writer.foreachBatch(self._merge)}
-
-    def _merge(self, signs: DataFrame, batch_id: int) -> None:
+    def _take(self, records: DataFrame, batch_id: int) -> None:
+        # A sign of life that comes twice changes nothing, so only late records need the ledger.
+        self._enter(records.where(is_late(self.max_delay)), batch_id)
+        signs = records.where(~is_late(self.max_delay))
         # No silence fits inside a slot that is one gap wide, so its first and last sign are enough.
-        spans = signs.groupBy("host_id", floor_time(F.col("ts"), self.gap).alias("slot")).agg(
+        slots = signs.groupBy("host_id", floor_time(F.col("ts"), self.gap).alias("slot")).agg(
             F.min("ts").alias("start"),
             F.max("ts").alias("end"),
             F.max("shipped_at").alias("shipped_at"),
         )
+        with scratch_folder(self.spark, "signs") as scratch:
+            spans = materialize(slots, scratch)
+            both = spans.unionByName(self._affected(spans, batch_id), allowMissingColumns=True)
+            self._table.write(self._stretches(both), batch_id)
+
+    def _affected(self, spans: DataFrame, batch_id: int) -> DataFrame:
+        """The unsettled stretches, and all stretches of the hosts that have a span before those."""
         unsettled = self._table.read_batch(batch_id - 1).where("NOT settled")
-        both = spans.unionByName(unsettled, allowMissingColumns=True)
-        self._table.write(self._stretches(self._without_strays(both)), batch_id)
+        open_from = unsettled.groupBy("host_id").agg(F.min("start").alias("open_from"))
+        behind = spans.join(open_from, "host_id").where("start < open_from").select("host_id")
+        if behind.isEmpty():
+            return unsettled
+        reopened = self._current(batch_id - 1).join(behind, "host_id", "semi")
+        return unsettled.unionByName(reopened.withColumn("edition", F.lit(batch_id)))
 
-    def _without_strays(self, spans: DataFrame) -> DataFrame:
-        """Drop new spans, such as old records sent again, that lie in a host's settled past."""
-        is_stored = F.col("batch").isNotNull()
-        shipped = F.max(F.when(is_stored, F.col("shipped_at"))).over(Window.partitionBy("host_id"))
-        is_stray = ~is_stored & (F.col("end") < shipped - F.lit(self.patience))
-        return spans.withColumn("is_stray", is_stray).where("is_stray IS NOT TRUE")
+    def _current(self, batch_id: int) -> DataFrame:
+        is_last_word = F.col("settled") | (F.col("batch") == batch_id)
+        editions = self._table.read_batch(batch_id).select("host_id", "edition")
+        stretches = self._table.read_through(batch_id).where(is_last_word)
+        return stretches.join(editions, editions.columns, "semi")
 
     def _stretches(self, spans: DataFrame) -> DataFrame:
-        joined = join_spans(spans, ["host_id"], self.gap, shipped_at=F.max("shipped_at"))
+        latest = {name: F.max(name) for name in ("shipped_at", "edition")}
         host, next_start = Window.partitionBy("host_id"), F.col("next_start")
         now = spans.agg(F.max("end")).scalar()
-        earliest_to_come = F.max("shipped_at").over(host) - F.lit(self.patience)
+        long_ago = F.max("shipped_at").over(host) - F.lit(self.max_delay + self.gap)
         return (
-            joined.withColumn("next_start", F.lead("start").over(host.orderBy("start")))
+            join_spans(spans, ["host_id"], self.gap, **latest)
+            .withColumn("edition", F.zeroifnull(F.max("edition").over(host)))
+            .withColumn("next_start", F.lead("start").over(host.orderBy("start")))
             .withColumn("then_silent", F.col("end") + F.lit(self.gap) < now)
-            .withColumn("settled", next_start.isNotNull() & (next_start < earliest_to_come))
+            .withColumn("settled", next_start.isNotNull() & (next_start < long_ago))
         )

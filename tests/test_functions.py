@@ -105,7 +105,7 @@ def test_wall_time_helpers_ignore_the_session_zone(spark, zone, text):
     with settings_applied(spark, {"spark.sql.session.timeZone": zone}):
         times = spark.range(1).select(walltime.wall_time(moment).alias("ts"))
         row = times.select(
-            walltime.as_wall_time(walltime.as_instant(ts)),
+            walltime.as_wall_time(F.lit(f"{text}Z").cast("timestamp")),
             walltime.floor_time(ts, walltime.HOUR),
             walltime.minute_start(walltime.epoch_minute(ts)),
         ).first()

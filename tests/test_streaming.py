@@ -6,19 +6,22 @@ Every run uses a new job object, so nothing but the job's folder carries over.
 import datetime as dt
 import os
 import time
-from functools import partial
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from logloom.cli import main
-from logloom.streaming.escalations import LiveEscalations
+from logloom.session import settings_applied
+from logloom.storage.snapshots import CommitNotes
+from logloom.streaming.escalations import LiveEscalations, new_escalations
+from logloom.streaming.extents import BatchExtents, sources
 from logloom.streaming.ingest import LiveIngest
 from logloom.streaming.monitors import LiveErrorAlerts, LiveMinuteCounts
-from logloom.streaming.replay import replay
 from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
 from logloom.streaming.silences import LiveHostSilences
 from tests.support import arrow_table, at, file_rows, frame, record, tuples
@@ -44,7 +47,7 @@ class Site:
 
     def forget_last_batch(self) -> None:
         """As if the job had stopped after writing a batch, but before noting that it did."""
-        for commits in self.folder.glob("progress/*/commits"):
+        for commits in self.folder.glob("progress/commits"):
             last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
             last.unlink()
             (commits / f".{last.name}.crc").unlink(missing_ok=True)
@@ -74,7 +77,7 @@ def test_interval_report_is_current_after_each_batch(site):
 
 def test_a_running_job_takes_new_files_and_leaves_the_session_as_it_was(spark, site):
     job = site.job(LiveLevelTotals, partitions=2)
-    (query,) = job.start(every=dt.timedelta(milliseconds=100))
+    query = job.start(every=dt.timedelta(milliseconds=100))
     try:
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         site.deliver_text("INFO abc\na\tWARN\n")
@@ -95,9 +98,12 @@ def test_a_file_that_was_written_months_ago_still_counts(site):
     assert tuples(job.read()) == [("INFO", 2, 3)]
 
 
-def test_replay_refuses_a_batch_limit_that_would_break_shipping_order(spark, site):
-    with pytest.raises(ValueError, match="files_per_batch"):
-        replay(frame(spark, "log_records", []), site.job(LiveErrorAlerts, files_per_batch=1))
+def test_the_command_takes_report_settings_and_refuses_those_of_other_jobs(site):
+    site.deliver_text("00:01:05 up INFO\n")
+    command = ["live", "intervals", str(site.inbox), str(site.folder)]
+    assert main([*command, "--disorder=5"]) == 1
+    assert main([*command, "--interval=60", "--levels=up,down"]) == 0
+    assert tuples(site.job(LiveIntervalReport).read()) == [(1, "0:1:0", "up", 1)]
 
 
 def test_a_failing_batch_raises(spark, site):
@@ -140,6 +146,35 @@ def test_ingest_writes_each_line_once_to_the_table_or_the_quarantine(site):
     ]
 
 
+def test_ingest_reads_earlier_lines_only_where_they_can_be_copies(site):
+    old, continued = file_rows(1, ["12:00:00.000 [t] INFO  - a"] * 2)
+    other = file_rows(2, ["12:00:00.000 [t] INFO  - b"])
+    site.deliver("log_lines", [old])
+    site.job(LiveIngest).run()
+    (stored,) = site.folder.glob("lines/*/*/batch=0/*.parquet")
+    content = stored.read_bytes()
+    stored.write_bytes(b"made unreadable for the test")
+    for delivery in (other, [continued]):
+        site.deliver("log_lines", delivery)
+    site.job(LiveIngest, files_per_batch=1).run()
+
+    stored.write_bytes(content)
+    site.deliver("log_lines", [old])
+    site.job(LiveIngest).run()
+    keys = site.job(LiveIngest).read().select("file_id", "byte_offset")
+    assert tuples(keys) == [old[:2], continued[:2], (2, 0)]
+
+
+def test_extents_of_many_batches_lie_in_few_folders(spark, tmp_path):
+    extents = BatchExtents(spark, str(tmp_path), "file INT")
+    for batch_id, (low, high) in enumerate([*((n, n) for n in range(7)), (2, 6)]):
+        rows = spark.range(low, high + 1, numPartitions=1).withColumn("file", F.lit(1))
+        extents.add(rows, "id", batch_id)
+    assert sorted(sources(extents.overlapped_by(7))) == [2, 3, 4, 5, 6]
+    assert extents.before(8).count() == 8
+    assert len({Path(file).parent for file in extents.before(8).inputFiles()}) == 1
+
+
 def test_minutes_are_written_once_shipping_has_passed_them(spark, site):
     def job():
         return site.job(LiveMinuteCounts, hosts=frame(spark, "log_hosts", [(1, "h", "web", None)]))
@@ -159,26 +194,114 @@ def test_minutes_are_written_once_shipping_has_passed_them(spark, site):
         (at(), 2),
         (at(days=1), 1),
     ]
-    assert tuples(job().late_records()) == [late]
+    assert tuples(job().set_aside()) == [(*late, "late")]
+
+
+def test_overtaken_records_are_counted_or_set_aside_once(spark, site):
+    def job():
+        return site.job(LiveMinuteCounts, hosts=frame(spark, "log_hosts", []))
+
+    counted, late = record(1, at()), record(2, at(), delay_s=1200)
+    site.deliver("log_records", [counted, late, record(3, at(minutes=20))])
+    job().run()
+    far_behind, late_and_behind = record(4, at(minutes=5)), record(5, at(), delay_s=1195)
+    for _ in range(2):
+        site.deliver("log_records", [counted, far_behind, late_and_behind, record(6, at(minutes=9))])
+        job().run()
+        site.forget_last_batch()
+    job().finish()
+    minutes = tuples(job().read().select("minute_start", "n"))
+    assert minutes == [(at(minutes=minute), 1) for minute in (0, 9, 20)]
+    assert tuples(job().set_aside()) == [
+        (*late, "late"),
+        (*far_behind, "overtaken"),
+        (*late_and_behind, "late"),
+    ]
 
 
-def test_finishing_takes_the_whole_backlog_despite_a_batch_limit(site):
-    for number in range(4):
-        site.deliver("log_records", [record(number, at(minutes=number), "ERROR")] * 2)
-    job = site.job(LiveErrorAlerts, files_per_batch=1, min_errors=4)
+def test_a_backlog_in_any_order_is_counted_whole_despite_a_batch_limit(site):
+    site.deliver("log_records", [record(9, at(days=1))])
+    for number in range(2):
+        site.deliver("log_records", [record(number, at(minutes=3 * number), "ERROR")] * 2)
+    job = site.job(LiveErrorAlerts, files_per_batch=1, min_errors=2)
     assert tuples(job.read()) == []
+    job.run()
+    assert tuples(job.read()) == [(1, at(minutes=-1), 2, 2), (1, at(), 2, 2)]
+    assert job.set_aside().isEmpty()
+
+
+def test_the_command_lets_windows_wait_for_overtaken_files(site):
+    command = ["live", "alerts", str(site.inbox), str(site.folder), "--disorder=3600"]
+    site.deliver("log_records", [record(99, at(minutes=60))])
+    assert main(command) == 0
+    site.deliver("log_records", [record(number, at(), "ERROR") for number in range(10)])
+    assert main([*command, "--finish"]) == 0
+    assert site.job(LiveErrorAlerts).read().count() == 5
+
+
+def test_a_running_job_closes_windows_after_each_batch(site):
+    site.deliver("log_records", [record(1, at(), "ERROR"), record(2, at(minutes=14))])
+    job = site.job(LiveErrorAlerts, min_errors=1)
+    query = job.start(every=dt.timedelta(milliseconds=100))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.read()) == [(1, at(minutes=-4), 1, 1), (1, at(minutes=-3), 1, 1)]
+
+
+@pytest.mark.parametrize("commits_before_the_stop", range(5))
+def test_a_stop_between_any_two_commits_loses_and_repeats_nothing(site, commits_before_the_stop):
+    site.deliver("log_records", [record(1, at(), "ERROR"), record(2, at(minutes=14))])
+    add, allowance = CommitNotes.add, iter(range(commits_before_the_stop))
+
+    def add_until_stopped(notes, note):
+        if next(allowance, None) is None:
+            raise OSError("stop")
+        add(notes, note)
+
+    with mock.patch.object(CommitNotes, "add", add_until_stopped):
+        with pytest.raises((OSError, StreamingQueryException)):
+            site.job(LiveErrorAlerts, min_errors=1).finish()
+    job = site.job(LiveErrorAlerts, min_errors=1)
     job.finish()
-    assert tuples(job.read()) == [(1, at(minutes=-1), 4, 4), (1, at(), 4, 4)]
+    assert tuples(job.read()) == [(1, at(minutes=minute), 1, 1) for minute in range(-4, 1)]
+
 
+def test_a_pair_is_found_however_far_its_files_were_overtaken(site):
+    warning, error = record(1, at(59), "WARN"), record(2, at(64), "ERROR")
+    late = record(4, at(60), "ERROR", delay_s=601)
+    for delivery in ([error, record(3, at(days=1), "WARN")], [warning, late], [warning, error, late]):
+        site.deliver("log_records", delivery)
+        site.job(LiveEscalations).run()
+    site.forget_last_batch()
+    job = site.job(LiveEscalations)
+    job.run()
+    assert tuples(job.read()) == [(1, 2, 1, "main", 5_000_000)]
+    assert tuples(job.set_aside()) == [(*late, "late")]
+
+
+def test_one_threads_storm_is_paired_in_many_tasks_without_adaptive_execution(spark, tmp_path):
+    storm = [record(n, at(), ("WARN", "ERROR")[n % 2]) for n in range(6000)]
+    events = frame(spark, "log_records", storm).withColumn("is_new", F.lit(True))
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = new_escalations(events, dt.timedelta(minutes=1), str(tmp_path))
+        per_task = Counter(dict(pairs.groupBy(F.spark_partition_id()).count().collect()))
+    assert per_task.total() == 3000**2
+    assert max(per_task.values()) < per_task.total() / 3
 
-def test_finishing_again_closes_the_windows_that_a_stop_left_open(site):
-    site.deliver("log_records", [record(1, at(), "ERROR")])
-    stopped = site.job(LiveErrorAlerts, min_errors=1)
-    with mock.patch.object(stopped, "run", partial(stopped.run, more_follows=True)):
-        stopped.finish()
-    assert stopped.read().isEmpty()
-    site.job(LiveErrorAlerts, min_errors=1).finish()
-    assert stopped.read().count() == 5
+
+def test_a_record_from_the_settled_past_takes_a_false_silence_back(site):
+    def after(*minutes):
+        site.deliver("log_records", [record(minute, at(minutes=minute)) for minute in minutes])
+        site.job(LiveHostSilences).run()
+        silences = tuples(site.job(LiveHostSilences).read())
+        return [tuple((ts - at()).seconds // 60 for ts in row[1:]) for row in silences]
+
+    assert after(0, 40, 200, 400) == [(0, 40), (40, 200), (200, 400)]
+    assert after(20) == [(40, 200), (200, 400)]
+    site.forget_last_batch()
+    assert after(100, 500) == [(40, 100), (100, 200), (200, 400), (400, 500)]
 
 
 def test_an_error_may_arrive_before_its_warning(site):
