@@ -5,9 +5,11 @@ failure, and running it again gives the same outputs.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,20 +126,42 @@ def _tally(
     settings: ReportSettings,
     set_aside: str | None,
 ) -> DataFrame:
-    """Scan the logs once, and deal with the lines that have a hit but no clock."""
-    tally = checkpoint(reports.tally_hits(read_lines(spark, logs), settings.interval, levels))
-    clockless = tally.where(F.col("clockless_line").isNotNull()).select(
-        F.col("clockless_line").alias("line"), "level", F.col("n").alias("n_hits")
-    )
-    if settings.strict and (example := clockless.first()):
-        raise MissingClockError(f"a line holds {example.level} but no clock: {example.line!r}")
+    """Scan the logs once into a table that the clock bounds, dealing with clockless hits."""
+    tally_with = partial(reports.tally_hits, read_lines(spark, logs), settings.interval, levels)
+    if settings.strict:
+        tally = _strict_tally(tally_with)
+        if set_aside:
+            _write_clockless(tally, set_aside)
+        return tally
     if set_aside:
-        clockless.write.mode("overwrite").parquet(set_aside)
-    elif skipped := clockless.agg(F.sum("n_hits")).first()[0]:
+        with_lines = tally_with(F.col("line")).persist()
+        try:
+            _write_clockless(with_lines, set_aside)
+            return checkpoint(reports.fold_clockless(with_lines))
+        finally:
+            with_lines.unpersist()
+    tally = checkpoint(tally_with())
+    if skipped := tally.where(F.col("bucket").isNull()).agg(F.sum("n")).first()[0]:
         _log.warning("%d hits are in no interval because their lines have no clock", skipped)
     return tally
 
 
+def _strict_tally(tally_with: Callable[[Column], DataFrame]) -> DataFrame:
+    """The scan ends at the first line that has a hit but no clock."""
+    complaint = F.format_string("a line holds %s but no clock: %s", "level", "line")
+    try:
+        return checkpoint(tally_with(F.raise_error(complaint)))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise MissingClockError(error.getMessageParameters()["errorMessage"]) from error
+
+
+def _write_clockless(tally: DataFrame, path: str) -> None:
+    lines = tally.select(F.col("clockless").alias("line"), "level", F.col("n").alias("n_hits"))
+    lines.where(F.col("line").isNotNull()).write.mode("overwrite").parquet(path)
+
+
 def _write_intervals(
     tally: DataFrame, counts_path: str, report_path: str, settings: ReportSettings
 ) -> None:

@@ -89,24 +89,34 @@ def level_totals(lines: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
 
 
 def tally_hits(
-    lines: DataFrame, interval: int = INTERVAL_S, levels: Sequence[str] = LEVELS
+    lines: DataFrame,
+    interval: int = INTERVAL_S,
+    levels: Sequence[str] = LEVELS,
+    if_clockless: Column | None = None,
 ) -> DataFrame:
     """One aggregate from which all four reports follow, so that the logs are scanned only once.
 
-    Rows are (bucket, clockless_line, level, n, n_any, max_len). n counts hits between spaces and
-    n_any hits between any white space. A line that has a hit but no clock is tallied under its own
-    text instead of a bucket, which lets a job set it aside without a second scan.
+    Rows are (bucket, clockless, level, n, n_any, max_len). n counts hits between spaces and n_any
+    hits between any white space. Lines without a clock share the null bucket, so the clock bounds
+    the size. Only ``if_clockless``, which is evaluated for their hits, can keep them apart.
     """
     line, spaced = F.col("line"), F.col("spaced")
     hits = hits_of_both_kinds(lines, levels).withColumn("bucket", time_bucket(line, interval))
-    clockless_line = F.when(spaced & F.col("bucket").isNull(), line)
-    return hits.groupBy("bucket", clockless_line.alias("clockless_line"), "level").agg(
+    clockless = F.when(spaced & F.col("bucket").isNull(), if_clockless).cast("string")
+    return hits.groupBy("bucket", clockless.alias("clockless"), "level").agg(
         F.count_if(spaced).alias("n"),
         F.count("*").alias("n_any"),
         F.max(F.when(spaced, last_token_length(line))).alias("max_len"),
     )
 
 
+def fold_clockless(tally: DataFrame) -> DataFrame:
+    """A tally with one row for each bucket and level, whatever ``clockless`` kept apart."""
+    return tally.groupBy("bucket", "level").agg(
+        F.sum("n").alias("n"), F.sum("n_any").alias("n_any"), F.max("max_len").alias("max_len")
+    )
+
+
 def interval_key() -> Column:
     """``<H:M:S>  <level>`` of a labelled count. It sorts as text: 10:0:0 comes before 9:5:3."""
     return F.concat_ws("  ", "interval_start", "level")

@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 
 from logloom.functions.layout import render_line
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# monotonically_increasing_id counts a partition's rows from a multiple of this.
+_IDS_PER_PARTITION = 1 << 33
+
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the column ``line`` to one file per partition, in the order that the rows have."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Write the column ``line`` to one file per partition, in the order that the rows have.
+
+    Readers drop a byte order mark that opens a file. So a first line that has one gets another.
+    """
+    line, opens_file = F.col("line"), F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    marked = F.concat(F.lit(BYTE_ORDER_MARK), line)
+    kept = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), marked).otherwise(line)
+    lines.select(kept).write.mode("overwrite").text(path)
 
 
 def write_report(rows: DataFrame, path: str, line: Column, *order: Column | str) -> None:

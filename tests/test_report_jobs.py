@@ -1,6 +1,7 @@
 """The report jobs and their command line, byte for byte. All log lines are made up."""
 
 import gzip
+from unittest import mock
 
 import pytest
 
@@ -105,6 +106,19 @@ def test_lines_without_a_clock_are_set_aside_but_still_totalled(spark, logs, out
     assert text_of(outputs.longest_tokens) == "DEBUG,12\nERROR,25\nINFO,10\nWARN,12\n"
 
 
+@pytest.mark.parametrize("keeps_lines", [False, True])
+def test_the_table_behind_the_outputs_stays_small_when_no_line_has_a_clock(
+    spark, logs, outputs, tmp_path, keeps_lines
+):
+    (logs / "app.2025-03-01.log").write_text("".join(f"no {n} WARN\n" for n in range(3000)))
+    aside = str(tmp_path / "aside") if keeps_lines else None
+    with mock.patch.object(reports, "checkpoint", wraps=reports.checkpoint) as stored:
+        reports.run_all_reports(spark, str(logs), outputs, set_aside=aside)
+    assert [call.args[0].count() for call in stored.call_args_list] == [1]
+    assert tuple(map(text_of, outputs)) == ("", "", "", "", "WARN,3000\n", "WARN,4\n")
+    assert not aside or spark.read.parquet(aside).count() == 3000
+
+
 def test_strict_runs_fail_only_on_lines_that_they_count(spark, logs, outputs):
     (logs / "more.log").write_text("no clock WARN\n\n\tat a.B.c\ntabbed\tERROR\n")
     strict = ReportSettings(strict=True)
