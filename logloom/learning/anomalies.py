@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.clock import file_date, interval_start_time
+from logloom.functions.clock import SECONDS_PER_DAY, file_date, interval_start_time
 from logloom.functions.patterns import WILDCARD
 from logloom.operators.inventory import with_inventory
 from logloom.operators.parsing import parse_lines
@@ -17,12 +17,11 @@ _LEADING_WORD = r"\A *(\p{L}+)(?: |\z)"
 _ALL_DAY_WEIGHT = 50
 # A departure that a kind shows in this share of its service's intervals is normal for it.
 _ORDINARY_SHARE = 0.1
-# No interval weighs more than this many lines, or at great volume any tiny shift would be flagged.
-_MOST_EVIDENCE = 1000
-# A kind with this share of a service's lines is also missed when it is absent. At most 50 have it.
-_COMMON_SHARE = 0.02
+
+SILENCE = "(silence)"
 
 _INTERVAL = ["service", "interval_start"]
+_FINDING = ["score", "kind", "n_observed", "n_expected"]
 
 
 def message_kind_counts(lines: DataFrame, hosts: DataFrame, interval: int) -> DataFrame:
@@ -44,86 +43,155 @@ def message_kind_counts(lines: DataFrame, hosts: DataFrame, interval: int) -> Da
 
 
 def flag_unusual_intervals(
-    lines: DataFrame, hosts: DataFrame, interval: int = 3600, false_alarm_rate: float = 1e-5
+    lines: DataFrame, hosts: DataFrame, interval: int = 3600, **limits: float
+) -> DataFrame:
+    """``score_intervals`` of the ``message_kind_counts`` of some lines."""
+    counts = materialize(message_kind_counts(lines, hosts, interval))
+    return score_intervals(counts, interval, **limits)
+
+
+def score_intervals(
+    counts: DataFrame,
+    interval: int = 3600,
+    false_alarm_rate: float = 1e-5,
+    min_factor: float = 1.25,
+    min_lines: int = 5,
 ) -> DataFrame:
-    """Score every interval in which a service logged against the same time on its other days.
+    """Score each interval of a service against the same time on its other days.
 
     Rows are (service, interval_start, n_lines, score, is_unusual, kind, n_observed, n_expected),
-    naming the kind of message that is most out of line, whether too frequent or too rare. For a
+    naming the kind of message that is most out of line: too frequent, too rare or absent. An
+    interval without any line has the kind ``(silence)``.
+
+    All lines count as evidence. A departure is worth flagging only as far as it exceeds
+    ``min_factor`` in the kind's odds, and only if it is one of at least ``min_lines`` lines. For a
     steady kind the score is a Chernoff bound: chance reaches s at most once in e^s intervals. For
     a kind that comes in lumps, it is reduced by how far that kind ordinarily strays.
 
     Windows here run over counts, and hold at most one row for each interval of the calendar.
     """
-    counts = materialize(message_kind_counts(lines, hosts, interval))
-    cells = _with_score(_with_expectation(counts))
-    finding = F.struct(
-        "score",
-        "kind",
-        F.col("n").alias("n_observed"),
-        (F.col("n_lines") * F.col("share")).alias("n_expected"),
-    )
-    worst = cells.groupBy(*_INTERVAL, "n_lines").agg(F.max(finding).alias("worst"))
-    return worst.select(
-        *_INTERVAL,
-        "n_lines",
-        "worst.score",
-        (F.col("worst.score") > -math.log(false_alarm_rate)).alias("is_unusual"),
-        "worst.kind",
-        "worst.n_observed",
-        "worst.n_expected",
+    if min_factor < 1:
+        raise ValueError(f"min_factor must be at least 1, got {min_factor}")
+    totals = materialize(_summed(counts, *_INTERVAL))
+    cells = _with_score(_with_expectation(counts, totals), min_factor).withColumns(
+        {"n_observed": F.col("n"), "n_expected": F.col("n_lines") * F.col("share")}
     )
+    columns = [*_INTERVAL, "n_lines", *_FINDING]
+    findings = cells.select(columns).union(_silences(totals, interval, min_factor).select(columns))
+    is_large = F.abs(F.col("n_observed") - F.col("n_expected")) >= min_lines
+    is_unusual = (is_large & (F.col("score") > -math.log(false_alarm_rate))).alias("is_unusual")
+    worst = F.max(F.struct(is_unusual, *_FINDING)).alias("worst")
+    fields = (F.col("worst")[name].alias(name) for name in ("score", "is_unusual", *_FINDING[1:]))
+    return findings.groupBy(*_INTERVAL, "n_lines").agg(worst).select(*_INTERVAL, "n_lines", *fields)
+
+
+def _time_of_day() -> Column:
+    start = F.col("interval_start")
+    return start - start.cast("date").cast("timestamp_ntz")
 
 
-def _with_expectation(counts: DataFrame) -> DataFrame:
+def _with_expectation(counts: DataFrame, totals: DataFrame) -> DataFrame:
     """Add each interval's totals, and the ``share`` and ``median_share`` that a kind usually has.
 
     An interval is left out of its own ``share``, so an incident cannot pass itself off as normal.
+    A kind can be missed only where its median is above 0, as it came on at least half of the days.
+    It gets a count of 0 on the other days, which at most doubles the rows.
     """
-    n, start = F.col("n"), F.col("interval_start")
-    time_of_day = start - start.cast("date").cast("timestamp_ntz")
+    n = F.col("n")
 
-    def elsewhere(*keys: Column | str) -> Column:
+    def elsewhere(*keys: str) -> Column:
         return F.sum(n).over(Window.partitionBy("service", *keys)) - n
 
-    totals = _summed(counts, *_INTERVAL).select(
+    counts, totals = (table.withColumn("time", _time_of_day()) for table in (counts, totals))
+    n_days = F.count("*").over(Window.partitionBy("service", "time"))
+    intervals = totals.select(
         *_INTERVAL,
+        "time",
         n.alias("n_lines"),
+        n_days.alias("n_days"),
         F.count("*").over(Window.partitionBy("service")).alias("n_intervals"),
         elsewhere().alias("all_day"),
-        elsewhere(time_of_day).alias("same_time"),
+        elsewhere("time").alias("same_time"),
     )
-    common = (
-        _summed(counts, "service", "kind")
-        .join(_summed(counts, "service").withColumnRenamed("n", "total"), "service")
-        .where(n >= _COMMON_SHARE * F.col("total"))
+    regular = (
+        counts.groupBy("service", "time", "kind")
+        .count()
+        .join(intervals.select("service", "time", "n_days").distinct(), ["service", "time"])
+        .where("2 * count >= n_days")
     )
-    zeros = totals.join(common, "service").select(*_INTERVAL, "kind", F.lit(0).alias("n"))
-    cells = _summed(counts.unionByName(zeros), *_INTERVAL, "kind").join(totals, _INTERVAL)
+    zeros = totals.join(regular, ["service", "time"]).select(*_INTERVAL, "kind", F.lit(0))
+    cells = _summed(counts.select(*_INTERVAL, "kind", n).union(zeros), *_INTERVAL, "kind")
 
     all_day_share = (elsewhere("kind") + 1) / (F.col("all_day") + 2)
     weight = F.least(F.col("all_day") + 2, F.lit(_ALL_DAY_WEIGHT))
-    smoothed = elsewhere("kind", time_of_day) + weight * all_day_share
-    share = smoothed / (F.col("same_time") + weight)
-    same_time = Window.partitionBy("service", "kind", time_of_day)
-    median_share = F.median(n / F.col("n_lines")).over(same_time)
-    return cells.withColumns({"share": share, "median_share": median_share})
+    share = (elsewhere("kind", "time") + weight * all_day_share) / (F.col("same_time") + weight)
+    same_time = Window.partitionBy("service", "kind", "time")
+    is_regular = F.count("*").over(same_time) == F.col("n_days")
+    median_share = F.when(is_regular, F.median(n / F.col("n_lines")).over(same_time)).otherwise(0.0)
+    expectation = {"share": share, "median_share": median_share}
+    return cells.join(intervals, _INTERVAL).withColumns(expectation)
 
 
-def _with_score(cells: DataFrame) -> DataFrame:
-    """Add ``score``: how far a share is from normal, times how many lines that can rest on."""
-    n_lines, share, departure = F.col("n_lines"), F.col("share"), F.col("departure")
+def _with_score(cells: DataFrame, min_factor: float) -> DataFrame:
+    """Add ``score``: how far a share is beyond normal, times how many lines that rests on."""
+    n_lines, share, straying = F.col("n_lines"), F.col("share"), F.col("straying")
     observed = F.col("n") / n_lines
-    # One day's flood raises the mean. It must not make the kind look too rare on all other days.
-    nearest_normal = F.least(share, F.greatest(observed, "median_share"))
+
+    def departure(factor: float) -> Column:
+        # One day's flood raises the mean. It must not make the kind look too rare on all others.
+        lowest = _with_odds_times(F.least(share, "median_share"), 1 / factor)
+        nearest_normal = F.least(F.greatest(observed, lowest), _with_odds_times(share, factor))
+        return _divergence(observed, nearest_normal)
+
     kind = Window.partitionBy("service", "kind")
-    ranked = cells.withColumn("departure", _divergence(observed, nearest_normal)).withColumn(
-        "rank", F.row_number().over(kind.orderBy(departure.desc(), "interval_start"))
+    ranked = cells.withColumn("straying", departure(1)).withColumn(
+        "rank", F.row_number().over(kind.orderBy(straying.desc(), "interval_start"))
     )
     is_ordinary = F.col("rank") > 1 + _ORDINARY_SHARE * F.col("n_intervals")
-    ordinary_departure = F.zeroifnull(F.max(F.when(is_ordinary, departure)).over(kind))
-    sampling_noise = 1 / n_lines + 1 / (F.col("all_day") + 1) + 1 / _MOST_EVIDENCE
-    return ranked.withColumn("score", departure / F.greatest(sampling_noise, ordinary_departure))
+    ordinary_straying = F.zeroifnull(F.max(F.when(is_ordinary, straying)).over(kind))
+    sampling_noise = 1 / n_lines + 1 / (F.col("all_day") + 1)
+    score = departure(min_factor) / F.greatest(sampling_noise, ordinary_straying)
+    return ranked.withColumn("score", score)
+
+
+def _silences(totals: DataFrame, interval: int, min_factor: float) -> DataFrame:
+    """Findings for the intervals without a line, from a service's first to the fleet's last.
+
+    They cover the days on which a service logged, and the day after each. The expectation is what
+    it logs at that time on a quiet day, so a time at which it often rests scores 0.
+    """
+    start, n, day = F.col("interval_start"), F.col("n"), F.col("day")
+    service = Window.partitionBy("service")
+    days = (
+        totals.withColumn("first", F.min(start).over(service))
+        .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy("service", "first", F.date_add(start.cast("date"), F.col("ahead")).alias("day"))
+        .agg((F.min("ahead") == 0).alias("has_lines"))
+    )
+    seconds = F.explode(F.sequence(F.lit(0), F.lit(SECONDS_PER_DAY - 1), F.lit(interval)))
+    moment = F.timestamp_add("SECOND", F.col("second"), day.cast("timestamp_ntz"))
+    calendar = (
+        days.withColumn("second", seconds)
+        .withColumn("interval_start", moment)
+        .where(start.between(F.col("first"), totals.agg(F.max(start)).scalar()))
+        .join(totals, _INTERVAL, "left")
+    )
+    volumes = F.collect_list(F.when(F.col("has_lines"), F.zeroifnull(n)))
+    usual = F.sort_array(volumes.over(Window.partitionBy("service", "second")))
+    on_quiet_day = F.zeroifnull(F.get("usual", (1 + _ORDINARY_SHARE * F.size("usual")).cast("int")))
+    return calendar.withColumn("usual", usual).where(n.isNull()).withColumns(
+        {
+            "n_lines": F.lit(0),
+            "score": on_quiet_day / min_factor,
+            "kind": F.lit(SILENCE),
+            "n_observed": F.lit(0),
+            "n_expected": on_quiet_day,
+        }
+    )
+
+
+def _with_odds_times(share: Column, factor: float) -> Column:
+    return share * factor / (1 + share * (factor - 1))
 
 
 def _summed(counts: DataFrame, *keys: str) -> DataFrame:

@@ -23,6 +23,7 @@ SHARES = tuple(f"{level.lower()}_share" for level in LEVELS)
 
 # Mixes closer together than this differ only by floating-point error in their means.
 _SAME_MIX = 1e-12
+_MOST_PASSES = 200
 # The centre of an empty cluster is infinitely far from every point.
 _EMPTY = [math.inf] * len(SHARES)
 
@@ -73,7 +74,7 @@ def cluster_host_days(
 
 def _settled(points: DataFrame, cluster: Column, centres: Centres, tolerance: float) -> DataFrame:
     """Move points to their nearest mean until none would gain more than ``tolerance``."""
-    while True:
+    for _ in range(_MOST_PASSES):
         seeds = _refilled(points, centres)
         distances = _distances(seeds)
         own = F.get(distances, cluster)
@@ -81,6 +82,7 @@ def _settled(points: DataFrame, cluster: Column, centres: Centres, tolerance: fl
         if seeds == centres and moved.regret <= tolerance:
             return points.withColumns({"cluster": cluster, "distance": own})
         cluster, centres = _nearest(seeds), moved.centres
+    raise RuntimeError(f"the clusters did not settle in {_MOST_PASSES} passes")
 
 
 def _even_cut(n_points: int, k: int) -> Column:

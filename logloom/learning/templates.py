@@ -8,7 +8,7 @@ Messages of one statement have the same length and share its constant tokens. So
 3. A cluster's template keeps the tokens that nearly all its messages share.
 4. Templates that differ in just one place, and there in several ways, are merged.
 
-Every step is an aggregation or a join over tokens, and is linear in the length of the text.
+Every step is an aggregation or a join over tokens, and every place of a message counts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,16 +20,16 @@ from logloom.operators.families import with_token_contexts
 from logloom.operators.groups import join_group_table
 from logloom.operators.parsing import parse_lines
 from logloom.sources.tables import LINE_KEY
-from logloom.storage.workspace import materialize
+from logloom.storage.workspace import materialize, scratch_folder
 
 # These bound the broadcast of common messages and their templates at 6.25 MiB of text.
 _COMMON_MESSAGES = 100
 _COMMON_BYTES = 1 << 16
 
-# A message's fingerprint has one hashed byte for each place. Longer messages wrap around.
+# A fingerprint has one hashed byte for each place in a section of a message.
 _WORDS = 4
 _BYTES_PER_WORD = 8
-_FINGERPRINT_BYTES = _WORDS * _BYTES_PER_WORD
+_SECTION_PLACES = _WORDS * _BYTES_PER_WORD
 
 
 def learn_message_templates(
@@ -49,11 +49,12 @@ def learn_message_templates(
     parsed = parse_lines(lines).select(*LINE_KEY, single_spaced(message).alias("message"))
     occurrences = materialize(parsed.distinct()).where(message != "")
     counts = occurrences.groupBy(message).agg(F.count("*").alias("n_lines"))
-    messages = materialize(counts.withColumn("message_id", F.monotonically_increasing_id()))
-    clustered = materialize(_with_cluster(messages))
-    drafts = materialize(_draft_templates(clustered, min_lines, min_agreement))
-    templates = materialize(_merge_variants(drafts, min_variants))
-    known = join_group_table(clustered, templates, "cluster", "size", ["message"])
+    with scratch_folder(lines.sparkSession, "templates") as scratch:
+        numbered = counts.withColumn("message_id", F.monotonically_increasing_id())
+        clustered = materialize(_with_cluster(materialize(numbered, scratch), scratch), scratch)
+        drafts = materialize(_draft_templates(clustered, min_lines, min_agreement), scratch)
+        templates = materialize(_merge_variants(drafts, min_variants, scratch), scratch)
+        known = materialize(join_group_table(clustered, templates, "cluster", "size", ["message"]))
     return _split_messages(_with_templates(occurrences, known))
 
 
@@ -90,47 +91,81 @@ def _slots(messages: DataFrame, *columns: Column | str) -> DataFrame:
     return tokens.drop("tokens").withColumn("slot", F.xxhash64("length", "place", "token"))
 
 
-def _fingerprint_word(word: int) -> Column:
-    def byte(token: Column, place: Column) -> Column:
-        in_word = F.floor(place % _FINGERPRINT_BYTES / _BYTES_PER_WORD) == word
-        hashed = F.xxhash64(place, token).bitwiseAND(255)
-        shifted = F.call_function("shiftleft", hashed, place % _BYTES_PER_WORD * 8)
-        return F.when(in_word, shifted).otherwise(0)
+def _fingerprint(section: Column) -> list[Column]:
+    def word(number: int) -> Column:
+        def byte(token: Column, place: Column) -> Column:
+            return F.call_function("shiftleft", F.xxhash64(place, token).bitwiseAND(255), place * 8)
 
-    reaches_word = F.size("tokens") > word * _BYTES_PER_WORD
-    return F.when(reaches_word, xor_all(F.transform("tokens", byte))).otherwise(0)
+        tokens = F.slice(section, number * _BYTES_PER_WORD + 1, _BYTES_PER_WORD)
+        return xor_all(F.transform(tokens, byte)).alias(f"word_{number}")
 
+    return [word(number) for number in range(_WORDS)]
 
-def _slot_gains(messages: DataFrame) -> DataFrame:
-    """Rows (slot, gain, size) for the slots that different messages share.
 
-    The gain is the number of other tokens that one template for all the slot's messages would
-    save, plus a little for their number, so that a large group outranks a few messages that have
-    a value in common by chance. Messages agree at a place if AND and OR of their fingerprints are
-    equal in that place's byte.
-    """
-    words = [_fingerprint_word(word).alias(f"word_{word}") for word in range(_WORDS)]
+def _n_varying() -> Column:
+    """An aggregate: messages agree at a place if AND and OR of their fingerprints do there."""
     differing = [F.bit_and(f"word_{n}").bitwiseXOR(F.bit_or(f"word_{n}")) for n in range(_WORDS)]
-    n_varying = sum(
+    return sum(
         (F.shiftrightunsigned(bits, 8 * index).bitwiseAND(255) != 0).cast("int")
         for bits in differing
         for index in range(_BYTES_PER_WORD)
     )
-    n_constant = F.least(F.max("length"), F.lit(_FINGERPRINT_BYTES)) - n_varying
-    size = F.count("*")
-    gain = F.greatest(n_constant - 1, F.lit(0)) * (size - 1) + F.log2(size)
-    slots = _slots(messages, *words).groupBy("slot").agg(gain.alias("gain"), size.alias("size"))
-    return slots.where("gain > 0")
 
 
-def _with_cluster(messages: DataFrame) -> DataFrame:
+def _slot_gains(messages: DataFrame, scratch: str) -> DataFrame:
+    """Rows (slot, gain, size) for the slots that different messages share.
+
+    The gain is the number of other tokens that one template for all the slot's messages would
+    save, plus a little for their number, so that a large group outranks a few messages that have
+    a value in common by chance.
+    """
+    first_section = _fingerprint(F.col("tokens"))
+    slots = _slots(messages, "message_id", *first_section).groupBy("slot", "length")
+    summaries = slots.agg(
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("message_id")).alias("members"),
+        _n_varying().alias("varying_first"),
+    )
+    shared = materialize(summaries.where("size > 1"), scratch)
+    n_constant = F.col("length") - F.col("varying_first") - F.zeroifnull("varying_later")
+    gain = F.greatest(n_constant - 1, F.lit(0)) * (F.col("size") - 1) + F.log2("size")
+    measured = shared.join(_later_variation(messages, shared, scratch), "members", "left")
+    return measured.select("slot", gain.alias("gain"), "size")
+
+
+def _later_variation(messages: DataFrame, shared: DataFrame, scratch: str) -> DataFrame:
+    """Rows (members, varying_later): in how many places after the first section messages differ.
+
+    Slots with the same ``members`` are measured once, so a long constant text costs little.
+    """
+    sets = shared.where(F.col("length") > _SECTION_PLACES).groupBy("members", "size")
+    leaders = materialize(sets.agg(F.min("slot").alias("slot")), scratch)
+    split = messages.withColumn("tokens", space_tokens(F.col("message")))
+    long_ones = split.where(F.size("tokens") > _SECTION_PLACES)
+    starts = F.sequence(F.lit(_SECTION_PLACES + 1), F.size("tokens"), F.lit(_SECTION_PLACES))
+    sections = F.transform(starts, lambda start: F.slice("tokens", start, _SECTION_PLACES))
+    fingerprints = long_ones.select("message_id", F.posexplode(sections).alias("number", "section"))
+    return (
+        join_group_table(_slots(long_ones, "message_id"), leaders, "slot", "size", ["message_id"])
+        .join(
+            fingerprints.select("message_id", "number", *_fingerprint(F.col("section"))),
+            "message_id",
+        )
+        .groupBy("members", "number")
+        .agg(_n_varying().alias("varying"))
+        .groupBy("members")
+        .agg(F.sum("varying").alias("varying_later"))
+    )
+
+
+def _with_cluster(messages: DataFrame, scratch: str) -> DataFrame:
     """Add each message's best slot as its ``cluster``: its first, if it shares none."""
     # The text travels with the first token only.
     slots = _slots(messages, "message_id", "n_lines", "message").withColumn(
         "message", F.when(F.col("place") == 0, F.col("message"))
     )
     best = F.max_by("slot", F.struct("gain", -F.col("place")))
-    gains = materialize(_slot_gains(messages))
+    gains = materialize(_slot_gains(messages, scratch), scratch)
     return (
         join_group_table(slots, gains, "slot", "size", ["message_id"], "left")
         .groupBy("message_id", "n_lines")
@@ -160,7 +195,7 @@ def _draft_templates(clustered: DataFrame, min_lines: int, min_agreement: float)
     )
 
 
-def _merge_variants(drafts: DataFrame, min_variants: int) -> DataFrame:
+def _merge_variants(drafts: DataFrame, min_variants: int, scratch: str) -> DataFrame:
     """Make a token variable where sibling templates have many others, or a variable, in its place.
 
     A template loses one constant at most, and never its last.
@@ -170,7 +205,8 @@ def _merge_variants(drafts: DataFrame, min_variants: int) -> DataFrame:
     variants = tokens.groupBy("context").agg(
         F.count_distinct(token).alias("n_variants"), F.bool_or(token == WILDCARD).alias("is_open")
     )
-    varying = materialize(variants.where((F.col("n_variants") >= min_variants) | F.col("is_open")))
+    is_varying = (F.col("n_variants") >= min_variants) | F.col("is_open")
+    varying = materialize(variants.where(is_varying), scratch)
     freed = (
         tokens.where((token != WILDCARD) & (F.col("n_constants") > 1))
         .join(varying, "context")

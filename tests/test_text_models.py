@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from logloom.learning.anomalies import flag_unusual_intervals
+from logloom.learning.anomalies import SILENCE, flag_unusual_intervals, score_intervals
 from logloom.learning.templates import learn_message_templates
 from logloom.operators.parsing import parse_lines
 from logloom.plans import learned
@@ -52,6 +54,19 @@ def test_statements_are_recovered_although_variables_look_like_words(spark):
     assert found == {(text, re.sub("[#@~]", "<*>", text)): n for text, n in STATEMENTS.items()}
 
 
+@pytest.mark.parametrize(("n_before", "n_after"), [(0, 32), (0, 167), (40, 0)])
+def test_long_statements_that_share_their_first_word_stay_apart(spark, n_before, n_after):
+    rng = random.Random(3)
+    constants = (" ".join(name + "x" * place for place in range(32)) for name in NAMES[:3])
+    statements = [f"stats{' ~' * n_before} {words}{' ~' * n_after}" for words in constants]
+    texts = [f"09:00:00.000 [t] INFO  - {printed(rng, text)}" for text in statements * 20]
+    result = learn_message_templates(frame(spark, "log_lines", file_rows(1, texts)))
+    assert tuples(result.groupBy("template").count()) == [
+        (text.replace("~", "<*>"), 20) for text in statements
+    ]
+    assert len({file.rpartition("/")[0] for file in result.inputFiles()}) == 2
+
+
 def test_templates_and_variables_give_back_every_message(spark, data_dir):
     expected = {
         (row.file_id, row.byte_offset): words
@@ -92,7 +107,35 @@ def test_only_departures_from_the_mix_of_that_hour_are_flagged(spark):
         (at(), "ERROR lost"),
         (at(days=3), "INFO heartbeat"),
     ]
-    assert tuples(scored.agg(F.count("*"), F.sum("n_lines"))) == [(14 * 3, len(rows))]
+    sizes = scored.agg(F.count("*"), F.count_if(F.col("n_lines") > 0), F.sum("n_lines"))
+    assert tuples(sizes) == [(13 * 24 + 12, 14 * 3, len(rows))]
+
+
+def test_at_a_million_lines_an_hour_real_changes_are_flagged_and_noise_is_not(spark):
+    usual = {"INFO request": 974_900, "INFO heartbeat": 15_000, "ERROR lost": 10_000, "INFO tick": 100}
+    planted = {
+        at(days=1): {"ERROR lost": 25_000},
+        at(days=2): {"INFO heartbeat": 0},
+        at(days=3): {"INFO tick": 0},
+        at(days=4): dict.fromkeys(usual, 0),
+        at(days=5): {"ERROR lost": 11_500},
+    }
+    rng = np.random.default_rng(1)
+    rows = [
+        ("web", start, kind, n)
+        for start in (at(minutes=60 * hour) for hour in range(14 * 24))
+        for kind, mean in (usual | planted.get(start, {})).items()
+        if (n := int(rng.poisson(mean)))
+    ]
+    schema = "service STRING, interval_start TIMESTAMP_NTZ, kind STRING, n BIGINT"
+    scored = score_intervals(spark.createDataFrame(rows, schema))
+    assert scored.count() == 14 * 24
+    assert tuples(scored.where("is_unusual").select("interval_start", "kind")) == [
+        (at(days=1), "ERROR lost"),
+        (at(days=2), "INFO heartbeat"),
+        (at(days=3), "INFO tick"),
+        (at(days=4), SILENCE),
+    ]
 
 
 def test_few_intervals_of_ordinary_logs_are_flagged(spark, data_dir):
