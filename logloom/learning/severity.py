@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.patterns import message_template
 from logloom.functions.tokens import first_token
+from logloom.operators.groups import join_group_table
 from logloom.operators.records import distinct_records
 from logloom.settings import INFO, LEVELS
 from logloom.storage.workspace import materialize
@@ -46,10 +47,18 @@ class SeverityModel:
         return cls(counts, {level: n / sum(weights.values()) for level, n in weights.items()})
 
     def predict(self, records: DataFrame, *columns: Column | str) -> DataFrame:
-        """record_id, ``columns``, predicted_level and confidence of each record with a message."""
+        """record_id, ``columns``, predicted_level and confidence of each record with a message.
+
+        Each different combination of views is scored once. Both lookups salt their hot keys.
+        """
         with_message = records.where(F.col("message").isNotNull())
-        views = distinct_records(with_message, *columns, _views().alias("views"))
-        kept = views.columns[:-1]
+        rows = materialize(distinct_records(with_message, *columns, _views().alias("views")))
+        scored = materialize(self._scored(rows.groupBy("views").agg(F.count("*").alias("size"))))
+        joined = join_group_table(rows, scored, "views", "size", ["record_id"])
+        return joined.drop("views", "size")
+
+    def _scored(self, combinations: DataFrame) -> DataFrame:
+        kept = combinations.columns
         evidence = [
             F.zeroifnull(F.max(F.when(F.col("view_no") == number, F.col(level)))).alias(
                 f"{level}_{number}"
@@ -57,12 +66,10 @@ class SeverityModel:
             for number in range(_VIEW_COUNT)
             for level in LEVELS
         ]
-        rows = (
-            views.select(*kept, F.posexplode("views").alias("view_no", "view"))
-            .join(self.counts, "view", "left")
-            .groupBy(*kept)
-            .agg(*evidence)
-        )
+        views = combinations.select(*kept, F.posexplode("views").alias("view_no", "view"))
+        counts = self.counts.withColumn("n", sum(map(F.col, LEVELS)))
+        looked_up = join_group_table(views, counts, "view", "n", ["views"], "left")
+        rows = looked_up.groupBy(*kept).agg(*evidence)
         chances = {level: F.lit(share) for level, share in self.prior.items()}
         for number in range(_VIEW_COUNT):
             seen = sum(F.col(f"{level}_{number}") for level in LEVELS)

@@ -16,8 +16,6 @@ MIN_SHARED_MINUTES = 3
 MIN_OVERLAP = Fraction(1, 10)
 
 _HOSTS_PER_SALT = 256
-# Held-back minutes travel with every row of their host. Holding fewer only adds candidates.
-_MOST_HELD = 16
 # Hubs are drawn at random, so one may be unlike its crowd. Fewer hubs, too, only add candidates.
 _HUBS_PER_CROWD = 3
 
@@ -27,7 +25,7 @@ def hosts_failing_together(records: DataFrame, min_shared: int = MIN_SHARED_MINU
 
     Rows are (host_a, host_b, n_shared, n_a, n_b, overlap), overlap being the Jaccard index.
     """
-    offered = _offered_minutes(_error_minutes(records), min_shared, min_overlap=Fraction(0))
+    offered = _offered_minutes(_error_minutes(records), min_shared)
     pairs = _sharing_pairs(materialize(offered)).where(F.col("n_shared") >= min_shared)
     return pairs.withColumn("overlap", F.col("n_shared") / _n_either())
 
@@ -79,51 +77,108 @@ def _spanning_links(minutes: DataFrame, min_shared: int, min_overlap: Fraction)
     Hosts that are connected through hubs form a clan. Further links inside a clan change no group,
     so the members of a minute's largest clan are paired only with the hosts outside it.
     """
-    n_shared = F.col("n_shared")
-    is_close = n_shared * min_overlap.denominator >= _n_either() * min_overlap.numerator
+    ranked = materialize(rank_minutes(minutes, min_shared, min_overlap))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return pairs.where((n_shared >= min_shared) & is_close).select("host_a", "host_b")
-
-    offered = materialize(_offered_minutes(minutes, min_shared, min_overlap))
-    crowded = offered.where(F.col("crowd") > _HOSTS_PER_SALT)
+        return (
+            pairs.join(minutes.withColumnRenamed("host_id", "host_a"), "host_a")
+            .join(minutes.withColumnRenamed("host_id", "host_b"), ["host_b", "minute"], "semi")
+            .groupBy(*pairs.columns)
+            .count()
+            .where(_suffices(F.col("count"), F.col("n_a") + F.col("n_b"), min_shared, min_overlap))
+            .select("host_a", "host_b")
+        )
+
+    crowded = ranked.where(F.col("n_leading") > _HOSTS_PER_SALT)
     if crowded.isEmpty():
-        return links(_sharing_pairs(offered))
-    hub_links = links(_hub_pairs(crowded, minutes))
-    clans = connected_components(hub_links.toDF("a", "b")).toDF("host_id", "clan")
-    return links(_sharing_pairs(_with_main_clan(offered, clans))).union(clans)
+        return links(candidate_pairs(ranked, min_shared, min_overlap))
+    clans = connected_components(links(_hub_pairs(crowded)).toDF("a", "b")).toDF("host_id", "clan")
+    candidates = candidate_pairs(_with_main_clan(ranked, clans), min_shared, min_overlap)
+    return links(candidates).union(clans)
+
+
+def rank_minutes(minutes: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
+    """The minutes of each host that can be the least crowded one that it shares with a partner.
+
+    ``rank`` counts its minutes from the most crowded one, so it can then share that many at most.
+    A host ``leads`` where that suffices even for a partner of its own size, as it must for the
+    smaller of a pair. A fault in which no host leads makes no candidates, however many it hit.
+    """
+    rank, n = F.col("rank"), F.col("n")
+    usable = (
+        _ranked_by_crowd(minutes, min_shared)
+        .where(_suffices(rank, n + rank, min_shared, min_overlap))
+        .withColumn("leads", _suffices(rank, 2 * n, min_shared, min_overlap))
+    )
+    leading = {"n_leading": (F.sum, F.col("leads").cast("int"))}
+    counted = with_group_totals(materialize(usable), ["minute"], ["host_id"], **leading)
+    return counted.where("n_leading > 0").withColumn("in_main_clan", F.lit(None).cast("boolean"))
 
 
-def _hub_pairs(crowded: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Compare each host with a few hubs, drawn from the hosts whose most crowded minute is its own.
+def candidate_pairs(ranked: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
+    """Rows (host_a, host_b, n_a, n_b) for the pairs that size and position do not rule out.
 
-    Rows are (host_a, host_b, n_a, n_b, n_shared), where host_b is the hub.
+    A minute is salted in proportion to its leaders. Its main clan has a second set of salts, which
+    only the other hosts visit.
+    """
+    salts = F.ceil(F.col("n_leading") / _HOSTS_PER_SALT).cast("int")
+    first_salt = F.when(F.col("in_main_clan"), salts).otherwise(0)
+    own_salt = first_salt + draw_index(salts, F.col("host_id"))
+    visited = F.when(~F.col("in_main_clan"), 2 * salts).otherwise(salts)
+    smaller = ranked.where("leads").withColumn("salt", own_salt).alias("a")
+    larger = ranked.withColumn("salt", F.explode(F.sequence(F.lit(0), visited - 1))).alias("b")
+    pair = {"host_a": "a.host_id", "host_b": "b.host_id", "n_a": "a.n", "n_b": "b.n"}
+    # They share the minutes in which they met, and at most all that are more crowded than those.
+    at_most = F.count("*") + F.min(F.least("a.rank", "b.rank")) - 1
+    return (
+        smaller.join(larger, ["minute", "salt"])
+        .where("(a.n, a.host_id) < (b.n, b.host_id)")
+        .groupBy(*(F.col(column).alias(name) for name, column in pair.items()))
+        .agg(at_most.alias("at_most"))
+        .where(_suffices(F.col("at_most"), F.col("n_a") + F.col("n_b"), min_shared, min_overlap))
+        .drop("at_most")
+    )
+
+
+def _suffices(shared: Column, both_sizes: Column, min_shared: int, min_overlap: Fraction) -> Column:
+    is_close = shared * min_overlap.denominator >= (both_sizes - shared) * min_overlap.numerator
+    return (shared >= min_shared) & is_close
+
+
+def _ranked_by_crowd(minutes: DataFrame, min_shared: int) -> DataFrame:
+    """Add crowd, rank and n. These windows hold one host's minutes, of which a day has 1,440."""
+    if min_shared < 1:
+        raise ValueError(f"min_shared must be at least 1, got {min_shared}")
+    host = Window.partitionBy("host_id")
+    rank = F.row_number().over(host.orderBy(F.desc("crowd"), "minute")).cast("bigint")
+    crowds = with_group_totals(minutes, ["minute"], ["host_id"], crowd=(F.sum, F.lit(1)))
+    return crowds.withColumns({"rank": rank, "n": F.count("*").over(host)})
+
+
+def _hub_pairs(crowded: DataFrame) -> DataFrame:
+    """Pair each host with a few hubs, drawn from the hosts whose most crowded minute is its own.
+
+    Rows are (host_a, host_b, n_a, n_b), where host_b is the hub.
     """
     homes = crowded.groupBy(F.col("host_id").alias("host_a")).agg(
-        F.max_by("minute", F.struct("crowd", "minute")).alias("home"), F.max("host.n").alias("n_a")
+        F.max_by("minute", F.struct("crowd", "minute")).alias("home"), F.max("n").alias("n_a")
     )
     as_hub = F.col("host_a").alias("host_b"), F.col("n_a").alias("n_b")
     draws = {
         f"hub_{draw}": (F.min, F.struct(node_rank("host_a", draw).alias("rank"), *as_hub))
         for draw in range(_HUBS_PER_CROWD)
     }
-    pairs = (
+    return (
         with_group_totals(homes, ["home"], ["host_a"], **draws)
         .select("host_a", "n_a", F.inline(F.array(*draws)))
         .select("host_a", "host_b", "n_a", "n_b")
         .distinct()
     )
-    return (
-        pairs.join(minutes.withColumnRenamed("host_id", "host_a"), "host_a")
-        .join(minutes.withColumnRenamed("host_id", "host_b"), ["host_b", "minute"], "semi")
-        .groupBy(*pairs.columns)
-        .agg(F.count("*").alias("n_shared"))
-    )
 
 
-def _with_main_clan(offered: DataFrame, clans: DataFrame) -> DataFrame:
+def _with_main_clan(ranked: DataFrame, clans: DataFrame) -> DataFrame:
     """Set ``in_main_clan`` in the minutes that have a clan: whether the host is in the largest."""
-    members = materialize(offered.join(clans, "host_id", "left"))
+    members = materialize(ranked.join(clans, "host_id", "left"))
     sizes = members.where("clan IS NOT NULL").groupBy("minute", "crowd", "clan").count()
     largest = sizes.groupBy("minute").agg(
         F.max_by("clan", F.struct("count", "clan")).alias("main_clan"), F.max("crowd").alias("size")
@@ -131,7 +186,7 @@ def _with_main_clan(offered: DataFrame, clans: DataFrame) -> DataFrame:
     marked = join_group_table(members, materialize(largest), "minute", "size", ["host_id"], "left")
     main_clan = F.col("main_clan")
     is_member = F.when(main_clan.isNotNull(), main_clan.eqNullSafe(F.col("clan")))
-    return materialize(marked.withColumn("in_main_clan", is_member).select(*offered.columns))
+    return materialize(marked.withColumn("in_main_clan", is_member).select(*ranked.columns))
 
 
 def _sharing_pairs(offered: DataFrame) -> DataFrame:
@@ -162,33 +217,19 @@ def _sharing_pairs(offered: DataFrame) -> DataFrame:
     )
 
 
-def _offered_minutes(minutes: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
-    """The minutes that are not held back, each with its run of consecutive such minutes.
-
-    These windows hold one host's minutes, of which a day has only 1,440.
-    """
-    if min_shared < 1:
-        raise ValueError(f"min_shared must be at least 1, got {min_shared}")
-    minute = F.col("minute")
+def _offered_minutes(minutes: DataFrame, min_shared: int) -> DataFrame:
+    """The minutes that are not held back, each with its run of consecutive such minutes."""
+    minute, is_held = F.col("minute"), F.col("rank") < min_shared
     host = Window.partitionBy("host_id")
     run = Window.partitionBy("host_id", "run")
-    profile = F.struct(
-        F.col("host_id").alias("id"),
-        F.count("*").over(host).alias("n"),
-        F.sort_array(F.collect_list(F.when(F.col("is_held"), minute)).over(host)).alias("held"),
-    )
-    rank = F.row_number().over(host.orderBy(F.desc("crowd"), minute)).cast("bigint")
-    too_few = rank * min_overlap.denominator < F.count("*").over(host) * min_overlap.numerator
-    is_held = (rank < min_shared) | (too_few & (rank <= _MOST_HELD))
+    held = F.sort_array(F.collect_list(F.when(is_held, minute)).over(host))
     return (
-        with_group_totals(minutes, ["minute"], ["host_id"], crowd=(F.sum, F.lit(1)))
-        .withColumn("is_held", is_held)
-        .withColumn("host", profile)
-        .where("NOT is_held")
+        _ranked_by_crowd(minutes, min_shared)
+        .withColumn("host", F.struct(F.col("host_id").alias("id"), "n", held.alias("held")))
+        .where(~is_held)
         .withColumn("run", minute - F.row_number().over(host.orderBy(minute)))
         .withColumns({"run_start": F.min(minute).over(run), "run_end": F.max(minute).over(run)})
-        .withColumn("in_main_clan", F.lit(None).cast("boolean"))
-        .drop("is_held", "run")
+        .drop("rank", "n", "run")
     )
 
 
@@ -196,15 +237,12 @@ def _overlapping_runs(offered: DataFrame) -> DataFrame:
     """Pairs of hosts (a, b) with the number of minutes that both offer, ``n_offered``.
 
     Two runs overlap exactly if one starts inside the other, so they meet once, in that minute,
-    however long they last. A crowded minute is salted in proportion to its crowd. A minute's main
-    clan has a second set of salts, which only the runs of other hosts visit.
+    however long they last. A crowded minute is salted in proportion to its crowd.
     """
     salts = F.ceil(F.col("crowd") / _HOSTS_PER_SALT).cast("int")
-    first_salt = F.when(F.col("in_main_clan"), salts).otherwise(0)
-    visited = F.when(~F.col("in_main_clan"), 2 * salts).otherwise(salts)
-    running = offered.withColumn("salt", first_salt + draw_index(salts, F.col("host_id")))
+    running = offered.withColumn("salt", draw_index(salts, F.col("host_id")))
     starting = offered.where("minute = run_start").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), visited - 1))
+        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
     meetings = (
         starting.alias("new")

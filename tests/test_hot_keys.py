@@ -20,13 +20,13 @@ from tests.support import (
     duckdb_rows,
     file_rows,
     frame,
-    plan_of,
     record,
     tuples,
     write_tables,
 )
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -78,8 +78,7 @@ def test_group_totals_equal_plain_windows(skewed):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_group_is_joined_in_many_tasks_without_adaptive_execution(spark, skewed, how):
     table = skewed.where("key != 7").groupBy("key").count()
-    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings_applied(spark, fixed):
+    with settings_applied(spark, FIXED_PLANS):
         ours = join_group_table(skewed, table, "key", "count", ["id"], how)
         tasks = Counter(task for (task,) in ours.select(F.spark_partition_id()).collect())
     assert max(tasks.values()) < 2500
@@ -125,19 +124,13 @@ def test_one_thread_with_long_runs_across_many_blocks(spark, tmp_path, name):
 MOSTLY_THE_SAME = [f"text {n}" if n % 3 == 0 else "the same" for n in range(6000)]
 
 
-def test_adaptive_execution_can_split_the_lookup_of_a_hot_message(spark, tmp_path):
+def test_a_hot_message_gets_its_level_in_many_tasks_without_adaptive_execution(spark, tmp_path):
     rows = [record(n, at(days=n % 10), "INFO", text) for n, text in enumerate(MOSTLY_THE_SAME)]
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
     folder = write_tables(tmp_path, {"log_records": rows})
-    with settings_applied(spark, as_if_large | NO_COALESCING):
+    with settings_applied(spark, FIXED_PLANS):
         result = QUERIES["predict_missing_levels"](spark, folder)
-        result.collect()
-    assert "skew=true" in plan_of(result)
+        tasks = Counter(task for (task,) in result.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < tasks.total() / 2
 
 
 def test_lines_of_a_hot_message_get_their_template_in_many_tasks(spark, tmp_path):
@@ -197,6 +190,17 @@ def test_hosts_with_similar_minutes_are_grouped_without_pairing_them(spark):
     assert tuples(groups.drop("host_id").distinct()) == [(0, len(hosts))]
 
 
+def test_a_long_fleet_wide_fault_makes_only_as_many_candidates_as_links(spark):
+    """30,000 hosts share 20 minutes, too few beside their own 100. Host 0 has only those 20."""
+    host, step = F.floor(F.col("id") / 120), F.col("id") % 120
+    minute = F.when(step < 20, step).otherwise(F.col("id"))
+    minutes = spark.range(30_000 * 120).where((step < 20) | (host > 0))
+    limits = cofailure.MIN_SHARED_MINUTES, cofailure.MIN_OVERLAP
+    ranked = cofailure.rank_minutes(minutes.select(host, minute).toDF("host_id", "minute"), *limits)
+    candidates = cofailure.candidate_pairs(ranked, *limits)
+    assert tuples(candidates.groupBy("host_a").count()) == [(0, 29_999)]
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_groups_match_brute_force_when_two_crowds_share_minutes(spark, seed):
     rng = random.Random(seed)
