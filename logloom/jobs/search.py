@@ -1,19 +1,24 @@
 """Searches that read only a small part of what is stored."""
 
 import datetime as dt
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.operators.search import (
     POSTING_SCHEMA,
     lines_between,
     lines_with_all_words,
+    search_words,
     word_postings,
 )
 from logloom.settings import MARKER_PATTERN
 from logloom.storage.day_store import DayStore
 
+_WORD_SHARDS = 32
+
 
 def search_time_range(
     store: DayStore, start: dt.datetime, end: dt.datetime, pattern: str = MARKER_PATTERN
@@ -26,13 +31,19 @@ def search_time_range(
 def build_word_index(lines: DataFrame, path: str) -> None:
     """Replace the index at ``path`` with one of every word of every line.
 
-    Each file indexes its own share of the lines, sorted by word. So postings are never shuffled,
-    a very common word is spread over all files, and Parquet's page statistics lead a search to the
-    few pages of each file that hold its words.
+    Postings lie in folders by a hash of their word, so a search opens only the folders of its
+    words. Rebalancing splits the folder of a very common word into files of even size. Files are
+    sorted by word, and Parquet's statistics lead a search to the few pages that it needs.
     """
-    word_postings(lines).sortWithinPartitions("word").write.mode("overwrite").parquet(path)
+    shard = F.crc32(F.col("word").cast("binary")) % _WORD_SHARDS
+    postings = word_postings(lines).withColumn("shard", shard).hint("rebalance", "shard")
+    writer = postings.sortWithinPartitions("shard", "word").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy="shard")
 
 
 def search_word_index(spark: SparkSession, path: str, searches: Sequence[str]) -> DataFrame:
     """The lines that have all the words of each search, found from the index alone."""
-    return lines_with_all_words(spark.read.schema(POSTING_SCHEMA).parquet(path), searches)
+    words = {word for search in searches for word in search_words(search)}
+    shards = sorted({zlib.crc32(word.encode()) % _WORD_SHARDS for word in words})
+    postings = spark.read.schema(f"{POSTING_SCHEMA}, shard INT").parquet(path)
+    return lines_with_all_words(postings.where(F.col("shard").isin(shards)), searches)

@@ -5,9 +5,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.ordering import with_sampled_blocks
+from logloom.operators.ordering import distinct_in_blocks
 from logloom.operators.records import THREAD_KEY, TIME_ORDER
 from logloom.settings import LEVELS
+from logloom.storage.workspace import materialize
 
 _SEQUENCE = (*THREAD_KEY, "log_date")
 
@@ -21,7 +22,7 @@ def level_steps(records: DataFrame) -> DataFrame:
     """
     usable = records.where(F.col("thread").isNotNull() & F.col("level").isin(*LEVELS))
     columns = usable.select(*THREAD_KEY, *TIME_ORDER, "level")
-    blocks = with_sampled_blocks(columns, THREAD_KEY, TIME_ORDER).distinct()
+    blocks = distinct_in_blocks(columns, THREAD_KEY, TIME_ORDER)
     level, previous = F.col("level"), F.col("previous")
     inside = Window.partitionBy(*_SEQUENCE, "block").orderBy(*TIME_ORDER)
     counts = (
@@ -56,7 +57,7 @@ def score_level_sequences(records: DataFrame, cutoff: dt.date) -> DataFrame:
     Rows are (host_id, thread, log_date, n_steps, surprise, worst_step): the mean and the greatest
     cost of its steps.
     """
-    steps, n, cost = level_steps(records), F.col("n"), F.col("cost")
+    steps, n, cost = materialize(level_steps(records)), F.col("n"), F.col("cost")
     is_example = F.col("log_date") < F.lit(cutoff)
     costs = F.broadcast(learn_step_costs(steps.where(is_example)))
     return (

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from logloom.functions.walltime import floor_time, micros_between
 from logloom.operators.groups import with_group_totals
-from logloom.operators.ordering import sum_so_far, with_running, with_sampled_blocks
+from logloom.operators.ordering import (
+    distinct_in_blocks,
+    sum_so_far,
+    with_running,
+    with_sampled_blocks,
+)
 from logloom.operators.records import (
     THREAD_KEY,
     TIME_ORDER,
@@ -60,10 +65,8 @@ def collapse_repeated_messages(records: DataFrame) -> DataFrame:
     blocks, and only the first and last run of each block move on to be joined across its edges.
     """
     columns = records.select(*THREAD_KEY, *TIME_ORDER, *_CONTENT)
-    singles = (
-        with_sampled_blocks(columns, THREAD_KEY, TIME_ORDER)
-        .distinct()
-        .withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts"), "n": F.lit(1)})
+    singles = distinct_in_blocks(columns, THREAD_KEY, TIME_ORDER).withColumns(
+        {"first_ts": F.col("ts"), "last_ts": F.col("ts"), "n": F.lit(1)}
     )
     runs = _fold_runs(singles, across_blocks=False)
     joined = _fold_runs(runs.where("at_edge"), across_blocks=True)

@@ -10,12 +10,10 @@ from logloom.functions.clock import file_date, line_timestamp
 from logloom.functions.layout import is_header
 from logloom.functions.patterns import exception_class
 from logloom.functions.tokens import has_token, joined_in_order
-from logloom.functions.walltime import as_wall_time
 from logloom.operators.ordering import (
     BLOCK_BYTES,
     max_so_far,
     sort_for_files,
-    sum_so_far,
     with_offset_blocks,
     with_running,
 )
@@ -23,48 +21,22 @@ from logloom.settings import ERROR
 from logloom.sources.tables import LINE_KEY
 
 
-def locate_lines(text: DataFrame, host_pattern: str | None = None) -> DataFrame:
-    """Rows of log_lines from the rows of ``read_lines``, which know the file that they came from.
-
-    file_id is a hash of the path, shipped_at is when the file last changed, in UTC, and offsets
-    count one byte for each line end. host_id is the number that the group of ``host_pattern`` finds
-    in the path, or else a hash of the file's folder. A file in a ``log_date=<day>`` folder has that
-    day added to its file_name. The blocks here are Spark's own file splits.
-    """
-    path = F.col("_metadata.file_path")
-    host_id = F.xxhash64(F.regexp_extract(path, ".*/", 0))
-    if host_pattern:
-        host_id = F.coalesce(F.regexp_extract(path, host_pattern, 1).try_cast("bigint"), host_id)
-    folder_day = F.nullif(F.regexp_extract(path, "/log_date=([0-9-]+)/", 1), F.lit(""))
-    file_name = F.concat_ws(".", "_metadata.file_name", F.concat(folder_day, F.lit(".log")))
-    splits = text.select(
-        F.xxhash64(path).alias("file_id"),
-        host_id.alias("host_id"),
-        file_name.alias("file_name"),
-        "line",
-        as_wall_time(F.col("_metadata.file_modification_time")).alias("shipped_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("scan_no"),
-    )
-    size = F.octet_length("line") + 1
-    placed = with_running(splits, ["file_id"], ["scan_no"], end=sum_so_far(size))
-    offset = (F.col("end") - size).alias("byte_offset")
-    return placed.select("file_id", offset, "host_id", "file_name", "line", "shipped_at")
-
-
 def merge_in_time_order(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The lines of all dated files as one sorted log: (ts, file_id, byte_offset, line).
 
     A line without a real time takes that of the nearest timed line before it in its file, or else
-    midnight, so a stack trace stays behind the line that it belongs to.
+    midnight, so a stack trace stays behind the line that it belongs to. For that, only the offsets
+    and times of the timed lines travel. Their text goes straight from deduplication to the sort.
     """
-    dated = lines.select(*LINE_KEY, file_date(F.col("file_name")).alias("day"), "line")
-    distinct = dated.where(F.col("day").isNotNull()).distinct()
-    timed = distinct.withColumn("ts", line_timestamp(F.col("day"), F.col("line")))
-    reading = F.when(F.col("ts").isNotNull(), F.struct("byte_offset", "ts"))
-    ts = F.coalesce(F.col("latest.ts"), F.col("day").cast("timestamp_ntz"))
-    filled = _with_latest(timed, reading, block_bytes).select(ts.alias("ts"), *LINE_KEY, "line")
-    return sort_for_files(filled, "ts", *LINE_KEY)
+    day, line, is_timed = F.col("day"), F.col("line"), F.col("ts").isNotNull()
+    dated = lines.select(*LINE_KEY, file_date(F.col("file_name")).alias("day"), line)
+    read = dated.where(day.isNotNull()).withColumn("ts", line_timestamp(day, line))
+    timed = read.where(is_timed).select("ts", *LINE_KEY, line).distinct()
+    marks = read.withColumn("line", F.when(~is_timed, line)).distinct()
+    placed = _with_latest(marks, F.when(is_timed, F.struct("byte_offset", "ts")), block_bytes)
+    inherited = F.coalesce(F.col("latest.ts"), day.cast("timestamp_ntz"))
+    untimed = placed.where(~is_timed).select(inherited.alias("ts"), *LINE_KEY, line)
+    return sort_for_files(timed.union(untimed), "ts", *LINE_KEY)
 
 
 def assemble_events(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

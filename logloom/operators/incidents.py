@@ -16,10 +16,10 @@ from logloom.functions.walltime import (
 )
 from logloom.operators.ordering import (
     count_so_far,
+    distinct_in_blocks,
     max_so_far,
     min_from_here,
     with_running,
-    with_sampled_blocks,
 )
 from logloom.operators.records import distinct_records, has_level, join_spans
 from logloom.settings import ERROR, INTERVAL_S, WARN, check_interval
@@ -91,7 +91,7 @@ def last_warning_before_error(
         "record_id",
         F.when(~is_error, F.col("message")).alias("message"),
     )
-    blocks = with_sampled_blocks(events, ["host_id"], _WARNINGS_FIRST).distinct()
+    blocks = distinct_in_blocks(events, ["host_id"], _WARNINGS_FIRST)
     latest = max_so_far(F.when(~F.col("is_error"), F.struct(ts, "record_id", "message")))
     errors = with_running(blocks, ["host_id"], _WARNINGS_FIRST, latest=latest).where("is_error")
     warning = F.when(F.col("latest.ts") >= ts - F.lit(lookback), F.col("latest"))
@@ -119,7 +119,7 @@ def warning_precursors(records: DataFrame, within: dt.timedelta = MINUTE) -> Dat
         "record_id",
         F.when(has_level(WARN), message_template(message)).alias("template"),
     )
-    blocks = with_sampled_blocks(events, ["host_id"], _WARNINGS_FIRST).distinct()
+    blocks = distinct_in_blocks(events, ["host_id"], _WARNINGS_FIRST)
     next_error = min_from_here(F.when(is_error, ts))
     warnings = with_running(blocks, ["host_id"], _WARNINGS_FIRST, next_error=next_error)
     followed_at = F.when(F.col("next_error") <= ts + F.lit(within), F.col("next_error"))
@@ -190,7 +190,7 @@ def outage_impact(records: DataFrame, outages: DataFrame) -> DataFrame:
     # A bound has no record_id, so it sorts before the records of the same instant.
     order = ["ts", "record_id", "outage_id"]
     swept = with_running(
-        with_sampled_blocks(events, ["host_id"], order).distinct(),
+        distinct_in_blocks(events, ["host_id"], order),
         ["host_id"],
         order,
         n=count_so_far(F.col("record_id").isNotNull()),

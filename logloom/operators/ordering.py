@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 from logloom.functions.draws import draw_fraction
 from logloom.operators.groups import with_keys_present
 from logloom.session import shuffle_partitions
-from logloom.storage.workspace import checkpoint
+from logloom.storage.workspace import checkpoint, materialize
 
 BLOCK_BYTES = 1 << 20
 
@@ -48,6 +48,11 @@ def with_sampled_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     return rows.withColumn("block", F.zeroifnull(_count_up_to(cuts, count, place)))
 
 
+def distinct_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The distinct rows ``with_sampled_blocks``. They are stored, so the source is scanned once."""
+    return with_sampled_blocks(materialize(rows.distinct()), keys, order)
+
+
 def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, found by binary search."""
     steps = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from logloom.functions.patterns import has_template, message_template
 from logloom.functions.walltime import epoch_minute, micros_between, minute_start
 from logloom.operators.inventory import with_inventory
-from logloom.operators.ordering import max_before, max_so_far, with_running, with_sampled_blocks
+from logloom.operators.ordering import (
+    distinct_in_blocks,
+    max_before,
+    max_so_far,
+    with_running,
+    with_sampled_blocks,
+)
 from logloom.operators.records import distinct_records, has_level
 from logloom.settings import ERROR, LEVEL_MIX_PCT
 
@@ -56,7 +62,7 @@ def outage_templates(records: DataFrame, outages: DataFrame) -> DataFrame:
     )
     # A ticket has no record_id, so it sorts before the records of the same instant.
     order = ["ts", "record_id", "outage_id"]
-    blocks = with_sampled_blocks(events, ["host_id"], order).distinct()
+    blocks = distinct_in_blocks(events, ["host_id"], order)
     in_outage = F.col("ts") < F.col("down_until")
     return (
         with_running(blocks, ["host_id"], order, down_until=max_so_far(F.col("ended_at")))

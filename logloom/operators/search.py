@@ -15,7 +15,7 @@ from logloom.functions.walltime import wall_time
 from logloom.settings import MARKER_PATTERN
 from logloom.sources.tables import LINE_KEY
 
-POSTING_SCHEMA = "word STRING, file_id BIGINT, byte_offset BIGINT"
+POSTING_SCHEMA = "word STRING, file_id BIGINT, byte_offset BIGINT, n BIGINT"
 
 
 def lines_between(
@@ -32,23 +32,28 @@ def lines_between(
 
 
 def word_postings(lines: DataFrame) -> DataFrame:
-    """A row (word, file_id, byte_offset) for each run of ASCII letters, in lower case."""
-    distinct = lines.select(*LINE_KEY, "line").distinct()
+    """Rows (word, file_id, byte_offset, n): how often a line has each run of ASCII letters.
+
+    Words are in lower case. Counting needs no shuffle beyond the one that removes resent lines.
+    """
+    distinct = lines.select(*LINE_KEY, "line").dropDuplicates(list(LINE_KEY))
     words = distinct.select(F.explode(ascii_words(F.col("line"))).alias("word"), *LINE_KEY)
-    return words.withColumn("word", F.lower("word"))
+    return words.groupBy(F.lower("word").alias("word"), *LINE_KEY).agg(F.count("*").alias("n"))
+
+
+def search_words(search: str) -> list[str]:
+    """The different words of a search, as postings spell them."""
+    return sorted({word.lower() for word in re.findall(ASCII_WORD, search)})
 
 
 def lines_with_all_words(postings: DataFrame, searches: Sequence[str]) -> DataFrame:
     """The lines that have every word of a search: (search, file_id, byte_offset, n_occurrences)."""
-    words_of = {
-        search: sorted({word.lower() for word in re.findall(ASCII_WORD, search)})
-        for search in searches
-    }
+    words_of = {search: search_words(search) for search in searches}
     if not words_of or not all(words_of.values()):
         raise ValueError("every search needs at least one word of ASCII letters")
 
     def outcome(search: str) -> Column:
-        counts = [F.count_if(F.col("word") == word) for word in words_of[search]]
+        counts = [F.sum(F.when(F.col("word") == word, F.col("n"))) for word in words_of[search]]
         complete = reduce(and_, (count > 0 for count in counts))
         occurrences = F.when(complete, reduce(add, counts).cast("int"))
         return F.struct(F.lit(search).alias("search"), occurrences.alias("n_occurrences"))

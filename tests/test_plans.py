@@ -1,11 +1,13 @@
 """Properties of query plans that matter at scale."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from logloom.operators import reports
-from logloom.plans import lines, records
+from logloom.operators import file_order, reports
+from logloom.plans import learned, lines, records
 from logloom.plans.catalog import QUERIES
 from logloom.session import settings_applied
 from logloom.sources.tables import read_table
@@ -50,6 +52,45 @@ def test_an_audit_reads_its_table_once(spark, fleet_dir, name):
     assert nodes(plan_of(QUERIES[name](spark, fleet_dir))).count("Scan") == 1
 
 
+@pytest.mark.parametrize(
+    ("module", "name"),
+    [
+        (records, "last_warning_before_error"),
+        (records, "warning_precursors"),
+        (records, "outage_templates"),
+        (records, "outage_impact"),
+        (records, "collapse_repeated_messages"),
+        (learned, "score_level_sequences"),
+    ],
+)
+def test_a_sweep_reads_the_records_once_eager_steps_included(spark, fleet_dir, module, name):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read(session, folder, table):
+        rows = read_table(session, folder, table)
+        return rows.mapInArrow(counting, rows.schema) if table == "log_records" else rows
+
+    with mock.patch.object(module, "read_table", read):
+        QUERIES[name](spark, fleet_dir).collect()
+    assert rows_read.value == read_table(spark, fleet_dir, "log_records").count()
+
+
+def test_the_merge_shuffles_the_text_of_timed_lines_twice(spark, fleet_dir):
+    """They go from deduplication to the sort. Beside that, only untimed lines keep their text."""
+    merged = file_order.merge_in_time_order(read_table(spark, fleet_dir, "log_lines"))
+    steps = nodes(plan_of(merged))
+    timed_branch, after_union = steps[: steps.index("Scan", 1)], steps[steps.index("Union") :]
+    assert timed_branch.count("Exchange") == after_union.count("Exchange") == 1
+    with mock.patch.object(file_order, "with_running", wraps=file_order.with_running) as windowed:
+        file_order.merge_in_time_order(read_table(spark, fleet_dir, "log_lines"))
+    assert windowed.call_args.args[0].where(F.col("ts").isNotNull()).dropna().isEmpty()
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_python_rows_cross_joins_or_unchecked_broadcasts(spark, empty_dir, name):
     with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
