@@ -5,6 +5,7 @@ table, and input that is offered twice is taken once.
 """
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from logloom.storage.paths import check_apart
 from logloom.storage.snapshots import SnapshotTable
 from logloom.storage.tables import store_table
 
+_log = logging.getLogger(__name__)
+
 MANUAL_LOAD = "manual"
 
 
@@ -94,9 +97,15 @@ class DailyReport:
         return self._table.facts().get("loads", [])
 
     def waiting_loads(self, lines: DataFrame) -> list[str]:
-        """The loads in ``lines`` that are not applied yet, by date and with ``manual`` last."""
+        """The loads in ``lines`` that are not applied yet, by date and with ``manual`` last.
+
+        There is only one manual load. Files that were uploaded by hand after it raise a warning.
+        """
         dates = lines.select(F.col("shipped_at").cast("date")).distinct()
         present = {load for (load,) in dates.select(_load()).collect()}
+        taken = self._table.facts().get("manual_files")
+        if MANUAL_LOAD in present and taken is not None and taken != _manual_files(lines):
+            _log.warning("the uploads by hand have changed since they were applied: not counted")
         return sorted(present.difference(self.applied_loads()))
 
     def apply(self, lines: DataFrame, loads: list[str]) -> list[str]:
@@ -121,10 +130,20 @@ class DailyReport:
             F.max("max_len").alias("max_len"),
             F.sum("n_loads").alias("n_loads"),
         )
-        self._table.replace(rows, loads=sorted([*applied, *new]))
+        facts = self._table.facts() | {"loads": sorted([*applied, *new])}
+        if MANUAL_LOAD in new:
+            facts["manual_files"] = _manual_files(lines)
+        self._table.replace(rows, **facts)
         return new
 
 
+def _manual_files(lines: DataFrame) -> int:
+    """A fingerprint of which files were uploaded by hand, and how far."""
+    uploads = lines.where(F.col("shipped_at").isNull())
+    files = uploads.groupBy("file_id").agg(F.max("byte_offset").alias("last"))
+    return files.agg(F.zeroifnull(F.bit_xor(F.xxhash64("file_id", "last")))).first()[0]
+
+
 def _load() -> Column:
     return F.coalesce(F.col("shipped_at").cast("date").cast("string"), F.lit(MANUAL_LOAD))
 

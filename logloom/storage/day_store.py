@@ -52,7 +52,7 @@ class DayStore:
 
         Only days that got lines since the last upkeep are rewritten, and undated lines are kept.
         Replaced and expired folders are removed if this object wrote them. The store no longer
-        reads those of earlier runs, and ``unused_folders`` lists them for removal.
+        reads those of earlier runs, and ``retired_folders`` lists them for removal.
         """
         writes, compact = self._state()
         cutoff = str(today - dt.timedelta(days=keep_days))
@@ -60,30 +60,44 @@ class DayStore:
         kept = {day: names for day, names in writes.items() if day not in expired}
         loose = {day: names for day, names in kept.items() if day not in compact}
         if loose:
-            # Rebalancing gives a small day one file, and splits a big one into files of even size.
-            name, days = self._write(self._read(loose).distinct().hint("rebalance", "log_day"))
+            name, days = self._write(self._read(loose).distinct())
             kept |= {day: [name] for day in days}
         if loose or expired:
-            self._commit(kept, kept)
+            self._commit(kept, kept, retired={day: writes[day] for day in (*expired, *loose)})
         for day in (*expired, *loose):
             for name in self._own_writes.keys() & writes[day]:
                 self._own_writes[name].remove_child(_DAY_PREFIX + day)
         return expired
 
-    def unused_folders(self) -> list[str]:
-        """Day folders that are not part of the store: expired, replaced or never committed."""
-        writes, _ = self._state()
-        used = {Location(self._spark, folder).canonical() for folder in self._folders(writes)}
-        present = Location(self._spark, f"{self._path}/write=*/{_DAY_PREFIX}*").matches()
-        return [str(folder) for folder in present if folder.canonical() not in used]
+    def retired_folders(self) -> list[str]:
+        """The folders that upkeep took out of the store, in any run, and that are still there.
+
+        They are safe to delete. A folder that the store never listed is not among them.
+        """
+        return self._folders(self._still_retired())
+
+    def _still_retired(self) -> dict[str, list[str]]:
+        root, present = Location(self._spark, self._path), {}
+        for day, names in self._notes.latest().get("retired", {}).items():
+            if left := [name for name in names if (root / name / (_DAY_PREFIX + day)).exists()]:
+                present[day] = left
+        return present
 
     def _state(self) -> tuple[dict[str, list[str]], set[str]]:
         """The writes that make up each day, and the days that are known to hold no copies."""
         note = self._notes.latest()
         return note.get("writes", {}), set(note.get("compact", []))
 
-    def _commit(self, writes: Mapping[str, list[str]], compact: Iterable[str]) -> None:
-        self._notes.add({"writes": writes, "compact": sorted(compact)})
+    def _commit(
+        self,
+        writes: Mapping[str, list[str]],
+        compact: Iterable[str],
+        retired: Mapping[str, list[str]] | None = None,
+    ) -> None:
+        so_far = self._still_retired()
+        for day, names in (retired or {}).items():
+            so_far[day] = so_far.get(day, []) + names
+        self._notes.add({"writes": writes, "compact": sorted(compact), "retired": so_far})
 
     def _folders(self, writes: Mapping[str, list[str]]) -> list[str]:
         return [f"{self._path}/{name}/{_DAY_PREFIX}{day}" for day in writes for name in writes[day]]
@@ -97,7 +111,8 @@ class DayStore:
     def _write(self, lines: DataFrame) -> tuple[str, list[str]]:
         """Write to a new folder, and return its name and the days in it."""
         folder = FreshFolder(self._spark, self._path, "write=")
-        lines.write.partitionBy("log_day").parquet(str(folder))
+        # Rebalancing gives a small day one file, and splits a big one into files of even size.
+        lines.hint("rebalance", "log_day").write.partitionBy("log_day").parquet(str(folder))
         self._own_writes[folder.name] = folder
         days = [name for name in folder.names() if name.startswith(_DAY_PREFIX)]
         return folder.name, [name.removeprefix(_DAY_PREFIX) for name in days]

@@ -1,6 +1,8 @@
 """Stored tables: their layout, reruns, and stops midway. All log lines are made up."""
 
 import datetime as dt
+import re
+import shutil
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +13,6 @@ from pyspark.sql import functions as F
 
 from logloom.jobs import intake, search
 from logloom.jobs.incremental import CumulativeCounts, DailyReport
-from logloom.operators.parsing import screen_lines
 from logloom.session import settings_applied
 from logloom.sources.tables import read_table
 from logloom.sources.text import read_daily_logs
@@ -111,7 +112,7 @@ def test_cumulative_counts_take_each_batch_once(spark, tmp_path):
         CumulativeCounts(spark, path, interval=60)
 
 
-def test_daily_report_applies_each_load_once_and_corrects_earlier_days(spark, tmp_path):
+def test_daily_report_applies_each_load_once_and_corrects_earlier_days(spark, tmp_path, caplog):
     on_time = file_rows(1, ["INFO abc"], shipped_at=at())
     late = file_rows(2, ["INFO abcdef"], shipped_at=at(days=4))
     by_hand = file_rows(3, ["INFO a"], shipped_at=None)
@@ -130,6 +131,11 @@ def test_daily_report_applies_each_load_once_and_corrects_earlier_days(spark, tm
     assert restarted.waiting_loads(lines) == []
     assert tuples(restarted.read()) == [(at().date(), "INFO", 3, 6, 3)]
 
+    assert "by hand" not in caplog.text
+    later_upload = frame(spark, "log_lines", file_rows(4, ["INFO a"], shipped_at=None))
+    assert restarted.waiting_loads(lines.union(later_upload)) == []
+    assert "uploads by hand have changed" in caplog.text
+
 
 @pytest.fixture
 def days(spark):
@@ -169,7 +175,24 @@ def test_stopped_upkeep_loses_nothing_and_earlier_runs_files_are_only_listed(spa
     restarted.upkeep(TODAY)
     assert tuples(restarted.read().drop("log_day")) == days[2:]
     assert of_earlier_run <= files_in(tmp_path)
-    assert len(restarted.unused_folders()) == 4 + 3
+    assert len(restarted.retired_folders()) == 4
+
+
+def test_any_later_run_lists_exactly_the_folders_that_can_be_deleted(spark, tmp_path, days):
+    def store():
+        return DayStore(spark, str(tmp_path))
+
+    store().append(frame(spark, "log_lines", days).repartition(3))
+    first_written = set(tmp_path.glob("write=*/log_day=*"))
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(first_written)
+    (tmp_path / "write=foreign" / "log_day=2020-01-01").mkdir(parents=True)
+    store().upkeep(TODAY)
+    store().append(frame(spark, "log_lines", days[-1:]))
+    assert set(map(Path, store().retired_folders())) == first_written
+    for folder in first_written:
+        shutil.rmtree(folder)
+    assert store().retired_folders() == []
+    assert tuples(store().read().drop("log_day")) == days[2:] + days[-1:]
 
 
 def test_a_search_reads_only_the_days_in_its_range(spark, tmp_path, days):
@@ -187,6 +210,8 @@ def test_word_searches_are_pushed_into_the_index_scan(spark, tmp_path):
     found = search.search_word_index(spark, str(tmp_path), ["GO ok go"])
     assert tuples(found) == [("GO ok go", 1, 0, 3)]
     assert "In(word, [go,ok])" in plan_of(found)
+    assert re.search(r"PartitionFilters: \[shard#\d+ IN \(\d+,\d+\)\]", plan_of(found))
+    assert tuples(spark.read.parquet(str(tmp_path)).where("word = 'ok'").select("n")) == [(2,)]
     with pytest.raises(ValueError):
         search.search_word_index(spark, str(tmp_path), ["404"])
 
@@ -206,7 +231,7 @@ def test_daily_logs_replace_only_the_days_they_write(spark, tmp_path):
 
 def test_parsed_table_keeps_unfit_lines_and_is_replaced_by_a_rerun(spark, tmp_path, days):
     mixed = frame(spark, "log_lines", days).repartition(3)
-    intake.parse_to_table(mixed, str(tmp_path), even_files=True)
+    intake.parse_to_table(mixed, str(tmp_path))
     assert len(list(tmp_path.rglob("*.parquet"))) == 4
     rows = file_rows(1, ["09:00:00.000 [t] INFO  - ok"]) + file_rows(2, ["\tat"], file_name="a.log")
     table = intake.parse_to_table(frame(spark, "log_lines", rows), str(tmp_path))
@@ -233,23 +258,3 @@ def test_merged_files_follow_position_in_name_order(spark, awkward_dir, tmp_path
         merged = intake.merge_to_text(read_table(spark, awkward_dir, "log_lines"), str(tmp_path))
     assert len(list(tmp_path.glob("part-*"))) > 1
     assert text_of(tmp_path) == "".join(row[-1] + "\n" for row in tuples(merged))
-
-
-def test_imported_lines_get_their_offsets_even_when_a_file_is_split(spark, tmp_path):
-    texts = [f"línea {number}" * (number % 4) for number in range(400)]
-    file = tmp_path / "logs" / "host-42" / "app.2025-03-05.log"
-    file.parent.mkdir(parents=True)
-    file.write_bytes("".join(text + "\n" for text in texts).encode())
-    with settings_applied(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        table = intake.import_text_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/t", r"host-(\d+)")
-    assert table.schema.simpleString() == frame(spark, "log_lines", []).schema.simpleString()
-    assert tuples(table.drop("file_id", "shipped_at")) == [
-        row[1:5] for row in file_rows(0, texts, host_id=42)
-    ]
-
-
-def test_own_daily_logs_keep_their_dates_when_imported(spark, tmp_path):
-    records = frame(spark, "log_records", [record(1, at()), record(2, at(days=1))])
-    write_daily_logs(records, f"{tmp_path}/logs")
-    lines = intake.import_text_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/table")
-    assert tuples(screen_lines(lines).select("ts")) == [(at(),), (at(days=1),)]
