@@ -5,7 +5,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.learning import anomalies, day_types, forecast, outages, sequences, severity, templates
+from logloom.learning import (
+    anomalies,
+    day_types,
+    forecast,
+    outages,
+    precedents,
+    sequences,
+    severity,
+    templates,
+    workflows,
+)
 from logloom.sources.tables import read_table
 
 # Models learn from the days before this one, and are applied from this day on.
@@ -50,3 +60,14 @@ def flag_unusual_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the hours in which a service's mix of messages is unusual for that time of day."""
     lines = read_table(spark, data_dir, "log_lines")
     return anomalies.flag_unusual_intervals(lines, read_table(spark, data_dir, "log_hosts"))
+
+
+def recurring_message_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the sequences of message templates that threads log again and again."""
+    return workflows.recurring_sequences(read_table(spark, data_dir, "log_records"))
+
+
+def similar_past_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each outage the three earlier ones that looked most alike, and their causes."""
+    records, tickets = (read_table(spark, data_dir, name) for name in ("log_records", "outages"))
+    return precedents.similar_past_outages(records, tickets)
