@@ -1,13 +1,12 @@
-import os
-from collections.abc import Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from logloom import build_session
+from logloom.plans.catalog import QUERIES
 from tests import awkward
-from tests.support import write_tables
+from tests.support import sample_tables, tuples, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def fleet_dir() -> str:
     """Two weeks of logs of a small fleet."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +46,13 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Runs a test on realistic tables and on awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list]:
+    """Runs a named query over the given tables, and returns its rows as sorted tuples."""
+
+    def of(name: str, **tables: list[tuple]) -> list[tuple]:
+        return tuples(QUERIES[name](spark, write_tables(tmp_path_factory.mktemp(name), tables)))
+
+    return of

@@ -3,6 +3,7 @@
 import datetime as dt
 import io
 import math
+import os
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,13 @@ from logloom.sources.tables import SCHEMAS
 NOON = dt.datetime(2025, 3, 5, 12)
 
 
+def sample_tables(scale: str) -> str:
+    """The folder of the sample tables at one scale, such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def at(seconds: float = 0, minutes: float = 0, days: float = 0) -> dt.datetime:
     """A time relative to ``NOON``."""
     return NOON + dt.timedelta(days=days, minutes=minutes, seconds=seconds)
