@@ -35,3 +35,13 @@ def command(*arguments: str | Option) -> Callable[[Callable[..., None]], Command
 def option(flag: str, purpose: str, **details: Any) -> Option:
     """An argument with help text, and further details as ``add_argument`` takes them."""
     return flag, {"help": purpose, **details}
+
+
+def words(text: str) -> tuple[str, ...]:
+    """The values of an option that lists them between commas."""
+    return tuple(text.split(","))
+
+
+LEVELS = option("--levels", "the words to count, between commas", type=words)
+ERROR_LEVEL = option("--error-level", "the word to rank intervals by")
+INTERVAL = option("--interval", "width in seconds", type=int)

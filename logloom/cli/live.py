@@ -1,12 +1,16 @@
-"""The command that runs live jobs."""
+"""The commands that run live jobs."""
 
 import datetime as dt
+from dataclasses import fields
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from logloom.cli.command import command, option
+from logloom.cli.command import ERROR_LEVEL, INTERVAL, LEVELS, command, option
+from logloom.settings import ReportSettings
+from logloom.sources.tables import SCHEMAS
 from logloom.streaming.escalations import LiveEscalations
+from logloom.streaming.following import FollowedReports
 from logloom.streaming.ingest import LiveIngest
 from logloom.streaming.monitors import LiveErrorAlerts, LiveMinuteCounts
 from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
@@ -24,28 +28,64 @@ LIVE_JOBS = {
 }
 
 
+def _seconds(text: str) -> dt.timedelta:
+    return dt.timedelta(seconds=float(text))
+
+
+_FOLDER = option("folder", "where checkpoints and results are kept")
+_EVERY = option("--every", "keep running, with this many seconds between batches", type=_seconds)
+
+
 @command(
     option("name", "the job", choices=LIVE_JOBS),
     option("inbox", "the folder in which files arrive"),
-    option("folder", "where checkpoints and results are kept"),
+    _FOLDER,
+    INTERVAL,
+    LEVELS,
+    ERROR_LEVEL,
     option("--hosts", "the log_hosts table, which 'minutes' needs"),
+    option("--max-delay", "seconds after which a shipped record is late", type=_seconds),
+    option("--disorder", "seconds for which windows wait for overtaken files", type=_seconds),
     option("--files-per-batch", "how much of a backlog one batch takes", type=int),
     option("--partitions", "the number of state partitions", type=int),
-    option("--every", "keep running, with this many seconds between batches", type=float),
+    _EVERY,
     option("--finish", "end the stream and close all windows", action="store_true"),
 )
 def live(
-    spark: SparkSession, name: str, every: float = 0, finish: bool = False, **given: Any
+    spark: SparkSession,
+    name: str,
+    every: dt.timedelta | None = None,
+    finish: bool = False,
+    **given: Any,
 ) -> None:
     """Run a streaming job over arriving files."""
     if every and finish:
         raise ValueError("a job cannot both keep running and finish")
-    if (name == "minutes") != ("hosts" in given):
-        raise ValueError("--hosts goes with the job 'minutes', and only with it")
-    if "hosts" in given:
+    if name == "minutes":
+        if "hosts" not in given:
+            raise ValueError("the job 'minutes' needs --hosts")
         given["hosts"] = spark.read.parquet(given["hosts"])
+    if chosen := given.keys() & _field_names(ReportSettings):
+        given["settings"] = ReportSettings(**{setting: given.pop(setting) for setting in chosen})
+    if unfit := given.keys() - _field_names(LIVE_JOBS[name]):
+        raise ValueError(f"the job {name!r} takes no {', '.join(sorted(unfit))}")
     job = LIVE_JOBS[name](spark, **given)
     if finish:
         job.finish()
     else:
-        job.run(dt.timedelta(seconds=every) if every else None)
+        job.run(every)
+
+
+@command("logs", _FOLDER, INTERVAL, LEVELS, ERROR_LEVEL, _EVERY)
+def follow(
+    spark: SparkSession, logs: str, folder: str, every: dt.timedelta | None = None, **given: Any
+) -> None:
+    """Keep the interval report and error ranking current over files that are still growing."""
+    chosen = ReportSettings(**given)
+    row = (0, "command line", chosen.interval, list(chosen.levels), None)
+    settings = spark.createDataFrame([row], SCHEMAS["report_settings"])
+    FollowedReports(spark, logs, folder, settings, chosen.error_level).run(every)
+
+
+def _field_names(settings_type: type) -> set[str]:
+    return {field.name for field in fields(settings_type)}

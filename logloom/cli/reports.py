@@ -5,28 +5,23 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from logloom.cli.command import command, option
+from logloom.cli.command import ERROR_LEVEL, INTERVAL, LEVELS, command, option, words
+from logloom.jobs import look_alike, saved_reports
 from logloom.jobs import reports as jobs
-from logloom.jobs import saved_reports
 from logloom.settings import ReportSettings
 from logloom.sources.synthetic import DEFAULT_ROWS, LoadProfile, generate_logs
+from logloom.storage.paths import check_apart
 from logloom.storage.text import write_daily_logs
 
 
-def _words(text: str) -> tuple[str, ...]:
-    return tuple(text.split(","))
-
-
 def _ranges(text: str) -> dict[str, tuple[float, float]]:
-    items = (item.replace("=", ":").split(":") for item in _words(text))
+    items = (item.replace("=", ":").split(":") for item in words(text))
     return {level: (float(low), float(high)) for level, low, high in items}
 
 
-_LEVELS = option("--levels", "the words to count, between commas", type=_words)
-_ERROR_LEVEL = option("--error-level", "the word to rank intervals by")
-_INTERVAL = option("--interval", "width in seconds", type=int)
+_SEED = option("--seed", "the same seed gives the same logs", type=int)
 _BY_CLOCK = (
-    _INTERVAL,
+    INTERVAL,
     option("--strict", "fail on a line with a hit but no clock", action="store_true"),
     option("--set-aside", "a folder for the lines with a hit but no clock"),
 )
@@ -34,45 +29,45 @@ _FROM_SAVED = (
     "counts",
     "output",
     "set_aside",
-    _INTERVAL,
+    INTERVAL,
     option("--count-digits", "a count with more digits is malformed", type=int),
 )
 
 
-@command("logs", *jobs.ReportPaths._fields, _LEVELS, _ERROR_LEVEL, *_BY_CLOCK)
+@command("logs", *jobs.ReportPaths._fields, LEVELS, ERROR_LEVEL, *_BY_CLOCK)
 def reports(spark: SparkSession, logs: str, set_aside: str | None = None, **given: Any) -> None:
     """Write all six outputs from one scan."""
     outputs = jobs.ReportPaths(*map(given.pop, jobs.ReportPaths._fields))
     jobs.run_all_reports(spark, logs, outputs, ReportSettings(**given), set_aside)
 
 
-@command("logs", "counts", "report", _LEVELS, *_BY_CLOCK)
+@command("logs", "counts", "report", LEVELS, *_BY_CLOCK)
 def intervals(spark: SparkSession, logs: str, counts: str, report: str, **given: Any) -> None:
     """Count each level per interval of the day."""
     set_aside = given.pop("set_aside", None)
     jobs.run_interval_report(spark, logs, counts, report, ReportSettings(**given), set_aside)
 
 
-@command("logs", "counts", "report", _ERROR_LEVEL, *_BY_CLOCK)
+@command("logs", "counts", "report", ERROR_LEVEL, *_BY_CLOCK)
 def errors(spark: SparkSession, logs: str, counts: str, report: str, **given: Any) -> None:
     """Rank the intervals of the day by their errors."""
     set_aside = given.pop("set_aside", None)
     jobs.run_error_ranking(spark, logs, counts, report, ReportSettings(**given), set_aside)
 
 
-@command("logs", "output", _LEVELS)
+@command("logs", "output", LEVELS)
 def totals(spark: SparkSession, logs: str, output: str, **given: Any) -> None:
     """Total each level."""
     jobs.run_level_totals(spark, logs, output, ReportSettings(**given))
 
 
-@command("logs", "output", _LEVELS)
+@command("logs", "output", LEVELS)
 def tokens(spark: SparkSession, logs: str, output: str, **given: Any) -> None:
     """Measure each level's longest last token."""
     jobs.run_longest_tokens(spark, logs, output, ReportSettings(**given))
 
 
-@command("logs", "output", _LEVELS, option("--pattern", "a Java regular expression"))
+@command("logs", "output", LEVELS, option("--pattern", "a Java regular expression"))
 def matches(spark: SparkSession, logs: str, output: str, **given: Any) -> None:
     """Measure each level's longest match of a pattern."""
     jobs.run_longest_matches(spark, logs, output, ReportSettings(**given))
@@ -96,12 +91,13 @@ def saved_errors(spark: SparkSession, **given: Any) -> None:
     option("--minutes", "without --rows: as many records as cover this time", type=float),
     option("--start", "time of the first record", type=dt.datetime.fromisoformat),
     option("--period-ms", "time from one record to the next", type=int),
-    option("--seed", "the same seed gives the same logs", type=int),
+    _SEED,
     option("--min-length", "shortest nominal message length", type=int),
     option("--length-span", "number of nominal message lengths", type=int),
     option("--frequency", "share of messages with a marker", type=float),
     option("--pattern", "the marker, such as ([a-c][0-9]|x[A-Z]){2,5}"),
     option("--level-ranges", "such as ERROR=0:0.1,WARN=0.1:0.3", type=_ranges),
+    option("--logger", "a logger name, which gives the layout with loggers"),
 )
 def generate(
     spark: SparkSession, output: str, rows: int | None = None, minutes: float = 0, **given: Any
@@ -110,4 +106,27 @@ def generate(
     profile = LoadProfile(**given)
     if rows is None:
         rows = profile.rows_in(dt.timedelta(minutes=minutes)) if minutes else DEFAULT_ROWS
-    write_daily_logs(generate_logs(spark, rows, profile), output, presorted=True)
+    records = generate_logs(spark, rows, profile)
+    write_daily_logs(records, output, with_logger="logger" in given, presorted=True)
+
+
+@command("lines", "hosts", option("measurements", "a folder for what was measured"))
+def measure(spark: SparkSession, lines: str, hosts: str, measurements: str) -> None:
+    """Measure what each service's logs are like, for 'imitate'."""
+    check_apart(spark, [lines, hosts], [measurements])
+    look_alike.measure_services(spark.read.parquet(lines), spark.read.parquet(hosts), measurements)
+
+
+@command(
+    option("measurements", "what 'measure' wrote"),
+    "output",
+    _SEED,
+    option("--layout", "which lines have a logger", choices=look_alike.LAYOUTS),
+)
+def imitate(
+    spark: SparkSession, measurements: str, output: str, layout: str = "measured", **given: Any
+) -> None:
+    """Write load-test logs that look like each service's own."""
+    check_apart(spark, [measurements], [output])
+    rows = look_alike.generate_look_alikes(spark, measurements, LoadProfile(**given), layout)
+    look_alike.write_service_logs(rows, output)

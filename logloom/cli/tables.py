@@ -5,8 +5,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.cli.command import command, option
+from logloom.cli.command import INTERVAL, command, option
 from logloom.jobs import intake
+from logloom.jobs.importing import import_text_logs
 from logloom.jobs.incremental import MANUAL_LOAD, CumulativeCounts, DailyReport
 from logloom.jobs.search import build_word_index, search_time_range, search_word_index
 from logloom.plans.catalog import QUERIES
@@ -16,24 +17,37 @@ from logloom.storage.paths import check_apart
 
 _LINES = option("lines", "a Parquet table with the columns of log_lines")
 _OUTPUT = option("--output", "a new Parquet folder; otherwise the first rows are shown")
+_TIME_PATTERN = option("--time-pattern", "a Java regular expression for a valid timestamp")
 
 
-@command("logs", "table", option("--host-pattern", "a pattern whose group is the path's host id"))
+@command(
+    "logs",
+    "table",
+    option("--host-pattern", "a pattern whose group is the path's host id"),
+    option("--split-bytes", "how much of a file one task reads", type=int),
+)
 def import_(spark: SparkSession, **given: Any) -> None:
     """Turn text logs into a log_lines table."""
-    intake.import_text_logs(spark, **given)
+    import_text_logs(spark, **given)
 
 
-@command(_LINES, "table", option("--even-files", "shuffle to get few files", action="store_true"))
-def parse(spark: SparkSession, lines: str, table: str, even_files: bool = False) -> None:
+@command(_LINES, "table", option("--no-shuffle", "for lines that lie by day", action="store_true"))
+def parse(spark: SparkSession, lines: str, table: str, no_shuffle: bool = False) -> None:
     """Write the fields of all lines to a table that is split by day."""
-    intake.parse_to_table(_input(spark, lines, table), table, even_files)
+    intake.parse_to_table(_input(spark, lines, table), table, even_files=not no_shuffle)
 
 
-@command(_LINES, "quarantine", _OUTPUT)
-def validate(spark: SparkSession, lines: str, quarantine: str, output: str | None = None) -> None:
+@command(_LINES, "quarantine", _TIME_PATTERN, _OUTPUT)
+def validate(spark: SparkSession, lines: str, quarantine: str, **given: Any) -> None:
     """Quarantine lines without a real time, and count them for each file."""
-    _deliver(intake.validate_times(_input(spark, lines, quarantine), quarantine), output)
+    output = given.pop("output", None)
+    _deliver(intake.validate_times(_input(spark, lines, quarantine), quarantine, **given), output)
+
+
+@command(_LINES, "output", "quarantine", _TIME_PATTERN)
+def repair(spark: SparkSession, lines: str, output: str, quarantine: str, **given: Any) -> None:
+    """Write text logs with mended clocks, and quarantine the lines beyond repair."""
+    intake.repair_to_text(_input(spark, lines, output, quarantine), output, quarantine, **given)
 
 
 @command(_LINES, "output")
@@ -54,10 +68,10 @@ def append(spark: SparkSession, lines: str, store: str) -> None:
     option("--keep-days", "how many days to keep", type=int),
 )
 def upkeep(spark: SparkSession, store: str, **given: Any) -> None:
-    """Expire and compact a store, and print the folders that it no longer uses."""
+    """Expire and compact a store, and print the folders that can now be deleted."""
     days = DayStore(spark, store)
     days.upkeep(**given)
-    for folder in days.unused_folders():
+    for folder in days.retired_folders():
         print(folder)
 
 
@@ -89,7 +103,7 @@ def find(spark: SparkSession, folder: str, searches: list[str], output: str | No
     "logs",
     "table",
     option("batch", "a name under which these logs are added only once"),
-    option("--interval", "width in seconds", type=int),
+    INTERVAL,
     _OUTPUT,
 )
 def accumulate(spark: SparkSession, logs: str, table: str, batch: str, **given: Any) -> None:
@@ -132,8 +146,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     _deliver(QUERIES[name](spark, data_dir), output)
 
 
-def _input(spark: SparkSession, lines: str, output: str) -> DataFrame:
-    check_apart(spark, [lines], [output])
+def _input(spark: SparkSession, lines: str, *outputs: str) -> DataFrame:
+    check_apart(spark, [lines], outputs)
     return spark.read.parquet(lines)
 
 

@@ -12,8 +12,6 @@ from logloom.settings import LOGGER_WIDTH
 
 FIELDS = ("time", "thread", "level", "logger", "message")
 
-# Time, thread, level and logger. The message is whatever follows.
-_LAYOUT = r"(?s)\A(\d\d:\d\d:\d\d\.\d{3}) \[(.*?)\] (\S+) +(?:([^\s-]\S*) )?- "
 _HEADER = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3} \["
 _LEVEL_WIDTH = 5
 
@@ -23,22 +21,28 @@ def is_header(line: Column) -> Column:
     return line.rlike(_HEADER)
 
 
-def split_fields(line: Column) -> Column:
+def layout_pattern(level: str = r"\S+") -> str:
+    """A pattern with groups for time, thread, level and logger. The message is whatever follows."""
+    return rf"(?s)\A(\d\d:\d\d:\d\d\.\d{{3}}) \[(.*?)\] ({level}) +(?:([^\s-]\S*) )?- "
+
+
+def split_fields(line: Column, layout: str = layout_pattern()) -> Column:
     """The five ``FIELDS`` as an array, or an array of one element if the line fits no layout.
 
     The layout is matched once and its groups are separated by LF, which a line cannot hold. That
     is three times faster than extracting the groups one by one.
     """
-    return F.split(F.regexp_replace(line, _LAYOUT, "$1\n$2\n$3\n$4\n"), "\n", len(FIELDS))
+    return F.split(F.regexp_replace(line, layout, "$1\n$2\n$3\n$4\n"), "\n", len(FIELDS))
 
 
-def render_line(with_logger: bool = False) -> Column:
+def render_line(with_logger: bool = False, logger_width: int | None = LOGGER_WIDTH) -> Column:
     """The text of a record with columns ts, thread, level, message and, if asked for, logger.
 
     Null fields print as ``null``. The level is padded to five characters and never cut.
     """
     level = _or_null(F.col("level"))
-    logger = [_or_null(abbreviate_logger(F.col("logger")))] if with_logger else []
+    name = abbreviate_logger(F.col("logger"), logger_width) if logger_width else F.col("logger")
+    logger = [_or_null(name)] if with_logger else []
     return F.concat_ws(
         " ",
         clock_text(F.col("ts")),

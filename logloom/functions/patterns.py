@@ -1,6 +1,6 @@
 """Finding marker patterns, exception classes and message templates in text."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.tokens import single_spaced
@@ -32,6 +32,12 @@ def is_valid_pattern(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
+def check_pattern(spark: SparkSession, pattern: str) -> None:
+    """Raise ValueError unless ``pattern`` is a valid Java regular expression."""
+    if not spark.range(1).select(is_valid_pattern(F.lit(pattern))).first()[0]:
+        raise ValueError(f"not a valid regular expression: {pattern!r}")
+
+
 def exception_class(line: Column) -> Column:
     """The class named by a line such as ``Caused by: a.BException: why``; else null."""
     return F.when(line.rlike(_EXCEPTION_LINE), F.regexp_extract(line, _EXCEPTION_LINE, 1))

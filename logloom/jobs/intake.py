@@ -1,35 +1,29 @@
-"""Jobs that prepare raw lines for use: import, parse, check and merge them."""
+"""Jobs that prepare raw lines for use: parse, check, repair and merge them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.clock import file_date
+from logloom.functions.clock import VALID_TIME, file_date
 from logloom.functions.layout import FIELDS
+from logloom.functions.patterns import check_pattern
 from logloom.operators.audits import invalid_time_lines, time_validity_by_file
-from logloom.operators.file_order import locate_lines, merge_in_time_order
-from logloom.operators.ordering import SortedRows
+from logloom.operators.file_order import merge_in_time_order
+from logloom.operators.ordering import SortedRows, sort_for_files
 from logloom.operators.parsing import parse_lines
+from logloom.operators.repair import SET_ASIDE, repair_clocks
 from logloom.sources.tables import LINE_KEY
-from logloom.sources.text import read_lines
 from logloom.storage.paths import check_apart
 from logloom.storage.tables import store_table
 from logloom.storage.text import write_lines
+from logloom.storage.workspace import checkpoint
 
 
-def import_text_logs(
-    spark: SparkSession, logs: str, table: str, host_pattern: str | None = None
-) -> DataFrame:
-    """Replace ``table`` with the lines of text files, in the form of the table log_lines."""
-    check_apart(spark, [logs], [table])
-    return store_table(locate_lines(read_lines(spark, logs), host_pattern), table)
-
-
-def parse_to_table(lines: DataFrame, path: str, even_files: bool = False) -> DataFrame:
+def parse_to_table(lines: DataFrame, path: str, even_files: bool = True) -> DataFrame:
     """Replace the table at ``path`` with the fields of every line, split by log_date.
 
-    A line that fits neither layout keeps its text in ``raw_line``, so nothing is lost. Nothing
-    is shuffled either: each task writes a file for each day that it meets. If the input mixes many
-    days, ``even_files`` spends a shuffle on getting few files of even size.
+    A line that fits neither layout keeps its text in ``raw_line``, so nothing is lost.
+    ``even_files`` spends a shuffle on getting few files of even size. Input that already lies by
+    day can do without: each task then writes a file for each day that it meets.
     """
     parsed = parse_lines(lines).select(
         *LINE_KEY,
@@ -42,9 +36,28 @@ def parse_to_table(lines: DataFrame, path: str, even_files: bool = False) -> Dat
     return store_table(parsed, path, split_by="log_date")
 
 
-def validate_times(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Write the lines without a real time to ``quarantine``, and return counts for each file."""
-    return time_validity_by_file(lines, store_table(invalid_time_lines(lines), quarantine))
+def validate_times(lines: DataFrame, quarantine: str, time_pattern: str = VALID_TIME) -> DataFrame:
+    """Write the lines without a valid time to ``quarantine``, and return counts for each file."""
+    check_pattern(lines.sparkSession, time_pattern)
+    invalid = invalid_time_lines(lines, time_pattern=time_pattern)
+    return time_validity_by_file(lines, store_table(invalid, quarantine))
+
+
+def repair_to_text(
+    lines: DataFrame, path: str, quarantine: str, time_pattern: str = VALID_TIME
+) -> DataFrame:
+    """Write text logs that pass a strict report run, and return all lines with their status.
+
+    Read in name order, the written files have each input file's lines in their order. The lines
+    that are beyond repair go to the table ``quarantine`` instead.
+    """
+    check_apart(lines.sparkSession, [], [path, quarantine])
+    check_pattern(lines.sparkSession, time_pattern)
+    rows = checkpoint(sort_for_files(repair_clocks(lines, time_pattern), *LINE_KEY))
+    is_beyond_repair = F.col("status") == SET_ASIDE
+    write_lines(rows.where(~is_beyond_repair), path)
+    store_table(rows.where(is_beyond_repair).drop("status"), quarantine)
+    return rows
 
 
 def merge_to_text(lines: DataFrame, path: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.clock import file_date, line_timestamp
-from logloom.functions.layout import FIELDS, render_line, split_fields
+from logloom.functions.layout import FIELDS, layout_pattern, render_line, split_fields
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: str = layout_pattern()) -> DataFrame:
     """Add time, thread, level, logger and message, exactly as they stand in the line.
 
     All five are null for a line that fits neither layout, and logger is null where there is none.
@@ -16,7 +16,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fits = F.size(parts) == len(FIELDS)
     fields = {name: F.when(fits, F.get(parts, index)) for index, name in enumerate(FIELDS)}
     fields["logger"] = F.nullif(fields["logger"], F.lit(""))
-    return lines.withColumn("parts", split_fields(F.col("line"))).withColumns(fields).drop("parts")
+    split = lines.withColumn("parts", split_fields(F.col("line"), layout))
+    return split.withColumns(fields).drop("parts")
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:

@@ -38,15 +38,25 @@ def interval_counts_by_settings(lines: DataFrame, settings: DataFrame) -> DataFr
 
     Words are counted per second first, and only these counts are multiplied by the settings.
     """
+    return roll_up_seconds(hits_per_second(lines, settings), settings)
+
+
+def hits_per_second(lines: DataFrame, settings: DataFrame) -> DataFrame:
+    """Rows (level, second, n) for the level words of all usable settings."""
     wanted = _one_row_per_level(screen_interval_settings(settings), "interval_s")
     tokens = lines.select("line", F.explode(space_tokens(F.col("line"))).alias("level"))
-    per_second = (
+    return (
         tokens.join(wanted, "level", "semi")
         .withColumn("second", second_of_day(F.col("line")))
         .groupBy("level", "second")
         .agg(F.count("second").alias("n"))
         .where("n > 0")
     )
+
+
+def roll_up_seconds(per_second: DataFrame, settings: DataFrame) -> DataFrame:
+    """The interval report of each usable setting, from its ``hits_per_second``."""
+    wanted = _one_row_per_level(screen_interval_settings(settings), "interval_s")
     interval = F.col("interval_s")
     counts = (
         per_second.join(wanted, "level")

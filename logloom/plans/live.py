@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.sources.tables import read_table
 from logloom.storage.workspace import scratch_folder, work_folder
 from logloom.streaming.escalations import LiveEscalations
+from logloom.streaming.following import FollowedReports
 from logloom.streaming.ingest import LiveIngest
 from logloom.streaming.job import LiveJob
 from logloom.streaming.monitors import LiveErrorAlerts, LiveMinuteCounts
-from logloom.streaming.replay import replay
+from logloom.streaming.replay import replay, replay_growth
 from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
 from logloom.streaming.silences import LiveHostSilences
 
 _ROWS_PER_PARTITION = 20_000_000
-_HEAP_ROWS_PER_CORE = 200_000
 
 
 def stream_level_counts_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,14 @@ def stream_warning_escalations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, "log_records", LiveEscalations)
 
 
+def stream_growing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow files that are still being written, keeping each stored setting's report current."""
+    settings = read_table(spark, data_dir, "report_settings")
+    with scratch_folder(spark, "growing") as logs:
+        job = FollowedReports(spark, logs, work_folder(spark, "followed"), settings)
+        return replay_growth(read_table(spark, data_dir, "raw_blocks"), job).drop("interval_start")
+
+
 def _replayed(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +82,6 @@ def _replayed(
             inbox,
             work_folder(spark, "live"),
             partitions=max(cores, size // _ROWS_PER_PARTITION),
-            state_on_disk=size > cores * _HEAP_ROWS_PER_CORE,
             **options,
         )
         return replay(rows, job, as_text=as_text)

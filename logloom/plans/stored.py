@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.jobs import intake, search
+from logloom.jobs import intake, look_alike, search
+from logloom.jobs.importing import import_shipped_files
 from logloom.jobs.incremental import CumulativeCounts, DailyReport
 from logloom.operators.records import distinct_records
 from logloom.sources.synthetic import LoadProfile, generate_logs
@@ -13,8 +14,9 @@ from logloom.sources.tables import read_table
 from logloom.sources.text import read_daily_logs
 from logloom.storage import text
 from logloom.storage.day_store import DayStore
-from logloom.storage.workspace import materialize, work_folder
+from logloom.storage.workspace import checkpoint, materialize, work_folder
 
+IMPORT_SPLIT_BYTES = 1 << 20
 UPKEEP_DAY = dt.date(2025, 3, 15)
 SEARCH_START = dt.datetime(2025, 3, 4, 9, 0, 3)
 SEARCH_END = dt.datetime(2025, 3, 11, 16, 5, 6)
@@ -23,6 +25,18 @@ WORD_SEARCHES = ("timeout replica", "request failed status", "lease shard")
 LOAD_TEST_START = dt.datetime(2025, 3, 1, 23, 59, 50)
 
 
+def import_text_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put shipped files together, and store their lines with their true byte offsets."""
+    files, blocks = (read_table(spark, data_dir, name) for name in ("raw_files", "raw_blocks"))
+    return import_shipped_files(files, blocks, work_folder(spark, "imported"), IMPORT_SPLIT_BYTES)
+
+
+def repair_damaged_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the logs with mended clocks, setting aside the lines that would fail a strict run."""
+    folder, lines = work_folder(spark, "repaired"), read_table(spark, data_dir, "log_lines")
+    return intake.repair_to_text(lines, f"{folder}/logs", f"{folder}/quarantine")
+
+
 def parse_logs_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all lines into a table of fields that is split by day."""
     lines = read_table(spark, data_dir, "log_lines")
@@ -40,9 +54,19 @@ def write_daily_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make as many load-test records as there are lines, and print them to daily text logs."""
     size = read_table(spark, data_dir, "log_lines").count()
-    records = generate_logs(spark, size, LoadProfile(start=LOAD_TEST_START))
+    records = checkpoint(generate_logs(spark, size, LoadProfile(start=LOAD_TEST_START)))
     text.write_daily_logs(records, work_folder(spark, "load-test"), presorted=True)
-    return records
+    return records.drop("logger")
+
+
+def fit_load_test_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each service's logs, and write as many made-up lines that look like them."""
+    folder = work_folder(spark, "look-alike")
+    lines, hosts = (read_table(spark, data_dir, name) for name in ("log_lines", "log_hosts"))
+    look_alike.measure_services(lines, hosts, f"{folder}/measurements")
+    rows = materialize(look_alike.generate_look_alikes(spark, f"{folder}/measurements"))
+    look_alike.write_service_logs(rows, f"{folder}/logs")
+    return rows
 
 
 def merge_logs_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,7 @@ class LoadProfile:
         level_ranges: The closed range of a draw from 0 to 1 that gives each level. Where two
             overlap the lower wins, and a draw that is in none gives INFO.
         thread: The thread name of all records.
+        logger: The logger name of all records.
     """
 
     start: dt.datetime = dt.datetime(2025, 1, 1)
@@ -60,6 +61,7 @@ class LoadProfile:
     pattern: str = MARKER_PATTERN
     level_ranges: Mapping[str, tuple[float, float]] = field(default_factory=LEVEL_RANGES.copy)
     thread: str = "main"
+    logger: str = "load.Generator"
 
     def __post_init__(self) -> None:
         if self.period_ms < 0:
@@ -90,39 +92,41 @@ def generate_logs(
     profile: LoadProfile | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Records in time order: (id, ts, log_date, thread, level, message, injected_len)."""
+    """Records in time order: (id, ts, log_date, thread, level, logger, message, injected_len)."""
     if rows < 0:
         raise ValueError(f"rows must not be negative, got {rows}")
     profile = profile or LoadProfile()
     partitions = partitions or max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
-    length = max(profile.min_length, SHORTEST_LENGTH) + _index(profile.length_span, "length")
-    has_marker = draw_fraction(F.col("key"), F.lit("marker")) < profile.frequency
-    drawn = (
-        spark.range(rows, numPartitions=partitions)
-        .withColumn("key", F.xxhash64(F.lit(profile.seed).cast("bigint"), "id"))
-        .withColumns(
-            {
-                "ts": F.timestamp_add(
-                    "MILLISECOND", F.col("id") * profile.period_ms, wall_time(profile.start)
-                ),
-                "half": F.shiftright(length, 1) + 1,
-                "marker": F.when(has_marker, _marker(profile.pattern)).otherwise(""),
-            }
-        )
-        .withColumn("noise", _noise(F.col("half")))
+    keyed = spark.range(rows, numPartitions=partitions).withColumn(
+        "key", F.xxhash64(F.lit(profile.seed).cast("bigint"), "id")
     )
-    halves = F.left("noise", "half"), F.right("noise", "half")
-    return drawn.select(
+    ts = F.timestamp_add("MILLISECOND", F.col("id") * profile.period_ms, wall_time(profile.start))
+    has_marker = draw_fraction(F.col("key"), F.lit("marker")) < profile.frequency
+    return with_messages(keyed, profile, has_marker).select(
         "id",
-        "ts",
-        F.col("ts").cast("date").alias("log_date"),
+        ts.alias("ts"),
+        ts.cast("date").alias("log_date"),
         F.lit(profile.thread).alias("thread"),
         _level(profile).alias("level"),
-        F.concat(halves[0], "marker", halves[1]).alias("message"),
+        F.lit(profile.logger).alias("logger"),
+        "message",
         F.length("marker").alias("injected_len"),
     )
 
 
+def with_messages(rows: DataFrame, profile: LoadProfile, has_marker: Column) -> DataFrame:
+    """Add a random ``message`` and the ``marker`` inside it, both drawn from the column ``key``."""
+    length = max(profile.min_length, SHORTEST_LENGTH) + _index(profile.length_span, "length")
+    message = F.concat(F.left("noise", "half"), "marker", F.right("noise", "half"))
+    return (
+        rows.withColumn("half", F.shiftright(length, 1) + 1)
+        .withColumn("marker", F.when(has_marker, _marker(profile.pattern)).otherwise(""))
+        .withColumn("noise", _noise(F.col("half")))
+        .withColumn("message", message)
+        .drop("half", "noise")
+    )
+
+
 def _index(size: int | Column, purpose: str, *steps: Column) -> Column:
     return draw_index(size, F.col("key"), F.lit(purpose), *steps)
 

@@ -28,6 +28,8 @@ SCHEMAS = {
         "setting_id BIGINT, setting_name STRING, interval_s INT, levels ARRAY<STRING>, "
         "match_pattern STRING"
     ),
+    "raw_files": "file_id BIGINT, host_id BIGINT, file_name STRING, shipped_at TIMESTAMP_NTZ",
+    "raw_blocks": "file_id BIGINT, block_no BIGINT, data BINARY",
 }
 
 

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.walltime import epoch_minute
+from logloom.storage.blocks import lay_out_files
 from logloom.storage.paths import Location
+from logloom.storage.text import BYTE_ORDER_MARK
 from logloom.storage.workspace import scratch_folder
+from logloom.streaming.following import FollowedReports
 from logloom.streaming.job import LiveJob
 
 
@@ -18,8 +21,6 @@ def replay(rows: DataFrame, job: LiveJob, deliveries: int = 3, as_text: bool = F
     """
     if deliveries < 1:
         raise ValueError(f"deliveries must be at least 1, got {deliveries}")
-    if job.files_per_batch:
-        raise ValueError("the files of a delivery have no order, so files_per_batch must be unset")
     spark = job.spark
     minute = epoch_minute(F.col("shipped_at"))
     shares = [part / deliveries for part in range(deliveries)]
@@ -31,7 +32,10 @@ def replay(rows: DataFrame, job: LiveJob, deliveries: int = 3, as_text: bool = F
     inbox.make_folder()
     with scratch_folder(spark, "deliveries") as staged:
         if as_text:
-            numbered.select("line", "delivery").write.partitionBy("delivery").text(staged)
+            # A reader drops a byte order mark that opens a file, so none may come to stand there.
+            guard = F.when(F.col("line").startswith(BYTE_ORDER_MARK), "\n")
+            texts = numbered.select(F.concat_ws("", guard, "line"), "delivery")
+            texts.write.partitionBy("delivery").text(staged)
         else:
             numbered.write.partitionBy("delivery").parquet(staged)
         for part in range(deliveries):
@@ -39,6 +43,17 @@ def replay(rows: DataFrame, job: LiveJob, deliveries: int = 3, as_text: bool = F
             if files.exists():
                 files.move_to(inbox / f"delivery-{part}")
             if part < deliveries - 1:
-                job.run(more_follows=True)
+                job.run()
     job.finish()
     return job.read()
+
+
+def replay_growth(blocks: DataFrame, job: FollowedReports, deliveries: int = 3) -> DataFrame:
+    """Let the files of the table raw_blocks grow in steps, running the job anew after each."""
+    number = F.col("block_no").cast("double")
+    extents = blocks.groupBy("file_id").agg(F.min(number).alias("low"), F.max(number).alias("high"))
+    share = F.zeroifnull(F.try_divide(number - F.col("low"), F.col("high") - F.col("low")))
+    for step in range(1, deliveries + 1):
+        lay_out_files(blocks.join(extents, "file_id").where(share <= step / deliveries), job.logs)
+        job.run()
+    return job.read()

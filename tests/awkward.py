@@ -69,6 +69,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "log_records": _resent(rng, _records(rng)),
         "saved_counts": _resent(rng, _saved_counts(rng)),
         "outages": _outages(rng),
+        "raw_files": [(n, 1, FILE_NAMES[n], BUSY_MOMENTS[0] if n else None) for n in range(-1, 8)],
+        "raw_blocks": _resent(rng, _blocks(rng)),
         "log_hosts": [
             (1, "h1", "web", "north"),
             (2, "h2", "web", "NORTH"),
@@ -118,6 +120,20 @@ def _lines(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _blocks(rng: random.Random) -> list[tuple]:
+    """Files cut anywhere, with gaps in their numbers. File 7 is empty, and file 9 is not listed."""
+    mark, endings = b"\xef\xbb\xbf", [b"\n", b"\r\n", b"\r", b"\xe9\n", b"\xf0\x9f\r"]
+    files = {5: mark, 6: mark + b"\r\r\n\n"}
+    for file_id in (-1, 0, 1, 2, 3, 4, 9):
+        lines = b"".join(_line(rng).encode() + rng.choice(endings) for _ in range(40))
+        files[file_id] = mark * (file_id % 3) + lines + b"00:00:00 ERROR" * (file_id % 2)
+    rows = []
+    for file_id, data in files.items():
+        cuts = [0, *sorted(rng.choices(range(len(data)), k=12)), len(data)]
+        rows += [(file_id, 3 * n, data[cuts[n] : cuts[n + 1]]) for n in range(len(cuts) - 1)]
+    return rows
+
+
 def _listings(rng: random.Random, lines: list[tuple]) -> list[tuple]:
     rows = []
     for file_id in range(1, 30):
