@@ -1,6 +1,7 @@
 """Named queries: each corpus operator over a folder of tables, reduced to a row per document."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def stated_sql(name: str) -> str | None:
+    """DuckDB SQL over views of the corpus tables that gives a query's rows, if SQL can."""
+    file = files(__package__) / "sql" / f"{name}.sql"
+    return file.read_text(encoding="utf-8") if file.is_file() else None
+
+
 def standard_toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """The model that a folder's documents and labels teach, without the held-out ones."""
     labels = _training_labels(spark, sf_dir, "toxic", TOXICITY_HELD_OUT)
