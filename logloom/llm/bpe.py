@@ -6,12 +6,10 @@ from it without being shuffled. The rare words that it lacks are replayed togeth
 """
 
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +18,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, Stru
 from logloom.llm.arrays import Batches, binary_array, bounds_of, chunks, flat_bytes, list_array
 from logloom.llm.corpus import BROADCAST_BYTES, id_and_text
 from logloom.llm.merge_replay import Ranks, merge_table, replay_merges
+from logloom.llm.pretokens import SPLIT_PATTERN, Splitter, splitter
 from logloom.storage.workspace import materialize, scratch_folder
 
-# How the public 50,000-token byte-level vocabularies split a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _CHUNK_BYTES = 1 << 21
 
 
@@ -46,17 +42,17 @@ def encode(
     """
     context = docs.sparkSession.sparkContext
     texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    splitter, vocabulary = regex.compile(pattern), context.broadcast((ranks, merge_table(ranks)))
-    lexicon = context.broadcast(_lexicon(texts, splitter, vocabulary, lexicon_bytes))
+    split, vocabulary = splitter(pattern), context.broadcast((ranks, merge_table(ranks)))
+    lexicon = context.broadcast(_lexicon(texts, split, vocabulary, lexicon_bytes))
 
     def spell(batches: Batches) -> Batches:
         known_words, known_ids = lexicon.value
         for batch in chunks(batches, size=_CHUNK_BYTES):
-            split = [pa.array(splitter.findall(t), pa.string()) for t in batch["text"].to_pylist()]
-            words = pa.concat_arrays(split).dictionary_encode()
+            occurrences, word_bounds = split(batch["text"])
+            words = occurrences.dictionary_encode()
             spellings = _spellings(words.dictionary, known_words, known_ids, vocabulary)
             spelled = spellings.take(words.indices)
-            bounds = spelled.offsets.to_numpy()[bounds_of([len(text) for text in split])]
+            bounds = spelled.offsets.to_numpy()[word_bounds]
             ids = (binary_array if packed else list_array)(spelled.values.to_numpy(), bounds)
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
 
@@ -78,20 +74,19 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
 
 def _lexicon(
-    texts: DataFrame, splitter: regex.Pattern, vocabulary: Broadcast, most_bytes: int
+    texts: DataFrame, split: Splitter, vocabulary: Broadcast, most_bytes: int
 ) -> tuple[pa.Array, pa.Array]:
     """The words that recur in most batches, as many as fit in ``most_bytes``, and their ids."""
 
     def distinct_words(batches: Batches) -> Batches:
         for batch in chunks(batches, size=_CHUNK_BYTES):
-            words = set(chain.from_iterable(map(splitter.findall, batch["text"].to_pylist())))
-            yield pa.record_batch({"word": pa.array(words, pa.string())})
+            yield pa.record_batch({"word": split(batch["text"])[0].unique()})
 
     def replay(batches: Batches) -> Batches:
         for batch in chunks(batches, "word"):
             yield batch.append_column("ids", _replayed(batch["word"], vocabulary))
 
-    counts = texts.select("text").mapInArrow(distinct_words, "word string").groupBy("word").count()
+    counts = texts.select("text").mapInArrow(distinct_words, "word binary").groupBy("word").count()
     tier = F.floor(4 * F.log2("count")).alias("tier")
     with scratch_folder(texts.sparkSession, "words") as scratch:
         recurring = materialize(counts.where(F.col("count") > 1).select("word", tier), scratch)
@@ -103,7 +98,7 @@ def _lexicon(
             if total <= most_bytes:
                 fitting.append(number)
         chosen = recurring.where(F.col("tier").isin(fitting)).select("word")
-        table = chosen.mapInArrow(replay, "word string, ids array<int>").toArrow()
+        table = chosen.mapInArrow(replay, "word binary, ids array<int>").toArrow()
     return table["word"].combine_chunks(), table["ids"].combine_chunks().cast(pa.list_(pa.int32()))
 
 

@@ -4,9 +4,14 @@ import base64
 import hashlib
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import combinations
 
+import tiktoken
+
+from logloom.llm.pretokens import SPLIT_PATTERN
+
 Texts = dict[int, str | None]
 
 BASE_PATTERNS = {
@@ -25,6 +30,11 @@ def sha256(content: str | bytes) -> str:
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
+def library_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    own = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return own.encode_ordinary
+
+
 def near_duplicates(texts: Texts, width: int, threshold: Fraction = Fraction(4, 5)) -> dict:
     sets = {}
     for doc_id, text in texts.items():
