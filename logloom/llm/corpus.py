@@ -63,10 +63,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (checksum % folds).eqNullSafe(fold)
 
 
+def is_small(table: DataFrame, row_bytes: int | Column) -> bool:
+    """Measure whether a stored table is within ``BROADCAST_BYTES``."""
+    (size,) = table.agg(F.sum(F.lit(row_bytes))).first()
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: int | Column) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast if it is within ``BROADCAST_BYTES``.
+    """Mark a stored table for broadcast if it ``is_small``, and else for a join by shuffle.
 
-    Texts that are joined to it can then stay where they are. A larger table is joined by shuffle.
+    Texts that are joined to a small table can stay where they are.
     """
-    (size,) = table.agg(F.sum(F.lit(row_bytes))).first()
-    return table.hint("broadcast" if (size or 0) <= BROADCAST_BYTES else "merge")
+    return table.hint("broadcast" if is_small(table, row_bytes) else "merge")

@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import Batches, chunks
-from logloom.llm.corpus import broadcast_if_small, fold_case, id_and_text, typed, unique_documents
+from logloom.llm.corpus import fold_case, id_and_text, is_small, typed, unique_documents
 from logloom.llm.shingle_sets import shingle_sets
 from logloom.llm.sieve import empty_sieve, marks, passing
 from logloom.llm.spans import merge_spans
 from logloom.llm.words import NOT_ALPHANUMERIC, PLAIN_WORDS, Words, split_words
+from logloom.operators.groups import join_group_table
 from logloom.storage.workspace import materialize, scratch_folder
 
 
@@ -57,14 +58,12 @@ def find_contamination(
         occurrences = _with_shingles(scanned.where(F.col("context").isNotNull()))
         share = Fraction(containment).limit_denominator(10**6)
         prefixes = materialize(_prefixes(windows, occurrences, width, share), scratch)
-        window_bytes = 64 + 2 * F.octet_length("window")
-        candidates = occurrences.join(broadcast_if_small(prefixes, window_bytes), "shingle")
+        candidates = _join_prefixes(occurrences, prefixes)
         hits = materialize(_verified(_stretches(candidates, max_shift), max_shift), scratch)
 
         spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
         item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-        item_bytes = window_bytes + F.coalesce(F.octet_length("item_id"), F.lit(0))
-        sources = hits.join(broadcast_if_small(windows, item_bytes), "window")
+        sources = hits.select("doc_id", F.explode("item_ids").alias("item_id"))
         result = (
             scanned.where(F.col("context").isNull())
             .select("doc_id", "n_words")
@@ -76,8 +75,9 @@ def find_contamination(
 
 
 def _windows(items: DataFrame, length: int) -> DataFrame:
-    """Distinct rows (item_id, window), the words being joined by spaces."""
-    return items.select("item_id", F.explode(_slices("words", length)).alias("window")).distinct()
+    """Rows (window, item_ids), the words being joined by spaces."""
+    windows = items.select("item_id", F.explode(_slices("words", length)).alias("window"))
+    return windows.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _scan(texts: DataFrame, items: DataFrame, width: int, window: int) -> DataFrame:
@@ -149,9 +149,10 @@ def _with_shingles(occurrences: DataFrame) -> DataFrame:
 
 
 def _prefixes(windows: DataFrame, occurrences: DataFrame, width: int, share: Fraction) -> DataFrame:
-    """Rows (shingle, offset, window, needed): one more of the rarest than a hit may lack."""
-    sets = windows.select("window").distinct().withColumn("words", F.split("window", " "))
-    shingles = sets.select("window", F.posexplode(_slices("words", width)).alias("offset", "shingle"))
+    """A row for each window's rarest shingles: one more of them than a hit may lack."""
+    sets = windows.withColumn("words", F.split("window", " "))
+    placed = F.posexplode(_slices("words", width)).alias("offset", "shingle")
+    shingles = sets.select("window", placed)
     counted = shingles.join(occurrences.groupBy("shingle").count(), "shingle", "left")
     same_set = Window.partitionBy("window")
     size = F.count("*").over(same_set)
@@ -164,7 +165,15 @@ def _prefixes(windows: DataFrame, occurrences: DataFrame, width: int, share: Fra
     )
     in_prefix = F.col("rank") <= F.col("size") - F.col("needed") + 1
     present = ranked.where(in_prefix & F.col("count").isNotNull())
-    return present.select("shingle", "offset", "window", "needed")
+    return present.drop("rank", "size").join(windows, "window")
+
+
+def _join_prefixes(occurrences: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """By broadcast if the prefixes are small, and else with the commonest shingles salted."""
+    text = F.concat("window", "shingle", F.array_join("item_ids", ""))
+    if is_small(prefixes, 96 + F.octet_length(text) + 16 * F.size("item_ids")):
+        return occurrences.join(F.broadcast(prefixes), "shingle")
+    return join_group_table(occurrences, prefixes, "shingle", "count", ["doc_id", "position"])
 
 
 def _stretches(candidates: DataFrame, max_shift: int) -> DataFrame:
@@ -183,7 +192,7 @@ def _stretches(candidates: DataFrame, max_shift: int) -> DataFrame:
 
 
 def _verified(stretches: DataFrame, max_shift: int) -> DataFrame:
-    """Rows (doc_id, start, end, window) for the stretches that hold enough of their window."""
+    """Rows (doc_id, start, end, item_ids) for the stretches that hold enough of their window."""
     width = F.col("width").cast("int")
     last = F.col("length") - width + 1
 
@@ -194,7 +203,7 @@ def _verified(stretches: DataFrame, max_shift: int) -> DataFrame:
 
     held = F.size(F.filter(F.sequence(F.lit(1), last), is_held))
     end = (F.col("start") + F.col("length")).alias("end")
-    return stretches.where(held >= F.col("needed")).select("doc_id", "start", end, "window")
+    return stretches.where(held >= F.col("needed")).select("doc_id", "start", end, "item_ids")
 
 
 def _words(folded: Column) -> Column:

@@ -25,7 +25,7 @@ CLASSIFIERS = [(fit_toxicity, score_toxicity), (fit_quality, score_quality)]
 
 
 def remark(rng: random.Random, is_toxic: bool) -> str:
-    """Toxic by one word, by a pair, or by a pair that skips a word. Clean ones reorder the pairs."""
+    """Toxic by a word, a pair, or a pair that skips a word. Clean ones reorder the pairs."""
     filler = f"f{rng.randrange(10**6)}"
     phrases = ["grobnik", "go away", f"you {filler} turnip"]
     harmless = ["kind", "away go", f"turnip {filler} you"]
@@ -62,7 +62,8 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     texts[600], junk[600] = page(rng, 59, passages=60), 59
     docs = documents(spark, texts)
     parameters = fit_quality(docs, labels(spark, [(n, int(junk[n] is None)) for n in range(400)]))
-    for n, (score, attention) in by_id(score_quality(docs.where("doc_id >= 400"), parameters)).items():
+    unseen = by_id(score_quality(docs.where("doc_id >= 400"), parameters))
+    for n, (score, attention) in unseen.items():
         assert (score >= 0.3) == (junk[n] is None)
         assert junk[n] in (None, np.argmax(attention))
         assert sum(attention) == pytest.approx(1, abs=1e-5)

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from logloom.llm import decontamination, sieve
+from logloom.llm import corpus, decontamination, sieve
 from logloom.llm.decontamination import find_contamination
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents, prose, with_clashes
@@ -42,9 +42,11 @@ def test_ten_words_in_order_are_a_hit_but_not_nine_nor_ten_across_texts(spark):
     assert {doc_id: row[1] for doc_id, row in found.items() if row[1]} == {1: [(1, 11)]}
 
 
-@pytest.mark.parametrize("most_slots", [1 << 22, 2])
-def test_many_overlaps_match_brute_force_even_if_the_sieve_is_full(spark, monkeypatch, most_slots):
-    monkeypatch.setattr(sieve, "_MOST_SLOTS", most_slots)
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_many_overlaps_match_brute_force_for_any_benchmark(spark, monkeypatch, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(sieve, "_MOST_SLOTS", 2)
+        monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
     rng = random.Random(1)
     items = [(n, prose(rng, rng.randint(3, 16), vocabulary=4)) for n in range(40)]
     texts = {n: prose(rng, rng.randint(0, 60), vocabulary=4) for n in range(200)}

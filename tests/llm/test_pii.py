@@ -12,8 +12,8 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, odd_documents, prose
 from tests.support import plan_of, tuples
 
 SPAN = ("doc_id", "kind", "start", "end")
-PIECES = ["a", "Zz", "_", "@", "@b.c", ".", ".", "-", " ", " ", "+", "+1", "(", ")", "😀", "é", "\n"]
-PIECES += ["0", "25", "255", "256", "007", "1.2.3", "4111 1111", "11111111", "555-0100"]
+PIECES = ["a", "Zz", "_", "@", "@b.c", ".", ".", "-", " ", " ", "+", "+1", "(", ")", "😀", "é"]
+PIECES += ["\n", "0", "25", "255", "256", "007", "1.2.3", "4111 1111", "11111111", "555-0100"]
 
 # In these, # stands for a digit, and the braces mark personal data.
 PERSONAL = [
@@ -44,7 +44,7 @@ def test_verified_spans_equal_those_of_the_plain_patterns(spark):
     texts = {n: "".join(rng.choices(PIECES, k=rng.randint(0, 40))) for n in range(4000)}
     texts[-1] = "😀a@b.c_d@e.f 0000255.0.0.1.2.3.4.5 +4111 1111 1111 1111 4111111111111111@x.y"
     candidates = propose_spans(documents(spark, texts))
-    expected = [(n, *span) for n, text in texts.items() for span in brute_force.verified_spans(text)]
+    expected = [(n, *span) for n in texts for span in brute_force.verified_spans(texts[n])]
     assert {span[1] for span in expected} == set(brute_force.BASE_PATTERNS)
     assert tuples(candidates.where("is_verified").select(*SPAN)) == sorted(expected)
     assert not re.search("Python|Pandas|InArrow", plan_of(candidates))

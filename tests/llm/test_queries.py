@@ -110,14 +110,14 @@ def test_models_are_accurate_on_held_out_rows_and_never_see_their_labels(
 def test_each_stage_of_the_pipeline_works_on_what_the_last_kept(spark, folder, texts):
     scores = by_id(queries.toxicity_scores(spark, folder))
     items = list(column(folder, "benchmark", "text").items())
-    verdicts = [
+    decisions = [
         lambda left: {n: not scores[n][2] for n in left},
         lambda left: {n: row[2] for n, row in brute_force.exact_duplicates(left).items()},
         lambda left: {n: row[2] for n, row in brute_force.near_duplicates(left, 5).items()},
         lambda left: {n: not row[1] for n, row in brute_force.contamination(left, items).items()},
     ]
-    for verdict in verdicts:
-        stays = verdict(texts)
+    for decide in decisions:
+        stays = decide(texts)
         assert not all(stays.values())
         texts = {n: text for n, text in texts.items() if stays[n]}
     encode = library_encoder(queries.standard_ranks())

@@ -43,7 +43,7 @@ def test_a_known_prefix_is_neither_sent_nor_compared_again():
 
 
 @THOROUGH
-@given(st.lists(FEW_LETTERS, max_size=6), st.integers(1, 24), st.sampled_from([0, 1 << 31, 1 << 32]))
+@given(st.lists(FEW_LETTERS, max_size=6), st.integers(1, 24), st.sampled_from([0, 2**31, 2**32]))
 def test_sparse_suffixes_find_every_repeat_whichever_keys_are_crowded(pieces, window, crowded):
     texts = dict(enumerate([*pieces, "".join(pieces), "b".join(pieces[::-1])]))
     spans, buckets, covered = [], defaultdict(list), defaultdict(set)
@@ -77,7 +77,7 @@ def test_boilerplate_and_copies_match_brute_force_in_bounded_buckets(spark):
     rng = random.Random(2)
     boilerplate, copied = prose(rng, 60), prose(rng, 90)
     texts = {
-        n: copied if n % 3 == 0 else " ".join([prose(rng, 40), boilerplate[n % 9 :], prose(rng, 40)])
+        n: copied if n % 3 == 0 else f"{prose(rng, 40)} {boilerplate[n % 9 :]} {prose(rng, 40)}"
         for n in range(1800)
     }
     docs = documents(spark, texts)

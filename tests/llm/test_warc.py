@@ -33,8 +33,8 @@ def test_odd_payloads_come_back_whole(spark, tmp_path):
 
 
 def test_ties_rows_without_ids_small_payloads_and_odd_urls(spark, tmp_path):
-    rows = [(2, "", "long"), (2, "", "long"), (None, "x", "long"), (3, "http://a/é b\r\nX: y", "long")]
-    rows += [(4, "x", "abc"), (5, "x", "abc")]
+    rows = [(2, "", "long"), (2, "", "long"), (None, "x", "long")]
+    rows += [(3, "http://a/é b\r\nX: y", "long"), (4, "x", "abc"), (5, "x", "abc")]
     write_archive(pages(spark, rows), str(tmp_path), min_revisit_bytes=4)
     assert tuples(read_archive(spark, str(tmp_path)).select("page_id", "url", "refers_to")) == [
         (None, "x", None),
