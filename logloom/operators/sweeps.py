@@ -38,28 +38,27 @@ def interval_counts_by_settings(lines: DataFrame, settings: DataFrame) -> DataFr
 
     Words are counted per second first, and only these counts are multiplied by the settings.
     """
-    return roll_up_seconds(hits_per_second(lines, settings), settings)
-
-
-def hits_per_second(lines: DataFrame, settings: DataFrame) -> DataFrame:
-    """Rows (level, second, n) for the level words of all usable settings."""
-    wanted = _one_row_per_level(screen_interval_settings(settings), "interval_s")
     tokens = lines.select("line", F.explode(space_tokens(F.col("line"))).alias("level"))
-    return (
-        tokens.join(wanted, "level", "semi")
+    per_second = (
+        tokens.join(interval_words(settings), "level", "semi")
         .withColumn("second", second_of_day(F.col("line")))
         .groupBy("level", "second")
         .agg(F.count("second").alias("n"))
         .where("n > 0")
     )
+    return roll_up_seconds(per_second, settings)
+
+
+def interval_words(settings: DataFrame) -> DataFrame:
+    """Rows (setting_id, interval_s, level) for the words of each usable setting."""
+    return _one_row_per_level(screen_interval_settings(settings), "interval_s")
 
 
 def roll_up_seconds(per_second: DataFrame, settings: DataFrame) -> DataFrame:
-    """The interval report of each usable setting, from its ``hits_per_second``."""
-    wanted = _one_row_per_level(screen_interval_settings(settings), "interval_s")
+    """The interval report of each usable setting, from hits as rows (level, second, n)."""
     interval = F.col("interval_s")
     counts = (
-        per_second.join(wanted, "level")
+        per_second.join(interval_words(settings), "level")
         .withColumn("bucket", bucket_of(F.col("second"), interval))
         .groupBy("setting_id", "interval_s", "bucket", "level")
         .agg(F.sum("n").alias("n"))

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.clock import second_of_day
+from logloom.functions.tokens import space_tokens
 from logloom.operators import sweeps
 from logloom.settings import ERROR
 from logloom.sources.byte_ranges import SPLIT_BYTES, list_files, read_located_lines
 from logloom.storage.paths import check_apart
 from logloom.storage.snapshots import SnapshotTable
 from logloom.storage.tables import store_table
-from logloom.storage.workspace import materialize, scratch_folder
 
 _log = logging.getLogger(__name__)
 
@@ -72,7 +73,7 @@ class FollowedReports:
 
     def _run_batch(self) -> None:
         self._count_new_lines()
-        per_second = self._progress.read().where(F.col("path").isNull())
+        per_second = self._progress.read().where(F.col("second").isNotNull())
         self._reports.replace(sweeps.roll_up_seconds(per_second, self.settings))
         errors = sweeps.roll_up_seconds(per_second, self._error_settings)
         order = Window.partitionBy("setting_id").orderBy(F.desc("n"), "bucket")
@@ -83,13 +84,22 @@ class FollowedReports:
         sizes = list_files(self.spark, self.logs).drop("changed_at")
         files = sizes.join(before.select("path", "start"), "path", "left").fillna({"start": 0})
         finished = read_located_lines(files, self.split_bytes).dropna(subset="next_offset")
-        with scratch_folder(self.spark, "lines") as scratch:
-            lines = materialize(finished.drop("byte_offset"), scratch)
-            counts = sweeps.hits_per_second(lines, self.settings.unionByName(self._error_settings))
-            positions = lines.select("path", F.col("next_offset").alias("start"))
-            self._progress.replace(
-                before.unionByName(counts, allowMissingColumns=True)
-                .unionByName(positions, allowMissingColumns=True)
-                .groupBy("path", "level", "second")
-                .agg(F.max("start").alias("start"), F.sum("n").alias("n"))
-            )
+        self._progress.replace(
+            before.unionByName(self._progress_of(finished))
+            .groupBy("path", "level", "second")
+            .agg(F.max("start").alias("start"), F.sum("n").alias("n"))
+        )
+
+    def _progress_of(self, lines: DataFrame) -> DataFrame:
+        """A row for each line's end and one for each of its hits, so the lines are read once."""
+        line, level = F.col("line"), F.col("level")
+        wanted = sweeps.interval_words(self.settings.unionByName(self._error_settings))
+        is_hit = F.array_contains(wanted.agg(F.collect_set(level)).scalar(), level)
+        tokens = lines.withColumn("level", F.explode(F.array_prepend(space_tokens(line), None)))
+        return tokens.where(level.isNull() | is_hit).select(
+            F.when(level.isNull(), F.col("path")).alias("path"),
+            F.when(level.isNull(), F.col("next_offset")).alias("start"),
+            level,
+            F.when(level.isNotNull(), second_of_day(line)).alias("second"),
+            F.lit(1).alias("n"),
+        )
