@@ -109,7 +109,7 @@ def _candidates(signed: DataFrame, most: int, draws: int, scratch: str) -> DataF
         .join(members.groupBy("bucket").count(), "bucket")
     )
     met = join_group_table(members, materialize(leaders, scratch), "bucket", "count", ["outage_id"])
-    # Of sets that are known to share the same templates with an outage, the smallest are most alike.
+    # Of sets that share the same templates with an outage, the smallest are most like it.
     in_time = F.filter("leaders", lambda past: past["past_end"] <= F.col("started_at"))
     smallest = F.explode(F.slice(in_time, 1, 2 * most)["past_id"])
     return met.select("outage_id", smallest.alias("past_id")).distinct()

@@ -10,8 +10,8 @@ WITH starts AS (
     FROM log_lines
 ),
 clocked AS (
-    SELECT *, concat_ws(':', found.h, found.m, found.s) || '.' || rpad(coalesce(found.ms, ''), 3, '0')
-        AS clock
+    SELECT *, concat_ws(':', found.h, found.m, found.s) || '.'
+        || rpad(coalesce(found.ms, ''), 3, '0') AS clock
     FROM starts
 )
 SELECT file_id, byte_offset,

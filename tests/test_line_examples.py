@@ -59,8 +59,9 @@ def test_a_line_is_marked_by_five_repeats_in_its_last_token(answer):
 
 
 def test_history_counts_each_runs_line_once(answer):
-    texts = [(1, "0 ERROR,1"), (1, "0 ERROR,1"), (2, "0 ERROR,1"), (2, "0 INFO,6 "), (2, "7 WARN,0")]
-    saved = [(run, "all", text, None) for run, text in [*texts, (2, "0 WARN,-1")]]
+    texts = [(1, "0 ERROR,1"), (1, "0 ERROR,1"), (2, "0 ERROR,1"), (2, "0 INFO,6 ")]
+    texts += [(2, "7 WARN,0"), (2, "0 WARN,-1")]
+    saved = [(run, "all", text, None) for run, text in texts]
     lines = resent("00:00:00 INFO", "00:00:02 ERROR", "00:00:03 ERROR")
     assert answer("compare_with_saved_counts", log_lines=lines, saved_counts=saved) == [
         (0, 3, 1, 1 / 3, 8, 2, 0.25),

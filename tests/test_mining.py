@@ -63,8 +63,8 @@ def test_precedents_are_true_and_nearly_the_best(spark, request, tables):
             troubles[host_id].append((ts, template))
     outages = duckdb_tuples(folder, "FROM outages")
     sets = {
-        outage_id: {text for ts, text in troubles[host_id] if start <= ts < (end or dt.datetime.max)}
-        for outage_id, host_id, start, end, _ in outages
+        outage_id: {text for ts, text in troubles[host] if start <= ts < (end or dt.datetime.max)}
+        for outage_id, host, start, end, _ in outages
     }
     possible = defaultdict(dict)
     for own, _, start, _, _ in outages:

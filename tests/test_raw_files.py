@@ -119,10 +119,11 @@ def test_following_resumes_after_a_stop_and_rereads_nothing(spark, tmp_path, cap
         job.run()
         return job
 
-    assert tuples(after(b"00:00:01 \xc3\xa9\r00:01:00 \xc3").read()) == [(1, 0, "0:0:0", "é", 1)]
+    cut_in_a_character = "00:00:01 é\r00:01:00 é".encode()[:-1]
+    assert tuples(after(cut_in_a_character).read()) == [(1, 0, "0:0:0", "é", 1)]
     assert "setting 2 (b) is rejected: interval_below_1" in caplog.text
     grown = "09:09:09 é\r00:01:00 é é\r".encode()
-    with mock.patch.object(CommitNotes, "add", side_effect=OSError("stop")), pytest.raises(OSError):
+    with mock.patch.object(CommitNotes, "add", side_effect=OSError), pytest.raises(OSError):
         after(grown)
     after(grown)
     assert tuples(after(grown + "\n00:02:00 é".encode()).error_rankings()) == [
@@ -158,7 +159,7 @@ def test_repaired_logs_pass_a_strict_run_and_need_no_second_repair(spark, tmp_pa
     repaired = intake.repair_to_text(frame(spark, "log_lines", rows[::-1] * 2), logs, quarantine)
     expected = [(status, mended or text) for text, status, mended in REPAIRS]
     assert [row[2:] for row in tuples(repaired)] == expected
-    assert text_of(logs) == "".join(f"{line}\n" for status, line in expected if status != "set_aside")
+    assert text_of(logs) == "".join(f"{line}\n" for fate, line in expected if fate != "set_aside")
     assert tuples(spark.read.parquet(quarantine)) == [(*row[:2], row[4]) for row in rows[4:6]]
     assert main(["intervals", logs, f"{tmp_path}/1", f"{tmp_path}/2", "--strict"]) == 0
     assert tuples(repair_clocks(repaired).drop("status")) == tuples(repaired.drop("status"))

@@ -1,5 +1,6 @@
 """Queries over records, on boundary cases that are worked out by hand. All rows are made up."""
 
+from collections import Counter
 from math import log, sqrt
 
 from pytest import approx
@@ -32,7 +33,7 @@ def test_error_bursts_join_adjacent_intervals_only(answer):
 
 def test_error_spikes_need_three_errors_and_look_back_sixty_minutes(answer):
     counts = {(1, 0): 60, (1, 60): 3, (2, 0): 60, (2, 61): 3, (3, 0): 2, (4, 0): 60, (4, 1): 25}
-    rows = [(at(minutes=m), "ERROR", "x", host) for (host, m), n in counts.items() for _ in range(n)]
+    rows = [(at(minutes=m), "ERROR", "x", host) for host, m in Counter(counts).elements()]
     assert answer("error_spikes", log_records=records(*rows)) == [
         (1, at(), 60, 0, 0),
         (2, at(), 60, 0, 0),
@@ -224,7 +225,7 @@ def test_a_precedent_ended_by_the_start_and_shares_a_template(answer):
         (at(days=3), "ERROR", "net", 2),
         (at(11), "INFO", "slow", 2),
     )
-    tickets = [(1, 1, at(0), at(10), "Disk"), (2, 2, at(10), None, None), (3, 1, at(0), at(11), "x")]
+    tickets = [(1, 1, at(0), at(10), "Disk"), (2, 2, at(10), None, ""), (3, 1, at(0), at(11), "")]
     assert answer("similar_past_outages", log_records=rows, outages=tickets) == [
         (2, 1, 1, 1 / 3, "Disk")
     ]

@@ -205,8 +205,9 @@ def test_overtaken_records_are_counted_or_set_aside_once(spark, site):
     site.deliver("log_records", [counted, late, record(3, at(minutes=20))])
     job().run()
     far_behind, late_and_behind = record(4, at(minutes=5)), record(5, at(), delay_s=1195)
+    still_open = record(6, at(minutes=9))
     for _ in range(2):
-        site.deliver("log_records", [counted, far_behind, late_and_behind, record(6, at(minutes=9))])
+        site.deliver("log_records", [counted, far_behind, late_and_behind, still_open])
         job().run()
         site.forget_last_batch()
     job().finish()
@@ -270,8 +271,8 @@ def test_a_stop_between_any_two_commits_loses_and_repeats_nothing(site, commits_
 
 def test_a_pair_is_found_however_far_its_files_were_overtaken(site):
     warning, error = record(1, at(59), "WARN"), record(2, at(64), "ERROR")
-    late = record(4, at(60), "ERROR", delay_s=601)
-    for delivery in ([error, record(3, at(days=1), "WARN")], [warning, late], [warning, error, late]):
+    next_day, late = record(3, at(days=1), "WARN"), record(4, at(60), "ERROR", delay_s=601)
+    for delivery in ([error, next_day], [warning, late], [warning, error, late]):
         site.deliver("log_records", delivery)
         site.job(LiveEscalations).run()
     site.forget_last_batch()

@@ -112,7 +112,7 @@ def test_only_departures_from_the_mix_of_that_hour_are_flagged(spark):
 
 
 def test_at_a_million_lines_an_hour_real_changes_are_flagged_and_noise_is_not(spark):
-    usual = {"INFO request": 974_900, "INFO heartbeat": 15_000, "ERROR lost": 10_000, "INFO tick": 100}
+    usual = {"INFO get": 974_900, "INFO heartbeat": 15_000, "ERROR lost": 10_000, "INFO tick": 100}
     planted = {
         at(days=1): {"ERROR lost": 25_000},
         at(days=2): {"INFO heartbeat": 0},
