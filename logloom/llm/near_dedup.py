@@ -21,16 +21,13 @@ from pyspark.sql import functions as F
 from logloom.functions.draws import draw_index
 from logloom.llm.corpus import broadcast_if_small, id_and_text, unique_documents
 from logloom.llm.linking import smallest_reachable
-from logloom.llm.shingle_sets import (
-    compare_leaves,
-    confirm_links,
-    sketch_sets,
-    where_signatures_agree,
-)
+from logloom.llm.shingle_sets import compare_leaves, confirm_links, sketch_sets
 from logloom.operators.groups import join_group_table
 from logloom.storage.workspace import materialize, scratch_folder
 
 _BRANCHES = 2
+_BLOCK_SIZE = 256
+_BLOCKS_PER_HELPING = 1024
 # The chance that the signatures of a pair at the threshold look too different to be confirmed.
 _SIGNATURE_MISS = 1e-6
 
@@ -43,6 +40,11 @@ class ForestShape:
     trees: int
     leaf_size: int
 
+    @property
+    def block_size(self) -> int:
+        """A node with more members may hold a crowd, which is handled in blocks of this size."""
+        return min(self.leaf_size, _BLOCK_SIZE)
+
     @property
     def root_tokens(self) -> int:
         """Tokens of the first step. A pair at the threshold shares them in one tree of three."""
@@ -80,14 +82,15 @@ def near_duplicates(
     threshold: float = 0.8,
     recall: float = 0.999,
     trees: int = 32,
-    leaf_size: int = 256,
+    leaf_size: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id, kept), the smallest doc_id of a component being kept.
 
     Words are split at ASCII white space, with A to Z lower-cased. Documents are linked if the
     Jaccard similarity of their shingle sets reaches ``threshold``, exact ties included. A pair at
-    the threshold is found with probability ``recall``, and more similar ones more surely.
+    the threshold is found with probability ``recall``, and more similar ones more surely. A forest
+    has so many ``trees``, and a node branches while over ``leaf_size`` members are unlinked.
 
     A text with fewer words than a shingle is one shingle. A null text or one without words is
     linked with nothing, and long texts count whole. Rows without a doc_id are left out, and rows
@@ -140,68 +143,60 @@ class _Search:
     def grow_forest(self, sets: DataFrame) -> int:
         """Link the sets that one forest brings together, and return its greatest depth."""
         shape, leaves = self._shape, []
-        paths = _first_step(sets, shape)
+        sketches = sets.select("doc_id", "n_shingles", "signature")
+        paths, known = _first_step(sketches, shape), self.labelled(sketches)
         for depth in count():
-            members = self._shared_nodes(paths, sets)
-            is_small = F.col("size") <= shape.leaf_size
+            members = self._shared_nodes(paths, depth)
+            is_small = F.col("size") <= shape.block_size
             leaves.append(_leaves(members.where(is_small), F.lit(0)))
             large = members.where(~is_small)
             if large.isEmpty():
                 break
-            self._confirm(self._near_pivots(large, depth))
-            large = self._with_outsiders(large)
+            self._link(_around_pivots(large, shape.block_size), known)
+            known = self._stored(self.labelled(sketches))
+            large = self._with_outsiders(large, known)
             is_settled = F.col("outsiders") <= shape.leaf_size
-            leaves.append(_leaves(large.where(is_settled), _blocks_to_meet(shape.leaf_size)))
+            leaves.append(_leaves(large.where(is_settled), _blocks_to_meet(shape.block_size)))
             if large.where(~is_settled).isEmpty():
                 break
-            paths = _next_step(large.where(~is_settled), shape)
-        members = self.labelled(reduce(DataFrame.union, leaves))
-        self._confirm(compare_leaves(members, shape.threshold, self._least_shared))
+            paths = _next_step(large.where(~is_settled).join(sketches, "doc_id"), shape)
+        self._link(reduce(DataFrame.union, leaves), known)
         return depth
 
-    def _shared_nodes(self, paths: DataFrame, sets: DataFrame) -> DataFrame:
-        """Rows (doc_id, node, size, n_shingles, signature) of the nodes with several members."""
-        sizes = paths.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        sketches = sets.select("doc_id", "n_shingles", "signature")
-        return self._stored(self._with_node_facts(paths, sizes).join(sketches, "doc_id"))
-
-    def _near_pivots(self, large: DataFrame, depth: int) -> DataFrame:
-        """Suspects around the lowest-ranked member of each node. A document follows one pivot."""
-        members = self.labelled(large)
-        rank = F.xxhash64("doc_id", F.lit(depth)).alias("rank")
-        pivot = F.min(F.struct(rank, "doc_id", "component_id", "signature")).alias("pivot")
-        pivots = members.groupBy("node", "size").agg(pivot)
-        paired = self._with_node_facts(members.drop("size"), pivots)
-        offers = paired.where(F.col("component_id") != F.col("pivot.component_id")).select(
-            "doc_id",
-            "signature",
-            "pivot.rank",
-            F.col("pivot.doc_id").alias("anchor"),
-            F.col("pivot.signature").alias("anchor_signature"),
-            _own_block(self._shape.leaf_size).alias("block"),
-        )
-        offers = where_signatures_agree(offers, "signature", "anchor_signature", self._least_shared)
-        best = F.min(F.struct("rank", "anchor", "block")).alias("best")
-        both = F.explode(F.array("doc_id", "best.anchor")).alias("doc_id")
-        return offers.groupBy("doc_id").agg(best).select("best.anchor", "best.block", both)
+    def _shared_nodes(self, paths: DataFrame, depth: int) -> DataFrame:
+        """Rows (node, doc_id, size, pivot) of the nodes with several members.
+
+        The pivot comes first in an order of all documents that is drawn anew at each depth.
+        """
+        mask = F.xxhash64(F.lit(depth))
+        pivot = F.min(F.col("doc_id").bitwiseXOR(mask)).bitwiseXOR(mask)
+        nodes = paths.groupBy("node").agg(F.count("*").alias("size"), pivot.alias("pivot"))
+        return self._stored(self._with_node_facts(paths, nodes.where(F.col("size") > 1)))
 
-    def _with_outsiders(self, large: DataFrame) -> DataFrame:
+    def _with_outsiders(self, large: DataFrame, known: DataFrame) -> DataFrame:
         """Mark each node's largest component, and drop the nodes that hold nothing else."""
-        members = self.labelled(large)
+        members = self._stored(large.join(known.select("doc_id", "component_id"), "doc_id"))
         parts = members.groupBy("node", "size", "component_id").count()
         nodes = parts.groupBy("node", "size").agg(
             F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
             (F.col("size") - F.max("count")).alias("outsiders"),
         )
-        mixed = nodes.where(F.col("outsiders") > 0)
-        return self._stored(self._with_node_facts(members.drop("size"), mixed))
-
-    def _confirm(self, suspects: DataFrame) -> None:
-        """Fetch the texts of suspects (anchor, block, doc_id), and add the links that hold."""
-        groups = suspects.select(F.xxhash64("anchor", "block").alias("group"), "doc_id").distinct()
-        groups = self._stored(self.labelled(groups))
-        if not groups.isEmpty():
-            texts = self._texts.join(broadcast_if_small(groups, row_bytes=48), "doc_id")
+        return self._with_node_facts(members.drop("size"), nodes.where(F.col("outsiders") > 0))
+
+    def _link(self, leaves: DataFrame, known: DataFrame) -> None:
+        """Compare the signatures in each leaf, then the suspects' texts, and add the true links.
+
+        A text that very many blocks need is copied for them by many tasks.
+        """
+        signed = leaves.join(known, "doc_id")
+        suspects = compare_leaves(signed, self._shape.threshold, self._least_shared)
+        groups = F.collect_set(F.xxhash64("anchor", "block")).alias("groups")
+        helping = F.floor(F.col("block") / _BLOCKS_PER_HELPING).alias("helping")
+        wanted = self._stored(suspects.groupBy("doc_id", "component_id", helping).agg(groups))
+        if not wanted.isEmpty():
+            small = broadcast_if_small(wanted, 48 + 8 * F.size("groups"))
+            fetched = self._texts.join(small, "doc_id").repartition("doc_id", "helping")
+            texts = fetched.withColumn("group", F.explode("groups")).drop("groups", "helping")
             links = confirm_links(texts, self._width, self._shape.threshold)
             self._components = smallest_reachable(self._components.union(links), self._scratch)
 
@@ -243,27 +238,36 @@ def _next_step(members: DataFrame, shape: ForestShape) -> DataFrame:
 
 
 def _leaves(members: DataFrame, block: Column) -> DataFrame:
-    return members.withColumn("block", block).select(
-        F.xxhash64("node", "block").alias("leaf"),
-        F.col("block").cast("long"),
-        "doc_id",
-        "n_shingles",
-        "signature",
+    leaf = F.xxhash64("node", "block").alias("leaf")
+    return members.withColumn("block", block).select(leaf, F.col("block").cast("long"), "doc_id")
+
+
+def _around_pivots(large: DataFrame, block_size: int) -> DataFrame:
+    """Leaves in which each document meets one pivot: the one that most of its nodes have."""
+    followers = large.groupBy("doc_id").agg(
+        F.mode("pivot", deterministic=True).alias("node"), F.max("size").alias("size")
     )
+    placed = followers.withColumn("block", _own_block(_block_count(F.col("size") / block_size)))
+    with_pivots = placed.withColumn("doc_id", F.explode(F.array("doc_id", "node")))
+    return _leaves(with_pivots, F.col("block")).distinct()
 
 
-def _block_count(leaf_size: int) -> Column:
-    """A power of two, so that a crowd is cut in the same way in most trees."""
-    return F.pow(F.lit(2), F.ceil(F.log2(F.col("size") / leaf_size))).cast("long")
+def _blocks_to_meet(block_size: int) -> Column:
+    """One block for a member of the largest component, and every block for an outsider.
 
+    Blocks grow with the number of outsiders, so these are never copied more than the others weigh.
+    """
+    outsiders = F.col("outsiders")
+    blocks = _block_count((F.col("size") - outsiders) / F.greatest(outsiders, F.lit(block_size)))
+    own = F.when(F.col("component_id") == F.col("largest"), F.array(_own_block(blocks)))
+    return F.explode(own.otherwise(F.sequence(blocks, 2 * blocks - 1)))
 
-def _own_block(leaf_size: int) -> Column:
-    """The ``n`` blocks of a node are numbered from ``n``, which tells different cuts apart."""
-    return _block_count(leaf_size) + draw_index(_block_count(leaf_size), F.col("doc_id"))
 
+def _block_count(needed: Column) -> Column:
+    """A power of two, so that a crowd is cut in the same way in most trees."""
+    return F.pow(F.lit(2), F.greatest(F.ceil(F.log2(needed)), F.lit(0))).cast("long")
 
-def _blocks_to_meet(leaf_size: int) -> Column:
-    """One block for a member of the largest component, and every block for an outsider."""
-    blocks = _block_count(leaf_size)
-    own = F.when(F.col("component_id") == F.col("largest"), F.array(_own_block(leaf_size)))
-    return F.explode(own.otherwise(F.sequence(blocks, 2 * blocks - 1)))
+
+def _own_block(blocks: Column) -> Column:
+    """Of ``n`` blocks, the first has the number ``n``, which tells different cuts apart."""
+    return blocks + draw_index(blocks, F.col("doc_id"))

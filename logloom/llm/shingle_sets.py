@@ -65,29 +65,19 @@ def sketch_sets(texts: DataFrame, width: int, tokens: int, seed: tuple[int, ...]
     return texts.mapInArrow(sketch, schema)
 
 
-def where_signatures_agree(rows: DataFrame, left: str, right: str, least: int) -> DataFrame:
-    """The rows whose two signatures share at least so many tokens, without those columns."""
-
-    def keep(batches: Batches) -> Batches:
-        for batch in batches:
-            shared = np.count_nonzero(_tokens(batch[left]) == _tokens(batch[right]), axis=1)
-            yield batch.drop_columns([left, right]).filter(shared >= least)
-
-    return rows.mapInArrow(keep, rows.drop(left, right).schema)
-
-
 def compare_leaves(leaves: DataFrame, threshold: Fraction, least: int) -> DataFrame:
     """Compare all signatures inside each bounded leaf, without emitting the pairs.
 
     Two members of different components are suspects if their sizes allow the threshold and they
-    share ``least`` tokens. Returns (anchor, block, doc_id) for each suspect, where ``anchor`` is
-    the smallest doc_id that suspicion connects it with.
+    share ``least`` tokens. Returns (anchor, block, doc_id, component_id) for each suspect, where
+    ``anchor`` is the smallest doc_id that suspicion connects it with.
     """
 
     def compare(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "leaf"):
             sizes, components = batch["n_shingles"].to_numpy(), batch["component_id"].to_numpy()
-            tokens, bounds = _tokens(batch["signature"]), run_bounds(batch["leaf"].to_numpy())
+            tokens = flat_bytes(batch["signature"])[0].reshape(len(batch), -1)
+            bounds = run_bounds(batch["leaf"].to_numpy())
             leaf_ends = np.repeat(bounds[1:], np.diff(bounds))
             rows = labels = np.arange(len(batch))
             for distance in count(1):
@@ -100,12 +90,12 @@ def compare_leaves(leaves: DataFrame, threshold: Fraction, least: int) -> DataFr
                 shared = np.count_nonzero(tokens[left] == tokens[left + distance], axis=1)
                 left = left[shared >= least]
                 labels = merge_labels(labels, left, left + distance)
-            anchored = batch.select(["block", "doc_id"])
+            anchored = batch.select(["block", "doc_id", "component_id"])
             anchored = anchored.add_column(0, "anchor", batch["doc_id"].take(labels))
             yield anchored.filter(np.bincount(labels)[labels] > 1)
 
     ordered = leaves.repartition("leaf").sortWithinPartitions("leaf", "doc_id")
-    return ordered.mapInArrow(compare, "anchor long, block long, doc_id long")
+    return ordered.mapInArrow(compare, "anchor long, block long, doc_id long, component_id long")
 
 
 def confirm_links(groups: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -151,10 +141,6 @@ def _link_similar(sets: list[np.ndarray], labels: np.ndarray, threshold: Fractio
     return labels
 
 
-def _tokens(signatures: pa.Array) -> np.ndarray:
-    return flat_bytes(signatures)[0].reshape(len(signatures), -1)
-
-
 def _sizes_allow(left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
     return _reaches(np.minimum(left, right), np.maximum(left, right), threshold)
 
