@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 from logloom.llm.arrays import Batches, binary_array, bounds_of, chunks, flat_bytes, list_array
 from logloom.llm.corpus import BROADCAST_BYTES, id_and_text
@@ -29,12 +28,14 @@ def encode(
     ranks: Ranks,
     pattern: str = SPLIT_PATTERN,
     packed: bool = False,
+    decoded: bool = False,
     lexicon_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Rows (doc_id, token_ids), each match of ``pattern`` being encoded on its own.
 
     The ids are an array, or if ``packed``, little-endian unsigned 32-bit integers. There are no
     special tokens. Of tied merges the leftmost goes first. ``lexicon_bytes`` affects only speed.
+    ``decoded`` adds the column of ``decode``, without a second Python process for each task.
 
     Every row gives one row, also if it is repeated or has no doc_id. Null and empty texts have no
     tokens, long texts and words are encoded whole, and bytes that are not UTF-8 become U+FFFD.
@@ -56,8 +57,11 @@ def encode(
             ids = (binary_array if packed else list_array)(spelled.values.to_numpy(), bounds)
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids})
 
-    kind = BinaryType() if packed else ArrayType(IntegerType())
-    return texts.mapInArrow(spell, _schema_with(texts.select("doc_id"), "token_ids", kind))
+    schema = f"doc_id long, token_ids {'binary' if packed else 'array<int>'}"
+    if not decoded:
+        return texts.mapInArrow(spell, schema)
+    tokens = context.broadcast(_tokens_by_id(ranks))
+    return texts.mapInArrow(lambda rows: _decode(spell(rows), tokens), f"{schema}, decoded binary")
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -65,14 +69,17 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     Null ids give no bytes, and an id that is not in the vocabulary fails the job.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    spellings = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    tokens = encoded.sparkSession.sparkContext.broadcast(spellings)
+    tokens = encoded.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
     rows = encoded.drop("decoded")
-    schema = _schema_with(rows, "decoded", BinaryType())
+    schema = f"{rows.schema.toDDL()}, decoded binary"
     return rows.mapInArrow(partial(_decode, tokens=tokens), schema)
 
 
+def _tokens_by_id(ranks: Ranks) -> pa.Array:
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+
 def _lexicon(
     texts: DataFrame, split: Splitter, vocabulary: Broadcast, most_bytes: int
 ) -> tuple[pa.Array, pa.Array]:
@@ -130,7 +137,3 @@ def _decode(batches: Batches, tokens: Broadcast) -> Batches:
             raise ValueError("a token id is not in the vocabulary")
         data, piece_bounds = flat_bytes(pieces)
         yield batch.append_column("decoded", binary_array(data, piece_bounds[bounds]))
-
-
-def _schema_with(rows: DataFrame, name: str, kind: DataType) -> StructType:
-    return StructType([*rows.schema.fields, StructField(name, kind)])
