@@ -47,8 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Rows (doc_id, n_tokens, token_ids, text), the text being decoded from the ids."""
-    ranks = standard_ranks()
-    return bpe.decode(bpe.encode(_documents(docs), ranks), ranks).select(
+    return bpe.encode(_documents(docs), standard_ranks(), decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
