@@ -115,9 +115,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with the multilingual vocabulary, and decode it again."""
-    ranks = standard_ranks()
-    encoded = bpe.encode(read_corpus_table(spark, sf_dir, "documents"), ranks, packed=True)
-    return bpe.decode(encoded, ranks).select(
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return bpe.encode(docs, standard_ranks(), packed=True, decoded=True).select(
         "doc_id",
         F.shiftright(F.length("token_ids"), 2).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
