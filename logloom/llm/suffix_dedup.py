@@ -121,7 +121,9 @@ def _helpings(
     )
     for first in suffixes:
         repeats: list[Span] = []
-        yield without_copies(chain([first], islice(suffixes, at_once - 1)), repeats), repeats
+        helping = without_copies(chain([first], islice(suffixes, at_once - 1)), repeats)
+        yield helping, repeats
+        helping.clear()
 
 
 def _sorted_runs(
@@ -130,17 +132,17 @@ def _sorted_runs(
     """Rows (bucket, run, repeats). Spans that are known already travel along, evenly divided."""
     for suffixes, repeats in _helpings(batches, window, at_once):
         routed = keyed(suffixes, window, crowded)
-        while helping := list(islice(routed, 2 * at_once)):
+        for first in routed:
             by_bucket = defaultdict(list)
-            for _, key_hash, suffix in helping:
+            for _, key_hash, suffix in chain([first], islice(routed, 2 * at_once)):
                 by_bucket[key_hash % buckets].append(suffix)
-            spans, parts = np.array(repeats, "<i8"), len(by_bucket)
+            spans, filled = np.array(repeats, "<i8"), list(by_bucket)
             repeats.clear()
             yield pa.record_batch(
                 {
-                    "bucket": list(by_bucket),
-                    "run": [encode_run(sorted(part)) for part in by_bucket.values()],
-                    "repeats": [spans[part::parts].tobytes() for part in range(parts)],
+                    "bucket": filled,
+                    "run": [encode_run(sorted(by_bucket.pop(bucket))) for bucket in filled],
+                    "repeats": [part.tobytes() for part in np.array_split(spans, len(filled))],
                 }
             )
 
