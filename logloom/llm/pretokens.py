@@ -1,22 +1,27 @@
-"""Splitting texts into the words that byte-level BPE encodes one by one."""
+"""Splitting texts into the words that byte-level BPE encodes one by one.
+
+Letters and numbers are those of Arrow's tables, which like tiktoken's follow Unicode 16. The
+``regex`` package knows later ones too, and would split texts that hold these differently.
+"""
 
 import sys
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
-from logloom.llm.arrays import binary_array, bounds_of, flat_bytes
+from logloom.llm.arrays import binary_array, bounds_of, flat_bytes, run_bounds
 
 # How the public 50,000-token byte-level vocabularies split a text, and the endings named there.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-# A character's kind is the number of the group that matches it, or else 0.
-_KINDS = r"(\s+)|(\p{L}+)|(\p{N}+)|[^\s\p{L}\p{N}]+"
-_SPACE = 1
+_OTHER, _SPACE, _LETTER, _NUMBER = range(4)
+_SURROGATES = range(0xD800, 0xE000)
+_NEVER_ASSIGNED = "\uffff"
 
 # Valid, non-null texts -> (the bytes of all their words, the bounds of each text's words)
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -24,16 +29,35 @@ Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 def splitter(pattern: str = SPLIT_PATTERN) -> Splitter:
     """Finds the matches of ``pattern``. Those of the standard one are worked out on arrays."""
+    kinds, too_new = _character_tables()
     if pattern != SPLIT_PATTERN:
-        return partial(_split_by_pattern, regex.compile(pattern))
-    characters = "".join(map(chr, range(sys.maxunicode + 1)))
-    runs = list(regex.finditer(_KINDS, characters))
-    kinds = np.array([run.lastindex or 0 for run in runs], np.uint8)
-    return partial(_split_by_kinds, kinds, np.array([len(run[0]) for run in runs]))
+        return partial(_split_by_pattern, regex.compile(pattern), too_new)
+    runs = run_bounds(kinds)
+    return partial(_split_by_kinds, kinds[runs[:-1]], np.diff(runs))
+
 
+@cache
+def _character_tables() -> tuple[np.ndarray, dict[int, str]]:
+    """Each code point's kind, and a translation that hides later letters and numbers."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    points[_SURROGATES] = ord(_NEVER_ASSIGNED)
+    everything = str(points, "utf-32-le")
+    characters = pa.array(list(everything))
+    kinds = np.full(len(points), _OTHER, np.uint8)
+    kinds[np.asarray(pc.utf8_is_alpha(characters))] = _LETTER
+    kinds[np.asarray(pc.utf8_is_numeric(characters))] = _NUMBER
+    kinds[list(map(ord, regex.findall(r"\s", everything)))] = _SPACE
+    latest = map(ord, regex.findall(r"[\p{L}\p{N}]", everything))
+    return kinds, {point: _NEVER_ASSIGNED for point in latest if kinds[point] == _OTHER}
 
-def _split_by_pattern(pattern: regex.Pattern, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    split = [[match[0] for match in pattern.finditer(text)] for text in texts.to_pylist()]
+
+def _split_by_pattern(
+    pattern: regex.Pattern, too_new: dict[int, str], texts: pa.Array
+) -> tuple[pa.Array, np.ndarray]:
+    split = [
+        [text[match.start() : match.end()] for match in pattern.finditer(text.translate(too_new))]
+        for text in texts.to_pylist()
+    ]
     return pa.array(split, pa.list_(pa.binary())).values, bounds_of(list(map(len, split)))
 
 

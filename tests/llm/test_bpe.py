@@ -2,9 +2,12 @@
 
 import random
 import struct
+import sys
+from itertools import compress
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
@@ -51,6 +54,22 @@ def test_splitting_on_arrays_equals_the_pattern(splitters, texts):
     assert [part.tolist() for part in on_arrays] == [part.tolist() for part in by_pattern]
 
 
+@pytest.mark.parametrize(("neighbour", "kind"), [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
+def test_every_character_is_of_the_same_kind_as_in_the_library(splitters, neighbour, kind):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    matcher = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    _, bounds = splitters[0](pa.array([neighbour + character for character in characters]))
+    joined = "".join(compress(characters, bounds[1:] - bounds[:-1] == 1))
+    assert set(joined) == set(matcher.decode(matcher.encode_ordinary("".join(characters))))
+
+
+def test_a_letter_that_the_library_lacks_takes_the_apostrophe_from_an_ending(splitters):
+    ideograph = "\U000323b0"
+    for split in splitters:
+        words, _ = split(pa.array([f"a{ideograph}'s"]))
+        assert words.cast(pa.string()).to_pylist() == ["a", f"{ideograph}'", "s"]
+
+
 def test_odd_rows_are_encoded_and_decoded(spark, ranks):
     encode = library_encoder(ranks)
     encoded = bpe.encode(odd_documents(spark), ranks)
