@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.patterns import has_template, message_template
 from logloom.functions.walltime import epoch_minute
-from logloom.operators.groups import join_group_table
+from logloom.operators.groups import hot_keys, join_group_table, salted_join
 from logloom.settings import ERROR, WARN
 from logloom.storage.workspace import materialize, scratch_folder
 
@@ -72,10 +72,11 @@ def _templates_during(records: DataFrame, outages: DataFrame, scratch: str) -> D
 
     is_edge = (hour == first) | hour.eqNullSafe(last)
     is_during = (ts >= F.col("started_at")) & F.coalesce(ts < F.col("ended_at"), F.lit(True))
-    edges = spread.where(is_edge).join(troubles, ["host_id", "hour"]).where(is_during)
-    middles = spread.where(~is_edge).join(troubles.drop("ts").distinct(), ["host_id", "hour"])
+    keys, stormy = ["host_id", "hour"], hot_keys(troubles.groupBy("host_id").count(), "host_id")
+    edges = salted_join(troubles, spread.where(is_edge), keys, stormy, ["ts", "template"])
+    middles = spread.where(~is_edge).join(troubles.drop("ts").distinct(), keys)
     columns = ["outage_id", "template"]
-    return edges.select(columns).union(middles.select(columns)).distinct()
+    return edges.where(is_during).select(columns).union(middles.select(columns)).distinct()
 
 
 def _signatures(logged: DataFrame, scratch: str) -> DataFrame:

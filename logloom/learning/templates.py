@@ -62,7 +62,8 @@ def _with_templates(occurrences: DataFrame, known: DataFrame) -> DataFrame:
     """A left join in which the lines of the commonest messages are not shuffled at all."""
     short = known.where(F.octet_length(F.concat("message", "template")) <= _COMMON_BYTES)
     common = F.broadcast(short.orderBy(F.desc("n_lines"), "message").limit(_COMMON_MESSAGES))
-    others = occurrences.join(common, "message", "anti").join(known, "message", "left")
+    rest = occurrences.join(common, "message", "anti")
+    others = join_group_table(rest, known, "message", "n_lines", LINE_KEY, "left")
     return occurrences.join(common, "message").unionByName(others)
 
 
@@ -203,13 +204,15 @@ def _merge_variants(drafts: DataFrame, min_variants: int, scratch: str) -> DataF
     token, template = F.col("token"), F.col("template")
     tokens = with_token_contexts(drafts.withColumn("n_constants", _n_constants()), template)
     variants = tokens.groupBy("context").agg(
-        F.count_distinct(token).alias("n_variants"), F.bool_or(token == WILDCARD).alias("is_open")
+        F.count_distinct(token).alias("n_variants"),
+        F.bool_or(token == WILDCARD).alias("is_open"),
+        F.count("*").alias("n_siblings"),
     )
     is_varying = (F.col("n_variants") >= min_variants) | F.col("is_open")
     varying = materialize(variants.where(is_varying), scratch)
+    spare = tokens.where((token != WILDCARD) & (F.col("n_constants") > 1))
     freed = (
-        tokens.where((token != WILDCARD) & (F.col("n_constants") > 1))
-        .join(varying, "context")
+        join_group_table(spare, varying, "context", "n_siblings", ["cluster"])
         .groupBy("cluster")
         .agg(F.max(F.struct("n_variants", "place"))["place"].alias("freed"))
     )

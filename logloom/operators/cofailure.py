@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logloom.functions.draws import draw_index
 from logloom.functions.walltime import epoch_minute
 from logloom.operators.components import connected_components, node_rank
-from logloom.operators.groups import join_group_table, with_group_totals
+from logloom.operators.groups import hot_keys, join_group_table, salted_join, with_group_totals
 from logloom.settings import ERROR
 from logloom.storage.workspace import materialize
 
@@ -80,14 +80,9 @@ def _spanning_links(minutes: DataFrame, min_shared: int, min_overlap: Fraction)
     ranked = materialize(rank_minutes(minutes, min_shared, min_overlap))
 
     def links(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(minutes.withColumnRenamed("host_id", "host_a"), "host_a")
-            .join(minutes.withColumnRenamed("host_id", "host_b"), ["host_b", "minute"], "semi")
-            .groupBy(*pairs.columns)
-            .count()
-            .where(_suffices(F.col("count"), F.col("n_a") + F.col("n_b"), min_shared, min_overlap))
-            .select("host_a", "host_b")
-        )
+        is_link = _suffices(F.col("count"), F.col("n_a") + F.col("n_b"), min_shared, min_overlap)
+        counted = shared_minutes(materialize(pairs), minutes).groupBy(*pairs.columns).count()
+        return counted.where(is_link).select("host_a", "host_b")
 
     crowded = ranked.where(F.col("n_leading") > _HOSTS_PER_SALT)
     if crowded.isEmpty():
@@ -97,6 +92,18 @@ def _spanning_links(minutes: DataFrame, min_shared: int, min_overlap: Fraction)
     return links(candidates).union(clans)
 
 
+def shared_minutes(pairs: DataFrame, minutes: DataFrame) -> DataFrame:
+    """A row for each minute that both hosts of a stored pair have.
+
+    A host that is in very many pairs, as a hub is, meets its partners in many tasks.
+    """
+    ends = pairs.select(F.explode(F.array("host_a", "host_b")).alias("host_id"))
+    busy = hot_keys(ends.groupBy("host_id").count(), "host_id")
+    of_a, of_b = (minutes.withColumnRenamed("host_id", end) for end in ("host_a", "host_b"))
+    offered = salted_join(pairs, of_a, ["host_a"], busy, ["host_b"])
+    return salted_join(offered, of_b, ["host_b", "minute"], busy, ["host_a"])
+
+
 def rank_minutes(minutes: DataFrame, min_shared: int, min_overlap: Fraction) -> DataFrame:
     """The minutes of each host that can be the least crowded one that it shares with a partner.
 

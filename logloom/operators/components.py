@@ -1,8 +1,11 @@
 """Connected components of a graph that is given as a table of edges."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.operators.groups import HotKeys, hot_keys, salted_join
 from logloom.storage.workspace import materialize, scratch_folder
 
 # Stars fold up fastest while the ranks stay the same, and long chains when they are drawn anew.
@@ -15,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is one of the component's nodes. This is randomised contraction (Bögeholz, Brand
     and Todor, "In-database connected component analysis", 2020): every node merges into its
     lowest-ranked neighbour, ranks being hashes. The graph shrinks geometrically, so the expected
-    number of passes is logarithmic even for a chain. Every pass is written to the shared folder.
+    number of passes is logarithmic even for a chain. Every pass is written to the shared folder,
+    and the edges of a hub are followed in many tasks.
     """
     with scratch_folder(edges.sparkSession, "passes") as scratch:
         merges: list[DataFrame] = []
@@ -23,15 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not remaining.isEmpty():
             draw = len(merges) // _PASSES_PER_DRAW
             choices = materialize(_lowest_neighbours(remaining, draw), scratch)
+            hubs = hot_keys(choices, "node", "degree")
             # Going on to the neighbour's own choice costs a join of nodes, and saves passes.
-            merges.append(materialize(_follow(choices, "component", choices), scratch))
-            contracted = _follow(_follow(remaining, "a", merges[-1]), "b", merges[-1])
-            remaining = materialize(_without_repeats(contracted), scratch)
-
-        components = merges.pop() if merges else remaining.toDF("node", "component")
-        for earlier in reversed(merges):
-            components = _follow(earlier, "component", components)
-        return materialize(components.select("node", "component"))
+            merge = _follow(choices.drop("degree"), "component", choices, hubs)
+            merges.append(materialize(merge, scratch))
+            remaining = materialize(_contracted(remaining, merges[-1], hubs), scratch)
+        return materialize(_composed(merges) if merges else remaining.toDF("node", "component"))
 
 
 def node_rank(node: str, draw: int = 0) -> Column:
@@ -45,18 +46,36 @@ def _without_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, draw: int) -> DataFrame:
-    """For each node, the lowest-ranked among itself and its neighbours, as ``component``."""
+    """Rows (node, component, degree): the lowest-ranked among each node and its neighbours."""
     rank_a, rank_b = node_rank("a", draw), node_rank("b", draw)
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
         F.least(rank_a, rank_b).alias("rank"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", "rank").alias("component"))
+    lowest = F.min_by("offer", "rank").alias("component")
+    return offers.groupBy("node").agg(lowest, F.count("*").alias("degree"))
+
+
+def _contracted(edges: DataFrame, merge: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The edges between merged nodes. Those that become equal are salted by what they were."""
+    marked = edges.withColumn("origin", F.xxhash64("a", "b"))
+    return _without_repeats(_follow(_follow(marked, "a", merge, hubs), "b", merge, hubs))
+
+
+def _composed(merges: list[DataFrame]) -> DataFrame:
+    """Where each node of the first pass ends up after all passes."""
+    *earlier, components = merges
+    if earlier:
+        followers = reduce(DataFrame.unionByName, earlier).groupBy("component").count()
+        hubs = hot_keys(followers, "component")
+        for merge in reversed(earlier):
+            components = _follow(merge, "component", components, hubs)
+    return components.select("node", "component")
 
 
-def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merge: DataFrame, hubs: HotKeys) -> DataFrame:
     """Replace the nodes in ``column`` by those that they were merged into."""
     targets = merge.select(F.col("node").alias(column), F.col("component").alias("target"))
-    followed = rows.join(targets, column, "left")
+    followed = salted_join(rows, targets, [column], hubs, rows.columns, "left")
     return followed.withColumn(column, F.coalesce("target", column)).drop("target")

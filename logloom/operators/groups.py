@@ -9,6 +9,11 @@ from logloom.functions.draws import draw_index
 from logloom.session import shuffle_partitions
 
 Total = tuple[Callable[[Column], Column], Column]
+# The hash of a key -> into how many parts its rows are split
+HotKeys = dict[int, int]
+
+# Parts land in partitions at random, so they must be well under a partition's share to even out.
+_SALTS_PER_SHARE = 8
 
 
 def with_keys_present(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,18 +53,40 @@ def join_group_table(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join to a stored ``table`` with one row per group, which gives its ``size``.
+    """A ``salted_join`` to a stored ``table`` with one row per group, which gives its ``size``."""
+    return salted_join(rows, table, [key], hot_keys(table, key, size), spread_by, how)
+
+
+def hot_keys(groups: DataFrame, key: str, size: str = "count") -> HotKeys:
+    """The keys whose size exceeds one partition's share, with salts in proportion to that size.
+
+    There are fewer such keys than partitions, and all their salts are a small multiple of that.
+    """
+    fair_share = groups.agg(F.sum(size) / shuffle_partitions(groups.sparkSession)).scalar()
+    shares = F.pow(F.lit(2), F.ceil(F.log2(F.col(size) / fair_share))).cast("int")
+    hot = groups.where(F.col(size) > fair_share)
+    return dict(hot.select(F.xxhash64(key), shares * _SALTS_PER_SHARE).collect())
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys,
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that spreads the rows whose first key is one of the ``hot_keys``.
 
-    A group is hot if it exceeds one partition's share, so there are fewer hot groups than
-    partitions, and only their hashes are collected. Their rows are salted by the columns
-    ``spread_by``, and their row of the table is repeated for each salt. Other groups stay whole.
+    These rows are salted by the columns ``spread_by``, and their rows of the table are repeated for
+    each salt. Other groups stay whole. The first key must have the same type on both sides.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, got {how!r}")
-    width, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(key)
-    fair_share = table.agg(F.sum(size) / width).scalar()
-    hot = table.where(F.col(size) > fair_share).select(key_hash).collect()
-    salts = F.when(key_hash.isin([value for (value,) in hot]), width).otherwise(1)
+    salts = F.lit(1)
+    for number in set(hot.values()):
+        hashes = [key_hash for key_hash in hot if hot[key_hash] == number]
+        salts = F.when(F.xxhash64(keys[0]).isin(hashes), number).otherwise(salts)
     salted = rows.withColumn("salt", draw_index(salts, *map(F.col, spread_by)))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")

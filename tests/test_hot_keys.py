@@ -2,15 +2,18 @@
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logloom.operators import audits, cofailure, file_order, ordering
+from logloom.learning import precedents
+from logloom.operators import audits, cofailure, components, file_order, ordering
 from logloom.operators.components import connected_components
-from logloom.operators.groups import join_group_table, with_group_totals
+from logloom.operators.groups import join_group_table, salted_join, with_group_totals
 from logloom.plans.catalog import QUERIES, stated_sql
 from logloom.session import settings_applied
 from logloom.sources.tables import read_table
@@ -152,6 +155,48 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert tuples(spans) == [(0, 300, 301), (1000, 1099, 100)]
 
 
+@contextmanager
+def busiest_tasks(spark, module):
+    """Gathers the rows of the fullest task of each salted join that a module makes."""
+    sizes = []
+
+    def measured(*arguments):
+        joined = salted_join(*arguments)
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        sizes.append(max((size for _, size in tasks), default=0))
+        return joined
+
+    with settings_applied(spark, FIXED_PLANS), mock.patch.object(module, "salted_join", measured):
+        yield sizes
+
+
+def test_the_edges_of_a_hub_are_followed_in_many_tasks_without_adaptive_execution(spark):
+    star = spark.range(1, 8001).select(F.lit(0).alias("a"), F.col("id").alias("b"))
+    with busiest_tasks(spark, components) as sizes:
+        groups = connected_components(star).groupBy("component").count()
+    assert tuples(groups.select("count")) == [(8001,)]
+    assert max(sizes) < 2000
+
+
+def test_a_storm_meets_its_outages_in_many_tasks_without_adaptive_execution(spark):
+    storm = [record(n, at(seconds=n / 10), "ERROR", "disk full") for n in range(8000)]
+    tickets = [(n, 1, at(minutes=5 * n), at(minutes=5 * n + 1), "disk") for n in (0, 1)]
+    tables = frame(spark, "log_records", storm), frame(spark, "outages", tickets)
+    with busiest_tasks(spark, precedents) as sizes:
+        found = precedents.similar_past_outages(*tables)
+    assert tuples(found) == [(1, 0, 1, 1.0, "disk")]
+    assert max(sizes) < 4000
+
+
+@pytest.mark.parametrize("ends", [("host_a", "host_b"), ("host_b", "host_a")])
+def test_a_hub_meets_its_partners_in_many_tasks_without_adaptive_execution(spark, ends):
+    pairs = spark.range(1, 8001).select(F.lit(0).cast("long"), "id").toDF(*ends)
+    minutes = spark.range(8001).select("id", F.lit(7)).toDF("host_id", "minute")
+    with busiest_tasks(spark, cofailure) as sizes:
+        assert cofailure.shared_minutes(pairs, minutes).count() == 8000
+    assert max(sizes) < 2000
+
+
 def errors_in(spark, minutes_by_host):
     moments = [(host, minute) for host, minutes in minutes_by_host.items() for minute in minutes]
     rows = [record(n, at(minutes=m), "ERROR", host_id=host) for n, (host, m) in enumerate(moments)]
