@@ -36,6 +36,8 @@ def with_sampled_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[st
 
     Fixed stretches of time would leave a burst in one block. Instead a bounded sample of the rows
     serves as cut points, so cuts fall where rows are dense, and most small keys stay whole.
+
+    Store in-memory rows first. Spark would parse the cut points anew for each of them.
     """
     place = F.struct(F.xxhash64(*keys).alias("key_hash"), *order)
     places = rows.select(place.alias("place"))

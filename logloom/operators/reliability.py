@@ -15,6 +15,7 @@ from logloom.operators.ordering import (
 )
 from logloom.operators.records import distinct_records, has_level
 from logloom.settings import ERROR, LEVEL_MIX_PCT
+from logloom.storage.workspace import materialize
 
 
 def service_downtime(outages: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def service_downtime(outages: DataFrame, hosts: DataFrame) -> DataFrame:
     """
     start, end, reached = map(F.col, ("started_at", "ended_at", "reached"))
     order = ["started_at", "outage_id"]
-    blocks = with_sampled_blocks(_closed_tickets(outages), ["host_id"], order)
+    blocks = with_sampled_blocks(materialize(_closed_tickets(outages)), ["host_id"], order)
     added = micros_between(F.greatest(start, reached), F.greatest(end, reached))
     per_host = (
         with_running(blocks, ["host_id"], order, reached=max_before(end))
