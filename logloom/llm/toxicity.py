@@ -1,8 +1,9 @@
 """Toxicity by FTRL-proximal logistic regression (McMahan and others, 2013).
 
 Features are the hashed word n-grams and skip-grams that a text has anywhere, so one insult weighs
-as much in a long text as in a short one. Each is scaled by the logarithm of how much commoner it
-is under one label than the other (Wang and Manning, 2012). Every coordinate has its own learning
+as much in a long text as in a short one. Words also count by their stems, so a rare form of an
+insult is known from its other forms. Each feature is scaled by the logarithm of how much commoner
+it is under one label than the other (Wang and Manning, 2012). Every coordinate has its own learning
 rate, and the L1 penalty leaves few weights that are not zero. Only those are broadcast.
 """
 
@@ -23,6 +24,8 @@ from logloom.storage.workspace import materialize, scratch_folder
 
 # The words of each kind of feature, by offset: words, pairs, and pairs that skip a word.
 _GRAMS = ((0,), (0, 1), (0, 2))
+# A word is cut to each of these lengths, which stems it without knowing its language.
+_STEM_BYTES = (4, 6, 8)
 _FEWEST_TEXTS = 2
 _UNTAUGHT_LOG_ODDS = -10.0
 
@@ -132,7 +135,7 @@ class _Finder:
 
 def _grams(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     words = split_words(texts, PLAIN_WORDS)
-    return [words.grams(*offsets) for offsets in _GRAMS]
+    return [*(words.grams(*offsets) for offsets in _GRAMS), *map(words.stems, _STEM_BYTES)]
 
 
 def _count_features(batches: Batches) -> Batches:

@@ -46,6 +46,12 @@ class Words(NamedTuple):
         counts = np.maximum(np.diff(self.bounds) - offsets[-1], 0)
         return scramble(hashes[ranges(self.bounds[:-1], counts)]), bounds_of(counts)
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and bounds of the first ``length`` bytes, at most 8, of words that have them."""
+        words = np.flatnonzero(self.ends - self.starts >= length)
+        stems = sliding_longs(self.data)[self.starts[words]] & _FIRST_BYTES[length]
+        return scramble(scramble(stems) - np.uint64(length)), np.searchsorted(words, self.bounds)
+
 
 def split_words(texts: pa.Array, table: bytes) -> Words:
     """Translate texts by an ``alphabet`` and split them at spaces. Hashes have 64 bits."""

@@ -55,6 +55,20 @@ def test_toxicity_is_learned_by_several_shards_as_few_weights(spark):
     assert np.array_equal(model.weights, again.weights)
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    """Every text has an ending of its own, and the clean word begins like the insult."""
+    rng = random.Random(4)
+    truth = {n: int(n % 5 == 0) for n in range(1000)}
+    texts = {
+        n: f"{prose(rng, 20)} {'grobnik' if label else 'grobble'}{n} {prose(rng, 20)}"
+        for n, label in truth.items()
+    }
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, labels(spark, [(n, truth[n]) for n in range(800)]))
+    scores = by_id(score_toxicity(docs, model))
+    assert {n: int(score >= 0.3) for n, (score,) in scores.items()} == truth
+
+
 def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     rng = random.Random(2)
     junk = {n: rng.randrange(8) if n % 4 == 0 else None for n in range(600)}
