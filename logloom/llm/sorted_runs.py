@@ -1,7 +1,12 @@
-"""Front-coded runs of sorted suffixes, and merging them with a loser tree."""
+"""Front-coded runs of sorted suffixes, and merging them with a loser tree.
+
+The larger a corpus is, the more buckets share a task's suffixes, and the shorter its runs get. Runs
+are therefore compressed with one dictionary, which tells what they are too short to show.
+"""
 
 import struct
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import zstandard
@@ -13,6 +18,7 @@ _COUNT = "<I"
 # Bytes shared with the previous suffix, bytes after those, bytes before, doc_id and position.
 _COLUMN_TYPES = ("<u2", "<u2", "<u2", "<i8", "<u4")
 LONGEST_SUFFIX = 0xFFFF
+_DICTIONARY_BYTES = 1 << 16
 
 
 def common_prefix(left: bytes, right: bytes) -> int:
@@ -24,8 +30,29 @@ def common_prefix(left: bytes, right: bytes) -> int:
     return length - (difference.bit_length() + 7) // 8
 
 
-def encode_run(suffixes: Sequence[Suffix]) -> bytes:
+def run_dictionary(examples: Sequence[Suffix]) -> bytes:
+    """A dictionary for runs of suffixes like these. It is empty if they are too few to teach."""
+    samples = [_front_coded([suffix]) for suffix in examples]
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
+def encode_run(suffixes: Sequence[Suffix], dictionary: bytes = b"") -> bytes:
     """Compress sorted suffixes, leaving out of each the prefix that it shares with the last."""
+    compressor, _ = _coders(dictionary)
+    return compressor.compress(_front_coded(suffixes))
+
+
+@lru_cache(maxsize=1)
+def _coders(dictionary: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
+    known = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
+    compressor = zstandard.ZstdCompressor(write_dict_id=False, **known)
+    return compressor, zstandard.ZstdDecompressor(**known)
+
+
+def _front_coded(suffixes: Sequence[Suffix]) -> bytes:
     keys, befores, doc_ids, positions = zip(*suffixes)
     lengths = np.array([len(key) for key in keys])
     padded = np.array(keys, f"S{lengths.max() + 1}").view(np.uint8).reshape(len(keys), -1)
@@ -36,12 +63,13 @@ def encode_run(suffixes: Sequence[Suffix]) -> bytes:
     parts = [struct.pack(_COUNT, len(keys))]
     parts += [np.asarray(column, kind).tobytes() for column, kind in zip(columns, _COLUMN_TYPES)]
     parts += [before + key[skip:] for key, before, skip in zip(keys, befores, shared.tolist())]
-    return zstandard.compress(b"".join(parts))
+    return b"".join(parts)
 
 
-def decode_run(run: bytes) -> Iterator[tuple[int, Suffix]]:
+def decode_run(run: bytes, dictionary: bytes = b"") -> Iterator[tuple[int, Suffix]]:
     """Each suffix of a run, after the length of the prefix that it shares with the last."""
-    data, columns = zstandard.decompress(run), []
+    _, decompressor = _coders(dictionary)
+    data, columns = decompressor.decompress(run), []
     (count,), at = struct.unpack_from(_COUNT, data), struct.calcsize(_COUNT)
     for kind in _COLUMN_TYPES:
         column = np.frombuffer(data, kind, count, at)
@@ -55,7 +83,7 @@ def decode_run(run: bytes) -> Iterator[tuple[int, Suffix]]:
         at = middle + rest
 
 
-def merge_runs(runs: Sequence[bytes]) -> Iterator[tuple[int, Suffix]]:
+def merge_runs(runs: Sequence[bytes], dictionary: bytes = b"") -> Iterator[tuple[int, Suffix]]:
     """All suffixes in order, each after the length of the prefix that it shares with the last.
 
     Every node of the tree keeps the loser of its last game, and how much that shares with the
@@ -63,7 +91,7 @@ def merge_runs(runs: Sequence[bytes]) -> Iterator[tuple[int, Suffix]]:
     output is smaller. Bytes are read only on a tie, and only beyond the known prefix.
     """
     size = 1 << (len(runs) - 1).bit_length()
-    sources = [*map(decode_run, runs), *[iter(())] * (size - len(runs))]
+    sources = [decode_run(run, dictionary) for run in runs] + [iter(())] * (size - len(runs))
     # Each run begins with an empty suffix that is never output, so the first games are all known.
     opening, exhausted = (b"",), (-1, None)
     heads, shared = [opening] * size, [0] * size

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.arrays import Batches, as_bytes, chunks
 from logloom.llm.corpus import broadcast_if_small, id_and_text, unique_documents
-from logloom.llm.sorted_runs import LONGEST_SUFFIX, Suffix, encode_run, merge_runs
+from logloom.llm.sorted_runs import LONGEST_SUFFIX, Suffix, encode_run, merge_runs, run_dictionary
 from logloom.llm.spans import merge_spans
 from logloom.llm.sparse_suffixes import (
     Span,
@@ -39,6 +39,9 @@ from logloom.storage.workspace import materialize
 
 # The share of documents that is looked at to foresee crowded keys. That affects only the balance.
 _SCOUTED = 1 / 16
+# The excerpts that teach the runs' dictionary, 2.6 MB at most. They affect only the runs' size.
+_EXCERPTS = 10_000
+_EXCERPT_BYTES = 256
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, **sizes: int) -> DataFrame:
@@ -71,7 +74,8 @@ def find_repeats(
     if suffixes_at_once < 1 or fan_in < 2:
         raise ValueError("suffixes_at_once must be at least 1, and fan_in at least 2")
     width = shuffle_partitions(texts.sparkSession)
-    (total_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    n_texts, total_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    dictionary = run_dictionary(_excerpts(texts, n_texts))
     expected_suffixes = 2 * (total_bytes or 1) / (min_bytes - key_lengths(min_bytes)[0] + 2)
     sort = partial(
         _sorted_runs,
@@ -79,14 +83,24 @@ def find_repeats(
         at_once=suffixes_at_once,
         crowded=_crowded_keys(texts, min_bytes, suffixes_at_once),
         buckets=width * math.ceil(expected_suffixes / suffixes_at_once / width),
+        dictionary=dictionary,
     )
     runs = texts.mapInArrow(sort, "bucket long, run binary, repeats binary")
     dealt = runs.repartitionById(width, (F.col("bucket") % width).cast("int"))
-    merge = partial(_merge_buckets, window=min_bytes, fan_in=fan_in)
+    merge = partial(_merge_buckets, window=min_bytes, fan_in=fan_in, dictionary=dictionary)
     schema = "doc_id long, start long, end long"
     return merge_spans(dealt.sortWithinPartitions("bucket").mapInArrow(merge, schema))
 
 
+def _excerpts(texts: DataFrame, n_texts: int) -> list[Suffix]:
+    """Suffixes from the middle of texts that are drawn from the whole corpus."""
+    middle = F.shiftright(F.octet_length("text"), 1)
+    excerpt = F.substring(F.col("text").cast("binary"), middle + 1, _EXCERPT_BYTES)
+    drawn = texts.sample(_EXCERPTS / max(n_texts, _EXCERPTS), seed=0).where(middle > 0)
+    rows = drawn.select(excerpt, "doc_id", middle).take(_EXCERPTS)
+    return [(bytes(after), b"", doc_id, position) for after, doc_id, position in rows]
+
+
 def _crowded_keys(texts: DataFrame, window: int, at_once: int) -> list[set[int]]:
     """For each level, the keys that would fill a quarter of a bucket: four per bucket at most."""
     crowded: list[set[int]] = []
@@ -127,7 +141,12 @@ def _helpings(
 
 
 def _sorted_runs(
-    batches: Batches, window: int, at_once: int, crowded: list[set[int]], buckets: int
+    batches: Batches,
+    window: int,
+    at_once: int,
+    crowded: list[set[int]],
+    buckets: int,
+    dictionary: bytes,
 ) -> Batches:
     """Rows (bucket, run, repeats). Spans that are known already travel along, evenly divided."""
     for suffixes, repeats in _helpings(batches, window, at_once):
@@ -138,16 +157,17 @@ def _sorted_runs(
                 by_bucket[key_hash % buckets].append(suffix)
             spans, filled = np.array(repeats, "<i8"), list(by_bucket)
             repeats.clear()
+            runs = [encode_run(sorted(by_bucket.pop(bucket)), dictionary) for bucket in filled]
             yield pa.record_batch(
                 {
                     "bucket": filled,
-                    "run": [encode_run(sorted(by_bucket.pop(bucket))) for bucket in filled],
+                    "run": runs,
                     "repeats": [part.tobytes() for part in np.array_split(spans, len(filled))],
                 }
             )
 
 
-def _merge_buckets(batches: Batches, window: int, fan_in: int) -> Batches:
+def _merge_buckets(batches: Batches, window: int, fan_in: int, dictionary: bytes) -> Batches:
     rows = chain.from_iterable(batch.to_pylist() for batch in chunks(batches, "run"))
     for _, bucket in groupby(rows, key=itemgetter("bucket")):
         tiers, repeats = defaultdict(list), []
@@ -157,11 +177,11 @@ def _merge_buckets(batches: Batches, window: int, fan_in: int) -> Batches:
             for tier in count():
                 if len(tiers[tier]) < fan_in:
                     break
-                merged = (suffix for _, suffix in merge_runs(tiers.pop(tier)))
-                tiers[tier + 1].append(encode_run(without_copies(merged, repeats)))
+                merged = (suffix for _, suffix in merge_runs(tiers.pop(tier), dictionary))
+                tiers[tier + 1].append(encode_run(without_copies(merged, repeats), dictionary))
                 yield _long_batch(repeats, "doc_id", "start", "end")
                 repeats = []
-        repeats += repeated_spans(merge_runs(list(chain(*tiers.values()))), window)
+        repeats += repeated_spans(merge_runs(list(chain(*tiers.values())), dictionary), window)
         yield _long_batch(repeats, "doc_id", "start", "end")
 
 

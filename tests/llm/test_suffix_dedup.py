@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logloom.llm import sorted_runs, suffix_dedup
-from logloom.llm.sorted_runs import encode_run, merge_runs
+from logloom.llm.sorted_runs import encode_run, merge_runs, run_dictionary
 from logloom.llm.sparse_suffixes import anchored_suffixes, keyed, repeated_spans, without_copies
 from logloom.llm.suffix_dedup import remove_repeats
 from tests.llm import brute_force
@@ -42,6 +42,22 @@ def test_a_known_prefix_is_neither_sent_nor_compared_again():
     assert len(sorted_runs.zstandard.decompress(runs[0])) < 25 * 500
 
 
+def test_a_dictionary_shrinks_runs_of_one_suffix_and_changes_nothing_in_them():
+    suffixes = list(anchored_suffixes(1, prose(random.Random(3), 60_000).encode(), 200))
+    dictionary, unseen = run_dictionary(suffixes[500:]), suffixes[:400]
+    runs = [encode_run([suffix], dictionary) for suffix in unseen]
+    plain = [encode_run([suffix]) for suffix in unseen]
+    assert sum(map(len, runs)) < 0.8 * sum(map(len, plain))
+    assert list(merge_runs(runs, dictionary)) == list(merge_runs(plain))
+
+
+@pytest.mark.parametrize("examples", [[], [b"a"], [b"a"] * 500, [bytes(256)] * 500])
+def test_runs_survive_a_dictionary_from_few_or_uniform_examples(examples):
+    dictionary = run_dictionary([(example, b"", 0, 0) for example in examples])
+    suffix = (bytes(range(256)), b"before", -1, 6)
+    assert list(merge_runs([encode_run([suffix], dictionary)], dictionary)) == [(0, suffix)]
+
+
 @THOROUGH
 @given(st.lists(FEW_LETTERS, max_size=6), st.integers(1, 24), st.sampled_from([0, 2**31, 2**32]))
 def test_sparse_suffixes_find_every_repeat_whichever_keys_are_crowded(pieces, window, crowded):
