@@ -1,8 +1,8 @@
 """The earlier outages whose warnings and errors looked most like those of each outage.
 
-Outages are not all paired. Their sets of templates are dealt into MinHash buckets of several
-depths, and each outage is compared with the first few to end in each of its buckets, for each size
-of set. If any such member of a bucket ended in time to be a precedent, then so did these.
+Outages are not all paired. MinHash buckets give each a few guesses, which set a bar that its best
+precedents must reach. Prefix, size and position filters (Xiao and others, 2008) then find every
+earlier outage that could reach it. So the guesses decide how much work is done, never the result.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,32 +25,19 @@ def similar_past_outages(
 
     A precedent is an outage of any host that had ended by the other's start. Similarity is the
     exact Jaccard index of the templates that their hosts logged as warnings or errors meanwhile.
-    The search is approximate, and more ``draws`` bring it nearer to the best precedents.
+    The most similar precedents are found exactly, and ties go to the smaller past_id. ``draws``
+    changes only the work: more of them give better guesses, and leave fewer pairs to compare.
     """
     with scratch_folder(records.sparkSession, "precedents") as scratch:
         logged = materialize(_templates_during(records, outages, scratch), scratch)
         signed = materialize(_signatures(logged, scratch).join(outages, "outage_id"), scratch)
-        own = signed.select("outage_id", "size", "shared")
-        past = signed.select(
-            F.col("outage_id").alias("past_id"), F.struct("size", "shared", "cause").alias("past")
+        guessed = _best(_guesses(signed, most, draws, scratch), signed, most, scratch)
+        bars = guessed.where(F.col("rank") == most).select(
+            "outage_id", F.col("similarity").alias("bar"), F.col("past_id").alias("bar_id")
         )
-        n_shared = F.size(F.array_intersect("shared", "past.shared")).cast("bigint")
-        candidates = materialize(_candidates(signed, most, draws, scratch), scratch)
-        demand = candidates.groupBy("past_id").count()
-        offered = materialize(past.join(demand, "past_id"), scratch)
-        compared = (
-            join_group_table(candidates, offered, "past_id", "count", ["outage_id"])
-            .join(own, "outage_id")
-            .select(
-                "outage_id",
-                "past_id",
-                n_shared.alias("n_shared"),
-                (n_shared / (F.col("size") + F.col("past.size") - n_shared)).alias("similarity"),
-                F.col("past.cause").alias("past_cause"),
-            )
-        )
-        best_first = Window.partitionBy("outage_id").orderBy(F.desc("similarity"), "past_id")
-        return materialize(_first(compared, most, best_first))
+        seekers = signed.join(bars, "outage_id", "left").fillna({"bar": 0.0})
+        rivals = _rivals(seekers, _contenders(signed, most), scratch)
+        return materialize(_best(rivals, signed, most, scratch).drop("rank"))
 
 
 def _templates_during(records: DataFrame, outages: DataFrame, scratch: str) -> DataFrame:
@@ -80,16 +67,20 @@ def _templates_during(records: DataFrame, outages: DataFrame, scratch: str) -> D
 
 
 def _signatures(logged: DataFrame, scratch: str) -> DataFrame:
-    """Rows (outage_id, size, shared). A template that no other outage has adds only to the size."""
+    """Rows (outage_id, size, shared), the rarest template first.
+
+    A template that no other outage has adds only to the size.
+    """
     common = materialize(logged.groupBy("template").count().where("count > 1"), scratch)
     marked = join_group_table(logged, common, "template", "count", ["outage_id"], "left")
-    shared = F.collect_list(F.when(F.col("count").isNotNull(), F.col("template")))
+    counted = F.when(F.col("count").isNotNull(), F.struct("count", "template"))
+    shared = F.sort_array(F.collect_list(counted))["template"]
     signed = marked.groupBy("outage_id").agg(F.count("*").alias("size"), shared.alias("shared"))
     return signed.where(F.size("shared") > 0)
 
 
-def _candidates(signed: DataFrame, most: int, draws: int, scratch: str) -> DataFrame:
-    """Distinct rows (outage_id, past_id), of which an outage has a bounded number."""
+def _guesses(signed: DataFrame, most: int, draws: int, scratch: str) -> DataFrame:
+    """Distinct rows (outage_id, past_id): a bounded number of precedents that are likely close."""
     ranks = F.sort_array(F.transform("shared", lambda template: F.xxhash64("draw", template)))
     buckets = F.array_distinct(F.array(*(F.xxhash64(F.slice("ranks", 1, n)) for n in _DEPTHS)))
     members = (
@@ -116,10 +107,95 @@ def _candidates(signed: DataFrame, most: int, draws: int, scratch: str) -> DataF
     return met.select("outage_id", smallest.alias("past_id")).distinct()
 
 
+def _contenders(signed: DataFrame, most: int) -> DataFrame:
+    """Rows (past_id, past_size, shared, past_end, outdone_at) for the possible best precedents.
+
+    Outages of one size and the same shared templates are equally like any other. So each is
+    outdone for good once ``most`` of them with smaller ids have ended.
+    """
+    end, outdone_at = F.col("ended_at"), F.col("outdone_at")
+    alike = Window.partitionBy("size", "shared").orderBy("outage_id")
+    smaller_ids = alike.rowsBetween(Window.unboundedPreceding, -1)
+    ended = signed.dropna(subset="ended_at").withColumn("outdone_at", end)
+    # Each turn moves on to the next earliest end among the smaller ids.
+    for _ in range(most):
+        later = F.when(outdone_at.isNotNull(), F.greatest(end, outdone_at))
+        ended = ended.withColumn("outdone_at", F.min(later).over(smaller_ids))
+    return ended.where(outdone_at.isNull() | (end < outdone_at)).selectExpr(
+        "outage_id AS past_id", "size AS past_size", "shared", "ended_at AS past_end", "outdone_at"
+    )
+
+
+def _rivals(seekers: DataFrame, contenders: DataFrame, scratch: str) -> DataFrame:
+    """Distinct rows (outage_id, past_id) for all contenders that may reach an outage's bar.
+
+    Two sets share no more templates than either has left at their rarest common one. Contenders
+    with the same template, size and number left lie on one shelf, which is ruled out as a whole.
+    """
+    size, left, bar, start = map(F.col, ("size", "left", "bar", "started_at"))
+    probes = _by_template(seekers.select("outage_id", size, start, bar, "bar_id", "shared"), "left")
+    probes = materialize(probes.where(left / size >= bar), scratch)
+    label = ["template", "past_size", "past_left"]
+    shelved = _by_template(contenders, "past_left").withColumn("shelf", F.xxhash64(*label))
+    shelved = materialize(shelved, scratch)
+    shelves = shelved.groupBy("shelf", *label).agg(F.min("past_end").alias("first_end"))
+
+    ceiling = _jaccard(F.least(left, "past_left"), size, F.col("past_size"))
+    common = hot_keys(probes.groupBy("template").count(), "template")
+    visits = (
+        salted_join(probes, shelves, ["template"], common, ["outage_id"])
+        .where((ceiling >= bar) & (F.col("first_end") <= start))
+        .select("outage_id", start, "shelf", "bar_id", (ceiling > bar).alias("may_exceed"))
+    )
+    visits = materialize(visits, scratch)
+    popular = hot_keys(visits.groupBy("shelf").count(), "shelf")
+    return (
+        salted_join(visits, shelved.drop(*label), ["shelf"], popular, ["outage_id"])
+        .where((F.col("past_end") <= start) & F.coalesce(start < F.col("outdone_at"), F.lit(True)))
+        .where(F.col("may_exceed") | (F.col("past_id") <= F.col("bar_id")))
+        .select("outage_id", "past_id")
+        .distinct()
+    )
+
+
+def _by_template(sets: DataFrame, left: str) -> DataFrame:
+    """A row for each shared template. The column ``left`` counts it and the commoner ones."""
+    spread = sets.withColumn(left, F.size("shared"))
+    spread = spread.select("*", F.posexplode("shared").alias("place", "template"))
+    return spread.withColumn(left, F.col(left) - F.col("place")).drop("shared", "place")
+
+
+def _best(pairs: DataFrame, signed: DataFrame, most: int, scratch: str) -> DataFrame:
+    """Compare the pairs (outage_id, past_id) in full, and rank each outage's most similar."""
+    own = signed.select("outage_id", "size", "shared")
+    past = signed.select(
+        F.col("outage_id").alias("past_id"), F.struct("size", "shared", "cause").alias("past")
+    )
+    n_shared = F.size(F.array_intersect("shared", "past.shared")).cast("bigint")
+    pairs = materialize(pairs, scratch)
+    offered = materialize(past.join(pairs.groupBy("past_id").count(), "past_id"), scratch)
+    compared = (
+        join_group_table(pairs, offered, "past_id", "count", ["outage_id"])
+        .join(own, "outage_id")
+        .select(
+            "outage_id",
+            "past_id",
+            n_shared.alias("n_shared"),
+            _jaccard(n_shared, F.col("size"), F.col("past.size")).alias("similarity"),
+            F.col("past.cause").alias("past_cause"),
+        )
+    )
+    best_first = Window.partitionBy("outage_id").orderBy(F.desc("similarity"), "past_id")
+    return _first(compared, most, best_first)
+
+
+def _jaccard(n_shared: Column, size: Column, other_size: Column) -> Column:
+    return n_shared / (size + other_size - n_shared)
+
+
 def _first(rows: DataFrame, most: int, order: WindowSpec) -> DataFrame:
-    """The first rows of each group. Spark picks them in each task before it shuffles."""
-    ranked = rows.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= most).drop("rank")
+    """The first rows of each group, ranked. Spark picks them in each task before it shuffles."""
+    return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
 
 def _hour(ts: Column) -> Column:

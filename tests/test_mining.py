@@ -1,6 +1,7 @@
 """Recurring sequences and similar outages, held against brute force."""
 
 import datetime as dt
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -56,7 +57,7 @@ def large_dir():
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "fleet_dir", "large_dir"])
-def test_precedents_are_true_and_nearly_the_best(spark, request, tables):
+def test_precedents_are_true_and_the_best(spark, request, tables):
     folder, troubles = request.getfixturevalue(tables), defaultdict(list)
     for host_id, _, ts, _, level, message in duckdb_tuples(folder, RECORDS):
         if level in ("ERROR", "WARN") and (template := template_of(message)):
@@ -75,5 +76,37 @@ def test_precedents_are_true_and_nearly_the_best(spark, request, tables):
     found = tuples(QUERIES["similar_past_outages"](spark, folder))
     assert all(possible[row[0]][row[1]] == row[2:] for row in found)
     assert max(Counter(row[0] for row in found).values()) == 3
-    best = sum(sum(sorted(row[1] for row in rows.values())[-3:]) for rows in possible.values())
-    assert sum(row[3] for row in found) >= 0.98 * best
+    assert found == sorted(
+        (own, past, *rows[past])
+        for own, rows in possible.items()
+        for past in sorted(rows, key=lambda past: (-rows[past][1], past))[:3]
+    )
+
+
+def outages_in_turn(sets: dict[int, set[int]]) -> dict[str, list[tuple]]:
+    """Tables of made-up outages, one after another, each with the templates of these numbers."""
+    rows, tickets = [], []
+    for turn, (outage_id, numbers) in enumerate(sets.items()):
+        start, end = at(minutes=2 * turn), at(minutes=2 * turn + 1)
+        tickets.append((outage_id, 1, start, end, f"cause {outage_id}"))
+        rows += [record(1000 * turn + n, start, "ERROR", "x" * (n + 1)) for n in numbers]
+    return {"log_records": rows, "outages": tickets}
+
+
+def test_the_best_precedent_is_found_behind_a_crowd_of_older_ones(answer):
+    whole = set(range(100))
+    sets = {n: whole - {n} for n in range(60)} | {60: whole, 61: whole}
+    found = answer("similar_past_outages", **outages_in_turn(sets))
+    assert [row[1:] for row in found if row[0] == 61] == [
+        (0, 99, 0.99, "cause 0"),
+        (1, 99, 0.99, "cause 1"),
+        (60, 100, 1.0, "cause 60"),
+    ]
+
+
+def test_of_equal_precedents_the_smallest_ids_that_ended_in_time_are_taken(answer):
+    ids = random.Random(1).sample(range(40), 40)
+    found = answer("similar_past_outages", **outages_in_turn(dict.fromkeys(ids, {1, 2})))
+    assert [row[:2] for row in found] == sorted(
+        (own, past) for turn, own in enumerate(ids) for past in sorted(ids[:turn])[:3]
+    )
