@@ -71,15 +71,14 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
     return LanguageModel(languages, np.log(sizes / sizes.sum()), counts)
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel, penalty: float = 3.0, most_in_text: int = 4
-) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3.0) -> DataFrame:
     """Rows (doc_id, lang_pred, score, languages), the last being (lang, share), largest first.
 
     A further language must raise the log-likelihood by ``penalty`` times the logarithm of the
     number of segments. ``score`` is the first language's share, or its probability if it is alone.
     Ties go to the first language by name. A text that is null or has no letter is ``und`` with
-    score 0, as is any text if nothing was learned. Long texts count whole.
+    score 0, as is any text if nothing was learned. Long texts count whole, and a text may hold
+    every language that was learned.
 
     Every row gives one row, also if it is repeated or has no doc_id. Other columns are ignored,
     and an empty table gives no rows.
@@ -93,7 +92,7 @@ def identify_languages(
             rows = np.flatnonzero(pc.match_substring_regex(batch["text"], r"\pL"))
             if len(rows) and len(names):
                 evidence, bounds = _segment_evidence(batch["text"].take(rows), weights.value)
-                mixtures, scores[rows] = _select(evidence, bounds, priors, penalty, most_in_text)
+                mixtures, scores[rows] = _select(evidence, bounds, priors, penalty)
                 shares[rows] = mixtures.T
             languages = _listed(shares, names)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "found": languages})
@@ -157,7 +156,7 @@ def _segment_evidence(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray,
 
 
 def _select(
-    evidence: np.ndarray, bounds: np.ndarray, priors: np.ndarray, penalty: float, most: int
+    evidence: np.ndarray, bounds: np.ndarray, priors: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Shares by language and text, and scores, for the sets with the best penalised likelihood.
 
@@ -173,7 +172,7 @@ def _select(
 
     of_all, ceiling = _mix(likelihoods, bounds, np.ones(alone.shape, bool))
     standing = np.argsort(np.argsort(-of_all, axis=0, kind="stable"), axis=0)
-    for size in range(2, min(most, len(priors)) + 1):
+    for size in range(2, len(priors) + 1):
         cost = penalty * (size - 1) * np.log1p(lengths)
         texts = np.flatnonzero(ceiling - cost > best)
         if not len(texts):

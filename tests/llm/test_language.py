@@ -49,6 +49,22 @@ def test_mixtures_get_their_proportions_and_a_stray_word_adds_no_language(spark,
     assert by_id(identify_languages(docs, model, penalty=1e6))[1][2] == [("bb", 1.0)]
 
 
+def test_a_text_may_hold_every_learned_language(spark):
+    rng = random.Random(4)
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu"]
+
+    def spelled_with(letters: str, n_words: int) -> str:
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n_words))
+
+    taught = [(n, spelled_with(letters, 500), letters) for n, letters in enumerate(alphabets)]
+    lengths = {letters: 100 + 20 * n for n, letters in enumerate(alphabets)}
+    mixed = documents(spark, {1: " ".join(spelled_with(*part) for part in lengths.items())})
+    found = by_id(identify_languages(mixed, fit_languages(documents(spark, taught))))
+    shares = {letters: length / sum(lengths.values()) for letters, length in lengths.items()}
+    assert dict(found[1][2]) == pytest.approx(shares, abs=0.01)
+    assert found[1][:2] == ("stu", pytest.approx(shares["stu"], abs=0.01))
+
+
 def test_odd_rows(spark, model):
     found = identify_languages(odd_documents(spark), model)
     assert_row_for_row(found)
