@@ -20,7 +20,9 @@ from logloom.llm.corpus import id_and_text
 from logloom.llm.sieve import empty_sieve, marks, passing
 from logloom.llm.training import Sample, draw_sample, fit_by_mixing
 from logloom.llm.words import PLAIN_WORDS, split_words
-from logloom.storage.workspace import materialize, scratch_folder
+from logloom.storage.arrays import StoredArray, store_array
+from logloom.storage.paths import Location
+from logloom.storage.workspace import scratch_folder
 
 # The words of each kind of feature, by offset: words, pairs, and pairs that skip a word.
 _GRAMS = ((0,), (0, 1), (0, 2))
@@ -55,25 +57,24 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_per_label: int = 10_000,
-    max_features: int = 1 << 16,
-    settings: Ftrl = Ftrl(),
+    docs: DataFrame, labels: DataFrame, max_per_label: int = 10_000, settings: Ftrl = Ftrl()
 ) -> ToxicityModel:
     """Fit to at most ``max_per_label`` texts of each label in the rows (doc_id, label).
 
-    The ``max_features`` features that differ most between the labels get a coordinate. Null labels
-    teach nothing, and without any toxic example every text scores nearly 0.
+    Every feature that stands in more than one of these texts gets its own coordinate, and the L1
+    penalty chooses among them. Null labels teach nothing, and without any toxic example every text
+    scores nearly 0.
     """
     with scratch_folder(docs.sparkSession, "toxicity") as scratch:
         sample = draw_sample(docs, labels, max_per_label, scratch)
         if not sample.drawn[1]:
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), _UNTAUGHT_LOG_ODDS)
-        features, scales = _telling_features(sample, max_features, scratch)
+        features, scales = _recurring_features(sample)
+        uri = Location(docs.sparkSession, scratch).canonical()
+        stored = store_array(features, uri)
 
         def encode(batches: Batches) -> Batches:
-            finder = _Finder(features)
+            finder = _Finder(stored.read())
             for batch in chunks(batches):
                 rows, found = finder.find(batch["text"])
                 lists = list_array(found, np.searchsorted(rows, np.arange(len(batch) + 1)))
@@ -83,11 +84,12 @@ def fit_toxicity(
         # The last coordinate is the bias, which every example has and no penalty touches.
         values = np.append(scales, 1.0)
         exposure = np.append(np.full(len(scales), 1 / sample.shards), 0.0)
-        learn = partial(
-            _learn, values=values, exposure=exposure, prior=sample.log_odds, settings=settings
-        )
+        terms = store_array(np.stack([values, exposure]), uri)
+        learn = partial(_learn, terms=terms, prior=sample.log_odds, settings=settings)
         start = np.zeros((2, len(values)))
-        state = fit_by_mixing(examples, sample.shards, start, learn, settings.rounds)
+        state = fit_by_mixing(
+            examples, sample.shards, start, learn, settings.rounds, through_files=True
+        )
     weights = values * _weights(*state, exposure * settings.rounds * settings.passes, settings)
     kept = np.flatnonzero(weights[:-1])
     bias = float(weights[-1]) + sample.log_odds + sample.correction
@@ -156,18 +158,16 @@ def _count_features(batches: Batches) -> Batches:
             )
 
 
-def _telling_features(sample: Sample, most: int, scratch: str) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the features with the greatest chi-squared, and their log-count ratios."""
+def _recurring_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all features that recur in the sample, and their log-count ratios."""
     clean, toxic = F.col("clean"), F.col("toxic")
     partial_counts = sample.rows.mapInArrow(_count_features, "feature long, clean long, toxic long")
     counts = partial_counts.groupBy("feature").agg(
         F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic")
     )
-    recurring = materialize(counts.where(clean + toxic >= _FEWEST_TEXTS), scratch)
     share = float(sigmoid(sample.log_odds))
-    surprise = F.pow(toxic - share * (clean + toxic), 2) / (clean + toxic)
     ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1)).alias("ratio")
-    table = recurring.orderBy(surprise.desc(), "feature").limit(most).select("feature", ratio)
+    table = counts.where(clean + toxic >= _FEWEST_TEXTS).select("feature", ratio)
     features, ratios = (column.to_numpy() for column in table.toArrow().columns)
     order = np.argsort(features.view(np.uint64))
     return features.view(np.uint64)[order], ratios[order]
@@ -186,13 +186,12 @@ def _learn(
     shard: pa.RecordBatch,
     state: np.ndarray,
     round_number: int,
-    values: np.ndarray,
-    exposure: np.ndarray,
+    terms: StoredArray,
     prior: float,
     settings: Ftrl,
 ) -> np.ndarray:
     """Update the accumulators, one example at a time."""
-    pull, squares = state
+    (pull, squares), (values, exposure) = state, terms.read()
     lists, labels = shard["coordinates"], shard["label"].to_pylist()
     examples = [np.append(found.values.to_numpy(), len(values) - 1) for found in lists]
     for number in range(round_number * settings.passes, (round_number + 1) * settings.passes):

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from logloom.llm.arrays import Batches
 from logloom.llm.corpus import id_and_text, unique_documents
-from logloom.storage.workspace import materialize
+from logloom.storage.arrays import store_array
+from logloom.storage.paths import Location
+from logloom.storage.workspace import materialize, scratch_folder
 
 _SHARD_ROWS = 2500
 
@@ -65,19 +67,26 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_per_label: int, scratch:
 
 
 def fit_by_mixing(
-    examples: DataFrame, shards: int, start: np.ndarray, fit: LocalFit, rounds: int
+    examples: DataFrame,
+    shards: int,
+    start: np.ndarray,
+    fit: LocalFit,
+    rounds: int,
+    through_files: bool = False,
 ) -> np.ndarray:
     """In each round, let every shard improve the parameters, and average what they return.
 
     Examples are dealt and ordered by their column ``draw``, so the result is the same on any
-    cluster, and a lost shard is rebuilt as it was.
+    cluster, and a lost shard is rebuilt as it was. Millions of parameters should go
+    ``through_files`` in the shared folder, so that the shards' results are read one at a time.
     """
+    mix = _mixed_through_files if through_files else _mixed
     dealt = examples.repartitionById(shards, F.pmod("draw", F.lit(shards)).cast("int"))
     ordered = dealt.sortWithinPartitions("draw").persist()
     try:
         parameters = start
         for number in range(rounds):
-            parameters = _mixed(ordered, parameters, fit, number)
+            parameters = mix(ordered, parameters, fit, number)
         return parameters
     finally:
         ordered.unpersist()
@@ -94,5 +103,25 @@ def _mixed(examples: DataFrame, parameters: np.ndarray, fit: LocalFit, number: i
     return np.mean(returned, axis=0).reshape(parameters.shape) if returned else parameters
 
 
+def _mixed_through_files(
+    examples: DataFrame, parameters: np.ndarray, fit: LocalFit, number: int
+) -> np.ndarray:
+    with scratch_folder(examples.sparkSession, "mixing") as scratch:
+        folder = Location(examples.sparkSession, scratch)
+        folder.make_folder()
+        uri = folder.canonical()
+        stored = store_array(parameters, uri)
+
+        def improve(batches: Batches) -> Batches:
+            if shard := list(batches):
+                before = stored.read()
+                change = fit(pa.concat_batches(shard), before.copy(), number) - before
+                yield pa.record_batch({"uri": [store_array(change, uri).uri]})
+
+        results = examples.mapInArrow(improve, "uri string").collect()
+        changes = (replace(stored, uri=row.uri).read() for row in results)
+        return parameters + sum(changes) / max(len(results), 1)
+
+
 def _log_odds(counts: tuple[int, int]) -> float:
     return math.log((counts[1] + 0.5) / (counts[0] + 0.5))

@@ -69,6 +69,19 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
     assert {n: int(score >= 0.3) for n, (score,) in scores.items()} == truth
 
 
+def test_a_rare_insult_is_learned_beside_very_many_commoner_features(spark):
+    """The rant has over 75,000 features, each in more toxic texts than the insult."""
+    rng = random.Random(5)
+    rant = " ".join(f"r{n}" for n in range(25_000))
+    toxic = [rant] * 12 + [f"{prose(rng, 10)} grobnik {prose(rng, 10)}" for _ in range(10)]
+    texts = dict(enumerate(toxic + [prose(rng, 20) for _ in range(200)]))
+    taught = labels(spark, [(n, int(n < len(toxic))) for n in texts])
+    model = fit_toxicity(documents(spark, texts), taught)
+    unseen = documents(spark, {1: f"{prose(rng, 20)} grobnik", 2: prose(rng, 20)})
+    scores = by_id(score_toxicity(unseen, model))
+    assert scores[2][0] < 0.3 <= scores[1][0]
+
+
 def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     rng = random.Random(2)
     junk = {n: rng.randrange(8) if n % 4 == 0 else None for n in range(600)}
