@@ -15,6 +15,7 @@ from fractions import Fraction
 from functools import reduce
 from itertools import accumulate, count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,12 +69,24 @@ class ForestShape:
         return next(k for k, total in enumerate(accumulate(chances)) if total > _SIGNATURE_MISS)
 
     def miss_chance(self, depth: int) -> float:
-        """The chance to miss a pair at the threshold, if all leaves lay at this depth."""
-        stays, survives = float(self.threshold) ** self.branch_tokens, 1.0
-        for _ in range(depth):
-            survives = 1 - (1 - stays * survives) ** _BRANCHES
-        found = float(self.threshold) ** self.root_tokens * survives
-        return (1 - found) ** self.trees + _SIGNATURE_MISS
+        """The chance to miss a pair at the threshold, if all leaves lay at this depth.
+
+        All trees branch by one signature, so they are independent only for a given number of
+        agreeing tokens. This sums over that number, and over how many first steps agree in full.
+        """
+        p, n, missed = float(self.threshold), self.root_tokens, _SIGNATURE_MISS
+        parting = [math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n)]
+        # By number of agreeing tokens, the chance that all other trees part the pair at once.
+        others = np.ones(1)
+        for together in range(self.trees, -1, -1):
+            agreeing = together * n + np.arange(len(others))
+            stays, survives = (agreeing / self.tokens) ** self.branch_tokens, 1.0
+            for _ in range(depth):
+                survives = 1 - (1 - stays * survives) ** _BRANCHES
+            chances = math.comb(self.trees, together) * p ** (together * n) * others
+            missed += float((chances * (1 - survives) ** together).sum())
+            others = np.convolve(others, parting)
+        return missed
 
 
 def near_duplicates(

@@ -79,6 +79,17 @@ def test_trees_keep_pairs_together_as_often_as_the_recall_bound_assumes(spark):
     assert shape.miss_chance(0) < 1e-5 < shape.miss_chance(1) < shape.miss_chance(9)
 
 
+@pytest.mark.parametrize("depth", [1, 2, 5])
+def test_the_recall_bound_allows_for_trees_that_share_one_signature(depth):
+    shape = ForestShape(Fraction(4, 5), trees=32, leaf_size=256)
+    agreeing = np.random.default_rng(6).binomial(shape.root_tokens, 0.8, (400_000, shape.trees))
+    stays, survives = (agreeing.sum(axis=1) / shape.tokens) ** shape.branch_tokens, 1.0
+    for _ in range(depth):
+        survives = 1 - (1 - stays * survives) ** 2
+    missed = (1 - survives) ** (agreeing == shape.root_tokens).sum(axis=1)
+    assert shape.miss_chance(depth) == pytest.approx(missed.mean(), rel=0.1)
+
+
 @pytest.mark.parametrize("task_links", [linking.TASK_LINKS, 10])
 def test_links_close_alike_in_one_task_and_in_distributed_passes(spark, tmp_path, task_links):
     chain = random.Random(5).sample(range(-20, 20), 40)
