@@ -10,22 +10,19 @@ from logloom.operators.components import connected_components
 from logloom.operators.groups import with_group_totals
 from logloom.storage.workspace import materialize
 
-# So many links, 8 MB of them, are closed by one task. More are contracted in distributed passes.
-TASK_LINKS = 500_000
-
 
 def smallest_reachable(links: DataFrame, scratch: str) -> DataFrame:
-    """Rows (doc_id, component_id) for linked documents, given links as two columns of ids."""
-    edges = materialize(links.toDF("a", "b"), scratch)
-    if edges.count() <= TASK_LINKS:
-        closed = edges.coalesce(1).mapInArrow(_close_links, "doc_id long, component_id long")
-    else:
-        closed = with_group_totals(
-            connected_components(edges),
-            ["component"],
-            spread_by=["node"],
-            component_id=(F.min, F.col("node")),
-        ).select(F.col("node").alias("doc_id"), "component_id")
+    """Rows (doc_id, component_id) for linked documents, given links as two columns of ids.
+
+    Each partition contracts its own links into stars, and distributed passes join the stars.
+    """
+    stars = materialize(links.toDF("a", "b"), scratch).mapInArrow(_contract_links, "a long, b long")
+    closed = with_group_totals(
+        connected_components(stars),
+        ["component"],
+        spread_by=["node"],
+        component_id=(F.min, F.col("node")),
+    ).select(F.col("node").alias("doc_id"), "component_id")
     return materialize(closed, scratch)
 
 
@@ -40,9 +37,9 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
     return labels
 
 
-def _close_links(batches: Batches) -> Batches:
+def _contract_links(batches: Batches) -> Batches:
     links = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
     if links:
         ids, ends = np.unique(np.concatenate(links).ravel(), return_inverse=True)
         labels = merge_labels(np.arange(len(ids)), ends[0::2], ends[1::2])
-        yield pa.record_batch({"doc_id": ids, "component_id": ids[labels]})
+        yield pa.record_batch({"a": ids, "b": ids[labels]})

@@ -90,13 +90,20 @@ def test_the_recall_bound_allows_for_trees_that_share_one_signature(depth):
     assert shape.miss_chance(depth) == pytest.approx(missed.mean(), rel=0.1)
 
 
-@pytest.mark.parametrize("task_links", [linking.TASK_LINKS, 10])
-def test_links_close_alike_in_one_task_and_in_distributed_passes(spark, tmp_path, task_links):
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_links_close_alike_however_they_are_spread_and_stay_spread(spark, tmp_path, partitions):
     chain = random.Random(5).sample(range(-20, 20), 40)
     links = spark.createDataFrame([*zip(chain, chain[1:]), (99, 98)], "a long, b long")
-    with mock.patch.object(linking, "TASK_LINKS", task_links):
-        found = by_id(linking.smallest_reachable(links, str(tmp_path)))
+    tasks = []
+
+    def counting(edges, *arguments, original=type(links).mapInArrow):
+        tasks.append(edges.rdd.getNumPartitions())
+        return original(edges, *arguments)
+
+    with mock.patch.object(type(links), "mapInArrow", counting):
+        found = by_id(linking.smallest_reachable(links.repartition(partitions), str(tmp_path)))
     assert found == dict.fromkeys(chain, (-20,)) | {98: (98,), 99: (98,)}
+    assert (min(tasks) > 1) == (partitions > 1)
 
 
 def test_no_rows_and_bad_settings(spark):
