@@ -1,27 +1,73 @@
 """Putting files together from the blocks of bytes in which they were shipped."""
 
+import os
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.storage.paths import Location
 from logloom.storage.task_files import file_system
 
+_BLOCKS_PER_RANGE = 64
 
-def lay_out_files(blocks: DataFrame, folder: str) -> None:
+
+def lay_out_files(blocks: DataFrame, folder: str, is_new: Column | None = None) -> None:
     """Write ``<file_id>.log`` for the rows (file_id, block_no, data), resent blocks counting once.
 
-    A file is a stream of bytes, so one task writes it, a block at a time. It takes the place of an
-    earlier version in one step, which makes it safe to repeat a task.
+    In a local or mounted folder many tasks write a file, which is whole once this returns. If an
+    earlier call wrote the files' first blocks, ``is_new`` tells the rest, and only these are added.
+    HDFS and object stores take no writes at a position, so there each file is streamed anew.
     """
     target = Location(blocks.sparkSession, folder)
     target.make_folder()
     uri = target.canonical()
+    if uri.startswith("file:"):
+        _write_ranges(blocks.withColumn("is_new", F.lit(True) if is_new is None else is_new), uri)
+    else:
+        _write_streams(blocks, uri)
+
+
+def laid_out_file_id(path: Column) -> Column:
+    """The file_id in the path of a file that ``lay_out_files`` wrote."""
+    return F.regexp_extract(path, r"/(-?[0-9]+)\.log\z", 1).try_cast("bigint")
+
+
+def _write_ranges(blocks: DataFrame, uri: str) -> None:
+    """Write each range of new blocks at its offset. A repeated task writes the same bytes again."""
+    _, path = file_system(uri)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+        for (file_id, start, total), own in groupby(rows, itemgetter("file_id", "start", "total")):
+            descriptor = os.open(f"{path}/{file_id}.log", os.O_WRONLY | os.O_CREAT, 0o666)
+            with open(descriptor, "wb") as stream:
+                stream.truncate(total)
+                stream.seek(start)
+                stream.writelines(block["data"] for block in own)
+            yield pa.record_batch({"file_id": [file_id]})
+
+    keys, file = ["file_id", "range", "is_new"], Window.partitionBy("file_id")
+    ranged = blocks.withColumn("range", F.expr(f"block_no div {_BLOCKS_PER_RANGE}"))
+    sizes = ranged.select(*keys, "block_no", F.xxhash64("data"), F.length("data").alias("size"))
+    starts = (
+        sizes.distinct()
+        .groupBy(keys)
+        .agg(F.sum("size").alias("size"))
+        .withColumn("start", F.sum("size").over(file.orderBy("range", "is_new")) - F.col("size"))
+        .withColumn("total", F.sum("size").over(file))
+    )
+    placed = ranged.where("is_new").select(*keys, "block_no", "data").join(starts, keys)
+    dealt = placed.repartition("file_id", "range").distinct()
+    dealt.sortWithinPartitions("file_id", "block_no").mapInArrow(write, "file_id BIGINT").count()
+
+
+def _write_streams(blocks: DataFrame, uri: str) -> None:
+    """One task writes each file, and replaces it in one step, so it is safe to repeat a task."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = file_system(uri)
@@ -37,8 +83,3 @@ def lay_out_files(blocks: DataFrame, folder: str) -> None:
     distinct = blocks.select("file_id", "block_no", "data").distinct()
     ordered = distinct.repartition("file_id").sortWithinPartitions("file_id", "block_no")
     ordered.mapInArrow(write, "file_id BIGINT").count()
-
-
-def laid_out_file_id(path: Column) -> Column:
-    """The file_id in the path of a file that ``lay_out_files`` wrote."""
-    return F.regexp_extract(path, r"/(-?[0-9]+)\.log\z", 1).try_cast("bigint")

@@ -54,6 +54,7 @@ def replay_growth(blocks: DataFrame, job: FollowedReports, deliveries: int = 3)
     extents = blocks.groupBy("file_id").agg(F.min(number).alias("low"), F.max(number).alias("high"))
     share = F.zeroifnull(F.try_divide(number - F.col("low"), F.col("high") - F.col("low")))
     for step in range(1, deliveries + 1):
-        lay_out_files(blocks.join(extents, "file_id").where(share <= step / deliveries), job.logs)
+        delivered = blocks.join(extents, "file_id").where(share <= step / deliveries)
+        lay_out_files(delivered, job.logs, share > (step - 1) / deliveries if step > 1 else None)
         job.run()
     return job.read()

@@ -17,10 +17,13 @@ from logloom.jobs.importing import import_text_logs
 from logloom.operators.parsing import screen_lines
 from logloom.operators.repair import repair_clocks
 from logloom.plans.catalog import QUERIES
+from logloom.session import settings_applied
 from logloom.sources import byte_ranges
+from logloom.storage import blocks
 from logloom.storage.snapshots import CommitNotes
 from logloom.storage.text import write_daily_logs
 from logloom.streaming.following import FollowedReports
+from logloom.streaming.replay import replay_growth
 from tests.support import at, file_rows, frame, record, text_of, tuples
 
 MARK = b"\xef\xbb\xbf"
@@ -92,6 +95,41 @@ def test_shipped_files_are_imported_byte_for_byte(spark, data_dir):
     )
 
 
+def test_a_large_file_is_laid_out_by_many_tasks(spark, tmp_path):
+    rows = [(1, 2 * n, b"%d," % n * (n % 3)) for n in range(3000)]
+    shipped, loads = frame(spark, "raw_blocks", rows[::-1] + rows[:100]), []
+
+    def measured(dealt, *arguments, original=type(shipped).mapInArrow):
+        loads.extend(dealt.rdd.glom().map(len).collect())
+        return original(dealt, *arguments)
+
+    with (
+        settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        mock.patch.object(type(shipped), "mapInArrow", measured),
+    ):
+        blocks.lay_out_files(shipped, str(tmp_path))
+    assert (tmp_path / "1.log").read_bytes() == b"".join(row[2] for row in rows)
+    assert max(loads) < len(rows) / 3
+
+
+def test_a_file_can_be_streamed_where_writes_at_a_position_are_impossible(spark, tmp_path):
+    shipped = frame(spark, "raw_blocks", [(1, 7, b"c"), (1, 0, b"ab"), (1, 7, b"c")])
+    blocks._write_streams(shipped, f"file:{tmp_path}")
+    assert (tmp_path / "1.log").read_bytes() == b"abc"
+
+
+def test_a_delivery_appends_and_leaves_earlier_bytes_alone(spark, tmp_path):
+    file, seen = tmp_path / "1.log", []
+
+    def run():
+        seen.append(file.read_bytes())
+        file.write_bytes(seen[-1].upper())
+
+    rows = [(1, n, bytes([letter])) for n, letter in enumerate(b"abcdef")]
+    replay_growth(frame(spark, "raw_blocks", rows), mock.Mock(logs=str(tmp_path), run=run))
+    assert seen == [b"ab", b"ABcd", b"ABCDef"]
+
+
 def test_growing_files_give_the_counts_of_their_finished_lines(spark, data_dir):
     lines = (line for data in contents(data_dir).values() for line in lines_of(data))
     texts = [line.decode(errors="replace") for _, line, is_finished in lines if is_finished]
