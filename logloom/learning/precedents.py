@@ -3,19 +3,31 @@
 Outages are not all paired. MinHash buckets give each a few guesses, which set a bar that its best
 precedents must reach. Prefix, size and position filters (Xiao and others, 2008) then find every
 earlier outage that could reach it. So the guesses decide how much work is done, never the result.
+
+Pairs that pass these filters can still far outnumber the outages. They stream past a bitmap filter
+(Sandes and others, 2020), and only those that pass it too are stored. Steps that sort or group get
+tasks in proportion to their rows, so more outages make more tasks, not larger ones. Exploded rows
+are joined by merging: Spark takes them for as small as their source, and would broadcast them.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logloom.functions.patterns import has_template, message_template
 from logloom.functions.walltime import epoch_minute
 from logloom.operators.groups import hot_keys, join_group_table, salted_join
+from logloom.session import shuffles_sized_for, tasks_for
 from logloom.settings import ERROR, WARN
 from logloom.storage.workspace import materialize, scratch_folder
 
 # A bucket holds the sets that agree in so many of their lowest-ranked templates.
 _DEPTHS = (1, 2, 3, 4, 6, 9, 14)
+# A set's bitmap has one bit for each of its templates, in one of these 64-bit fields.
+_BIT_FIELDS = ("bits_0", "bits_1", "bits_2", "bits_3")
+# Contenders beyond this number go on further shelves.
+_SHELF_LENGTH = 1024
 
 
 def similar_past_outages(
@@ -29,8 +41,7 @@ def similar_past_outages(
     changes only the work: more of them give better guesses, and leave fewer pairs to compare.
     """
     with scratch_folder(records.sparkSession, "precedents") as scratch:
-        logged = materialize(_templates_during(records, outages, scratch), scratch)
-        signed = materialize(_signatures(logged, scratch).join(outages, "outage_id"), scratch)
+        signed = _signatures(_templates_during(records, outages, scratch), outages, scratch)
         guessed = _best(_guesses(signed, most, draws, scratch), signed, most, scratch)
         bars = guessed.where(F.col("rank") == most).select(
             "outage_id", F.col("similarity").alias("bar"), F.col("past_id").alias("bar_id")
@@ -41,10 +52,11 @@ def similar_past_outages(
 
 
 def _templates_during(records: DataFrame, outages: DataFrame, scratch: str) -> DataFrame:
-    """Distinct rows (outage_id, template), the template being hashed.
+    """Stored distinct rows (outage_id, template), the template being hashed.
 
     Only an outage's first and last hour are held against single records. For the hours between,
-    it is enough to know which templates they had, so long and open tickets cost little.
+    it is enough to know which templates they had that no earlier one of them had, so long and open
+    tickets cost little.
     """
     message, ts, hour = F.col("message"), F.col("ts"), F.col("hour")
     template = F.xxhash64(message_template(message)).alias("template")
@@ -55,36 +67,74 @@ def _templates_during(records: DataFrame, outages: DataFrame, scratch: str) -> D
     active = troubles.groupBy("host_id").agg(F.collect_set(hour).alias("hours"))
     first, last = _hour(F.col("started_at")), _hour(F.col("ended_at"))
     touched = F.filter("hours", lambda each: each.between(first, F.coalesce(last, each)))
-    spread = outages.join(active, "host_id").withColumn("hour", F.explode(touched)).drop("hours")
+    spread = outages.join(active, "host_id").withColumn("hour", F.explode(touched))
+    spread = spread.drop("hours").hint("merge")
 
     is_edge = (hour == first) | hour.eqNullSafe(last)
     is_during = (ts >= F.col("started_at")) & F.coalesce(ts < F.col("ended_at"), F.lit(True))
-    keys, stormy = ["host_id", "hour"], hot_keys(troubles.groupBy("host_id").count(), "host_id")
-    edges = salted_join(troubles, spread.where(is_edge), keys, stormy, ["ts", "template"])
-    middles = spread.where(~is_edge).join(troubles.drop("ts").distinct(), keys)
-    columns = ["outage_id", "template"]
-    return edges.where(is_during).select(columns).union(middles.select(columns)).distinct()
-
-
-def _signatures(logged: DataFrame, scratch: str) -> DataFrame:
-    """Rows (outage_id, size, shared), the rarest template first.
+    seen_before = F.lag(hour).over(Window.partitionBy("host_id", "template").orderBy(hour))
+    hourly = troubles.drop("ts").repartition("host_id", "hour", "template").distinct()
+    is_news = F.coalesce(F.col("seen_before") <= first, F.lit(True))
+    spark, keys, columns = records.sparkSession, ["host_id", "hour"], ["outage_id", "template"]
+    with shuffles_sized_for(spark, troubles.count()):
+        stormy = hot_keys(troubles.groupBy("host_id").count(), "host_id")
+        edges = salted_join(troubles, spread.where(is_edge), keys, stormy, ["ts", "template"])
+        middles = spread.where(~is_edge).join(hourly.withColumn("seen_before", seen_before), keys)
+        seen = edges.where(is_during).select(columns).union(middles.where(is_news).select(columns))
+        seen = materialize(seen, scratch)
+    seen = seen.repartition(tasks_for(spark, seen.count()), *columns)
+    return materialize(seen.distinct(), scratch)
+
+
+def _signatures(logged: DataFrame, outages: DataFrame, scratch: str) -> DataFrame:
+    """The outages, stored with size, shared and bitmap. The rarest shared template comes first.
 
     A template that no other outage has adds only to the size.
     """
-    common = materialize(logged.groupBy("template").count().where("count > 1"), scratch)
-    marked = join_group_table(logged, common, "template", "count", ["outage_id"], "left")
     counted = F.when(F.col("count").isNotNull(), F.struct("count", "template"))
     shared = F.sort_array(F.collect_list(counted))["template"]
-    signed = marked.groupBy("outage_id").agg(F.count("*").alias("size"), shared.alias("shared"))
-    return signed.where(F.size("shared") > 0)
+    with shuffles_sized_for(logged.sparkSession, logged.count()):
+        common = materialize(logged.groupBy("template").count().where("count > 1"), scratch)
+        marked = join_group_table(logged, common, "template", "count", ["outage_id"], "left")
+        signed = (
+            marked.repartition("outage_id")
+            .groupBy("outage_id")
+            .agg(F.count("*").alias("size"), shared.alias("shared"))
+            .where(F.size("shared") > 0)
+            .withColumn("bitmap", _bitmap(F.col("shared")))
+        )
+        return materialize(signed.join(outages, "outage_id"), scratch)
+
+
+def _bitmap(templates: Column) -> Column:
+    """A struct of the ``_BIT_FIELDS`` and hidden, the number of templates whose bit was taken."""
+
+    def with_bit(field_no: int, bits: Column, template: Column) -> Column:
+        place = F.pmod(template, F.lit(64)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        is_here = F.pmod(F.shiftright(template, 6), F.lit(len(_BIT_FIELDS))) == field_no
+        return F.when(is_here, bits.bitwiseOR(bit)).otherwise(bits)
+
+    fields = [
+        F.aggregate(templates, F.lit(0).cast("bigint"), partial(with_bit, field_no)).alias(name)
+        for field_no, name in enumerate(_BIT_FIELDS)
+    ]
+    return F.struct(*fields, (F.size(templates) - sum(map(F.bit_count, fields))).alias("hidden"))
+
+
+def _most_shared(bitmap: Column, other: Column) -> Column:
+    """A number that the templates common to the sets of two bitmaps cannot exceed."""
+    in_both = sum(F.bit_count(bitmap[name].bitwiseAND(other[name])) for name in _BIT_FIELDS)
+    return in_both + F.least(bitmap["hidden"], other["hidden"])
 
 
 def _guesses(signed: DataFrame, most: int, draws: int, scratch: str) -> DataFrame:
-    """Distinct rows (outage_id, past_id): a bounded number of precedents that are likely close."""
+    """Stored rows (outage_id, past_id): a bounded number of precedents that are likely close."""
     ranks = F.sort_array(F.transform("shared", lambda template: F.xxhash64("draw", template)))
     buckets = F.array_distinct(F.array(*(F.xxhash64(F.slice("ranks", 1, n)) for n in _DEPTHS)))
     members = (
-        signed.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+        signed.repartition("outage_id")
+        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
         .withColumn("ranks", ranks)
         .withColumn("bucket", F.explode(buckets))
         .withColumn("size_class", F.floor(4 * F.log2("size")))
@@ -98,17 +148,23 @@ def _guesses(signed: DataFrame, most: int, draws: int, scratch: str) -> DataFram
         _first(members.dropna(subset="ended_at"), most, by_end)
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_list(leader)).alias("leaders"))
-        .join(members.groupBy("bucket").count(), "bucket")
+        .join(members.groupBy("bucket").count().hint("merge"), "bucket")
     )
-    met = join_group_table(members, materialize(leaders, scratch), "bucket", "count", ["outage_id"])
-    # Of sets that share the same templates with an outage, the smallest are most like it.
-    in_time = F.filter("leaders", lambda past: past["past_end"] <= F.col("started_at"))
-    smallest = F.explode(F.slice(in_time, 1, 2 * most)["past_id"])
-    return met.select("outage_id", smallest.alias("past_id")).distinct()
+    ended = F.filter("leaders", lambda past: past["past_end"] <= F.col("started_at"))
+    # Of sets that share the same templates with an outage, the smallest are most like it. But one
+    # that is larger than them all, such as an open ticket, is likely closest to the largest.
+    in_time = F.col("in_time")
+    outgrown = F.try_element_at(in_time, F.lit(-1))["size_class"] < F.col("size_class")
+    closest = F.slice(F.when(outgrown, F.reverse(in_time)).otherwise(in_time), 1, 2 * most)
+    with shuffles_sized_for(signed.sparkSession, signed.count() * draws * len(_DEPTHS)):
+        leaders = materialize(leaders, scratch)
+        met = join_group_table(members.hint("merge"), leaders, "bucket", "count", ["outage_id"])
+        met = met.withColumn("in_time", ended).withColumn("past_id", F.explode(closest["past_id"]))
+        return materialize(met.select("outage_id", "past_id"), scratch)
 
 
 def _contenders(signed: DataFrame, most: int) -> DataFrame:
-    """Rows (past_id, past_size, shared, past_end, outdone_at) for the possible best precedents.
+    """Possible best precedents: (past_id, past_size, shared, past_bitmap, past_end, outdone_at).
 
     Outages of one size and the same shared templates are equally like any other. So each is
     outdone for good once ``most`` of them with smaller ids have ended.
@@ -122,39 +178,57 @@ def _contenders(signed: DataFrame, most: int) -> DataFrame:
         later = F.when(outdone_at.isNotNull(), F.greatest(end, outdone_at))
         ended = ended.withColumn("outdone_at", F.min(later).over(smaller_ids))
     return ended.where(outdone_at.isNull() | (end < outdone_at)).selectExpr(
-        "outage_id AS past_id", "size AS past_size", "shared", "ended_at AS past_end", "outdone_at"
+        "outage_id AS past_id",
+        "size AS past_size",
+        "shared",
+        "bitmap AS past_bitmap",
+        "ended_at AS past_end",
+        "outdone_at",
     )
 
 
 def _rivals(seekers: DataFrame, contenders: DataFrame, scratch: str) -> DataFrame:
-    """Distinct rows (outage_id, past_id) for all contenders that may reach an outage's bar.
+    """Stored rows (outage_id, past_id) for all contenders that may reach an outage's bar.
 
-    Two sets share no more templates than either has left at their rarest common one. Contenders
-    with the same template, size and number left lie on one shelf, which is ruled out as a whole.
+    Two sets share no more templates than either has left at their rarest common one. That rules
+    out whole shelves. On the others, the bitmaps rule out single contenders as they pass by.
     """
     size, left, bar, start = map(F.col, ("size", "left", "bar", "started_at"))
-    probes = _by_template(seekers.select("outage_id", size, start, bar, "bar_id", "shared"), "left")
-    probes = materialize(probes.where(left / size >= bar), scratch)
+    sought = seekers.select("outage_id", size, start, bar, "bar_id", "bitmap", "shared")
+    both_left, past_size = F.least(left, "past_left"), F.col("past_size")
+    most_shared = F.least(both_left, _most_shared(F.col("bitmap"), F.col("past_bitmap")))
+    ceiling = _jaccard(most_shared, size, past_size)
+    may_reach = F.when(F.col("past_id") <= F.col("bar_id"), ceiling >= bar).otherwise(ceiling > bar)
+    n_templates = seekers.agg(F.sum(F.size("shared"))).first()[0] or 0
+    with shuffles_sized_for(seekers.sparkSession, n_templates):
+        probes = materialize(_by_template(sought, "left").where(left / size >= bar), scratch)
+        common = hot_keys(probes.groupBy("template").count(), "template")
+        shelves = materialize(_shelves(contenders), scratch)
+        rivals = (
+            salted_join(probes.hint("merge"), shelves, ["template"], common, ["outage_id"])
+            .where((_jaccard(both_left, size, past_size) >= bar) & (F.col("first_end") <= start))
+            .select("*", F.inline("contenders"))
+            .where(F.col("past_end") <= start)
+            .where(F.coalesce(start < F.col("outdone_at"), F.lit(True)))
+            .where(may_reach)
+        )
+        return materialize(rivals.select("outage_id", "past_id"), scratch)
+
+
+def _shelves(contenders: DataFrame) -> DataFrame:
+    """Rows (template, past_size, past_left, first_end, contenders), the last of bounded length.
+
+    The contenders on a shelf agree in their size, a template and the number left at that template.
+    """
     label = ["template", "past_size", "past_left"]
-    shelved = _by_template(contenders, "past_left").withColumn("shelf", F.xxhash64(*label))
-    shelved = materialize(shelved, scratch)
-    shelves = shelved.groupBy("shelf", *label).agg(F.min("past_end").alias("first_end"))
-
-    ceiling = _jaccard(F.least(left, "past_left"), size, F.col("past_size"))
-    common = hot_keys(probes.groupBy("template").count(), "template")
-    visits = (
-        salted_join(probes, shelves, ["template"], common, ["outage_id"])
-        .where((ceiling >= bar) & (F.col("first_end") <= start))
-        .select("outage_id", start, "shelf", "bar_id", (ceiling > bar).alias("may_exceed"))
-    )
-    visits = materialize(visits, scratch)
-    popular = hot_keys(visits.groupBy("shelf").count(), "shelf")
+    place = F.row_number().over(Window.partitionBy(*label).orderBy("past_end", "past_id")) - 1
+    contender = F.struct("past_id", "past_end", "outdone_at", "past_bitmap")
     return (
-        salted_join(visits, shelved.drop(*label), ["shelf"], popular, ["outage_id"])
-        .where((F.col("past_end") <= start) & F.coalesce(start < F.col("outdone_at"), F.lit(True)))
-        .where(F.col("may_exceed") | (F.col("past_id") <= F.col("bar_id")))
-        .select("outage_id", "past_id")
-        .distinct()
+        _by_template(contenders, "past_left")
+        .withColumn("shelf_no", F.floor(place / _SHELF_LENGTH))
+        .groupBy(*label, "shelf_no")
+        .agg(F.min("past_end").alias("first_end"), F.collect_list(contender).alias("contenders"))
+        .drop("shelf_no")
     )
 
 
@@ -166,27 +240,28 @@ def _by_template(sets: DataFrame, left: str) -> DataFrame:
 
 
 def _best(pairs: DataFrame, signed: DataFrame, most: int, scratch: str) -> DataFrame:
-    """Compare the pairs (outage_id, past_id) in full, and rank each outage's most similar."""
+    """Compare stored pairs, which may repeat, in full, and rank each outage's most similar."""
     own = signed.select("outage_id", "size", "shared")
     past = signed.select(
         F.col("outage_id").alias("past_id"), F.struct("size", "shared", "cause").alias("past")
     )
     n_shared = F.size(F.array_intersect("shared", "past.shared")).cast("bigint")
-    pairs = materialize(pairs, scratch)
-    offered = materialize(past.join(pairs.groupBy("past_id").count(), "past_id"), scratch)
-    compared = (
-        join_group_table(pairs, offered, "past_id", "count", ["outage_id"])
-        .join(own, "outage_id")
-        .select(
-            "outage_id",
-            "past_id",
-            n_shared.alias("n_shared"),
-            _jaccard(n_shared, F.col("size"), F.col("past.size")).alias("similarity"),
-            F.col("past.cause").alias("past_cause"),
-        )
-    )
     best_first = Window.partitionBy("outage_id").orderBy(F.desc("similarity"), "past_id")
-    return _first(compared, most, best_first)
+    with shuffles_sized_for(pairs.sparkSession, pairs.count()):
+        offered = materialize(past.join(pairs.groupBy("past_id").count(), "past_id"), scratch)
+        distinct = pairs.repartition("outage_id").distinct()
+        compared = (
+            join_group_table(distinct, offered, "past_id", "count", ["outage_id"])
+            .join(own, "outage_id")
+            .select(
+                "outage_id",
+                "past_id",
+                n_shared.alias("n_shared"),
+                _jaccard(n_shared, F.col("size"), F.col("past.size")).alias("similarity"),
+                F.col("past.cause").alias("past_cause"),
+            )
+        )
+        return materialize(_first(compared, most, best_first), scratch)
 
 
 def _jaccard(n_shared: Column, size: Column, other_size: Column) -> Column:

@@ -1,5 +1,6 @@
 """Spark sessions for the command line and for local work."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -16,6 +17,9 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# So many narrow rows take some tens of megabytes in a sort or a hash table.
+_ROWS_PER_TASK = 500_000
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -34,6 +38,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to keep the cores busy, and to hand each a bounded number of narrow rows."""
+    busy = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(n_rows / _ROWS_PER_TASK))
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
@@ -48,3 +58,18 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Give the shuffles that run inside a ``with`` block the width of ``tasks_for``.
+
+    Adaptive execution only narrows a shuffle, and goes by compressed bytes. Rows of ids compress
+    so well that it would leave a task many millions of them.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(tasks_for(spark, n_rows)),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings_applied(spark, settings):
+        yield

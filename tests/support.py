@@ -4,15 +4,16 @@ import datetime as dt
 import io
 import math
 import os
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -94,6 +95,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def before_each_write(measure: Callable[[DataFrame], object]) -> Iterator[list]:
+    """Gathers a measure of every DataFrame that is about to be written as Parquet."""
+    measures, write = [], DataFrameWriter.parquet
+
+    def measured(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        measures.append(measure(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", measured):
+        yield measures
+
+
 def text_of(folder: Path | str) -> str:
     """The part files of a text output, joined in name order."""
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))

@@ -15,7 +15,7 @@ from logloom.operators import audits, cofailure, components, file_order, orderin
 from logloom.operators.components import connected_components
 from logloom.operators.groups import join_group_table, salted_join, with_group_totals
 from logloom.plans.catalog import QUERIES, stated_sql
-from logloom.session import settings_applied
+from logloom.session import settings_applied, shuffle_partitions, shuffles_sized_for
 from logloom.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
@@ -49,6 +49,13 @@ def test_sampled_blocks_split_a_burst_at_a_single_instant(skewed):
     assert max(row["count"] for row in blocks.groupBy("block").count().collect()) < 600
 
 
+def test_sized_shuffles_widen_with_the_rows_and_leave_the_session_as_it_was(spark, skewed):
+    before = shuffle_partitions(spark)
+    with shuffles_sized_for(spark, 20_000_000):
+        assert skewed.groupBy("key").count().rdd.getNumPartitions() == 40
+    assert shuffle_partitions(spark) == before
+
+
 def test_running_aggregates_equal_plain_windows(skewed):
     rare, order = F.col("rare"), ["time", "id"]
     ours = ordering.with_running(

@@ -4,12 +4,23 @@ import datetime as dt
 import random
 import re
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 
+from logloom.learning import precedents
 from logloom.learning.workflows import recurring_sequences
 from logloom.plans.catalog import QUERIES
-from tests.support import at, duckdb_tuples, frame, record, sample_tables, tuples
+from tests.support import (
+    at,
+    before_each_write,
+    duckdb_tuples,
+    frame,
+    plan_of,
+    record,
+    sample_tables,
+    tuples,
+)
 
 RECORDS = "SELECT DISTINCT host_id, thread, ts, record_id, level, message FROM log_records"
 
@@ -110,3 +121,44 @@ def test_of_equal_precedents_the_smallest_ids_that_ended_in_time_are_taken(answe
     assert [row[:2] for row in found] == sorted(
         (own, past) for turn, own in enumerate(ids) for past in sorted(ids[:turn])[:3]
     )
+
+
+def test_outages_that_all_overlap_are_matched_without_storing_most_of_their_pairs(answer):
+    draw = random.Random(2)
+    sets = {n: set(draw.sample(range(30), draw.randint(8, 12))) for n in range(300)}
+    sets |= {300: set(range(400)), 301: set(range(10, 500)), 302: set(range(5, 450))}
+    n_pairs, best = [], precedents._best
+
+    def counted(pairs, *arguments):
+        n_pairs.append(pairs.distinct().count())
+        return best(pairs, *arguments)
+
+    def likeness(own, past):
+        return len(sets[own] & sets[past]) / len(sets[own] | sets[past])
+
+    with mock.patch.object(precedents, "_best", counted):
+        found = answer("similar_past_outages", **outages_in_turn(sets))
+    assert [(own, past, similarity) for own, past, _, similarity, _ in found] == sorted(
+        (own, past, likeness(own, past))
+        for own in sets
+        for past in sorted(range(own), key=lambda past: -likeness(own, past))[:3]
+        if likeness(own, past)
+    )
+    assert n_pairs[-1] < 15 * len(sets)
+
+
+def test_precedents_are_found_on_further_shelves(answer):
+    sets = {n: {0, 1, 2 + n // 2} for n in range(12)}
+    tables = outages_in_turn(dict(reversed(sets.items())))
+    with mock.patch.object(precedents, "_SHELF_LENGTH", 2):
+        found = answer("similar_past_outages", **tables)
+    assert [row[1:4] for row in found if row[0] == 0] == [(1, 3, 1.0), (2, 2, 0.5), (3, 2, 0.5)]
+
+
+def test_no_rows_exploded_from_outages_are_broadcast(answer):
+    def broadcast_columns(rows):
+        return " ".join(re.findall(r"\) BroadcastExchange\nInput.*", plan_of(rows)))
+
+    with before_each_write(broadcast_columns) as sent:
+        answer("similar_past_outages", **outages_in_turn({n: {n, n + 1} for n in range(50)}))
+    assert not re.search(r"\b(bucket|left|hour)#", " ".join(sent))
