@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 from logloom.functions.clock import file_date, line_timestamp
 from logloom.functions.tokens import ASCII_WORD, ascii_words
 from logloom.functions.walltime import wall_time
+from logloom.session import tasks_for
 from logloom.settings import MARKER_PATTERN
 from logloom.sources.tables import LINE_KEY
 
 POSTING_SCHEMA = "word STRING, file_id BIGINT, byte_offset BIGINT, n BIGINT"
 
+# So much text weighs on a task like one more narrow row.
+_BYTES_PER_ROW = 64
+
 
 def lines_between(
     lines: DataFrame, start: dt.datetime, end: dt.datetime, pattern: str = MARKER_PATTERN
@@ -34,11 +38,32 @@ def lines_between(
 def word_postings(lines: DataFrame) -> DataFrame:
     """Rows (word, file_id, byte_offset, n): how often a line has each run of ASCII letters.
 
-    Words are in lower case. Counting needs no shuffle beyond the one that removes resent lines.
+    Words are in lower case. A first scan measures the text, so that each task gets a bounded amount
+    in the shuffle that removes resent lines. Words are then counted one line at a time.
     """
-    distinct = lines.select(*LINE_KEY, "line").dropDuplicates(list(LINE_KEY))
-    words = distinct.select(F.explode(ascii_words(F.col("line"))).alias("word"), *LINE_KEY)
-    return words.groupBy(F.lower("word").alias("word"), *LINE_KEY).agg(F.count("*").alias("n"))
+    line = F.col("line")
+    n_lines, n_bytes = lines.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(line)))).first()
+    tasks = tasks_for(lines.sparkSession, n_lines + n_bytes // _BYTES_PER_ROW)
+    dealt = lines.select(*LINE_KEY, line).repartition(tasks, *LINE_KEY)
+    words = F.sort_array(F.transform(ascii_words(line), F.lower)).alias("words")
+    distinct = dealt.dropDuplicates(list(LINE_KEY)).select(*LINE_KEY, words)
+    postings = distinct.select(*LINE_KEY, F.inline(_counted(F.col("words"))))
+    return postings.select("word", *LINE_KEY, "n")
+
+
+def _counted(words: Column) -> Column:
+    """Structs (word, n), one for each run of equal words in a sorted array."""
+    marks = F.transform(words, lambda word, i: F.when(~word.eqNullSafe(F.get(words, i + 1)), i))
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, run_no: Column) -> Column:
+            n = end - F.coalesce(F.get(ends, run_no - 1), F.lit(-1))
+            return F.struct(F.get(words, end).alias("word"), n.cast("bigint").alias("n"))
+
+        return F.transform(ends, run)
+
+    # Passing the ends through an array computes them once, not once per run.
+    return F.transform(F.array(F.array_compact(marks)), runs)[0]
 
 
 def search_words(search: str) -> list[str]:
@@ -59,6 +84,8 @@ def lines_with_all_words(postings: DataFrame, searches: Sequence[str]) -> DataFr
         return F.struct(F.lit(search).alias("search"), occurrences.alias("n_occurrences"))
 
     wanted = postings.where(F.col("word").isin(*sorted(set().union(*words_of.values()))))
+    # A line's words lie in different files, so combining before the shuffle would only fill memory.
+    wanted = wanted.repartition(tasks_for(postings.sparkSession, wanted.count()), *LINE_KEY)
     per_line = wanted.groupBy(*LINE_KEY).agg(F.array(*map(outcome, words_of)).alias("outcomes"))
     found = per_line.select(*LINE_KEY, F.inline("outcomes")).dropna()
     return found.select("search", *LINE_KEY, "n_occurrences")

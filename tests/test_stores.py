@@ -3,7 +3,9 @@
 import datetime as dt
 import re
 import shutil
+from collections import Counter
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from logloom.jobs import intake, search
 from logloom.jobs.incremental import CumulativeCounts, DailyReport
+from logloom.operators.search import lines_with_all_words, word_postings
 from logloom.session import settings_applied
 from logloom.sources.tables import read_table
 from logloom.sources.text import read_daily_logs
@@ -216,6 +219,30 @@ def test_word_searches_are_pushed_into_the_index_scan(spark, tmp_path):
         search.search_word_index(spark, str(tmp_path), ["404"])
 
 
+def test_words_are_counted_line_by_line_without_a_table_of_all_postings(spark):
+    many = " ".join(map("".join, product("abcdefghijklM", repeat=4)))
+    texts = ["", "404", "a", "b A2a b-a", "\u212aelvin \u0130s k", f"{many} {many.upper()} end"]
+    rows = file_rows(1, texts)
+    postings = word_postings(frame(spark, "log_lines", [*rows, *rows, (2, 0, 1, "a", None, None)]))
+    assert "HashAggregate" not in plan_of(postings)
+    assert plan_of(postings).count("regexp_extract_all") == 1
+    assert tuples(postings) == sorted(
+        (word, file_id, offset, n)
+        for file_id, offset, _, _, text, _ in rows
+        for word, n in Counter(map(str.lower, re.findall("[A-Za-z]+", text))).items()
+    )
+
+
+def test_more_text_is_indexed_and_searched_in_more_tasks(spark):
+    lines = frame(spark, "log_lines", file_rows(1, ["ok go".ljust(64)] * 100))
+    one_wide = settings_applied(spark, {"spark.sql.shuffle.partitions": "1"})
+    with one_wide, mock.patch("logloom.session._ROWS_PER_TASK", 20):
+        postings = word_postings(lines)
+        found = lines_with_all_words(postings, ["go ok"])
+        assert postings.rdd.getNumPartitions() == found.rdd.getNumPartitions() == 10
+        assert found.count() == 100
+
+
 def test_daily_logs_replace_only_the_days_they_write(spark, tmp_path):
     first = [record(1, at(), message="old"), record(2, at(days=1), message="kept")]
     second = [record(4, at(1), None, "b\r\nc"), record(3, at(), "WARNING", "new", logger=None)]
