token_index_search: write postings without shuffling them

Symptom: Building and searching the word index shuffled more than six times the size of the input.
Evidence: On 0.07 GB of lines, 328 of the 452 shuffled MB were 21.7 million postings, moved only to gather them by index folder.
Fix: The tasks that remove resent lines now sort and write their own postings; their number follows the amount of text, and short Parquet pages keep searches selective.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1213 -> 1201 s, shuffle 4.71 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.78 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 470 -> 239 MB; at 6 GB of input CPU 5364 -> 5361 s, shuffle 29.45 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 10.68 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 1021 -> 1127 s, shuffle 4.71 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.78 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 470 -> 239 MB.

@@ -18,6 +18,8 @@ from logloom.settings import MARKER_PATTERN
 from logloom.storage.day_store import DayStore
 
 _WORD_SHARDS = 32
+# A search reads at least one page of every file that it opens, so pages are kept short.
+_PAGE_BYTES = 1 << 13
 
 
 def search_time_range(
@@ -32,12 +34,15 @@ def build_word_index(lines: DataFrame, path: str) -> None:
     """Replace the index at ``path`` with one of every word of every line.
 
     Postings lie in folders by a hash of their word, so a search opens only the folders of its
-    words. Rebalancing splits the folder of a very common word into files of even size. Files are
-    sorted by word, and Parquet's statistics lead a search to the few pages that it needs.
+    words. Files are sorted by word, and Parquet's statistics lead a search to the few pages that
+    it needs.
+
+    Postings outweigh their lines several times, so they are not shuffled: each task writes its own
+    file into every folder, and a very common word is spread over all tasks.
     """
     shard = F.crc32(F.col("word").cast("binary")) % _WORD_SHARDS
-    postings = word_postings(lines).withColumn("shard", shard).hint("rebalance", "shard")
-    writer = postings.sortWithinPartitions("shard", "word").write.mode("overwrite")
+    postings = word_postings(lines).withColumn("shard", shard).sortWithinPartitions("shard", "word")
+    writer = postings.write.mode("overwrite").option("parquet.page.size", _PAGE_BYTES)
     writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy="shard")
 
 

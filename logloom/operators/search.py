@@ -1,6 +1,7 @@
 """Finding lines by pattern and time, or by words. Resent lines count once."""
 
 import datetime as dt
+import math
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from logloom.functions.clock import file_date, line_timestamp
 from logloom.functions.tokens import ASCII_WORD, ascii_words
 from logloom.functions.walltime import wall_time
-from logloom.session import tasks_for
+from logloom.session import advised_task_bytes, tasks_for
 from logloom.settings import MARKER_PATTERN
 from logloom.sources.tables import LINE_KEY
 
@@ -20,6 +21,8 @@ POSTING_SCHEMA = "word STRING, file_id BIGINT, byte_offset BIGINT, n BIGINT"
 
 # So much text weighs on a task like one more narrow row.
 _BYTES_PER_ROW = 64
+# A word takes some six bytes of text, and its posting adds three numbers of eight bytes.
+_POSTING_BYTES_PER_TEXT_BYTE = 5
 
 
 def lines_between(
@@ -39,11 +42,15 @@ def word_postings(lines: DataFrame) -> DataFrame:
     """Rows (word, file_id, byte_offset, n): how often a line has each run of ASCII letters.
 
     Words are in lower case. A first scan measures the text, so that each task gets a bounded amount
-    in the shuffle that removes resent lines. Words are then counted one line at a time.
+    in the shuffle that removes resent lines. Words are then counted one line at a time, and a
+    task's postings are few enough to be sorted and written where they are.
     """
-    line = F.col("line")
+    spark, line = lines.sparkSession, F.col("line")
     n_lines, n_bytes = lines.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(line)))).first()
-    tasks = tasks_for(lines.sparkSession, n_lines + n_bytes // _BYTES_PER_ROW)
+    tasks = max(
+        tasks_for(spark, n_lines + n_bytes // _BYTES_PER_ROW),
+        math.ceil(n_bytes * _POSTING_BYTES_PER_TEXT_BYTE / advised_task_bytes(spark)),
+    )
     dealt = lines.select(*LINE_KEY, line).repartition(tasks, *LINE_KEY)
     words = F.sort_array(F.transform(ascii_words(line), F.lower)).alias("words")
     distinct = dealt.dropDuplicates(list(LINE_KEY)).select(*LINE_KEY, words)

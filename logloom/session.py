@@ -38,6 +38,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """How much data adaptive execution would hand a task from a large shuffle."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    names = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    return max(as_bytes(spark.conf.get(f"spark.sql.adaptive.{name}")) for name in names)
+
+
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to keep the cores busy, and to hand each a bounded number of narrow rows."""
     busy = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.jobs import intake, search
@@ -23,9 +24,10 @@ from logloom.storage.day_store import DayStore
 from logloom.storage.snapshots import CommitNotes, SnapshotTable
 from logloom.storage.text import write_daily_logs
 from logloom.storage.workspace import checkpoint, materialize, scratch_folder, shared_folder
-from tests.support import at, file_rows, frame, plan_of, record, text_of, tuples
+from tests.support import at, before_each_write, file_rows, frame, plan_of, record, text_of, tuples
 
 TODAY = dt.date(2025, 3, 15)
+ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @contextmanager
@@ -39,6 +41,17 @@ def files_in(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*") if path.is_file()}
 
 
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """For each shuffle in the plan, the columns that cross it."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows), re.MULTILINE)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    tasks = rows.withColumn("task_id", F.spark_partition_id()).collect()
+    return list(Counter(row.task_id for row in tasks).values())
+
+
 def test_working_files_go_to_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
@@ -243,6 +256,42 @@ def test_more_text_is_indexed_and_searched_in_more_tasks(spark):
         assert found.count() == 100
 
 
+def test_building_the_index_shuffles_the_lines_once_and_no_postings(spark, tmp_path):
+    lines = frame(spark, "log_lines", file_rows(1, ["12:00 ok go"]))
+    with before_each_write(shuffled_columns) as writes:
+        search.build_word_index(lines, str(tmp_path))
+    assert writes == [[["file_id", "byte_offset", "line"]]]
+
+
+def test_one_long_file_of_one_word_is_indexed_in_even_tasks_of_the_advised_size(spark, tmp_path):
+    lines = frame(spark, "log_lines", file_rows(1, ["ok".ljust(1024)] * 8192))
+    with settings_applied(spark, {ADVISED_SIZE: "2m"}), before_each_write(rows_per_task) as writes:
+        search.build_word_index(lines, str(tmp_path))
+    (sizes,) = writes
+    assert (len(sizes), sum(sizes)) == (20, 8192)
+    assert max(sizes) < 2 * 8192 / 20
+
+
+def test_the_index_takes_null_keys_null_and_wordless_lines_and_no_lines(spark, tmp_path):
+    def found(keys_and_texts):
+        rows = [(file_id, offset, 1, None, text, None) for file_id, offset, text in keys_and_texts]
+        search.build_word_index(frame(spark, "log_lines", rows), str(tmp_path))
+        return tuples(search.search_word_index(spark, str(tmp_path), ["ok"]).drop("search"))
+
+    odd_keys = [(None, None, "ok"), (None, 0, "ok OK"), (1, None, " ok "), (1, -(2**63), "ok")]
+    wordless = [(2, 0, None), (2, 1, ""), (2, 2, " 404 ")]
+    same_key = [(3, 0, "ok"), (3, 0, "OK!")]
+    assert found([*odd_keys, *odd_keys, *wordless, *same_key]) == [(1, -(2**63), 1), (3, 0, 1)]
+    assert tuples(spark.read.parquet(str(tmp_path)).drop("shard")) == [
+        ("ok", None, None, 1),
+        ("ok", None, 0, 2),
+        ("ok", 1, None, 1),
+        ("ok", 1, -(2**63), 1),
+        ("ok", 3, 0, 1),
+    ]
+    assert found([]) == []
+
+
 def test_daily_logs_replace_only_the_days_they_write(spark, tmp_path):
     first = [record(1, at(), message="old"), record(2, at(days=1), message="kept")]
     second = [record(4, at(1), None, "b\r\nc"), record(3, at(), "WARNING", "new", logger=None)]
