expire_and_compact_logs: compact each day with one shuffle

Symptom: Storing and maintaining the daily logs shuffled more than six times the size of the input.
Evidence: On 0.07 GB of lines, upkeep shuffled 160 MB to remove copies, which mixed the days, and then 162 MB to part the days again.
Fix: Upkeep removes the copies of each day in a job of its own, eight at a time, and writes the result straight into that day's folder; one commit still makes all days current together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 452 -> 395 s, shuffle 4.94 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 1705 -> 1564 s, shuffle 29.65 -> 17.99 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 9.70 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 1 GB of input CPU 412 -> 470 s, shuffle 4.97 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -6,11 +6,14 @@ note lists the folders that make up each day, so a change takes effect whole or
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.clock import file_date
+from logloom.session import settings_applied
 from logloom.settings import RETENTION_DAYS
 from logloom.sources.tables import SCHEMAS
 from logloom.storage.paths import FreshFolder, Location
@@ -20,6 +23,13 @@ UNDATED = "undated"
 
 _SCHEMA = SCHEMAS["log_lines"] + ", log_day STRING"
 _DAY_PREFIX = "log_day="
+_DAYS_AT_ONCE = 8
+# Partitions are merged up to the advised size even if that leaves cores idle, as each is a file.
+_FEW_FILES = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
 
 
 class DayStore:
@@ -60,8 +70,8 @@ class DayStore:
         kept = {day: names for day, names in writes.items() if day not in expired}
         loose = {day: names for day, names in kept.items() if day not in compact}
         if loose:
-            name, days = self._write(self._read(loose).distinct())
-            kept |= {day: [name] for day in days}
+            name = self._compact(loose)
+            kept |= {day: [name] for day in loose}
         if loose or expired:
             self._commit(kept, kept, retired={day: writes[day] for day in (*expired, *loose)})
         for day in (*expired, *loose):
@@ -116,3 +126,22 @@ class DayStore:
         self._own_writes[folder.name] = folder
         days = [name for name in folder.names() if name.startswith(_DAY_PREFIX)]
         return folder.name, [name.removeprefix(_DAY_PREFIX) for name in days]
+
+    def _compact(self, writes: Mapping[str, list[str]]) -> str:
+        """Write these days without copies to a new folder, and return its name.
+
+        Each day is a job of its own. Removing the copies of all days together would mix them, and
+        it would take a second shuffle of every line to part them again.
+        """
+        folder = FreshFolder(self._spark, self._path, "write=")
+
+        def rewrite(day: str) -> None:
+            lines = self._read({day: writes[day]}).drop("log_day")
+            lines.distinct().write.parquet(str(folder / (_DAY_PREFIX + day)))
+
+        # Every job gets its own copy of the caller's job group and other local properties.
+        jobs = {day: inheritable_thread_target(self._spark)(rewrite) for day in writes}
+        with settings_applied(self._spark, _FEW_FILES), ThreadPoolExecutor(_DAYS_AT_ONCE) as pool:
+            list(pool.map(lambda day: jobs[day](day), writes))
+        self._own_writes[folder.name] = folder
+        return folder.name

@@ -179,6 +179,61 @@ def test_upkeep_expires_and_compacts_and_then_changes_nothing(spark, tmp_path, d
     assert {file.parent.name for file in before - files_in(tmp_path)} == {"log_day=undated"}
 
 
+def test_upkeep_shuffles_a_kept_line_once_and_combines_its_copies_first(spark, tmp_path, days):
+    store = DayStore(spark, str(tmp_path))
+    store.append(frame(spark, "log_lines", days * 2))
+    with before_each_write(lambda rows: rows) as writes:
+        store.upkeep(TODAY)
+    assert {len(shuffled_columns(rows)) for rows in writes} == {1}
+    assert all(re.search(r"Exchange \(\d+\)\s+\+- HashAggregate", plan_of(rows)) for rows in writes)
+
+
+def test_upkeep_splits_a_large_day_and_gives_a_small_one_a_single_file(spark, tmp_path, days):
+    large = file_rows(9, map(str, range(20_000)), file_name="a.2025-03-06.log")
+    store = DayStore(spark, str(tmp_path))
+    store.append(frame(spark, "log_lines", days + large))
+    settings = {
+        ADVISED_SIZE: "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings_applied(spark, settings):
+        store.upkeep(TODAY)
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+    files = Counter(file.parent.name for file in tmp_path.rglob("*.parquet"))
+    assert files.pop("log_day=2025-03-06") > 1
+    assert list(files.values()) == [1, 1, 1]
+
+
+def test_upkeep_removes_only_exact_copies_also_among_nulls(spark, tmp_path):
+    store = DayStore(spark, str(tmp_path))
+    store.append(frame(spark, "log_lines", []))
+    assert store.upkeep(TODAY) == []
+    name = "a.2025-03-05.log"
+    rows = [
+        (None, None, None, None, None, None),
+        (None, None, 1, name, "", None),
+        (1, 0, 1, name, None, at()),
+        (1, 0, 1, name, "a", None),
+        (1, 0, 1, name, "a", at()),
+    ]
+    store.append(frame(spark, "log_lines", rows * 2))
+    store.upkeep(TODAY)
+    assert tuples(store.read().drop("log_day")) == rows
+
+
+def test_upkeep_leaves_the_store_as_it_was_if_one_day_cannot_be_rewritten(spark, tmp_path, days):
+    def fail_on_undated(rows):
+        if any("undated" in file for file in rows.inputFiles()):
+            raise OSError("stop")
+
+    store = DayStore(spark, str(tmp_path))
+    store.append(frame(spark, "log_lines", days * 2))
+    with before_each_write(fail_on_undated), pytest.raises(OSError):
+        store.upkeep(TODAY)
+    assert tuples(store.read().drop("log_day")) == sorted(days * 2)
+
+
 def test_stopped_upkeep_loses_nothing_and_earlier_runs_files_are_only_listed(spark, tmp_path, days):
     store = DayStore(spark, str(tmp_path))
     store.append(frame(spark, "log_lines", days))
