@@ -74,14 +74,17 @@ def _replayed(
     **options: DataFrame,
 ) -> DataFrame:
     rows = read_table(spark, data_dir, table)
-    # Adaptive execution does not size streaming state, so it is sized to the table here.
-    size, cores = rows.count(), spark.sparkContext.defaultParallelism
+    partitions = None
+    if not job_type.sizes_own_shuffles:
+        # Adaptive execution does not size streaming state, so it is sized to the table here.
+        size, cores = rows.count(), spark.sparkContext.defaultParallelism
+        partitions = max(cores, size // _ROWS_PER_PARTITION)
     with scratch_folder(spark, "inbox") as inbox:
         job = job_type(
             spark,
             inbox,
             work_folder(spark, "live"),
-            partitions=max(cores, size // _ROWS_PER_PARTITION),
+            partitions=partitions,
             **options,
         )
         return replay(rows, job, as_text=as_text)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from logloom.functions.clock import file_date
 from logloom.operators.parsing import screen_lines
+from logloom.session import settings_applied
 from logloom.sources.tables import LINE_KEY
 from logloom.storage.paths import Location
 from logloom.storage.snapshots import empty_table
@@ -32,6 +33,8 @@ class LiveIngest(LiveJob):
     run again after a stop.
     """
 
+    sizes_own_shuffles = True
+
     def __post_init__(self) -> None:
         super().__post_init__()
         file = "file_id BIGINT, log_date DATE"
@@ -53,7 +56,8 @@ class LiveIngest(LiveJob):
         dated = batch.withColumn("log_date", file_date(F.col("file_name")))
         self._extents.add(dated, "byte_offset", batch_id)
         distinct = batch.drop("shipped_at").dropDuplicates(list(LINE_KEY))
-        new = distinct.join(self._known_keys(batch_id), list(LINE_KEY), "anti")
+        known = self._known_keys(batch_id)
+        new = distinct.join(known, list(LINE_KEY), "anti")
         is_bad = F.col("reason").isNotNull()
         rows = screen_lines(new).select(
             *_RECORD,
@@ -62,13 +66,17 @@ class LiveIngest(LiveJob):
             F.when(is_bad, _QUARANTINED).otherwise(_ACCEPTED).alias("status"),
             F.lit(batch_id).alias("batch"),
         )
-        (
-            rows.hint("rebalance", "status", "log_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("status", "log_date", "batch")
-            .parquet(f"{self.folder}/lines")
-        )
+        # The number of splits tells how much is to be shuffled, without a scan.
+        splits = max(batch.rdd.getNumPartitions(), known.rdd.getNumPartitions())
+        width = self.partitions or max(self.spark.sparkContext.defaultParallelism, splits)
+        with settings_applied(batch.sparkSession, {"spark.sql.shuffle.partitions": str(width)}):
+            (
+                rows.hint("rebalance", "status", "log_date")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("status", "log_date", "batch")
+                .parquet(f"{self.folder}/lines")
+            )
 
     def _known_keys(self, batch_id: int) -> DataFrame:
         """The keys in those folders of earlier batches that can hold a line of this one."""

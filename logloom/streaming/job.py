@@ -4,6 +4,7 @@ import datetime as dt
 import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,7 @@ class LiveJob(ABC):
             first run fixes this too.
         max_file_age: A file that was last changed this much before the newest is passed over. The
             names of younger files are kept in memory. Spark's own week would lose late uploads.
+        sizes_own_shuffles: The job fits its shuffles to each batch, and needs no ``partitions``.
     """
 
     spark: SparkSession
@@ -50,6 +52,8 @@ class LiveJob(ABC):
     state_on_disk: bool = True
     max_file_age: dt.timedelta = dt.timedelta(days=36_500)
 
+    sizes_own_shuffles: ClassVar[bool] = False
+
     def __post_init__(self) -> None:
         check_apart(self.spark, [self.inbox], [self.folder])
 

@@ -5,6 +5,7 @@ Every run uses a new job object, so nothing but the job's folder carries over.
 
 import datetime as dt
 import os
+import re
 import time
 from collections import Counter
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logloom.cli import main
+from logloom.plans import live
 from logloom.session import settings_applied
 from logloom.storage.snapshots import CommitNotes
 from logloom.streaming.escalations import LiveEscalations, new_escalations
@@ -24,7 +26,17 @@ from logloom.streaming.ingest import LiveIngest
 from logloom.streaming.monitors import LiveErrorAlerts, LiveMinuteCounts
 from logloom.streaming.reports import LiveErrorBoard, LiveIntervalReport, LiveLevelTotals
 from logloom.streaming.silences import LiveHostSilences
-from tests.support import arrow_table, at, file_rows, frame, record, tuples
+from tests.support import (
+    arrow_table,
+    at,
+    before_each_write,
+    file_rows,
+    frame,
+    plan_of,
+    record,
+    tuples,
+    write_tables,
+)
 
 
 class Site:
@@ -165,6 +177,45 @@ def test_ingest_reads_earlier_lines_only_where_they_can_be_copies(site):
     assert tuples(keys) == [old[:2], continued[:2], (2, 0)]
 
 
+@pytest.mark.parametrize(
+    ("query", "n_counts"), [(live.stream_ingest_logs, 0), (live.stream_level_totals, 1)]
+)
+def test_a_table_is_counted_to_size_state_but_not_for_the_ingest(spark, tmp_path, query, n_counts):
+    tables = write_tables(tmp_path, {"log_lines": file_rows(1, ["12:00:00.000 [t] INFO  - a"])})
+    with mock.patch.object(type(spark.range(0)), "count", return_value=1) as count:
+        assert len(tuples(query(spark, tables))) == 1
+    assert count.call_count == n_counts
+
+
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_ingest_widens_its_shuffles_with_a_batch_unless_told_a_width(spark, site, partitions):
+    def widths(rows):
+        return re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(rows))
+
+    n_files = spark.sparkContext.defaultParallelism + 3
+    for file_id in range(n_files):
+        site.deliver("log_lines", file_rows(file_id, ["cut"]))
+    file_by_file = {"spark.sql.shuffle.partitions": "2", "spark.sql.files.maxPartitionBytes": "1m"}
+    with settings_applied(spark, file_by_file), before_each_write(widths) as writes:
+        site.job(LiveIngest, partitions=partitions).run()
+    assert writes[-1] == [str(partitions or n_files)] * 2
+
+
+def test_ingest_takes_empty_batches_nulls_and_repeated_keys(site):
+    (good,) = file_rows(1, ["12:00:00.000 [t] INFO  - a"])
+    shipped_again = (*good[:-1], at(days=1))
+    nulls = [(None, None, None, None, None, None), (2, 0, 1, good[3], None, None)]
+    for delivery in ([], [good, shipped_again, *nulls, *nulls], [shipped_again]):
+        site.deliver("log_lines", delivery)
+        site.job(LiveIngest).run()
+    job = site.job(LiveIngest)
+    assert tuples(job.read().select("file_id", "message")) == [(1, "a")]
+    assert tuples(job.quarantine()) == [
+        (None, None, None, "undated_file", None),
+        (2, 0, 1, "unknown_layout", None),
+    ]
+
+
 def test_extents_of_many_batches_lie_in_few_folders(spark, tmp_path):
     extents = BatchExtents(spark, str(tmp_path), "file INT")
     for batch_id, (low, high) in enumerate([*((n, n) for n in range(7)), (2, 6)]):
